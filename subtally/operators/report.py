@@ -117,6 +117,7 @@ def report_with_rate_fallback(events: DataFrame, rates: DataFrame) -> DataFrame:
     months = Window.partitionBy("currency").orderBy("report_month")
     validity = (
         monthly_rates(rates)
+        .where(is_foreign())
         .dropna(subset=["report_month", "rate"])
         .select(
             F.col("currency").alias("rate_currency"),

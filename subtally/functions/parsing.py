@@ -52,7 +52,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def blank_to_null(text: Column, null_tokens: Sequence[str] = ("",)) -> Column:
     """Null for text that is exactly one of the tokens; nothing is trimmed."""
-    return F.when(~F.array_contains(F.lit(list(null_tokens)), text), text)
+    return F.when(~text.isin(*null_tokens), text)
 
 
 def parse_number(text: Column) -> Column:

@@ -45,7 +45,7 @@ def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame, by_month: bool =
     Deduplication leaves the rows in that order, so this is one shuffle. ``by_month`` adds a second
     one, and pays off where :func:`merge_events` follows: a merge rewrites whole partitions.
     """
-    events = clean_feed(raw, feed, EVENT_VERSIONS.columns)
+    events = clean_feed(raw, feed, EVENT_VERSIONS.columns, in_id_order=not by_month)
     if by_month:
         folders = write_partitions(draft, EVENT_VERSIONS, events, _platform_month(), ["event_id"])
     else:
@@ -77,8 +77,8 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return materialize(first_per_group(versions, EVENT_KEY, newest_first()), "arrivals")
 
 
-def _find_changes(tables: Tables, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that beat what is stored, and the stored versions that they beat.
+def _stored_rivals(tables: Tables, arrivals: DataFrame) -> DataFrame:
+    """The stored versions of the arriving events, each with its ``part``.
 
     Only the keys of the whole table are read; full rows only from partitions with a match.
     """
@@ -87,14 +87,17 @@ def _find_changes(tables: Tables, arrivals: DataFrame) -> DataFrame:
         return join_nulls_equal(stored, arrivals.select(*EVENT_KEY), EVENT_KEY, "left_semi")
 
     contested = partitions_in(with_arriving_key(tables.read_labelled(EVENT_VERSIONS)), PARTITION)
-    if not contested:
-        return as_entering(arrivals)
+    return with_arriving_key(tables.read_labelled(EVENT_VERSIONS, contested))
+
 
-    rivals = with_arriving_key(tables.read_labelled(EVENT_VERSIONS, contested))
+def _find_changes(tables: Tables, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that beat what is stored, and the stored versions that they beat."""
+    if not tables.folders(EVENT_VERSIONS):
+        return as_entering(arrivals)
     arrives = F.col(PARTITION).isNull()
     stored_wins_ties = Window.partitionBy(*EVENT_KEY).orderBy(*newest_first(), arrives)
     changes = (
-        stack([rivals, arrivals])
+        stack([_stored_rivals(tables, arrivals), arrivals])
         .withColumn("wins", F.row_number().over(stored_wins_ties) == 1)
         .where(F.col("wins") == arrives)
         .withColumn("weight", F.when(arrives, 1).otherwise(-1))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from subtally.jobs.cleaned_layer import merge_events, newest_versions
 from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import open_report
+from subtally.jobs.summaries import WATERMARKS, start_keeping
 from subtally.operators.cleaning import FEEDS, event_versions
 from subtally.operators.joins import join_nulls_equal
 from subtally.operators.reshaping import stack
-from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, INSTANT, TEXT, Table
+from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, Table
 from subtally.storage.store import Tables, TableStore
 
-WATERMARKS = Table.of("watermarks", platform=TEXT, watermark=INSTANT)
 LATE_EVENTS = Table("late_events", EVENT_VERSIONS.schema)
 
 
@@ -43,12 +43,8 @@ def merge_landed_events(warehouse: TableStore, landing: Tables) -> DataFrame:
     return changes
 
 
-def _latest_times(events: DataFrame) -> DataFrame:
-    return events.groupBy("platform").agg(F.max("event_timestamp").alias("watermark"))
-
-
 def _with_watermark(events: DataFrame, tables: Tables, name: str) -> DataFrame:
-    one_row_per_platform = tables.read(WATERMARKS).withColumnRenamed("watermark", name)
+    one_row_per_platform = tables.read(WATERMARKS.table).withColumnRenamed("watermark", name)
     return events.join(F.broadcast(one_row_per_platform), "platform", "left")
 
 
@@ -58,22 +54,17 @@ def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
     The others are added to ``late_events``, from where :func:`merge_events` can take them once
     someone has decided to reopen their months. Returns what was decided for each event.
     """
+    time, watermark = F.col("event_timestamp"), F.col("old_watermark")
+    is_new = time.isNotNull() & (watermark.isNull() | (time > watermark))
     with warehouse.update() as draft:
         draft.create_if_absent(EVENT_VERSIONS)
         draft.create_if_absent(LATE_EVENTS)
+        start_keeping(draft, WATERMARKS)
         history = draft.read(EVENT_VERSIONS)
-        if not draft.has(WATERMARKS):
-            draft.replace(WATERMARKS, _latest_times(history))
-
-        time, watermark = F.col("event_timestamp"), F.col("old_watermark")
-        is_new = time.isNotNull() & (watermark.isNull() | (time > watermark))
         events = _with_watermark(_landed_events(landing), draft, "old_watermark")
-        taken, late = events.where(is_new), events.where(~is_new).select(*LATE_EVENTS.columns)
-
-        merge_events(draft, taken)
+        merge_events(draft, events.where(is_new))
+        late = events.where(~is_new).select(*LATE_EVENTS.columns)
         draft.append(LATE_EVENTS, late.subtract(draft.read(LATE_EVENTS)))
-        reached = draft.read(WATERMARKS).withColumnRenamed("watermark", "event_timestamp")
-        draft.replace(WATERMARKS, _latest_times(stack([reached, taken])))
     _refresh_view(warehouse)
 
     stored_keys = history.select(*EVENT_KEY, F.lit(True).alias("stored"))

@@ -85,7 +85,8 @@ def _land(draft: Draft, inputs: TableStore, source: Source, strict: bool) -> Non
     draft.assign(delivery_log(source), log)
 
     cause = F.concat(F.lit("delivery "), "delivery_id", F.lit(": "), "error")
-    summary = draft.read(delivery_log(source)).agg(total("rows_landed"), F.count("error"), F.min(cause))
+    outcomes = draft.read(delivery_log(source))
+    summary = outcomes.agg(total("rows_landed"), F.count("error"), F.min(cause))
     rows, rejected, example = summary.first()
     logger.info("Wrote %d rows of %s", rows, source.name)
     if rejected:

@@ -39,15 +39,16 @@ def partitions_in(rows: DataFrame, partition: Column | str) -> set[str]:
     return {name for (name,) in rows.select(partition).distinct().collect()}
 
 
+def _gathered(rows: DataFrame, table: Table, partition: Column) -> DataFrame:
+    """Rebalancing gathers a small partition in one task and splits a large one over many."""
+    return rows.select(*table.columns, partition.alias(PARTITION)).hint("rebalance", PARTITION)
+
+
 def write_partitions(
     draft: Draft, table: Table, rows: DataFrame, partition: Column, order: Sequence[str] = ()
 ) -> list[str]:
-    """Write rows as well-sized files, and return their folders.
-
-    Rebalancing gathers a small partition in one task and splits a large one over many.
-    """
-    labelled = rows.withColumn(PARTITION, partition).select(*table.columns, PARTITION)
-    return draft.write(table.name, labelled.hint("rebalance", PARTITION), F.col(PARTITION), order)
+    """Write rows as well-sized files, and return their folders."""
+    return draft.write(table.name, _gathered(rows, table, partition), F.col(PARTITION), order)
 
 
 def _crowded(draft: Draft, table: Table) -> Collection[str]:
@@ -61,7 +62,8 @@ def apply_changes(
     """Rewrite the partitions that rows leave; rows that enter any other are just added to it."""
     rewritten = {*partitions_in(leaving(changes), PARTITION), *_crowded(draft, table)}
     staying = join_nulls_equal(
-        draft.read(table, rewritten), leaving(changes).select(*key), key, "left_anti"
+        draft.read_labelled(table, rewritten), leaving(changes).select(*key), key, "left_anti"
     )
-    rows = stack([staying, entering(changes)])
-    draft.extend(table, write_partitions(draft, table, rows, partition, key), dropping=rewritten)
+    # The staying rows are read partition by partition, so only the entering ones need gathering.
+    rows = stack([staying, _gathered(entering(changes), table, partition)])
+    draft.extend(table, draft.write(table.name, rows, partition, key), dropping=rewritten)

@@ -37,6 +37,12 @@ def land_valid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -
     return _reported(landing.read(quarantine), source)
 
 
+def land_bulk_files(landing: TableStore, location: str, source: Source) -> DataFrame:
+    """:func:`land_valid_rows` for large files that Spark splits: JSON Lines, or CSV with header."""
+    rows = source.wire.read_files(landing.spark, location, source.raw)
+    return land_valid_rows(landing, rows, source)
+
+
 def quarantine_invalid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -> DataFrame:
     """:func:`land_valid_rows` that writes only the quarantine, for the sender to correct."""
     typed = type_rows(text_rows, source)

@@ -40,7 +40,7 @@ def publish_report(events: DataFrame, rates: DataFrame) -> DataFrame:
     define_report_view(events, rates)
     totals = materialize(report.currency_totals(events), "totals")
     warn_of_dropped_events(report.count_dropped(totals, rates))
-    return report.in_report_order(report.present_totals(report.convert_totals(totals, rates)))
+    return report.in_report_order(report.report_from_totals(totals, rates))
 
 
 def query_report(spark: SparkSession, limit: int = report.DEFAULT_PREVIEW_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import open_report, publish_report
 from subtally.jobs.summaries import REPORT
 from subtally.operators.dashboards import report_differences
-from subtally.operators.report import convert_totals, currency_totals, present_totals
+from subtally.operators.report import currency_totals, report_from_totals
 from subtally.schemas import CLEAN_RATES, RAW_A_EVENTS, RAW_B_EVENTS, RAW_RATES, UNIFIED_EVENTS
 from subtally.storage.scratch import materialize
 from subtally.storage.store import Tables, TableStore
@@ -28,10 +28,8 @@ def backfill_rates(warehouse: TableStore, landing: Tables) -> DataFrame:
     open_report(warehouse)
 
     totals = materialize(currency_totals(warehouse.read(UNIFIED_EVENTS)), "totals")
-    return report_differences(
-        present_totals(convert_totals(totals, old_rates)),
-        present_totals(convert_totals(totals, warehouse.read(CLEAN_RATES))),
-    )
+    new_report = report_from_totals(totals, warehouse.read(CLEAN_RATES))
+    return report_differences(report_from_totals(totals, old_rates), new_report)
 
 
 def roll_back(

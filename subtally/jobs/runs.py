@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.functions.calendar import month_label
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.ingest import ingest
 from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import REPORT_VIEW, publish_report
+from subtally.operators.rates import RATE_KEY, clean_rates, monthly_rates
 from subtally.operators.reshaping import stack
-from subtally.schemas import CLEAN_RATES, CLEANED_TABLES, RAW_TABLES, UNIFIED_EVENTS
+from subtally.schemas import CLEAN_RATES, CLEANED_TABLES, RAW_RATES, RAW_TABLES, UNIFIED_EVENTS
 from subtally.session import run_together
 from subtally.storage.store import Tables, TableStore
 
@@ -29,6 +31,10 @@ class RunStoppedError(RuntimeError):
     """A run was asked to stop before it had rebuilt the cleaned layer."""
 
 
+class AmbiguousRatesError(ValueError):
+    """A strict run met a currency that is quoted on two dates of one month."""
+
+
 @dataclass(frozen=True)
 class RunResult:
     """The report after a run, and the ``row_count`` of each ``layer`` and ``table_name``."""
@@ -55,12 +61,23 @@ def layer_row_counts(warehouse: Tables, report: DataFrame) -> DataFrame:
     )
 
 
-def finish_run(spark: SparkSession, warehouse_location: str) -> RunResult:
+def _require_one_rate_per_month(rates: DataFrame) -> None:
+    dated = monthly_rates(rates).dropna(subset=RATE_KEY)
+    ambiguous = dated.where(F.col("quotes") > 1).select("currency", month_label("report_month"))
+    if example := ambiguous.first():
+        currency, month = example
+        raise AmbiguousRatesError(f"{currency} is quoted twice in {month}")
+
+
+def finish_run(spark: SparkSession, warehouse_location: str, strict: bool = False) -> RunResult:
     """Rebuild the cleaned layer and the report from the stored raw tables.
 
     This is the second half of every run, and all that a run stopped after its raw load needs.
+    If ``strict``, two rates for a currency in one month fail it.
     """
     warehouse = TableStore(spark, warehouse_location)
+    if strict:
+        _require_one_rate_per_month(clean_rates(warehouse.read(RAW_RATES)))
     with warehouse.update() as draft:
         rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES))
     report = publish_report(warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES))
@@ -80,6 +97,7 @@ def run_transformations(
     landing_location: str,
     warehouse_location: str,
     mode: LoadMode = LoadMode.REFRESH,
+    strict: bool = False,
     stop_requested: Callable[[], bool] = lambda: False,
 ) -> RunResult:
     """Load the landing tables, rebuild the cleaned layer and publish the report.
@@ -92,7 +110,7 @@ def run_transformations(
     if stop_requested():
         logger.error("Run failed: stopped after the raw load; the previous report still stands")
         raise RunStoppedError(f"The run on {warehouse_location} was stopped after its raw load")
-    return finish_run(spark, warehouse_location)
+    return finish_run(spark, warehouse_location, strict)
 
 
 def run_from_deliveries(
@@ -105,4 +123,4 @@ def run_from_deliveries(
 ) -> RunResult:
     """The main entry point: validate and land the three sources, then run the transformations."""
     ingest(spark, input_location, landing_location, strict=strict)
-    return run_transformations(spark, landing_location, warehouse_location, mode)
+    return run_transformations(spark, landing_location, warehouse_location, mode, strict)

@@ -21,7 +21,7 @@ def fact_table(events: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
 def rate_table(events: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
     """The monthly exchange-rate facts, each with the key of its currency."""
     facts = rate_evolution(events, rates)
-    return {"rate_facts": facts.withColumn("currency_key", star.surrogate_key("currency"))}
+    return {"rate_facts": facts.withColumn("currency_key", star.dimension_key("currency"))}
 
 
 def customer_table(events: DataFrame) -> dict[str, DataFrame]:

@@ -75,6 +75,8 @@ ACCOUNT_STATES = Table.of(
     paid_through_month=INSTANT,
 )
 
+PLATFORM_WATERMARKS = Table.of("watermarks", platform=TEXT, watermark=INSTANT)
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -148,13 +150,29 @@ def _update_accounts(draft: Draft, changes: DataFrame) -> None:
     apply_changes(draft, ACCOUNT_STATES, swaps, ACCOUNT_KEY, _month_of_last_event())
 
 
+def _store_watermarks(draft: Draft, events: DataFrame) -> None:
+    latest = events.groupBy("platform").agg(F.max("event_timestamp").alias("watermark"))
+    draft.replace(PLATFORM_WATERMARKS, latest)
+
+
+def _rebuild_watermarks(draft: Draft) -> None:
+    _store_watermarks(draft, draft.read(UNIFIED_EVENTS))
+
+
+def _advance_watermarks(draft: Draft, changes: DataFrame) -> None:
+    """A version is never replaced by an older one, so a watermark never has to move back."""
+    reached = draft.read(PLATFORM_WATERMARKS).withColumnRenamed("watermark", "event_timestamp")
+    _store_watermarks(draft, stack([reached, entering(changes)]))
+
+
 REPORT = Summary(STORED_REPORT, _rebuild_report, _restate_report)
 ACCOUNTS = Summary(ACCOUNT_STATES, _rebuild_accounts, _update_accounts)
+WATERMARKS = Summary(PLATFORM_WATERMARKS, _rebuild_watermarks, _advance_watermarks)
 
 
 def kept_summaries(tables: Tables) -> list[Summary]:
     """The summaries that a warehouse keeps."""
-    return [summary for summary in (REPORT, ACCOUNTS) if tables.has(summary.table)]
+    return [summary for summary in (REPORT, ACCOUNTS, WATERMARKS) if tables.has(summary.table)]
 
 
 def start_keeping(draft: Draft, summary: Summary) -> None:

@@ -143,7 +143,7 @@ def _in_common_layout(raw: DataFrame, feed: Feed) -> DataFrame:
 def _translated(rows: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
     derived = feed.translations() | {"platform": F.lit(feed.platform)}
     known = {*rows.columns, *derived}
-    unsent = {name: F.lit(None).cast("string") for name in columns if name not in known}
+    unsent = dict.fromkeys(sorted(set(columns) - known), F.lit(None).cast("string"))
     return rows.withColumns(derived | unsent).select(*columns)
 
 
@@ -169,7 +169,10 @@ def event_versions(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def clean_feed(
-    raw: DataFrame, feed: Feed, columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns)
+    raw: DataFrame,
+    feed: Feed,
+    columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns),
+    in_id_order: bool = False,
 ) -> DataFrame:
     """The newest version of each of a feed's events; null ids form one event.
 
@@ -178,7 +181,8 @@ def clean_feed(
     """
     rows = _in_common_layout(raw, feed)
     tie_break = [name for name in _deciding_columns(columns) if name in rows.columns]
-    return _translated(first_per_group(rows, ["event_id"], newest_first(tie_break)), feed, columns)
+    newest = first_per_group(rows, ["event_id"], newest_first(tie_break), in_id_order)
+    return _translated(newest, feed, columns)
 
 
 def unify(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subtally.functions.money import exact, in_eur, ratio, to_cents, total
 from subtally.functions.vocabulary import RENEWED, STARTED, is_payment, is_type
 from subtally.operators.rates import attach_rate, with_report_month
-from subtally.operators.reshaping import named, top_per_group
+from subtally.operators.reshaping import named, top_per_group, with_key_hash
 from subtally.operators.star import last_known_country
 from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
 
@@ -29,9 +29,9 @@ def customer_revenue(events: DataFrame, rates: DataFrame, **also: Column) -> Dat
     paid_at = F.when(is_payment(), F.col("event_timestamp"))
     owned = with_report_month(events.where(F.col("customer_uuid").isNotNull()))
     return (
-        attach_rate(owned, rates)
+        with_key_hash(attach_rate(owned, rates), ACCOUNT_KEY)
         .withColumn("amount_eur", amount_eur)
-        .groupBy(*ACCOUNT_KEY)
+        .groupBy("key_hash", *ACCOUNT_KEY)
         .agg(
             F.count_if(is_payment()).alias("payments"),
             F.count_if(is_type(RENEWED)).alias("renewals"),
@@ -42,6 +42,7 @@ def customer_revenue(events: DataFrame, rates: DataFrame, **also: Column) -> Dat
             *named(also),
         )
         .where(F.col("payments") > 0)
+        .drop("key_hash")
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.calendar import numbered_month_start
-from subtally.functions.money import per_month, total
-from subtally.functions.vocabulary import TIERS
-from subtally.operators.recurring import account_months
+from subtally.functions.calendar import month_number, numbered_month_start
+from subtally.functions.money import in_eur, per_month, ratio, total
+from subtally.functions.vocabulary import TIERS, months_paid
+from subtally.operators.recurring import account_months, in_next_month
 from subtally.operators.reshaping import one_row_each
 
 STATES = (*TIERS, "other", "inactive")
@@ -21,12 +21,12 @@ def _observed_moves(active: DataFrame) -> DataFrame:
     in their final month have a null target.
     """
     tier = F.col("subscription_type")
-    inactive, end = F.lit("inactive"), F.lit(None).cast("string")
+    inactive = F.lit("inactive")
     state, resumes_as, idle = F.col("state"), F.col("resumes_as"), F.col("idle_months")
     next_month = F.coalesce(F.lead("month").over(account_months()), F.col("final_month") + 1)
     gaps = (
         active.withColumn("state", F.when(tier.isin(*TIERS), tier).otherwise("other"))
-        .withColumn("resumes_as", F.coalesce(F.lead(state).over(account_months()), end))
+        .withColumn("resumes_as", F.lead(state).over(account_months()))
         .withColumn("idle_months", next_month - F.col("month") - 1)
         .groupBy("platform", state, resumes_as, idle)
         .count()
@@ -106,3 +106,38 @@ def mrr_forecast(valued: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
         "months_used",
         (sum_y / n + slope * (ahead - mean_x)).alias("forecast_mrr_eur"),
     )
+
+
+def renewal_schedule(valued: DataFrame) -> DataFrame:
+    """When the subscriptions active in the final month fall due, and what they would pay.
+
+    Each is taken to renew at its last price and the final month's rate.
+    """
+    due_month = numbered_month_start(month_number("event_timestamp") + months_paid())
+    return (
+        valued.where(F.col("month") == F.col("final_month"))
+        .groupBy(due_month.alias("due_month"), "platform", "renewal_period")
+        .agg(
+            F.count("*").alias("subscriptions"),
+            F.count_if(F.col("annual_eur").isNull()).alias("unpriced_subscriptions"),
+            total(in_eur(F.col("amount"), F.col("rate"))).cast("double").alias("due_eur"),
+        )
+    )
+
+
+def lifetime_value(valued: DataFrame) -> DataFrame:
+    """Per platform and plan: average monthly revenue, divided by the share that leaves monthly.
+
+    It is null for a plan that nobody has left yet.
+    """
+    return (
+        valued.withColumn("leaves", in_next_month("month").isNull())
+        .where(F.col("month") < F.col("final_month"))
+        .groupBy("platform", "subscription_type", "renewal_period")
+        .agg(
+            F.count("*").alias("subscriber_months"),
+            ratio(F.count_if("leaves"), F.count("*")).alias("churn_rate"),
+            ratio(per_month(F.sum("annual_eur")), F.count("annual_eur")).alias("average_mrr_eur"),
+        )
+        .withColumn("lifetime_value_eur", ratio(F.col("average_mrr_eur"), F.col("churn_rate")))
+    )

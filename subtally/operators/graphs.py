@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import join_salted
-from subtally.operators.reshaping import stack
+from subtally.operators.reshaping import named, stack
+from subtally.operators.skew import too_few_for_a_hot_key
 from subtally.storage.scratch import materialize
 
 
+def _left_join(rows: DataFrame, table: DataFrame, key: str, row_count: int) -> DataFrame:
+    """A hub is a hot key, but the last passes are too small to need a search for one."""
+    if too_few_for_a_hot_key(row_count):
+        return rows.join(table, key, "left")
+    return join_salted(rows, table, [key])
+
+
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that has the lowest hash."""
 
@@ -29,7 +37,7 @@ def _replace_by_leader(
 ) -> DataFrame:
     """Put each node's leader in its place, where it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("replacement"))
-    joined = join_salted(rows, lookup, [column], row_count=row_count)
+    joined = _left_join(rows, lookup, column, row_count)
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
@@ -67,15 +75,15 @@ def trace_origins(links: DataFrame) -> DataFrame:
     walk by the walk of the node it has reached, doubling its length. While any open walk can end,
     the shortest one does so in the next pass; so once a pass ends none, the rest are in loops.
     """
-    start = links.select("node", F.col("parent").alias("origin"), F.lit(1).cast("long").alias("hops"))
-    walking = materialize(start.withColumn("ended", F.lit(False)), "walks")
+    first_step = {"origin": F.col("parent"), "hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    walking = materialize(links.select("node", *named(first_step)), "walks")
     open_count = walking.count()
     finished: list[DataFrame] = []
     while True:
         onward = stack([walking, *finished]).select(
             F.col("node").alias("origin"), F.struct("origin", "hops", "ended").alias("onward")
         )
-        extended = join_salted(walking, onward, ["origin"], row_count=open_count).select(
+        extended = _left_join(walking, onward, "origin", open_count).select(
             "node",
             F.coalesce("onward.origin", "origin").alias("origin"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

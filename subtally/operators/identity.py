@@ -1,12 +1,15 @@
 """Recognising one customer behind several accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.functions.vocabulary import PLATFORM_B, STARTED, is_type
 from subtally.operators.graphs import connected_components, trace_origins
 from subtally.operators.joins import join_salted
-from subtally.operators.reshaping import first_per_group
-from subtally.schemas import ACCOUNT_KEY
+from subtally.operators.lifecycle import lifecycle_events
+from subtally.operators.rates import with_report_month
+from subtally.operators.reshaping import first_per_group, with_key_hash
+from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
 from subtally.storage.scratch import materialize
 
 
@@ -51,18 +54,22 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     )
 
 
+def _predecessors(raw_b: DataFrame) -> DataFrame:
+    """Each account of the CSV platform, with the earlier account that it named last, if any."""
+    claims = raw_b.where(F.col("cid").isNotNull()).select(
+        "cid", "ts", F.nullif("migrated_from", F.lit("")).alias("predecessor")
+    )
+    latest_claim_first = [F.col("predecessor").isNull(), F.desc_nulls_last("ts"), "predecessor"]
+    return first_per_group(claims, ["cid"], latest_claim_first).drop("ts")
+
+
 def migration_chains(raw_b: DataFrame) -> DataFrame:
     """Trace each account of the CSV platform back to the account it was first migrated from.
 
-    The ``predecessor`` is the one that the account named last. A walk that never ends is
-    ``in_loop`` and has no origin.
+    A walk that never ends is ``in_loop`` and has no origin.
     """
-    claims = raw_b.where(F.col("cid").isNotNull()).select(
-        "cid", "ts", F.nullif("migrated_from", F.lit("")).alias("predecessor")
-    )
     original = F.col("predecessor").isNull()
-    latest_claim_first = [original, F.desc_nulls_last("ts"), "predecessor"]
-    accounts = materialize(first_per_group(claims, ["cid"], latest_claim_first), "accounts")
+    accounts = materialize(_predecessors(raw_b), "accounts")
     links = accounts.where(~original).select(
         F.col("cid").alias("node"), F.col("predecessor").alias("parent")
     )
@@ -74,3 +81,33 @@ def migration_chains(raw_b: DataFrame) -> DataFrame:
         F.when(original, 0).otherwise(F.col("hops")).alias("hops"),
         (~original & F.col("origin").isNull()).alias("in_loop"),
     )
+
+
+def acquisition_origins(events: DataFrame, raw_b: DataFrame) -> DataFrame:
+    """Split each month's ``starts`` into new accounts, migrated accounts and restarts.
+
+    A start is a restart unless it is the first lifecycle event of its account.
+    """
+    opening = F.min(F.struct(*EVENT_ORDER, is_type(STARTED).alias("is_start")))["is_start"]
+    account_months = (
+        with_key_hash(with_report_month(lifecycle_events(events)), ACCOUNT_KEY)
+        .groupBy("key_hash", *ACCOUNT_KEY, "report_month")
+        .agg(F.count_if(is_type(STARTED)).alias("starts"), opening.alias("opens_with_start"))
+    )
+    migrated = _predecessors(raw_b).select(
+        F.lit(PLATFORM_B).alias("platform"), F.col("cid").alias("customer_uuid"), "predecessor"
+    )
+    first_month = F.row_number().over(Window.partitionBy(*ACCOUNT_KEY).orderBy("report_month")) == 1
+    opens, moved = F.col("opens_account"), F.col("predecessor").isNotNull()
+    return (
+        account_months.withColumn("opens_account", first_month & F.col("opens_with_start"))
+        .where(F.col("starts") > 0)
+        .join(migrated, list(ACCOUNT_KEY), "left")
+        .groupBy("report_month", "platform")
+        .agg(
+            F.sum("starts").alias("starts"),
+            F.count_if(opens & ~moved).alias("new_accounts"),
+            F.count_if(opens & moved).alias("migrated_accounts"),
+            (F.sum("starts") - F.count_if(opens)).alias("restarts"),
+        )
+    )

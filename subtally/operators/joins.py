@@ -5,15 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-
-# A key is split into one salt per this many rows, and into no more than MAX_SALTS.
-ROWS_PER_SALT = 20_000
-MAX_SALTS = 1_000
+from subtally.operators.skew import hot_keys
 
-# Only the largest keys are split, which bounds the broadcast. Any other key then holds less than
-# a thousandth of the rows and is joined as it is.
-MAX_SALTED_KEYS = 1_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,35 +25,23 @@ def join_salted(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    row_count: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of many rows to a table with few rows per key, splitting the hot keys.
 
     A hot key's rows are spread over several salts and its table rows copied to each. Adaptive
     execution cannot do this where the table is an aggregate over the join key, as it mostly is
-    here. A known ``row_count`` lets a small input skip the search for hot keys.
+    here. Pass the :func:`hot_keys` if there is a cheaper way to them than through ``rows``.
     """
     keys = list(keys)
-    if row_count is not None and row_count <= ROWS_PER_SALT:
-        return rows.join(table, keys, how)
-    salts_needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, salts_needed.alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    parts = F.coalesce("parts", F.lit(1))
     # The partition number spreads exact copies too; unlike rand(), it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    salted_rows = rows.join(hot_keys, keys, "left").withColumn("salt", salt)
-    salted_table = table.join(hot_keys, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = salted_rows.drop("salts").join(salted_table.drop("salts"), [*keys, "salt"], how)
-    return joined.drop("salt")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    salted_rows = rows.join(hot, keys, "left").withColumn("salt", salt).drop("parts")
+    salted_table = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("parts")
+    return salted_rows.join(salted_table, [*keys, "salt"], how).drop("salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

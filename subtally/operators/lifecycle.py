@@ -68,7 +68,7 @@ def subscription_history(events: DataFrame) -> DataFrame:
         _in_event_order(states, ACCOUNT_KEY, state)
         .where(_differs_from_previous(state))
         .withColumn("events_left", F.col("length") - F.col("position") + 1)
-        .select("slice", *ACCOUNT_KEY, *EVENT_ORDER, *state, "events_left")
+        .select("key_hash", "slice", *ACCOUNT_KEY, *EVENT_ORDER, *state, "events_left")
     )
     return in_sequence(run_starts, ACCOUNT_KEY, EVENT_ORDER, ["events_left"]).select(
         *ACCOUNT_KEY,

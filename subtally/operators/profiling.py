@@ -17,6 +17,7 @@ from subtally.functions.money import finite, total
 from subtally.operators.joins import join_salted
 from subtally.operators.quantiles import exact_quantiles
 from subtally.operators.reshaping import one_row_each, stack
+from subtally.operators.skew import hot_keys
 from subtally.schemas import INSTANT, NUMBER, TEXT
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -193,7 +194,7 @@ def distinct_versions(table: DataFrame, key: str) -> DataFrame:
         .agg(F.count("*").alias("versions"), F.sum("copies").alias("rows"))
         .where(F.col("rows") > 1)
     )
-    joined = join_salted(versions, repeated, [key], "inner")
+    joined = join_salted(versions, repeated, [key], "inner", hot=hot_keys(table, [key]))
     return joined.select(*table.columns, "copies", "versions")
 
 

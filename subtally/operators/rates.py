@@ -101,3 +101,24 @@ def base_rates(rates: DataFrame) -> DataFrame:
     """Each currency's earliest-dated non-null rate, as ``base_rate``."""
     usable = rates.dropna(subset=["date", "rate_to_eur"])
     return usable.groupBy("currency").agg(F.min_by("rate_to_eur", "date").alias("base_rate"))
+
+
+def rate_conflicts(raw_rates: DataFrame, events: DataFrame) -> DataFrame:
+    """The currency months that were quoted on several dates or at several rates.
+
+    The report counts such a month's ``events`` once per date, and takes the highest rate of each.
+    """
+    rate = finite(F.col("rate_to_eur"))
+    conflicts = (
+        raw_rates.dropna(subset=["date", "currency"])
+        .groupBy(F.upper("currency").alias("currency"), month_start("date").alias("report_month"))
+        .agg(
+            F.count_distinct("date").alias("quote_dates"),
+            F.count_distinct(rate).alias("different_rates"),
+            F.min(rate).alias("lowest_rate"),
+            F.max(rate).alias("highest_rate"),
+        )
+        .where(F.greatest("quote_dates", "different_rates") > 1)
+    )
+    counts = with_report_month(events).groupBy(*RATE_KEY).agg(F.count("*").alias("events"))
+    return conflicts.join(counts, RATE_KEY, "left").fillna({"events": 0})

@@ -13,18 +13,19 @@ from subtally.functions.money import annualized, in_eur, per_month, ratio, total
 from subtally.functions.vocabulary import CANCELLED, is_type, months_paid
 from subtally.operators.lifecycle import LIFECYCLE_INPUT, lifecycle_events
 from subtally.operators.rates import attach_rate, base_rates, one_for_eur
-from subtally.operators.reshaping import named
+from subtally.operators.reshaping import named, with_key_hash
 from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
 
 # The event columns that valued_months reads.
 RECURRING_INPUT = (*LIFECYCLE_INPUT, "country_code", "currency", "amount")
 
+_ACCOUNT = ("key_hash", *ACCOUNT_KEY)
 _SEGMENT = ("platform", "subscription_type", "country")
 
 
 def account_months() -> WindowSpec:
     """An account's rows in the order of ``month``."""
-    return Window.partitionBy(*ACCOUNT_KEY).orderBy("month")
+    return Window.partitionBy(*_ACCOUNT).orderBy("month")
 
 
 def in_next_month(value: Column | str) -> Column:
@@ -48,10 +49,10 @@ def active_months(events: DataFrame) -> DataFrame:
     """
     details = [name for name in events.columns if name not in (*ACCOUNT_KEY, *EVENT_ORDER)]
     month_ends = (
-        lifecycle_events(events)
-        .groupBy(*ACCOUNT_KEY, month_number("event_timestamp").alias("month"))
+        with_key_hash(lifecycle_events(events), ACCOUNT_KEY)
+        .groupBy(*_ACCOUNT, month_number("event_timestamp").alias("month"))
         .agg(F.max(F.struct(*EVENT_ORDER, *details)).alias("last"))
-        .select(*ACCOUNT_KEY, "month", "last.*")
+        .select(*_ACCOUNT, "month", "last.*")
     )
     # Taken from the aggregated time rather than from ``month``, so it reuses that shuffle.
     final_month = month_ends.agg(month_number(F.max("event_timestamp"))).scalar()
@@ -232,7 +233,7 @@ def subscription_survival(active: DataFrame) -> DataFrame:
     spell = F.col("month") - F.row_number().over(account_months())
     spells = (
         active.withColumn("spell", spell)
-        .groupBy(*ACCOUNT_KEY, "spell")
+        .groupBy(*_ACCOUNT, "spell")
         .agg(
             F.min_by("subscription_type", "month").alias("subscription_type"),
             F.count("*").cast("int").alias("months"),

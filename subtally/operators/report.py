@@ -100,13 +100,18 @@ def present_totals(totals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def report_from_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
+    """The report from :func:`currency_totals`, which do not depend on the rates."""
+    return present_totals(convert_totals(totals, rates))
+
+
 def monthly_report(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Acquisitions, renewals, cancellations and ``mrr_eur`` per month, platform, tier and country.
 
     ``mrr_eur`` is the monthly worth of that month's own events. For the worth of everything that
     is active at month end, see :func:`subtally.operators.recurring.active_mrr`.
     """
-    return present_totals(convert_totals(currency_totals(events), rates))
+    return report_from_totals(currency_totals(events), rates)
 
 
 def report_with_rate_fallback(events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -176,6 +181,9 @@ def in_report_order(report: DataFrame) -> DataFrame:
 
 
 def preview(report: DataFrame, limit: int = DEFAULT_PREVIEW_ROWS) -> DataFrame:
-    """The first ``limit`` rows in report order, numbered from 1 in ``row_no``."""
+    """The first ``limit`` rows in report order, numbered from 1 in ``row_no``.
+
+    Spark plans this as a top-k, and the window sees only the rows that are returned.
+    """
     row_no = F.row_number().over(Window.orderBy(*_report_order()))
     return in_report_order(report).limit(limit).select(row_no.alias("row_no"), "*")

@@ -22,7 +22,7 @@ MAX_STARTS = 5
 def _standardized_point(accounts: DataFrame) -> tuple[Column, int]:
     """The logarithms of ``MEASURES`` at mean 0 and deviation 1, and the number of accounts."""
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    moments = [F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]
+    moments = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
     count, *scales = accounts.agg(F.count("*"), *moments).first()
 
     def steady(moment: float) -> float:
@@ -30,30 +30,40 @@ def _standardized_point(accounts: DataFrame) -> tuple[Column, int]:
         return float(f"{moment:.8g}")
 
     coordinates = [
-        (log - steady(mean)) / steady(deviation) if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, scales)
+        (log - steady(mean)) / steady(deviation) if varies else F.lit(0.0)
+        for log, (mean, deviation, varies) in zip(logs, scales)
     ]
     return F.array(*coordinates), count
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means, and start again with more careful seeding while a segment stays empty."""
+    """Run k-means on weighted points, and start again if a segment ends up empty."""
+    vectors = points.select(array_to_vector("point").alias("features"), "count")
     for start in range(MAX_STARTS):
+        # Each seeding step finds at least one new point, however close together they lie.
         model = KMeans(
             k=segments,
             seed=start,
-            initSteps=2 << start,
+            initSteps=segments,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
             weightCol="count",
             predictionCol="segment",
-        ).fit(points)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
+        ).fit(vectors)
+        if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a segment empty in each of {MAX_STARTS} starts")
 
 
+def _assign(accounts: DataFrame, points: DataFrame, segments: int) -> DataFrame:
+    some_points = [point for point, _ in points.take(segments + 1)]
+    if len(some_points) <= segments:
+        own_segment = F.array_position(F.lit(sorted(some_points)), F.col("point")) - 1
+        return accounts.withColumn("segment", own_segment.cast("int"))
+    vectors = accounts.withColumn("features", array_to_vector("point"))
+    return _fit(points, segments).transform(vectors).drop("features")
+
+
 def customer_segments(revenue: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Give each account of ``customer_revenue`` with a timed payment its k-means ``segment``."""
     paying = revenue.where(F.col("last_paid_at").isNotNull()).select(
@@ -66,17 +76,16 @@ def customer_segments(revenue: DataFrame, segments: int = SEGMENTS) -> DataFrame
     if not count:
         return accounts.withColumn("segment", F.lit(0))
 
+    accounts = accounts.withColumn("point", point)
     # Seeding draws by partition and position, so both are fixed to make reruns agree.
     points = (
-        accounts.groupBy(point.alias("point"))
+        accounts.groupBy("point")
         .count()
-        .repartition(count // POINTS_PER_TASK + 1, "point")
+        .repartition(count // POINTS_PER_TASK + 1, F.xxhash64("point"))
         .sortWithinPartitions("point")
-        .select(array_to_vector("point").alias("features"), "count")
         .persist()
     )
     try:
-        model = _fit(points, segments)
+        return _assign(accounts, points, segments).drop("point")
     finally:
         points.unpersist()
-    return model.transform(accounts.withColumn("features", array_to_vector(point))).drop("features")

@@ -1,9 +1,9 @@
 """Window functions over ordered groups of any size.
 
 ``lag`` over an account sorts all of the account's events in one task, and a reseller can hold a
-third of all events. Here the rows are first cut into *slices*, consecutive ranges of about equal
-size. The window runs within each slice, and a summary of the groups that span several slices
-stitches the ends together.
+third of all events. So hot groups are first cut into *slices*, consecutive ranges of about equal
+size. The window runs within each slice, and a small summary of the slices stitches their ends
+together. The cuts follow the data, so they also split a burst of events within one second.
 """
 
 from collections.abc import Sequence
@@ -12,16 +12,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import join_nulls_equal
+from subtally.operators.reshaping import stack, with_key_hash
+from subtally.operators.skew import hot_keys
 from subtally.storage.scratch import materialize
 
+_UNCUT = -1
+
 
 def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``slice``, a number that never falls along ``keys`` and ``order``.
+    """Add ``key_hash`` and ``slice``, a number that never falls along ``order`` within a group.
 
     Range boundaries come from a sample, so the numbers are fixed by writing them down.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
+    rows = materialize(rows, "sequences")
+    hot = F.broadcast(materialize(hot_keys(rows, keys), "hot-keys"))
+    if hot.isEmpty():
+        return with_key_hash(rows.withColumn("slice", F.lit(_UNCUT)), keys)
+    uncut = join_nulls_equal(rows, hot, keys, "left_anti").withColumn("slice", F.lit(_UNCUT))
+    ranged = join_nulls_equal(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
+    cut = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
+    return with_key_hash(stack([uncut, cut]), keys)
+
+
+def _seams(sliced: DataFrame, keys: Sequence[str], row: Column, weight: Column) -> DataFrame:
+    """What lies before and after each slice of a hot group.
+
+    Slices are ranges, so this has at most one row per range partition plus one per hot key.
+    """
+    slices = Window.partitionBy(*keys).orderBy("slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        sliced.where(F.col("slice") != _UNCUT)
+        .groupBy(*keys, "slice")
+        .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.sum(weight).alias("size"))
+        .select(
+            *keys,
+            "slice",
+            F.lag("tail").over(slices).alias("previous"),
+            F.lead("head").over(slices).alias("next"),
+            F.sum("size").over(earlier_slices).alias("position"),
+            F.sum("size").over(all_slices).alias("length"),
+        )
+    )
 
 
 def in_sequence(
@@ -33,37 +66,20 @@ def in_sequence(
 ) -> DataFrame:
     """Add each row's place in its group, where ``order`` ascends and leaves no ties.
 
-    ``sliced`` holds rows of :func:`cut_into_slices`. The new columns are:
+    ``sliced`` holds all or some rows of :func:`cut_into_slices`. The new columns are:
 
     - ``previous`` and ``next``: structs of the neighbours' ``order`` and ``carried`` columns;
     - ``position``: the number of rows up to this one, each counted ``weight`` times;
     - ``length``: the same for the whole group.
     """
     weight = F.lit(1) if weight is None else weight
-    row = F.struct(*order, *carried)
-
-    slices = Window.partitionBy(*keys).orderBy("slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only a slice's first and last group can continue elsewhere: two rows per partition at most.
-    seams = (
-        sliced.groupBy("slice", *keys)
-        .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.sum(weight).alias("size"))
-        .select(
-            "slice",
-            *keys,
-            F.lag("tail").over(slices).alias("previous"),
-            F.lead("head").over(slices).alias("next"),
-            F.sum("size").over(earlier_slices).alias("position"),
-            F.sum("size").over(all_slices).alias("length"),
-        )
-        .where(F.col("previous").isNotNull() | F.col("next").isNotNull())
-    )
+    row, part = F.struct(*order, *carried), [*keys, "slice"]
+    seams = F.broadcast(_seams(sliced, keys, row, weight))
 
-    within = Window.partitionBy("slice", *keys).orderBy(*order)
+    within = Window.partitionBy("key_hash", *part).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return join_nulls_equal(sliced, F.broadcast(seams), ["slice", *keys], "left").select(
+    return join_nulls_equal(sliced, seams, part, "left").select(
         *sliced.columns,
         F.coalesce(F.lag(row).over(within), "previous").alias("previous"),
         F.coalesce(F.lead(row).over(within), "next").alias("next"),

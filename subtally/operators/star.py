@@ -1,7 +1,7 @@
 """The star schema: an event fact table and its customer, plan, country and currency dimensions.
 
-Keys are hashes of the natural keys. They stay the same on every run, and a fact computes them from
-its own columns instead of joining the dimensions.
+A dimension row's key is its natural key packed into one text. It cannot collide, stays the same on
+every run, and a fact computes it from its own columns instead of joining the dimension.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subtally.functions.money import in_eur, total
 from subtally.functions.vocabulary import CANCELLED, UNKNOWN, is_type, months_paid
 from subtally.operators.rates import attach_rate, with_report_month
-from subtally.operators.reshaping import stack
+from subtally.operators.reshaping import stack, with_key_hash
 from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
 
 # The fact columns that identify a member of each small dimension.
@@ -21,9 +21,10 @@ DIMENSIONS = {
 }
 
 
-def surrogate_key(*columns: str) -> Column:
-    """A hash of text columns that tells nulls, empty strings and column boundaries apart."""
-    return F.sha2(F.to_json(F.array(*columns)), 256)
+def dimension_key(*columns: str) -> Column:
+    """Text columns as one, such as ``7:premium|-``: each with its length, or a dash for null."""
+    parts = [F.concat(F.length(name).cast("string"), F.lit(":"), name) for name in columns]
+    return F.concat_ws("|", *[F.coalesce(part, F.lit("-")) for part in parts])
 
 
 def event_facts(events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def event_facts(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def with_dimension_keys(facts: DataFrame) -> DataFrame:
     """Add ``customer_key``, ``plan_key``, ``country_key`` and ``currency_key`` to event facts."""
-    customer_key = F.when(F.col("customer_uuid").isNotNull(), surrogate_key(*ACCOUNT_KEY))
-    small_keys = {f"{name}_key": surrogate_key(*columns) for name, columns in DIMENSIONS.items()}
+    customer_key = F.when(F.col("customer_uuid").isNotNull(), dimension_key(*ACCOUNT_KEY))
+    small_keys = {f"{name}_key": dimension_key(*columns) for name, columns in DIMENSIONS.items()}
     return facts.withColumns({"customer_key": customer_key} | small_keys)
 
 
@@ -69,8 +70,8 @@ def last_known_country() -> Column:
 def customer_dimension(events: DataFrame) -> DataFrame:
     """One row per account, with its latest known details and the span of its events."""
     return (
-        events.where(F.col("customer_uuid").isNotNull())
-        .groupBy(*ACCOUNT_KEY)
+        with_key_hash(events.where(F.col("customer_uuid").isNotNull()), ACCOUNT_KEY)
+        .groupBy("key_hash", *ACCOUNT_KEY)
         .agg(
             _last_known(F.col("customer_email")).alias("customer_email"),
             last_known_country().alias("country"),
@@ -79,7 +80,8 @@ def customer_dimension(events: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("last_event_at"),
             F.count("*").alias("events"),
         )
-        .select(surrogate_key(*ACCOUNT_KEY).alias("customer_key"), "*")
+        .drop("key_hash")
+        .select(dimension_key(*ACCOUNT_KEY).alias("customer_key"), "*")
     )
 
 
@@ -99,4 +101,4 @@ def small_dimension(name: str, combinations: DataFrame, rates: DataFrame) -> Dat
     if name == "currency":
         combinations = stack([combinations, rates.select("currency")])
     members = combinations.groupBy(*columns).agg(total("events").alias("events"))
-    return members.select(surrogate_key(*columns).alias(f"{name}_key"), "*")
+    return members.select(dimension_key(*columns).alias(f"{name}_key"), "*")

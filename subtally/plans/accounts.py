@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.operators import customers, identity, segments, sketches
 from subtally.operators.customers import REVENUE_INPUT
+from subtally.operators.lifecycle import LIFECYCLE_INPUT
 from subtally.plans.dataset import Dataset
 from subtally.schemas import ACCOUNT_KEY, RAW_B_EVENTS
 
@@ -43,6 +44,12 @@ def migration_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.migration_chains(Dataset(spark, data_dir).read(RAW_B_EVENTS))
 
 
+def acquisition_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's starts are new accounts, and how many migrations or restarts."""
+    data = Dataset(spark, data_dir)
+    return identity.acquisition_origins(data.events(*LIFECYCLE_INPUT), data.read(RAW_B_EVENTS))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of payment sizes in EUR for each month and platform."""
     data = Dataset(spark, data_dir)

@@ -91,3 +91,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         monitoring.source_freshness(read_deliveries(data, each), each) for each in EVENT_SOURCES
     )
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the deliveries that only repeat an earlier one, a sign of a stuck sender or fetcher."""
+    data = Dataset(spark, data_dir)
+    return stack(
+        monitoring.repeated_deliveries(read_deliveries(data, each), each) for each in SOURCES
+    )

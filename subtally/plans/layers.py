@@ -112,7 +112,7 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: the report while a run is stopped between layers, and after a restart."""
+    """Rehearse a recovery: the report while a run is stopped, and after its restart."""
     landing, warehouse = new_location(spark, "landing"), new_location(spark, "warehouse")
     first_run = partial(runs.run_transformations, spark, data_dir, warehouse)
     run_together(spark, [first_run, partial(ingest, spark, data_dir, landing)])

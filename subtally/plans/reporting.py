@@ -21,7 +21,7 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acquisitions, renewals, cancellations and MRR in EUR per month, platform, tier and country."""
+    """Acquisitions, renewals, cancellations and MRR per month, platform, tier and country."""
     data = Dataset(spark, data_dir)
     return publish_report(data.events(*REPORT_INPUT), data.rates())
 

@@ -1,5 +1,6 @@
 SELECT
-    sha256(to_json([platform, customer_uuid])::VARCHAR) AS customer_key,
+    format('{}:{}|{}:{}', len(platform), platform, len(customer_uuid), customer_uuid)
+        AS customer_key,
     platform,
     customer_uuid,
     last(customer_email ORDER BY event_timestamp NULLS FIRST, event_id NULLS FIRST)

@@ -5,7 +5,8 @@ WITH records AS (
 ),
 fields AS (
     SELECT delivery_id, record_no, name, nullif(json_extract_string(event, name), '') AS text
-    FROM records, (SELECT unnest(declared) AS name FROM {{declared_columns}} WHERE source = 'feed_a')
+    FROM records,
+        (SELECT unnest(declared) AS name FROM {{declared_columns}} WHERE source = 'feed_a')
 )
 SELECT
     fields.*,

@@ -5,7 +5,8 @@ WITH revenue AS (
 ),
 calendar AS (
     SELECT platform, country,
-        unnest(generate_series(min(report_month), {{final_month}}, INTERVAL 1 MONTH)) AS report_month
+        unnest(generate_series(min(report_month), {{final_month}}, INTERVAL 1 MONTH))
+            AS report_month
     FROM revenue
     GROUP BY platform, country
 ),

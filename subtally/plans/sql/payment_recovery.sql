@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT DISTINCT event_id, event_timestamp::TIMESTAMP AS tried_at, upper(processing_status) AS status
+    SELECT DISTINCT
+        event_id, event_timestamp::TIMESTAMP AS tried_at, upper(processing_status) AS status
     FROM raw_a_events
     WHERE event_id IS NOT NULL AND event_timestamp IS NOT NULL
 ),

@@ -2,7 +2,11 @@ WITH rates AS (
     SELECT *, count(*) OVER (PARTITION BY currency, date_trunc('month', date)) AS sharing
     FROM {{clean_rates}}
 ),
-events AS (SELECT *, count(event_id) OVER (PARTITION BY event_id) AS sharing FROM {{unified_events}}),
+events AS (
+    SELECT *, count(event_id) OVER (PARTITION BY event_id) AS sharing FROM {{unified_events}}
+),
+report AS {{monthly_report}},
+-- A row that is not "present" keeps the tests of an empty table in the result.
 outcomes AS (
     SELECT 'unified_events' AS table_name, unnest([
         ('not_null', 'event_id', event_id IS NULL),
@@ -34,7 +38,7 @@ outcomes AS (
         ('not_null', 'report_month', report_month IS NULL),
         ('not_null', 'mrr_eur', mrr_eur IS NULL)
     ]), present
-    FROM (SELECT true AS present, * FROM {{monthly_report}} UNION ALL BY NAME SELECT false AS present)
+    FROM (SELECT true AS present, * FROM report UNION ALL BY NAME SELECT false AS present)
 )
 SELECT
     table_name,

@@ -19,5 +19,7 @@ compared AS (
     LEFT JOIN rates USING (currency, report_month)
 )
 SELECT
-    currency, report_month, rate, previous_rate, rate / nullif(previous_rate, 0) AS rate_ratio, events
+    currency, report_month, rate, previous_rate,
+    rate / nullif(previous_rate, 0) AS rate_ratio,
+    events
 FROM compared

@@ -7,7 +7,7 @@ members AS (
 )
 SELECT
     dimension,
-    sha256(to_json(parts)::VARCHAR) AS member_key,
+    array_to_string([coalesce(len(part) || ':' || part, '-') FOR part IN parts], '|') AS member_key,
     parts[1] AS member,
     parts[2] AS detail,
     sum(n)::BIGINT AS events

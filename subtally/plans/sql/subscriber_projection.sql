@@ -1,7 +1,8 @@
 WITH RECURSIVE active AS {{subscriber_snapshot}},
 calendar AS (
     SELECT platform, customer_uuid,
-        unnest(generate_series(min(report_month), {{final_month}}, INTERVAL 1 MONTH)) AS report_month
+        unnest(generate_series(min(report_month), {{final_month}}, INTERVAL 1 MONTH))
+            AS report_month
     FROM active
     GROUP BY platform, customer_uuid
 ),
@@ -18,7 +19,8 @@ states AS (
     LEFT JOIN active USING (platform, customer_uuid, report_month)
 ),
 chances AS (
-    SELECT platform, state, target, count(*) / sum(count(*)) OVER (PARTITION BY platform, state) AS p
+    SELECT platform, state, target,
+        count(*) / sum(count(*)) OVER (PARTITION BY platform, state) AS p
     FROM states
     WHERE target IS NOT NULL
     GROUP BY 1, 2, 3

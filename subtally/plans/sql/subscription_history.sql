@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *, [status, subscription_type, renewal_period] AS state,
-        state IS DISTINCT FROM lag(state) OVER (PARTITION BY platform, customer_uuid ORDER BY event_no)
-            AS starts_run
+        state IS DISTINCT FROM lag(state)
+            OVER (PARTITION BY platform, customer_uuid ORDER BY event_no) AS starts_run
     FROM {{lifecycle_events}}
 ),
 runs AS (
@@ -11,8 +11,8 @@ runs AS (
         count(*) AS events
     FROM (
         SELECT *,
-            count(*) FILTER (starts_run) OVER (PARTITION BY platform, customer_uuid ORDER BY event_no)
-                AS version_no
+            count(*) FILTER (starts_run)
+                OVER (PARTITION BY platform, customer_uuid ORDER BY event_no) AS version_no
         FROM marked
     )
     GROUP BY ALL

@@ -1,7 +1,8 @@
 SELECT
     country,
-    (row_number() OVER (PARTITION BY country ORDER BY revenue_eur DESC, platform, customer_uuid))::INT
-        AS rank_no,
+    (row_number() OVER (
+        PARTITION BY country ORDER BY revenue_eur DESC, platform, customer_uuid
+    ))::INT AS rank_no,
     platform,
     customer_uuid,
     revenue_eur,

@@ -78,6 +78,16 @@ def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.mrr_forecast(_valued_months(spark, data_dir))
 
 
+def renewal_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renewals that fall due in each coming month and their worth, for cash planning."""
+    return forecasts.renewal_schedule(_valued_months(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a subscriber of each platform and plan is expected to pay before leaving."""
+    return forecasts.lifetime_value(_valued_months(spark, data_dir))
+
+
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's probability of leaving, for a month that the model has not seen."""
     result = predict_churn(_active_months(spark, data_dir))

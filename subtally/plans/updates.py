@@ -52,11 +52,10 @@ def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored events, and mark each as inserted, updated or not."""
     warehouse, landing = _history_and_new_events(spark, data_dir)
     changes = merge_landed_events(warehouse, landing)
-    shared = UNIFIED_EVENTS.columns
-    changed = change_types(leaving(changes).select(shared), entering(changes).select(shared), EVENT_KEY)
-    return join_nulls_equal(
-        warehouse.read(UNIFIED_EVENTS), changed.select(*EVENT_KEY, "change_type"), EVENT_KEY, "left"
-    ).withColumn("change_type", F.coalesce("change_type", F.lit("unchanged")))
+    replaced, added = (side(changes).select(UNIFIED_EVENTS.columns) for side in (leaving, entering))
+    changed = change_types(replaced, added, EVENT_KEY).select(*EVENT_KEY, "change_type")
+    events = join_nulls_equal(warehouse.read(UNIFIED_EVENTS), changed, EVENT_KEY, "left")
+    return events.fillna({"change_type": "unchanged"})
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def judge_deliveries(deliveries: DataFrame, source: Source) -> DataFrame:
     """
 
     def without_blanks(record: Column) -> Column:
-        return F.transform(record, lambda text: blank_to_null(text, source.null_tokens))
+        return F.transform(record, lambda text: blank_to_null(text, source.wire.null_tokens))
 
     def typed(record: Column) -> Column:
         fields = source.typed(_named_fields(record, source))
@@ -60,7 +60,7 @@ def judge_deliveries(deliveries: DataFrame, source: Source) -> DataFrame:
     faults = F.transform(F.zip_with("records", "typed", first_fault), with_record_no)
     accepted = F.col("error").isNull()
     return (
-        source.decode(deliveries, source.raw.columns)
+        source.wire.decode(deliveries, source.raw.columns)
         .withColumn("records", F.transform("records", without_blanks))
         .withColumn("typed", F.transform("records", typed))
         .withColumn("error", F.coalesce(_unreadable(), F.get(F.array_compact(faults), 0)))
@@ -79,7 +79,7 @@ def text_records(deliveries: DataFrame, source: Source) -> DataFrame:
     readable = F.when(_unreadable().isNull(), F.col("records"))
     fields = _named_fields(F.col("record"), source)
     return (
-        source.decode(deliveries, source.raw.columns)
+        source.wire.decode(deliveries, source.raw.columns)
         .select("delivery_id", F.posexplode(readable).alias("position", "record"))
         .select(
             "delivery_id",

@@ -20,8 +20,9 @@ def require_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 def enforce_schema(rows: DataFrame, table: Table) -> DataFrame:
     """:func:`require_columns`, cast to the declared types."""
-    casts = {name: F.col(name).cast(kind) for name, kind in table.types.items()}
-    return require_columns(rows, table).withColumns(casts)
+    declared = require_columns(rows, table)
+    mistyped = [field for field in table.schema if declared.schema[field.name] != field]
+    return declared.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in mistyped})
 
 
 def read_delivery_files(spark: SparkSession, location: str) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from subtally.functions.calendar import SECONDS_PER_DAY, day_start, seconds_between
 from subtally.functions.parsing import once
+from subtally.operators.joins import join_salted
 from subtally.sources.deliveries import judge_deliveries
 from subtally.sources.records import Source
+from subtally.storage.scratch import materialize
 
 
 def source_freshness(
@@ -50,5 +52,32 @@ def schema_drift(deliveries: DataFrame, source: Source) -> DataFrame:
             labelled(F.array_except(found, declared), "extra"),
         )
 
-    drift = once(source.column_names(F.col("body")), differences)
+    drift = once(source.wire.column_names(F.col("body")), differences)
     return deliveries.select(F.lit(source.name).alias("source"), "delivery_id", F.inline(drift))
+
+
+def repeated_deliveries(deliveries: DataFrame, source: Source) -> DataFrame:
+    """The deliveries whose body had come before, each with the one that brought it first.
+
+    Bodies are read once and compared by SHA-256, so they never cross a shuffle.
+    """
+    fingerprinted = deliveries.where(F.col("body").isNotNull()).select(
+        "delivery_id", "received_at", F.unhex(F.sha2("body", 256)).alias("fingerprint")
+    )
+    arrivals = materialize(fingerprinted, "fingerprints")
+    originals = (
+        arrivals.groupBy("fingerprint")
+        .agg(F.min(F.struct("received_at", "delivery_id")).alias("first"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return (
+        join_salted(arrivals, originals, ["fingerprint"], "inner")
+        .where(F.col("delivery_id") != F.col("first.delivery_id"))
+        .select(
+            F.lit(source.name).alias("source"),
+            "delivery_id",
+            "received_at",
+            F.col("first.delivery_id").alias("first_delivery_id"),
+            seconds_between("first.received_at", "received_at").alias("seconds_later"),
+        )
+    )

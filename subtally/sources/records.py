@@ -3,18 +3,32 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally import schemas
 from subtally.functions.parsing import CSV_NULL_TOKENS, parse_flag, parse_instant, parse_number
 from subtally.functions.zones import local_time_fault, localize, resolve_zone
 from subtally.schemas import FLAG, INSTANT, NUMBER, Table
-from subtally.sources import csv_bodies, json_bodies
+from subtally.sources import csv_bodies, files, json_bodies
 
 Fields = Mapping[str, Column]
 
 
+@dataclass(frozen=True)
+class WireFormat:
+    """How to read a format's bodies and bulk files, and which texts mean "no value" in it."""
+
+    decode: Callable[[DataFrame, Sequence[str]], DataFrame]
+    column_names: Callable[[Column], Column]
+    read_files: Callable[[SparkSession, str, Table], DataFrame]
+    null_tokens: Sequence[str]
+
+
+JSON = WireFormat(json_bodies.decode, json_bodies.column_names, files.read_json_lines, ("",))
+CSV = WireFormat(csv_bodies.decode, csv_bodies.column_names, files.read_csv_rows, CSV_NULL_TOKENS)
+
+
 @dataclass(frozen=True)
 class Source:
     """A system that sends deliveries.
@@ -26,9 +40,7 @@ class Source:
     name: str
     deliveries: Table
     raw: Table
-    decode: Callable[[DataFrame, Sequence[str]], DataFrame]
-    column_names: Callable[[Column], Column]
-    null_tokens: Sequence[str]
+    wire: WireFormat
     time_column: str
     zone_column: str | None = None
 
@@ -66,34 +78,9 @@ class Source:
         return value_faults | zone_fault
 
 
-FEED_A = Source(
-    "feed_a",
-    schemas.FEED_A_PAYLOADS,
-    schemas.RAW_A_EVENTS,
-    json_bodies.decode,
-    json_bodies.column_names,
-    null_tokens=("",),
-    time_column="event_timestamp",
-)
-FEED_B = Source(
-    "feed_b",
-    schemas.FEED_B_FILES,
-    schemas.RAW_B_EVENTS,
-    csv_bodies.decode,
-    csv_bodies.column_names,
-    null_tokens=CSV_NULL_TOKENS,
-    time_column="ts",
-    zone_column="tz",
-)
-RATES = Source(
-    "rates",
-    schemas.RATE_FILES,
-    schemas.RAW_RATES,
-    csv_bodies.decode,
-    csv_bodies.column_names,
-    null_tokens=CSV_NULL_TOKENS,
-    time_column="date",
-)
+FEED_A = Source("feed_a", schemas.FEED_A_PAYLOADS, schemas.RAW_A_EVENTS, JSON, "event_timestamp")
+FEED_B = Source("feed_b", schemas.FEED_B_FILES, schemas.RAW_B_EVENTS, CSV, "ts", zone_column="tz")
+RATES = Source("rates", schemas.RATE_FILES, schemas.RAW_RATES, CSV, "date")
 
 EVENT_SOURCES = (FEED_A, FEED_B)
 SOURCES = (FEED_A, FEED_B, RATES)

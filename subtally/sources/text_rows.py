@@ -12,7 +12,8 @@ from subtally.sources.records import FEED_A, FEED_B, Source
 
 
 def _text(source: Source) -> dict[str, Column]:
-    return {name: blank_to_null(F.col(name), source.null_tokens) for name in source.raw.columns}
+    null_tokens = source.wire.null_tokens
+    return {name: blank_to_null(F.col(name), null_tokens) for name in source.raw.columns}
 
 
 def type_rows(rows: DataFrame, source: Source) -> DataFrame:

@@ -9,8 +9,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        root = self._jvm.org.apache.hadoop.fs.Path(location)
+        root = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = root
         self.location = location.rstrip("/")
@@ -25,15 +24,19 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def _name_of(self, match, pattern: str) -> str:
+        depth = pattern.count("/") + 1
+        return "/".join(match.getPath().toString().split("/")[-depth:])
+
     def names(self, pattern: str) -> list[str]:
-        """The last part of every path that matches a glob pattern, in order."""
+        """The names that match a glob pattern, in order."""
         matches = self._files.globStatus(self._path(pattern)) or []
-        return [match.getPath().getName() for match in matches]
+        return [self._name_of(match, pattern) for match in matches]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         matches = self._files.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+        return self._name_of(matches[-1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -53,9 +56,16 @@ class Folder:
         if self.exists(name) or not self._files.rename(unfinished, self._path(name)):
             raise FileExistsError(self.locate(name))
 
-    def new_temporary(self, label: str) -> str:
-        """Make a uniquely named subfolder that goes away when the application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self._files.mkdirs(self._path(name))
-        self._files.deleteOnExit(self._path(name))
-        return self.locate(name)
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside another. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

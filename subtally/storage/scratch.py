@@ -2,14 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.storage.folders import Folder
+from subtally.storage.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -35,6 +40,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     computes the rows once, and later steps get column pruning and true size statistics.
     """
     spark = rows.sparkSession
-    location = Folder(spark, shared_folder(spark)).new_temporary(label)
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _scope.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what :func:`materialize` writes within the block, rather than when the application ends.
+
+    DataFrames that rest on it cannot be read afterwards.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()

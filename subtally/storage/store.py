@@ -4,8 +4,8 @@ Overwriting Parquet in place loses the old table when the write fails. So every
 folder, and a small index file, written last, says which folders make up each table::
 
     _index/0000000007.json
-    clean_rates/<write id>/
-    unified_events/<write id>/part=<partition>/
+    clean_rates/write-<id>/
+    unified_events/write-<id>/part=<partition>/
 
 Nothing is changed or deleted afterwards, so a reader is never disturbed by a running job.
 """
@@ -79,6 +79,16 @@ class Tables:
         partition = F.regexp_extract(path, rf"/{PARTITION}=([^/]+)/[^/]+$", 1)
         return self.read(table, partitions).withColumn(PARTITION, partition)
 
+    def register_views(self, declared: Sequence[Table]) -> None:
+        """Give SQL a view of each published table; one not ``declared`` shows all it stores."""
+        known = {table.name: table for table in declared}
+        for name, folders in self._index.items():
+            if name in known:
+                self.read(known[name]).createOrReplaceTempView(name)
+            elif folders:
+                locations = map(self._root.locate, folders)
+                self.spark.read.parquet(*locations).createOrReplaceTempView(name)
+
 
 class Draft(Tables):
     """Changes to a store that only their author sees so far."""
@@ -98,11 +108,11 @@ class Draft(Tables):
 
         ``partition`` computes each row's partition, or names the one that all rows go to.
         """
-        folder = f"{name}/{uuid4().hex}"
+        folder = f"{name}/write-{uuid4().hex}"
         if isinstance(partition, Column):
             labelled = rows.withColumn(PARTITION, partition).sortWithinPartitions(PARTITION, *order)
             labelled.write.partitionBy(PARTITION).parquet(self._root.locate(folder))
-            return [f"{folder}/{part}" for part in self._root.names(f"{folder}/{PARTITION}=*")]
+            return self._root.names(f"{folder}/{PARTITION}=*")
         if partition:
             folder += f"/{PARTITION}={partition}"
         ordered = rows.sortWithinPartitions(*order) if order else rows
@@ -159,12 +169,23 @@ class TableStore(Tables):
     def __init__(self, spark: SparkSession, location: str):
         root = Folder(spark, location)
         latest = root.last_name(f"{_INDEX}/*.json")
-        state = json.loads(root.read_text(f"{_INDEX}/{latest}")) if latest else {}
+        state = json.loads(root.read_text(latest)) if latest else {}
         super().__init__(spark, root, state.get("tables", {}))
         self.location = root.location
         self.bookmarks: dict[str, int] = state.get("bookmarks", {})
         self._version: int = state.get("version", 0)
 
+    def unused_locations(self) -> list[str]:
+        """The folders of replaced tables and failed runs, for a retention job to remove.
+
+        Ask while no job is writing, since its folders are not in use yet either.
+        """
+        used = {folder for folders in self._index.values() for folder in folders}
+        partitions = self._root.names(f"*/write-*/{PARTITION}=*")
+        partitioned = {folder.rpartition("/")[0] for folder in partitions}
+        whole = [folder for folder in self._root.names("*/write-*") if folder not in partitioned]
+        return [self._root.locate(folder) for folder in whole + partitions if folder not in used]
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Collect changes in a draft, and publish them all if the block ends without an error.

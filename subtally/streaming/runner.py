@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.schemas import Table
+from subtally.storage.scratch import scratch_scope
 from subtally.storage.store import Draft, TableStore
 
 
@@ -16,6 +17,7 @@ class StreamJob:
 
     New Parquet files appear in ``<input_location>/<table name>.parquet``. With an ``interval``
     such as ``"10 minutes"`` the stream keeps running; without one it ends when it has caught up.
+    A warehouse takes one writer at a time, so streams that run side by side each need their own.
     """
 
     spark: SparkSession
@@ -61,7 +63,7 @@ class StreamJob:
                 # A stateful query must still run its batch to move its state on.
                 batch.write.format("noop").mode("append").save()
                 return
-            with warehouse.update() as draft:
+            with scratch_scope(), warehouse.update() as draft:
                 store_batch(draft, batch)
                 draft.bookmarks[bookmark] = batch_no
 

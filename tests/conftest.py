@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from subtally.operators import joins, skew
 from subtally.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
@@ -28,6 +29,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    """Send small inputs down the paths that split hot keys."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
+
+
+@pytest.fixture
+def nothing_is_broadcast(spark, monkeypatch):
+    """Join as if no table were small."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, records, run_sql
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_cross_check(name)])
 def test_query_matches_its_sql(spark, request, name, dataset):
+    if dataset == "awkward_dir":
+        request.getfixturevalue("small_keys_are_hot")
     data_dir = request.getfixturevalue(dataset)
     expected = run_sql(data_dir, cross_check_sql(name))
 

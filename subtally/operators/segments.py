@@ -13,6 +13,7 @@ SEGMENTS = 5
 MEASURES = ("recency_days", "payments", "revenue_eur")
 
 POINTS_PER_TASK = 200_000
+MIN_TASKS = 8
 MAX_ITERATIONS = 100
 # Centres that move less than a hundredth of a standard deviation have settled.
 TOLERANCE = 0.01
@@ -81,7 +82,7 @@ def customer_segments(revenue: DataFrame, segments: int = SEGMENTS) -> DataFrame
     points = (
         accounts.groupBy("point")
         .count()
-        .repartition(count // POINTS_PER_TASK + 1, F.xxhash64("point"))
+        .repartition(max(count // POINTS_PER_TASK, MIN_TASKS), F.xxhash64("point"))
         .sortWithinPartitions("point")
         .persist()
     )

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.increments import load_after_watermark, merge_landed_events

@@ -6,7 +6,10 @@ import pytest
 from subtally.operators import joins, skew
 from subtally.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_dataset
+from tests.support import FEW_ROWS, write_dataset
+
+# Hundreds of tiny queries end before the optimising compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -32,7 +36,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def small_keys_are_hot(monkeypatch):
     """Send small inputs down the paths that split hot keys."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", FEW_ROWS)
 
 
 @pytest.fixture

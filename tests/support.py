@@ -24,6 +24,9 @@ INPUT_TABLES = (
     schemas.FEED_A_EXPORT,
 )
 
+# With this as the size of a hot key, test data has many.
+FEW_ROWS = 12
+
 
 def at(text):
     return text and datetime.fromisoformat(text)

@@ -1,19 +1,39 @@
 """Every query with an exact result against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from subtally.operators import skew
 from subtally.plans.catalog import QUERIES
 from subtally.plans.cross_checks import cross_check_sql, has_cross_check
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import FEW_ROWS, assert_same_rows, records, run_sql
+
+EXACT_QUERIES = [name for name in QUERIES if has_cross_check(name)]
+
+
+def selected_queries(request):
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    return [case["name"] for case in cases if case["outcomes"] == request.param]
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark):
+    """The future rows of each query and of its SQL. Small queries mostly wait, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def run_both(name):
+        expected = run_sql(data_dir, cross_check_sql(name))
+        assert expected or request.param == "empty_dir"
+        return records(QUERIES[name](spark.newSession(), data_dir)), expected
 
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        if request.param == "awkward_dir":
+            patch.setattr(skew, "HOT_KEY_ROWS", FEW_ROWS)
+        yield {name: pool.submit(run_both, name) for name in selected_queries(request)}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_cross_check(name)])
-def test_query_matches_its_sql(spark, request, name, dataset):
-    if dataset == "awkward_dir":
-        request.getfixturevalue("small_keys_are_hot")
-    data_dir = request.getfixturevalue(dataset)
-    expected = run_sql(data_dir, cross_check_sql(name))
 
-    assert expected or dataset == "empty_dir"
-    assert_same_rows(records(QUERIES[name](spark, data_dir)), expected)
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql(outcomes, name):
+    assert_same_rows(*outcomes[name].result())

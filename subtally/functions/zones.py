@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from subtally.functions.arrays import once
 from subtally.functions.calendar import SECONDS_PER_DAY, plus_seconds
-from subtally.functions.parsing import once, parse_wall_clock
+from subtally.functions.parsing import parse_wall_clock
 from subtally.functions.vocabulary import translate
 
 # The region that each of the CSV platform's abbreviations stands for, daylight saving included.
@@ -35,15 +36,19 @@ def usable_zone(name: Column) -> Column:
     return F.when(name.rlike(_REGION_NAME) & probe.isNotNull(), name)
 
 
+def _at_offset_of(days_later: int, wall_clock: Column, zone: Column) -> Column:
+    """The instant that a local time would be under the offset of some days later or earlier."""
+    shift = days_later * SECONDS_PER_DAY
+    return plus_seconds(F.to_utc_timestamp(plus_seconds(wall_clock, shift), zone), -shift)
+
+
 def _clock_change(wall_clock: Column, zone: Column) -> Column:
     """Name the way in which a clock change spoils a local time; null if it names one instant.
 
     Spark moves a skipped time forward and gives a repeated one its earlier offset. So a time was
     skipped if it does not convert back, and is repeated if the next day's offset fits it too.
     """
-    instant = F.to_utc_timestamp(wall_clock, zone)
-    next_day = F.to_utc_timestamp(plus_seconds(wall_clock, SECONDS_PER_DAY), zone)
-    rival = plus_seconds(next_day, -SECONDS_PER_DAY)
+    instant, rival = F.to_utc_timestamp(wall_clock, zone), _at_offset_of(1, wall_clock, zone)
     return F.when(F.from_utc_timestamp(instant, zone) != wall_clock, "skipped_time").when(
         (rival != instant) & (F.from_utc_timestamp(rival, zone) == wall_clock), "repeated_time"
     )
@@ -58,7 +63,13 @@ def localize(text: Column, zone: Column) -> Column:
     def only_instant(local: Column) -> Column:
         wall_clock, region = local["wall_clock"], local["zone"]
         unspoilt = _clock_change(wall_clock, region).isNull()
-        return F.when(unspoilt, F.to_utc_timestamp(wall_clock, region))
+        checked = F.when(unspoilt, F.to_utc_timestamp(wall_clock, region))
+        # Conversions are costly, so the full check is kept for times near a change of offset.
+        tomorrow = _at_offset_of(1, wall_clock, region)
+        return once(
+            _at_offset_of(-1, wall_clock, region),
+            lambda yesterday: F.when(yesterday == tomorrow, yesterday).otherwise(checked),
+        )
 
     local_time = F.struct(parse_wall_clock(text).alias("wall_clock"), zone.alias("zone"))
     return once(local_time, only_instant)

@@ -25,9 +25,10 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     Range boundaries come from a sample, so the numbers are fixed by writing them down.
     """
     rows = materialize(rows, "sequences")
-    hot = F.broadcast(materialize(hot_keys(rows, keys), "hot-keys"))
+    hot = materialize(hot_keys(rows, keys), "hot-keys")
     if hot.isEmpty():
         return with_key_hash(rows.withColumn("slice", F.lit(_UNCUT)), keys)
+    hot = F.broadcast(hot)
     uncut = join_nulls_equal(rows, hot, keys, "left_anti").withColumn("slice", F.lit(_UNCUT))
     ranged = join_nulls_equal(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
     cut = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")

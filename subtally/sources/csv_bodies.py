@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.parsing import once
+from subtally.functions.arrays import once, pick, positions_of
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
@@ -45,28 +45,20 @@ def decode(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     A record is an array with the text of each of ``columns``, bound by header name.
     ``malformed`` says what is wrong with a body that cannot be read.
     """
-    body, lines, positions = F.col("body"), F.col("lines"), F.col("positions")
+    body, lines = F.col("body"), F.col("lines")
     header = F.get(lines, 0)
-    declared = F.lit(list(columns))
 
-    def bind(line: Column) -> Column:
-        return F.transform(positions, lambda position: F.get(line, position))
-
-    def position_in_header(name: Column) -> Column:
-        return (F.array_position(header, name) - 1).cast("int")
+    def bind(positions: Column) -> Column:
+        after_header = F.filter(lines, lambda _, line_no: line_no > 0)
+        return F.transform(after_header, lambda line: pick(line, positions))
 
     ragged = F.exists(lines, lambda line: F.size(line) != F.size(header))
     decoded = {
-        "records": F.transform(F.filter(lines, lambda _, line_no: line_no > 0), bind),
-        "missing_columns": F.array_except(declared, header),
+        "records": once(positions_of(columns, header), bind),
+        "missing_columns": F.array_except(F.lit(list(columns)), header),
         "malformed": F.when(~body.rlike(_WELL_FORMED), "broken CSV quoting")
         .when(header.isNull(), "no CSV header")
         .when(ragged, "a record's field count differs from the header's"),
     }
-    records = F.regexp_extract_all(body, F.lit(_RECORD), 0)
-    return (
-        deliveries.withColumn("lines", F.transform(records, _fields))
-        .withColumn("positions", F.transform(declared, position_in_header))
-        .withColumns(decoded)
-        .drop("lines", "positions")
-    )
+    split = F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), _fields)
+    return deliveries.withColumn("lines", split).withColumns(decoded).drop("lines")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.parsing import once
+from subtally.functions.arrays import once, pick, positions_of
 
 # Events are read as maps, because a struct could not tell an absent field from a null one.
 _WRAPPER = "body struct<events: array<map<string, string>>>, complete boolean, unreadable string"
@@ -45,17 +45,23 @@ def decode(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``malformed`` says what is wrong with a body that cannot be read.
     """
     events = F.col("events")
-    declared = F.lit(list(columns))
+    usual_names = F.map_keys(F.get(events, 0))
 
-    def fields(event: Column) -> Column:
-        return F.transform(declared, lambda name: event[name])
+    def bind(usual_positions: Column) -> Column:
+        # Finding a name in a map is a linear search, but most events are laid out like the first.
+        def fields(event: Column) -> Column:
+            names = F.map_keys(event)
+            positions = F.when(names == usual_names, usual_positions)
+            return pick(F.map_values(event), positions.otherwise(positions_of(columns, names)))
+
+        return F.transform(events, fields)
 
     def absent(name: Column) -> Column:
         return (F.size(events) > 0) & ~F.exists(events, lambda e: F.map_contains_key(e, name))
 
     decoded = {
-        "records": F.transform(events, fields),
-        "missing_columns": F.filter(declared, absent),
+        "records": once(positions_of(columns, usual_names), bind),
+        "missing_columns": F.filter(F.lit(list(columns)), absent),
         "malformed": F.when(events.isNull(), "not a JSON object with a list of event objects"),
     }
     parsed = deliveries.withColumn("events", _events(F.col("body")))

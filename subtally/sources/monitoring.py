@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.arrays import once
 from subtally.functions.calendar import SECONDS_PER_DAY, day_start, seconds_between
-from subtally.functions.parsing import once
 from subtally.operators.joins import join_salted
 from subtally.sources.deliveries import judge_deliveries
 from subtally.sources.records import Source

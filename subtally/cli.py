@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.errors import SubtallyError
 from subtally.jobs import increments, restatements, runs, summaries
 from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files
@@ -28,6 +29,8 @@ Options = argparse.Namespace
 
 _SOURCES = {source.name: source for source in SOURCES}
 
+_SUMMARIES = {"report": summaries.REPORT, "accounts": summaries.ACCOUNTS}
+
 _STREAMS = {
     "ingest": start_ingest,
     "events": start_event_merge,
@@ -51,6 +54,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to show where there is no --output"},
+    "summary": {"choices": _SUMMARIES},
     "stream": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'list'"},
     "statement": {"help": "Spark SQL"},
@@ -101,6 +105,12 @@ def _merge(spark: SparkSession, options: Options) -> None:
     job(TableStore(spark, options.warehouse), TableStore(spark, options.landing))
 
 
+def _keep(spark: SparkSession, options: Options) -> None:
+    """Store the report or the account states, and have every later job keep them current."""
+    with TableStore(spark, options.warehouse).update() as draft:
+        summaries.start_keeping(draft, _SUMMARIES[options.summary])
+
+
 def _backfill_rates(spark: SparkSession, options: Options) -> None:
     """Add the landed rates and show the report rows that change."""
     warehouse, landing = TableStore(spark, options.warehouse), TableStore(spark, options.landing)
@@ -152,6 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str
     "transform": (_transform, ["--landing", "--warehouse", "--mode", "--strict"]),
     "rebuild": (_rebuild, ["--warehouse", "--strict"]),
     "merge": (_merge, ["--landing", "--warehouse", "--after-watermark"]),
+    "keep": (_keep, ["summary", "--warehouse"]),
     "backfill-rates": (_backfill_rates, ["--landing", "--warehouse", "--output", "--rows"]),
     "roll-back": (_roll_back, ["--warehouse", "--faulty-release", "--last-good-batch"]),
     "star": (_star, ["--warehouse"]),
@@ -190,4 +201,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session() as spark:
-        execute(spark, options)
+        try:
+            execute(spark, options)
+        except SubtallyError as error:
+            raise SystemExit(f"subtally: {error}") from error

@@ -13,7 +13,8 @@ from pyspark.sql.types import DecimalType
 
 from subtally.functions.vocabulary import is_yearly
 
-# Sized so that amount times rate fills Spark's 38 digits and keeps all twelve places.
+# Sized so that amount times rate fills Spark's 38 digits and keeps all twelve places. That leaves
+# room for totals below 10^18 and rates below 10^7; in ANSI mode anything larger fails the job.
 AMOUNT = DecimalType(24, 6)
 RATE = DecimalType(13, 6)
 EUR_VALUE = DecimalType(38, 12)

@@ -113,7 +113,8 @@ def merge_events(draft: Draft, arrivals: DataFrame) -> DataFrame:
     """
     draft.create_if_absent(EVENT_VERSIONS)
     changes = _find_changes(draft, arrivals.select(*EVENT_VERSIONS.columns))
-    apply_changes(draft, EVENT_VERSIONS, changes, EVENT_KEY, _platform_month())
+    not_by_month = bool(draft.folders(EVENT_VERSIONS, [feed.platform for feed in FEEDS]))
+    apply_changes(draft, EVENT_VERSIONS, changes, EVENT_KEY, _platform_month(), not_by_month)
     folders = draft.folders(EVENT_VERSIONS)
     for feed in FEEDS:
         own = [name for name in folders if partition_of(name).split("_")[0] == feed.platform]

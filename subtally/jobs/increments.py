@@ -11,17 +11,21 @@ from subtally.jobs.cleaned_layer import merge_events, newest_versions
 from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import open_report
 from subtally.jobs.summaries import WATERMARKS, start_keeping
-from subtally.operators.cleaning import FEEDS, event_versions
+from subtally.operators.cleaning import FEEDS, all_versions
 from subtally.operators.joins import join_nulls_equal
-from subtally.operators.reshaping import stack
 from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, Table
-from subtally.storage.store import Tables, TableStore
+from subtally.storage.store import Draft, Tables, TableStore
 
 LATE_EVENTS = Table("late_events", EVENT_VERSIONS.schema)
 
 
-def _landed_events(landing: Tables) -> DataFrame:
-    return newest_versions(stack(event_versions(landing.read(feed.raw), feed) for feed in FEEDS))
+def _receive(draft: Draft, landing: Tables) -> DataFrame:
+    """The newest landed version of each event.
+
+    A warehouse that keeps raw history gets all landed rows there, so that a rebuild loses none.
+    """
+    load_raw(draft, landing, LoadMode.APPEND, [feed.raw for feed in FEEDS if draft.has(feed.raw)])
+    return newest_versions(all_versions(*[landing.read(feed.raw) for feed in FEEDS]))
 
 
 def _refresh_view(warehouse: TableStore) -> None:
@@ -30,15 +34,9 @@ def _refresh_view(warehouse: TableStore) -> None:
 
 
 def merge_landed_events(warehouse: TableStore, landing: Tables) -> DataFrame:
-    """Merge both landed feeds into the stored events and summaries, and return the changes.
-
-    A warehouse that keeps raw history gets the rows there too, so a later rebuild agrees.
-    """
-    arrivals = _landed_events(landing)
+    """Merge both landed feeds into the stored events and summaries, and return the changes."""
     with warehouse.update() as draft:
-        history = [feed.raw for feed in FEEDS if draft.has(feed.raw)]
-        load_raw(draft, landing, LoadMode.APPEND, history)
-        changes = merge_events(draft, arrivals)
+        changes = merge_events(draft, _receive(draft, landing))
     _refresh_view(warehouse)
     return changes
 
@@ -61,13 +59,14 @@ def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
         draft.create_if_absent(LATE_EVENTS)
         start_keeping(draft, WATERMARKS)
         history = draft.read(EVENT_VERSIONS)
-        events = _with_watermark(_landed_events(landing), draft, "old_watermark")
+        events = _with_watermark(_receive(draft, landing), draft, "old_watermark")
         merge_events(draft, events.where(is_new))
         late = events.where(~is_new).select(*LATE_EVENTS.columns)
         draft.append(LATE_EVENTS, late.subtract(draft.read(LATE_EVENTS)))
     _refresh_view(warehouse)
 
-    stored_keys = history.select(*EVENT_KEY, F.lit(True).alias("stored"))
+    known = join_nulls_equal(history, events.select(*EVENT_KEY), EVENT_KEY, "left_semi")
+    stored_keys = known.select(*EVENT_KEY, F.lit(True).alias("stored"))
     decisions = join_nulls_equal(events, stored_keys, EVENT_KEY, "left")
     return _with_watermark(decisions, warehouse, "new_watermark").select(
         *EVENT_KEY,

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.errors import RejectedDeliveriesError
 from subtally.functions.money import total
 from subtally.operators.reshaping import stack
 from subtally.schemas import FLAG, INSTANT, LONG, TEXT, Table
@@ -15,15 +16,12 @@ from subtally.session import run_together
 from subtally.sources.deliveries import judge_deliveries, use_all_cores
 from subtally.sources.files import read_delivery_files
 from subtally.sources.records import SOURCES, Source
+from subtally.storage.folders import Folder
 from subtally.storage.store import Draft, TableStore
 
 logger = logging.getLogger(__name__)
 
 
-class RejectedDeliveriesError(ValueError):
-    """A strict run met deliveries that cannot be landed."""
-
-
 @dataclass(frozen=True)
 class Landing:
     """The outcome of :func:`ingest`.
@@ -51,15 +49,16 @@ def delivery_log(source: Source) -> Table:
 
 def read_deliveries(inputs: TableStore, source: Source) -> DataFrame:
     """A source's deliveries: its table, or else the files in a folder of the table's name."""
-    if inputs.has(source.deliveries):
-        return use_all_cores(inputs.read(source.deliveries))
-    return read_delivery_files(inputs.spark, f"{inputs.location}/{source.deliveries.name}")
+    root = Folder(inputs.spark, inputs.location)
+    if not inputs.has(source.deliveries) and root.exists(source.deliveries.name):
+        return read_delivery_files(inputs.spark, root.locate(source.deliveries.name))
+    return use_all_cores(inputs.read(source.deliveries))
 
 
-def write_deliveries(
-    draft: Draft, deliveries: DataFrame, source: Source
-) -> tuple[list[str], list[str]]:
-    """Write the accepted records and the delivery log, and return the folders of each.
+def store_deliveries(
+    draft: Draft, deliveries: DataFrame, source: Source, append: bool = False
+) -> DataFrame:
+    """Store the accepted records and the delivery log, and return those records.
 
     Each delivery's log entry travels as its record 0, so bodies are parsed only once.
     """
@@ -76,13 +75,11 @@ def write_deliveries(
         .select("*", "record.*")
         .drop("record")
     )
-    return draft.write_split(rows, is_record, source.landing, delivery_log(source))
+    return draft.split(rows, is_record, source.landing, delivery_log(source), append)
 
 
 def _land(draft: Draft, inputs: TableStore, source: Source, strict: bool) -> None:
-    records, log = write_deliveries(draft, read_deliveries(inputs, source), source)
-    draft.assign(source.landing, records)
-    draft.assign(delivery_log(source), log)
+    store_deliveries(draft, read_deliveries(inputs, source), source)
 
     cause = F.concat(F.lit("delivery "), "delivery_id", F.lit(": "), "error")
     outcomes = draft.read(delivery_log(source))

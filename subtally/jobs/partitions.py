@@ -4,6 +4,7 @@ A set of *changes* has the table's columns and two more: ``weight`` is 1 for a r
 table and -1 for one that leaves it, and ``part`` names the partition that a leaving row is in.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 
@@ -15,6 +16,8 @@ from subtally.operators.reshaping import stack
 from subtally.schemas import Table
 from subtally.storage.store import PARTITION, Draft, partition_of
 
+logger = logging.getLogger(__name__)
+
 # A partition that has been added to this often is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 16
 
@@ -57,13 +60,25 @@ def _crowded(draft: Draft, table: Table) -> Collection[str]:
 
 
 def apply_changes(
-    draft: Draft, table: Table, changes: DataFrame, key: Sequence[str], partition: Column
+    draft: Draft,
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    partition: Column,
+    regroup: bool = False,
 ) -> None:
-    """Rewrite the partitions that rows leave; rows that enter any other are just added to it."""
+    """Rewrite the partitions that rows leave; rows that enter any other are just added to it.
+
+    The rows that stay are read partition by partition and so need no gathering, unless
+    ``regroup`` says that they were stored in other partitions than ``partition`` gives them.
+    """
     rewritten = {*partitions_in(leaving(changes), PARTITION), *_crowded(draft, table)}
     staying = join_nulls_equal(
-        draft.read_labelled(table, rewritten), leaving(changes).select(*key), key, "left_anti"
+        draft.read(table, rewritten), leaving(changes).select(*key), key, "left_anti"
     )
-    # The staying rows are read partition by partition, so only the entering ones need gathering.
+    if regroup:
+        staying = _gathered(staying, table, partition)
     rows = stack([staying, _gathered(entering(changes), table, partition)])
-    draft.extend(table, draft.write(table.name, rows, partition, key), dropping=rewritten)
+    folders = draft.write(table.name, rows, partition, key)
+    draft.extend(table, folders, dropping=rewritten)
+    logger.info("Wrote %d partitions of %s, replacing %d", len(folders), table.name, len(rewritten))

@@ -31,9 +31,7 @@ def land_valid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -
     typed = type_rows(text_rows, source)
     quarantine = _quarantine_table(source, typed)
     with landing.update() as draft:
-        valid, invalid = draft.write_split(typed, F.size("faults") == 0, source.raw, quarantine)
-        draft.assign(source.raw, valid)
-        draft.assign(quarantine, invalid)
+        draft.split(typed, F.size("faults") == 0, source.raw, quarantine)
     return _reported(landing.read(quarantine), source)
 
 

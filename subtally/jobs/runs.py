@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.errors import AmbiguousRatesError, RunStoppedError
 from subtally.functions.calendar import month_label
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.ingest import ingest
@@ -27,14 +28,6 @@ logger = logging.getLogger(__name__)
 LOGGED_REPORT_ROWS = 5
 
 
-class RunStoppedError(RuntimeError):
-    """A run was asked to stop before it had rebuilt the cleaned layer."""
-
-
-class AmbiguousRatesError(ValueError):
-    """A strict run met a currency that is quoted on two dates of one month."""
-
-
 @dataclass(frozen=True)
 class RunResult:
     """The report after a run, and the ``row_count`` of each ``layer`` and ``table_name``."""

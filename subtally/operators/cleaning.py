@@ -163,9 +163,12 @@ def _deciding_columns(columns: Sequence[str]) -> Sequence[str]:
     return TIE_BREAK[: max(ends, default=0)]
 
 
-def event_versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every raw row that counts, in the stored event layout, without any deduplication."""
-    return _translated(_in_common_layout(raw, feed), feed, EVENT_VERSIONS.columns)
+def all_versions(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
+    """Every raw row that counts, in the stored event layout. The inputs may be streams."""
+    return stack(
+        _translated(_in_common_layout(raw, feed), feed, EVENT_VERSIONS.columns)
+        for raw, feed in zip((raw_a, raw_b), FEEDS)
+    )
 
 
 def clean_feed(

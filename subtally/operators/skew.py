@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 10_000
 
 # Only the largest keys are split, so the list of them can always be broadcast. Any other key then
-# holds less than a thousandth of the rows, and is processed whole with the same result.
-MAX_HOT_KEYS = 1_000
-MAX_PARTS = 1_000
+# holds less than a ten-thousandth of the rows, and is processed whole with the same result.
+MAX_HOT_KEYS = 10_000
+MAX_PARTS = 10_000
 
 
 def too_few_for_a_hot_key(row_count: int) -> bool:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.errors import RunStoppedError
 from subtally.jobs import runs
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer, store_clean_feed, store_clean_rates
 from subtally.jobs.ingest import ingest
@@ -117,7 +118,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     first_run = partial(runs.run_transformations, spark, data_dir, warehouse)
     run_together(spark, [first_run, partial(ingest, spark, data_dir, landing)])
 
-    with suppress(runs.RunStoppedError):
+    with suppress(RunStoppedError):
         runs.run_transformations(
             spark, landing, warehouse, LoadMode.APPEND, stop_requested=lambda: True
         )

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.errors import MissingColumnsError
 from subtally.schemas import TEXT, Table
 
 
-class MissingColumnsError(ValueError):
-    """Input lacks columns that its table declares."""
-
-
 def require_columns(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns in their declared order. Others are dropped; a missing one fails."""
     missing = [name for name in table.columns if name not in rows.columns]

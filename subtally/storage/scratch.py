@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.errors import NoSharedFolderError
 from subtally.storage.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise NoSharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
     return context.getCheckpointDir()
 

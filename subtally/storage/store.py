@@ -18,20 +18,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.errors import ConcurrentUpdateError, MissingTableError
 from subtally.schemas import Table
 from subtally.storage.folders import Folder
 
 PARTITION = "part"
+_MARK = f"/{PARTITION}="
 _INDEX = "_index"
 
 
-class MissingTableError(FileNotFoundError):
-    """A table that a job needs is not in the store."""
-
-
 def partition_of(folder: str) -> str:
     """The partition that a folder holds; empty for a folder of an unpartitioned write."""
-    return folder.partition(f"/{PARTITION}=")[2]
+    return folder.partition(_MARK)[2]
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -53,6 +51,7 @@ class Tables:
         self._index = index
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, with or without rows."""
         return table.name in self._index or self._root.exists(f"{table.name}.parquet")
 
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
@@ -68,15 +67,18 @@ class Tables:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with its declared schema."""
-        locations = self.locations(table, partitions)
-        if not locations:
+        return self._read_folders(table, self.folders(table, partitions))
+
+    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, table)
-        return self.spark.read.schema(table.schema).parquet(*locations)
+        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
 
     def read_labelled(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """:meth:`read` with one more column, ``part``, naming the partition of each row."""
         path = F.col("_metadata.file_path") if self.folders(table, partitions) else F.lit("")
-        partition = F.regexp_extract(path, rf"/{PARTITION}=([^/]+)/[^/]+$", 1)
+        from_partition = F.when(path.contains(_MARK), F.substring_index(path, _MARK, -1))
+        partition = F.substring_index(from_partition.otherwise(""), "/", 1)
         return self.read(table, partitions).withColumn(PARTITION, partition)
 
     def register_views(self, declared: Sequence[Table]) -> None:
@@ -112,29 +114,13 @@ class Draft(Tables):
         if isinstance(partition, Column):
             labelled = rows.withColumn(PARTITION, partition).sortWithinPartitions(PARTITION, *order)
             labelled.write.partitionBy(PARTITION).parquet(self._root.locate(folder))
-            return self._root.names(f"{folder}/{PARTITION}=*")
+            return self._root.names(f"{folder}{_MARK}*")
         if partition:
-            folder += f"/{PARTITION}={partition}"
+            folder += _MARK + partition
         ordered = rows.sortWithinPartitions(*order) if order else rows
         ordered.write.parquet(self._root.locate(folder))
         return [folder]
 
-    def write_split(
-        self, rows: DataFrame, condition: Column, if_true: Table, if_false: Table
-    ) -> tuple[list[str], list[str]]:
-        """Write the rows of two tables in a single pass, and return the new folders of each.
-
-        ``rows`` has the columns of both. A table without rows gets an empty typed file.
-        """
-        target = F.when(condition, if_true.name).otherwise(if_false.name)
-        written = self.write(if_true.name, rows, target)
-
-        def folders_of(table: Table) -> list[str]:
-            own = [folder for folder in written if partition_of(folder) == table.name]
-            return own or self.write(table.name, no_rows(self.spark, table))
-
-        return folders_of(if_true), folders_of(if_false)
-
     def assign(self, table: Table, folders: Sequence[str]) -> None:
         """Let a table consist of exactly these folders."""
         self._index[table.name] = list(folders)
@@ -158,6 +144,25 @@ class Draft(Tables):
         """Add rows to a table, which is created if absent."""
         self.extend(table, self.write(table.name, rows.select(*table.columns)))
 
+    def split(
+        self, rows: DataFrame, condition: Column, main: Table, rest: Table, append: bool = False
+    ) -> DataFrame:
+        """Replace or add to two tables in a single pass, and return the new rows of ``main``.
+
+        ``rows`` has the columns of both. A table replaced by nothing gets an empty typed file.
+        """
+        written = self.write(main.name, rows, F.when(condition, main.name).otherwise(rest.name))
+        folders = {
+            table: [folder for folder in written if partition_of(folder) == table.name]
+            for table in (main, rest)
+        }
+        for table, own in folders.items():
+            if append:
+                self.extend(table, own)
+            else:
+                self.assign(table, own or self.write(table.name, no_rows(self.spark, table)))
+        return self._read_folders(main, folders[main])
+
 
 class TableStore(Tables):
     """The tables under one location, as they were when it was opened or last updated.
@@ -181,7 +186,7 @@ class TableStore(Tables):
         Ask while no job is writing, since its folders are not in use yet either.
         """
         used = {folder for folders in self._index.values() for folder in folders}
-        partitions = self._root.names(f"*/write-*/{PARTITION}=*")
+        partitions = self._root.names(f"*/write-*{_MARK}*")
         partitioned = {folder.rpartition("/")[0] for folder in partitions}
         whole = [folder for folder in self._root.names("*/write-*") if folder not in partitioned]
         return [self._root.locate(folder) for folder in whole + partitions if folder not in used]
@@ -190,12 +195,14 @@ class TableStore(Tables):
     def update(self) -> Iterator[Draft]:
         """Collect changes in a draft, and publish them all if the block ends without an error.
 
-        A store takes one writer at a time: ``FileExistsError`` means that another one has
-        published since this one was opened.
+        A store takes one writer at a time.
         """
         draft = Draft(self)
         version = self._version + 1
         yield draft
         state = {"version": version, "tables": draft._index, "bookmarks": draft.bookmarks}
-        self._root.create_text(f"{_INDEX}/{version:010d}.json", json.dumps(state, indent=1))
+        try:
+            self._root.create_text(f"{_INDEX}/{version:010d}.json", json.dumps(state, indent=1))
+        except FileExistsError as error:
+            raise ConcurrentUpdateError(f"Another job has changed {self.location}") from error
         self._version, self._index, self.bookmarks = version, draft._index, draft.bookmarks

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subtally.jobs.ingest import delivery_log, write_deliveries
+from subtally.jobs.cleaned_layer import merge_events, newest_versions
+from subtally.jobs.ingest import store_deliveries
+from subtally.operators.cleaning import all_versions
 from subtally.operators.reshaping import stack
+from subtally.schemas import UNIFIED_EVENTS
 from subtally.session import run_together
 from subtally.sources.deliveries import use_all_cores
 from subtally.sources.records import EVENT_SOURCES, Source
@@ -15,22 +18,23 @@ from subtally.storage.store import Draft
 from subtally.streaming.runner import StreamJob
 
 
-def _append_source(draft: Draft, batch: DataFrame, source: Source) -> None:
+def _append_source(draft: Draft, batch: DataFrame, source: Source) -> DataFrame:
     deliveries = use_all_cores(batch.where(F.col("source") == source.name))
-    records, log = write_deliveries(draft, deliveries, source)
-    draft.extend(source.landing, records)
-    draft.extend(delivery_log(source), log)
+    return store_deliveries(draft, deliveries, source, append=True)
 
 
 def _append_batch(draft: Draft, batch: DataFrame) -> None:
     appends = [partial(_append_source, draft, batch, source) for source in EVENT_SOURCES]
-    run_together(draft.spark, appends)
+    new_a, new_b = run_together(draft.spark, appends)
+    if draft.has(UNIFIED_EVENTS):
+        merge_events(draft, newest_versions(all_versions(new_a, new_b)))
 
 
 def start_ingest(job: StreamJob) -> StreamingQuery:
     """Append the records of accepted deliveries to each feed's raw table as they arrive.
 
-    Rejected deliveries go to the feed's delivery log, with their cause and text.
+    Rejected deliveries go to the feed's delivery log, with their cause and text. In a warehouse
+    that has a cleaned layer, the records are merged into that too.
     """
     deliveries = stack(
         job.read(source.deliveries).withColumn("source", F.lit(source.name))

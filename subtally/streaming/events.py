@@ -11,16 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtally.jobs.cleaned_layer import merge_events, newest_versions, store_clean_rates
 from subtally.jobs.summaries import REPORT, Summary, start_keeping
-from subtally.operators.cleaning import FEEDS, event_versions
-from subtally.operators.reshaping import stack
-from subtally.schemas import CLEAN_RATES, EVENT_VERSIONS, RAW_RATES
+from subtally.operators.cleaning import all_versions
+from subtally.schemas import CLEAN_RATES, EVENT_VERSIONS, RAW_A_EVENTS, RAW_B_EVENTS, RAW_RATES
 from subtally.storage.store import Draft
 from subtally.streaming.runner import StreamJob
 
 
 def read_event_versions(job: StreamJob) -> DataFrame:
     """The raw rows of both platforms that count, as one stream in the stored event layout."""
-    return stack(event_versions(job.read(feed.raw), feed) for feed in FEEDS)
+    return all_versions(job.read(RAW_A_EVENTS), job.read(RAW_B_EVENTS))
 
 
 def _merge_batch(draft: Draft, batch: DataFrame) -> None:
@@ -31,7 +30,8 @@ def start_event_merge(job: StreamJob, summaries: Sequence[Summary] = ()) -> Stre
     """Merge raw rows into the unified events as they arrive, in any order.
 
     Each of ``summaries`` follows in the same update, taking back what replaced versions had added.
-    The report uses the warehouse's rates, or if it has none, those of the input.
+    The report uses the warehouse's rates, or if it has none, those of the input. The input
+    stays the raw history: its rows are not copied to the warehouse's raw tables.
     """
     with job.warehouse().update() as draft:
         draft.create_if_absent(EVENT_VERSIONS)

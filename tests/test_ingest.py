@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from subtally import schemas
+from subtally.errors import MissingColumnsError, RejectedDeliveriesError
 from subtally.jobs.export import write_json_events
-from subtally.jobs.ingest import RejectedDeliveriesError, ingest
+from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files, land_valid_rows
 from subtally.plans import ingestion
 from subtally.plans.cross_checks import cross_check_sql
-from subtally.sources.files import MissingColumnsError
 from subtally.sources.records import FEED_A, FEED_B, RATES, SOURCES
 from subtally.sources.text_rows import export_to_json
 from subtally.storage.store import TableStore

@@ -6,14 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from subtally import schemas
+from subtally import errors, schemas
 from subtally.functions.vocabulary import PLATFORM_A, PLATFORM_B
 from subtally.jobs import cleaned_layer, runs
 from subtally.jobs.raw_layer import LoadMode
 from subtally.jobs.report_layer import open_report, query_report
 from subtally.jobs.restatements import roll_back
-from subtally.sources.files import MissingColumnsError
-from subtally.storage.store import MissingTableError, TableStore
+from subtally.storage.store import TableStore
 from tests.support import (
     a_row,
     add_file,
@@ -129,18 +128,18 @@ def test_incomplete_landing_tables_fail_before_anything_is_written(spark, tmp_pa
     landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
     add_file(landing, schemas.RAW_A_EVENTS, [a_row("e", None)])
     add_file(landing, schemas.RAW_B_EVENTS, [])
-    with pytest.raises(MissingTableError, match="raw_rates"):
+    with pytest.raises(errors.MissingTableError, match="raw_rates"):
         runs.run_transformations(spark, str(landing), str(warehouse))
 
     add_file(landing, schemas.Table.of("raw_rates", date=schemas.INSTANT), [])
-    with pytest.raises(MissingColumnsError, match="currency, rate_to_eur"):
+    with pytest.raises(errors.MissingColumnsError, match="currency, rate_to_eur"):
         runs.run_transformations(spark, str(landing), str(warehouse))
     assert not warehouse.exists()
 
 
 def test_a_stopped_run_is_a_failure_that_a_restart_finishes(spark, tmp_path, warehouse):
     more = landed(tmp_path / "second", a_row("other", "2025-01-01", amount=3.0))
-    with pytest.raises(runs.RunStoppedError):
+    with pytest.raises(errors.RunStoppedError):
         runs.run_transformations(spark, more, warehouse, LoadMode.APPEND, False, lambda: True)
     assert stored_mrr(spark, warehouse) == [(10.0,)]
 
@@ -163,7 +162,7 @@ def test_two_rates_in_a_month_count_twice_unless_the_run_is_strict(spark, tmp_pa
     landing = landed(tmp_path / "in", a_row("e", "2025-01-20", currency="USD"), rates=rates)
     warehouse = str(tmp_path / "warehouse")
 
-    with pytest.raises(runs.AmbiguousRatesError, match="USD is quoted twice in 2025-01"):
+    with pytest.raises(errors.AmbiguousRatesError, match="USD is quoted twice in 2025-01"):
         runs.run_transformations(spark, landing, warehouse, strict=True)
     assert values(runs.finish_run(spark, warehouse).report, "acquisitions", "mrr_eur") == [(2, 7.5)]
 

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.errors import ConcurrentUpdateError, MissingTableError, NoSharedFolderError
 from subtally.schemas import LONG, Table
 from subtally.session import run_together
 from subtally.storage.scratch import materialize, scratch_scope, shared_folder
-from subtally.storage.store import MissingTableError, TableStore
+from subtally.storage.store import TableStore
 from tests.support import values
 
 ONE, OTHER = Table.of("one", id=LONG), Table.of("other", id=LONG)
@@ -47,7 +48,7 @@ def test_a_second_writer_cannot_undo_the_first(spark, store):
     rival = TableStore(spark, store.location)
     with store.update() as draft:
         draft.create_if_absent(OTHER)
-    with pytest.raises(FileExistsError), rival.update() as draft:
+    with pytest.raises(ConcurrentUpdateError), rival.update() as draft:
         draft.assign(ONE, [])
 
     current = TableStore(spark, store.location)
@@ -84,5 +85,5 @@ def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(NoSharedFolderError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

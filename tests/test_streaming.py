@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from subtally import schemas
 from subtally.jobs.ingest import delivery_log
-from subtally.jobs.summaries import ACCOUNTS, REPORT
+from subtally.jobs.runs import run_transformations
+from subtally.jobs.summaries import ACCOUNTS, REPORT, start_keeping
 from subtally.plans.cross_checks import cross_check_sql
 from subtally.sources.records import FEED_A, FEED_B
 from subtally.storage.folders import Folder
@@ -18,7 +19,18 @@ from subtally.streaming.payment_failures import PAYMENT_FAILURES, start_payment_
 from subtally.streaming.rate_alerts import RATE_ALERTS, RATE_GAPS, start_missing_rate_alerts
 from subtally.streaming.runner import StreamJob
 from tests.awkward_data import awkward_tables
-from tests.support import a_row, add_file, assert_same_rows, records, run_sql, values, write_dataset
+from tests.support import (
+    a_row,
+    add_file,
+    assert_same_rows,
+    at,
+    delivery,
+    json_body,
+    records,
+    run_sql,
+    values,
+    write_dataset,
+)
 
 STREAMED = (schemas.RAW_A_EVENTS, schemas.RAW_B_EVENTS, FEED_A.deliveries, FEED_B.deliveries)
 
@@ -115,3 +127,19 @@ def test_an_account_falls_back_or_disappears_when_its_last_event_moves_away(job)
 
     states = values(job.warehouse().read(ACCOUNTS.table), "customer_uuid", "status", "event_id")
     assert states == [("gains", "cancelled", "stop"), ("keeps_one", "subscribed", "start")]
+
+
+def test_deliveries_flow_on_into_the_report_of_a_built_warehouse(spark, job):
+    correction = json_body([a_row("e", "2025-02-01", amount=7.0)])
+    history = {schemas.RAW_A_EVENTS: [a_row("e", "2025-01-01")]}
+    write_dataset(job.input_location, history | {FEED_A.deliveries: [delivery(1, correction)]})
+    run_transformations(spark, job.input_location, job.warehouse_location)
+    with job.warehouse().update() as draft:
+        start_keeping(draft, REPORT)
+
+    start_ingest(job).awaitTermination()
+
+    warehouse = job.warehouse()
+    assert values(warehouse.read(FEED_A.raw), "amount") == [(7.0,), (10.0,)]
+    report = values(warehouse.read(REPORT.table), "report_month", "mrr_eur")
+    assert report == [(at("2025-02-01"), 7.0)]

@@ -11,7 +11,7 @@ from subtally.errors import SubtallyError
 from subtally.jobs import increments, restatements, runs, summaries
 from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files
-from subtally.jobs.raw_layer import LoadMode
+from subtally.jobs.raw_layer import LoadMode, attach_history
 from subtally.jobs.report_layer import open_report
 from subtally.jobs.star_layer import build_star_schema
 from subtally.plans.catalog import QUERIES
@@ -86,6 +86,12 @@ def _ingest_files(spark: SparkSession, options: Options) -> None:
     land_bulk_files(TableStore(spark, options.landing), options.files, _SOURCES[options.source])
 
 
+def _attach(spark: SparkSession, options: Options) -> None:
+    """Add existing raw history to a warehouse without copying it."""
+    with TableStore(spark, options.warehouse).update() as draft:
+        attach_history(draft, TableStore(spark, options.input))
+
+
 def _transform(spark: SparkSession, options: Options) -> None:
     """Load the landing tables and rebuild the cleaned layer and the report."""
     mode = LoadMode(options.mode)
@@ -159,6 +165,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str
     "run": (_run, ["--input", "--landing", "--warehouse", "--mode", "--strict"]),
     "ingest": (_ingest, ["--input", "--landing", "--strict"]),
     "ingest-files": (_ingest_files, ["--source", "--files", "--landing"]),
+    "attach": (_attach, ["--input", "--warehouse"]),
     "transform": (_transform, ["--landing", "--warehouse", "--mode", "--strict"]),
     "rebuild": (_rebuild, ["--warehouse", "--strict"]),
     "merge": (_merge, ["--landing", "--warehouse", "--after-watermark"]),

@@ -54,19 +54,14 @@ def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame, by_month: bool =
 
 
 def rebuild_cleaned_layer(
-    draft: Draft,
-    raw_a: DataFrame,
-    raw_b: DataFrame,
-    raw_rates: DataFrame | None = None,
-    by_month: bool = False,
+    draft: Draft, raw_a: DataFrame, raw_b: DataFrame, raw_rates: DataFrame, by_month: bool = False
 ) -> None:
-    """Replace the cleaned feeds, the unified events and, if raw ones are given, the rates."""
+    """Replace the cleaned feeds and rates, the unified events and any summaries of them."""
     writes = [
         partial(store_clean_feed, draft, JSON_FEED, raw_a, by_month),
         partial(store_clean_feed, draft, CSV_FEED, raw_b, by_month),
+        partial(store_clean_rates, draft, raw_rates),
     ]
-    if raw_rates is not None:
-        writes.append(partial(store_clean_rates, draft, raw_rates))
     run_together(draft.spark, writes)
     draft.assign(EVENT_VERSIONS, [name for feed in FEEDS for name in draft.folders(feed.cleaned)])
     run_together(draft.spark, [partial(kept.rebuild, draft) for kept in kept_summaries(draft)])

@@ -45,3 +45,12 @@ def load_raw(
         for table in tables
     ]
     run_together(draft.spark, [partial(_load, draft, table, rows, mode) for table, rows in landed])
+
+
+def attach_history(draft: Draft, history: Tables) -> None:
+    """Add existing Parquet tables to the raw tables, where they lie and without a copy.
+
+    The warehouse never changes their files, but needs them to stay in place.
+    """
+    for table in RAW_TABLES:
+        draft.extend(table, history.locations(table))

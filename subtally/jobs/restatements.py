@@ -33,25 +33,21 @@ def backfill_rates(warehouse: TableStore, landing: Tables) -> DataFrame:
 
 
 def roll_back(
-    warehouse: TableStore,
-    faulty_release: str | None = None,
-    last_good_batch: str | None = None,
-    history: Tables | None = None,
+    warehouse: TableStore, faulty_release: str | None = None, last_good_batch: str | None = None
 ) -> DataFrame:
     """Rebuild the cleaned layer as if some rows had never arrived, and return the new report.
 
     Left out are the JSON platform's rows from one app release and the CSV platform's batches
-    after the last good one. An event falls back to its newest remaining version. The raw tables,
-    read from ``history`` or else the warehouse, do not change, so a plain rebuild undoes this.
+    after the last good one. An event falls back to its newest remaining version. The raw tables
+    do not change, so a plain rebuild undoes this.
     """
-    history = history or warehouse
     from_faulty_release = F.col("app_version") == F.lit(faulty_release)
     from_later_batch = F.col("batch_id") > F.lit(last_good_batch)
     with warehouse.update() as draft:
         rebuild_cleaned_layer(
             draft,
-            history.read(RAW_A_EVENTS).where(~from_faulty_release.eqNullSafe(True)),
-            history.read(RAW_B_EVENTS).where(~from_later_batch.eqNullSafe(True)),
-            history.read(RAW_RATES),
+            draft.read(RAW_A_EVENTS).where(~from_faulty_release.eqNullSafe(True)),
+            draft.read(RAW_B_EVENTS).where(~from_later_batch.eqNullSafe(True)),
+            draft.read(RAW_RATES),
         )
     return publish_report(warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES))

@@ -1,10 +1,26 @@
-"""The input of a query, and a place for what it writes."""
+"""The input of a query, and the stores that those which run a job start from."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
+from subtally.jobs.ingest import ingest
+from subtally.jobs.raw_layer import attach_history
+from subtally.jobs.summaries import Summary, start_keeping
 from subtally.operators.cleaning import unify
 from subtally.operators.rates import clean_rates
-from subtally.schemas import CLEAN_RATES, EVENT_VERSIONS, RAW_A_EVENTS, RAW_B_EVENTS, RAW_RATES
+from subtally.schemas import (
+    CLEAN_RATES,
+    EVENT_VERSIONS,
+    RAW_A_EVENTS,
+    RAW_B_EVENTS,
+    RAW_RATES,
+    RAW_TABLES,
+)
+from subtally.session import run_together
+from subtally.sources.records import Source
 from subtally.storage.scratch import new_location
 from subtally.storage.store import TableStore
 
@@ -28,3 +44,32 @@ class Dataset(TableStore):
 def new_store(spark: SparkSession, label: str) -> TableStore:
     """An empty store in the session's checkpoint folder."""
     return TableStore(spark, new_location(spark, label))
+
+
+def warehouse_with_history(spark: SparkSession, data_dir: str) -> TableStore:
+    """A new warehouse whose raw tables start as those of the input."""
+    warehouse = new_store(spark, "warehouse")
+    with warehouse.update() as draft:
+        attach_history(draft, Dataset(spark, data_dir))
+    return warehouse
+
+
+def clean_and_land(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[Source],
+    by_month: bool = False,
+    summaries: Sequence[Summary] = (),
+) -> tuple[TableStore, TableStore]:
+    """A new warehouse built from the history, and a landing with the sources' deliveries."""
+    warehouse = warehouse_with_history(spark, data_dir)
+
+    def clean() -> None:
+        with warehouse.update() as draft:
+            rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES), by_month=by_month)
+            for summary in summaries:
+                start_keeping(draft, summary)
+
+    land = partial(ingest, spark, data_dir, new_location(spark, "landing"), sources)
+    _, landing = run_together(spark, [clean, land])
+    return warehouse, landing.tables

@@ -14,10 +14,9 @@ from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import open_report
 from subtally.operators.cleaning import CSV_FEED, JSON_FEED, Feed
 from subtally.operators.reshaping import stack
-from subtally.plans.dataset import Dataset, new_store
+from subtally.plans.dataset import Dataset, clean_and_land, new_store, warehouse_with_history
 from subtally.schemas import CLEAN_RATES, RAW_TABLES, UNIFIED_EVENTS
-from subtally.session import run_together
-from subtally.sources.records import FEED_A, FEED_B, RATES
+from subtally.sources.records import FEED_A, FEED_B, RATES, SOURCES
 from subtally.storage.scratch import new_location
 from subtally.storage.store import TableStore
 
@@ -29,17 +28,9 @@ _RAW_ROW_SUMMARY = (
 )
 
 
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> TableStore:
-    warehouse = new_store(spark, "warehouse")
-    with warehouse.update() as draft:
-        load_raw(draft, Dataset(spark, data_dir))
-    return warehouse
-
-
 def _raw_rows_after_load(spark: SparkSession, data_dir: str, mode: LoadMode) -> DataFrame:
-    copy_history = partial(_warehouse_with_history, spark, data_dir)
-    land = partial(ingest, spark, data_dir, new_location(spark, "landing"))
-    warehouse, landing = run_together(spark, [copy_history, land])
+    warehouse = warehouse_with_history(spark, data_dir)
+    landing = ingest(spark, data_dir, new_location(spark, "landing"))
     with warehouse.update() as draft:
         load_raw(draft, landing.tables, mode)
     return stack(
@@ -104,7 +95,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries to the history twice; the report is as if they had come once."""
-    landing, warehouse = new_location(spark, "landing"), _warehouse_with_history(spark, data_dir)
+    landing, warehouse = new_location(spark, "landing"), warehouse_with_history(spark, data_dir)
     run = partial(
         runs.run_from_deliveries, spark, data_dir, landing, warehouse.location, LoadMode.APPEND
     )
@@ -114,10 +105,7 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: the report while a run is stopped, and after its restart."""
-    landing, warehouse = new_location(spark, "landing"), new_location(spark, "warehouse")
-    first_run = partial(runs.run_transformations, spark, data_dir, warehouse)
-    run_together(spark, [first_run, partial(ingest, spark, data_dir, landing)])
-
+    warehouse, landing = (store.location for store in clean_and_land(spark, data_dir, SOURCES))
     with suppress(RunStoppedError):
         runs.run_transformations(
             spark, landing, warehouse, LoadMode.APPEND, stop_requested=lambda: True

@@ -1,55 +1,22 @@
 """Queries that build a warehouse from the history, change it, and show the effect."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.increments import load_after_watermark, merge_landed_events
-from subtally.jobs.ingest import ingest
 from subtally.jobs.partitions import entering, leaving
-from subtally.jobs.raw_layer import load_raw
 from subtally.jobs.restatements import backfill_rates, roll_back
-from subtally.jobs.summaries import REPORT, STORED_REPORT, start_keeping
+from subtally.jobs.summaries import REPORT, STORED_REPORT
 from subtally.operators.joins import join_nulls_equal
 from subtally.operators.report import REPORT_FIGURES, REPORT_KEY
 from subtally.operators.reshaping import change_types
-from subtally.plans.dataset import Dataset, new_store
-from subtally.schemas import (
-    EVENT_KEY,
-    RAW_A_EVENTS,
-    RAW_B_EVENTS,
-    RAW_RATES,
-    RAW_TABLES,
-    UNIFIED_EVENTS,
-)
-from subtally.session import run_together
+from subtally.plans.dataset import clean_and_land, warehouse_with_history
+from subtally.schemas import EVENT_KEY, UNIFIED_EVENTS
 from subtally.sources.records import EVENT_SOURCES, RATES
-from subtally.storage.scratch import new_location
-from subtally.storage.store import TableStore
-
-
-def _history_and_new_events(
-    spark: SparkSession, data_dir: str, with_report: bool = False
-) -> tuple[TableStore, TableStore]:
-    """A warehouse with the history's events by month, and a landing with the event deliveries."""
-    data, warehouse = Dataset(spark, data_dir), new_store(spark, "warehouse")
-    raw_tables = RAW_TABLES if with_report else (RAW_A_EVENTS, RAW_B_EVENTS)
-
-    def store_history() -> None:
-        with warehouse.update() as draft:
-            rebuild_cleaned_layer(draft, *map(data.read, raw_tables), by_month=True)
-            if with_report:
-                start_keeping(draft, REPORT)
-
-    land = partial(ingest, spark, data_dir, new_location(spark, "landing"), EVENT_SOURCES)
-    _, landing = run_together(spark, [store_history, land])
-    return warehouse, landing.tables
 
 
 def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored events, and mark each as inserted, updated or not."""
-    warehouse, landing = _history_and_new_events(spark, data_dir)
+    warehouse, landing = clean_and_land(spark, data_dir, EVENT_SOURCES, by_month=True)
     changes = merge_landed_events(warehouse, landing)
     replaced, added = (side(changes).select(UNIFIED_EVENTS.columns) for side in (leaving, entering))
     changed = change_types(replaced, added, EVENT_KEY).select(*EVENT_KEY, "change_type")
@@ -59,7 +26,9 @@ def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate only the months of the stored report that the deliveries touch."""
-    warehouse, landing = _history_and_new_events(spark, data_dir, with_report=True)
+    warehouse, landing = clean_and_land(
+        spark, data_dir, EVENT_SOURCES, by_month=True, summaries=[REPORT]
+    )
     before = warehouse.read(STORED_REPORT).select(*REPORT_KEY, *REPORT_FIGURES)
     merge_landed_events(warehouse, landing)
     return change_types(before, warehouse.read(STORED_REPORT).select(before.columns), REPORT_KEY)
@@ -67,21 +36,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered events that are newer than all stored ones, and set the rest aside."""
-    return load_after_watermark(*_history_and_new_events(spark, data_dir))
+    return load_after_watermark(*clean_and_land(spark, data_dir, EVENT_SOURCES, by_month=True))
 
 
 def rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered exchange rates, and list the report rows that they change."""
-    data, warehouse = Dataset(spark, data_dir), new_store(spark, "warehouse")
-
-    def store_history() -> None:
-        with warehouse.update() as draft:
-            load_raw(draft, data, tables=[RAW_RATES])
-            rebuild_cleaned_layer(draft, *map(data.read, RAW_TABLES))
-
-    land = partial(ingest, spark, data_dir, new_location(spark, "landing"), [RATES])
-    _, landing = run_together(spark, [store_history, land])
-    return backfill_rates(warehouse, landing.tables)
+    return backfill_rates(*clean_and_land(spark, data_dir, [RATES]))
 
 
 def batch_rollback(
@@ -91,5 +51,4 @@ def batch_rollback(
     last_good_batch: str = "batch_20251130",
 ) -> DataFrame:
     """Rebuild the report as if a faulty app release and the latest batches had never arrived."""
-    warehouse, history = new_store(spark, "warehouse"), Dataset(spark, data_dir)
-    return roll_back(warehouse, faulty_release, last_good_batch, history)
+    return roll_back(warehouse_with_history(spark, data_dir), faulty_release, last_good_batch)

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these; they make output readable and written files portable.
+# No result depends on these. The reader's batch is small because a delivery can be a megabyte.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -11,15 +11,15 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         root = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = root
-        self.location = location.rstrip("/")
+        self._root = self._files.makeQualified(root)
+        self.location: str = self._root.toString().rstrip("/")
 
     def _path(self, name: str):
         return self._root.suffix(f"/{name}")
 
     def locate(self, name: str) -> str:
-        """The full location of a file or folder, for Spark's readers and writers."""
-        return f"{self.location}/{name}"
+        """The full location of a file or folder, unless the name is one already."""
+        return name if ":/" in name else f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))

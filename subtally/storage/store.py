@@ -29,7 +29,7 @@ _INDEX = "_index"
 
 def partition_of(folder: str) -> str:
     """The partition that a folder holds; empty for a folder of an unpartitioned write."""
-    return folder.partition(_MARK)[2]
+    return folder.rpartition(_MARK)[2] if _MARK in folder else ""
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

@@ -110,6 +110,10 @@ def write_dataset(folder, contents):
     return str(folder)
 
 
+def local_path(location):
+    return Path(location.removeprefix("file:"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -1,7 +1,6 @@
 """Whole batch runs, on a made-up example whose report was worked out by hand."""
 
 import logging
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +8,7 @@ import pytest
 from subtally import errors, schemas
 from subtally.functions.vocabulary import PLATFORM_A, PLATFORM_B
 from subtally.jobs import cleaned_layer, runs
-from subtally.jobs.raw_layer import LoadMode
+from subtally.jobs.raw_layer import LoadMode, attach_history, load_raw
 from subtally.jobs.report_layer import open_report, query_report
 from subtally.jobs.restatements import roll_back
 from subtally.storage.store import TableStore
@@ -21,6 +20,7 @@ from tests.support import (
     csv_body,
     delivery,
     json_body,
+    local_path,
     rate_row,
     records,
     values,
@@ -124,6 +124,24 @@ def test_a_refresh_forgets_what_the_source_deleted(spark, tmp_path, warehouse):
     assert values(spark.table("monthly_report"), "mrr_eur") == [(3.0,)]
 
 
+def test_attached_history_is_read_in_place_and_never_touched(spark, tmp_path):
+    history = landed(tmp_path / "history", a_row("old", None))
+    landing = TableStore(spark, landed(tmp_path / "landing", a_row("new", None)))
+    files = sorted((tmp_path / "history").rglob("*"))
+    warehouse = TableStore(spark, str(tmp_path / "warehouse"))
+
+    with warehouse.update() as draft:
+        attach_history(draft, TableStore(spark, history))
+        load_raw(draft, landing, LoadMode.APPEND)
+    assert values(warehouse.read(schemas.RAW_A_EVENTS), "event_id") == [("new",), ("old",)]
+
+    with warehouse.update() as draft:
+        load_raw(draft, landing, LoadMode.REFRESH)
+    assert values(warehouse.read(schemas.RAW_A_EVENTS), "event_id") == [("new",)]
+    assert sorted((tmp_path / "history").rglob("*")) == files
+    assert all(unused.startswith(warehouse.location) for unused in warehouse.unused_locations())
+
+
 def test_incomplete_landing_tables_fail_before_anything_is_written(spark, tmp_path):
     landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
     add_file(landing, schemas.RAW_A_EVENTS, [a_row("e", None)])
@@ -182,7 +200,7 @@ def test_cleaned_files_are_sorted(spark, tmp_path, awkward_dir):
 
     def stored(table, column):
         folders = TableStore(spark, str(tmp_path)).locations(table)
-        files = sorted(file for folder in folders for file in Path(folder).glob("*.parquet"))
+        files = sorted(file for folder in folders for file in local_path(folder).glob("*.parquet"))
         return [pq.ParquetFile(file).read([column])[0].drop_null().to_pylist() for file in files]
 
     id_lists = stored(schemas.UNIFIED_EVENTS, "event_id")

@@ -11,7 +11,7 @@ from subtally.schemas import LONG, Table
 from subtally.session import run_together
 from subtally.storage.scratch import materialize, scratch_scope, shared_folder
 from subtally.storage.store import TableStore
-from tests.support import values
+from tests.support import local_path, values
 
 ONE, OTHER = Table.of("one", id=LONG), Table.of("other", id=LONG)
 
@@ -66,7 +66,7 @@ def test_replaced_folders_stay_and_are_listed_as_unused(spark, store):
 
     assert values(store.read_labelled(ONE)) == [(1, "p1")]
     assert store.unused_locations() == first + dropped
-    assert all(Path(location).is_dir() for location in first + dropped)
+    assert all(local_path(location).is_dir() for location in first + dropped)
 
 
 def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):

@@ -8,66 +8,81 @@ from pyspark.sql import functions as F
 
 from subtally.operators.joins import join_salted
 from subtally.operators.reshaping import named, stack
-from subtally.operators.skew import too_few_for_a_hot_key
+from subtally.operators.skew import is_hot
 from subtally.storage.scratch import materialize
 
 
-def _left_join(rows: DataFrame, table: DataFrame, key: str, row_count: int) -> DataFrame:
-    """A hub is a hot key, but the last passes are too small to need a search for one."""
-    if too_few_for_a_hot_key(row_count):
-        return rows.join(table, key, "left")
-    return join_salted(rows, table, [key])
+def _left_join(rows: DataFrame, table: DataFrame, key: str, most_rows_per_key: int) -> DataFrame:
+    """Salt the join only in the passes that have a hub."""
+    if is_hot(most_rows_per_key):
+        return join_salted(rows, table, [key])
+    return rows.join(table, key, "left")
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the lowest hash."""
+def _elect_leaders(arcs: DataFrame, degrees: DataFrame, max_degree: int, seed: int) -> DataFrame:
+    """Each node's ``leader``: the best connected among it and its neighbours, with ties by lot."""
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+    def ticket(degree: Column) -> Column:
+        draw = F.xxhash64(F.lit(seed), "node")
+        return F.struct(degree.alias("degree"), draw.alias("draw"), "node")
 
-    ends = edges.select(
-        F.explode(F.array("one", "other")).alias("node"),
-        F.least(ticket("one"), ticket("other")).alias("ticket"),
-    )
-    return ends.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
+    tickets = degrees.select("node", ticket(F.col("count"))).toDF("neighbour", "ticket")
+    best = F.greatest(F.max("ticket"), ticket(F.count("*")))
+    offers = _left_join(arcs, tickets, "neighbour", max_degree)
+    return offers.groupBy("node").agg(best["node"].alias("leader"))
 
 
 def _replace_by_leader(
-    rows: DataFrame, column: str, leaders: DataFrame, row_count: int
+    rows: DataFrame, column: str, leaders: DataFrame, most_rows_per_key: int
 ) -> DataFrame:
     """Put each node's leader in its place, where it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("replacement"))
-    joined = _left_join(rows, lookup, column, row_count)
+    joined = _left_join(rows, lookup, column, most_rows_per_key)
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Merge every node into its leader's leader.
+
+    Returns the remaining edges, each node's new name, and a bound on the nodes that share one.
+    """
+    arcs = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
+    degrees = arcs.groupBy("node").count()
+    max_degree = degrees.agg(F.max("count")).first()[0]
+    elected = materialize(_elect_leaders(arcs, degrees, max_degree, seed), "elected")
+    leaders = materialize(_replace_by_leader(elected, "leader", elected, max_degree), "leaders")
+    for end in ("one", "other"):
+        edges = _replace_by_leader(edges, end, leaders, max_degree)
+    remaining = edges.where(F.col("one") != F.col("other")).select(
+        F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    )
+    return materialize(remaining.distinct(), "edges"), leaders, max_degree**2 + 1
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(one, other)`` a ``component``.
 
-    A component is named after one of its nodes. Each pass merges every node into a pseudo-randomly
-    elected neighbour, which shrinks any graph, chains included, by a constant factor on average
-    (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    A component is named after one of its nodes. The graph is contracted until no edge is left: a
+    hub takes in all its neighbours in one pass, and the lots shrink a chain to about a third.
     """
-    edges = materialize(edges, "edges")
-    edge_count = edges.count()
+    edges = materialize(edges.select("one", "other"), "edges")
     passes = []
-    while edge_count or not passes:
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)), "leaders")
-        passes.append((leaders, 2 * edge_count))
-        for end in ("one", "other"):
-            edges = _replace_by_leader(edges, end, leaders, edge_count)
-        merged = edges.where(F.col("one") != F.col("other")).select(
-            F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        )
-        edges = materialize(merged.distinct(), "edges")
-        edge_count = edges.count()
+    while not edges.isEmpty():
+        edges, leaders, most_followers = _contract(edges, seed=len(passes))
+        passes.append((leaders, most_followers))
 
-    final, _ = passes.pop()
-    for leaders, node_count in reversed(passes):
-        final = _replace_by_leader(leaders, "leader", final, node_count)
+    final = edges.toDF("node", "leader").limit(0)
+    for leaders, most_followers in reversed(passes):
+        final = _replace_by_leader(leaders, "leader", final, most_followers)
     return final.select("node", F.col("leader").alias("component"))
 
 
+def _count_walks(walks: DataFrame) -> tuple[int, int]:
+    """The number of walks, and the most that stand on one node."""
+    count, busiest = walks.groupBy("origin").count().agg(F.sum("count"), F.max("count")).first()
+    return count or 0, busiest or 0
+
+
 def trace_origins(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, to a node that has no parent.
 
@@ -77,13 +92,13 @@ def trace_origins(links: DataFrame) -> DataFrame:
     """
     first_step = {"origin": F.col("parent"), "hops": F.lit(1).cast("long"), "ended": F.lit(False)}
     walking = materialize(links.select("node", *named(first_step)), "walks")
-    open_count = walking.count()
+    open_count, busiest = _count_walks(walking)
     finished: list[DataFrame] = []
     while True:
         onward = stack([walking, *finished]).select(
             F.col("node").alias("origin"), F.struct("origin", "hops", "ended").alias("onward")
         )
-        extended = _left_join(walking, onward, "origin", open_count).select(
+        extended = _left_join(walking, onward, "origin", busiest).select(
             "node",
             F.coalesce("onward.origin", "origin").alias("origin"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
@@ -92,6 +107,7 @@ def trace_origins(links: DataFrame) -> DataFrame:
         walks = materialize(extended, "walks")
         finished.append(walks.where("ended"))
         walking = walks.where("not ended")
-        open_before, open_count = open_count, walking.count()
+        open_before = open_count
+        open_count, busiest = _count_walks(walking)
         if open_count in (0, open_before):
             return stack(finished).drop("ended")

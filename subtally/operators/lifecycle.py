@@ -17,7 +17,7 @@ from subtally.functions.calendar import (
 )
 from subtally.functions.vocabulary import CANCELLED, RENEWED, STARTED, is_payment, is_type
 from subtally.operators.joins import join_salted
-from subtally.operators.sequences import cut_into_slices, in_sequence
+from subtally.operators.sequences import Sequences
 from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
 
 PLAN = ("subscription_type", "renewal_period")
@@ -38,9 +38,9 @@ def _status() -> Column:
     return F.when(is_type(CANCELLED), "cancelled").otherwise("subscribed")
 
 
-def _in_event_order(events: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    sliced = cut_into_slices(events.select(*keys, *EVENT_ORDER, *carried), keys, EVENT_ORDER)
-    return in_sequence(sliced, keys, EVENT_ORDER, carried)
+def _in_event_order(events: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> Sequences:
+    needed = events.select(*keys, *EVENT_ORDER, *carried)
+    return Sequences.of(needed, keys, EVENT_ORDER).with_places(carried)
 
 
 def _differs_from_previous(columns: Sequence[str]) -> Column:
@@ -64,13 +64,14 @@ def subscription_history(events: DataFrame) -> DataFrame:
     """One row per run of an account's events with the same status and plan, with its validity."""
     state = ["status", *PLAN]
     states = lifecycle_events(events).withColumn("status", _status())
-    run_starts = (
-        _in_event_order(states, ACCOUNT_KEY, state)
-        .where(_differs_from_previous(state))
-        .withColumn("events_left", F.col("length") - F.col("position") + 1)
-        .select("key_hash", "slice", *ACCOUNT_KEY, *EVENT_ORDER, *state, "events_left")
-    )
-    return in_sequence(run_starts, ACCOUNT_KEY, EVENT_ORDER, ["events_left"]).select(
+
+    def first_of_each_run(rows: DataFrame) -> DataFrame:
+        events_left = F.col("length") - F.col("position") + 1
+        return rows.where(_differs_from_previous(state)).withColumn("events_left", events_left)
+
+    run_starts = _in_event_order(states, ACCOUNT_KEY, state).transform(first_of_each_run)
+    runs = run_starts.with_places(["events_left"]).rows()
+    return runs.select(
         *ACCOUNT_KEY,
         F.col("position").alias("version_no"),
         *state,
@@ -92,6 +93,7 @@ def lifecycle_anomalies(events: DataFrame) -> DataFrame:
     )
     return (
         _in_event_order(lifecycle_events(events), ACCOUNT_KEY, ["event_type"])
+        .rows()
         .select(
             "platform",
             "event_id",
@@ -109,6 +111,7 @@ def plan_transitions(events: DataFrame) -> DataFrame:
     payments = lifecycle_events(events).where(is_payment())
     return (
         _in_event_order(payments, ACCOUNT_KEY, PLAN)
+        .rows()
         .where(F.col("previous").isNotNull() & _differs_from_previous(PLAN))
         .groupBy(
             month_start("event_timestamp").alias("report_month"),
@@ -129,6 +132,7 @@ def double_charges(events: DataFrame, within_seconds: float = DOUBLE_CHARGE_SECO
     gap = seconds_between("previous.event_timestamp", "event_timestamp")
     return (
         _in_event_order(lifecycle_events(events).where(charged), charge, carried=())
+        .rows()
         .where(gap <= within_seconds)
         .select(
             "platform",

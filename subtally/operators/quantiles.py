@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.sequences import cut_into_slices, in_sequence
+from subtally.operators.sequences import Sequences
 
 
 def exact_quantiles(
@@ -18,8 +18,7 @@ def exact_quantiles(
     distinct values in one task's memory; this ranks them across the cluster.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    sliced = cut_into_slices(counts, keys, [value])
-    ranked = in_sequence(sliced, keys, [value], weight=F.col("count"))
+    ranked = Sequences.of(counts, keys, [value]).with_places(weight=F.col("count")).rows()
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("position") > index, F.col(value)))

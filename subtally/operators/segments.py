@@ -71,7 +71,8 @@ def customer_segments(revenue: DataFrame, segments: int = SEGMENTS) -> DataFrame
         *ACCOUNT_KEY, utc_date("last_paid_at").alias("last_paid_on"), "payments", "revenue_eur"
     )
     paying = materialize(paying, "accounts")
-    recency_days = F.datediff(paying.agg(F.max("last_paid_on")).scalar(), "last_paid_on")
+    latest_day = paying.agg(F.max(F.unix_date("last_paid_on"))).first()[0]
+    recency_days = F.lit(latest_day).cast("int") - F.unix_date("last_paid_on")
     accounts = paying.withColumn("recency_days", recency_days).select(*ACCOUNT_KEY, *MEASURES)
     point, count = _standardized_point(accounts)
     if not count:

@@ -6,7 +6,8 @@ size. The window runs within each slice, and a small summary of the slices stitc
 together. The cuts follow the data, so they also split a burst of events within one second.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,74 +17,105 @@ from subtally.operators.reshaping import stack, with_key_hash
 from subtally.operators.skew import hot_keys
 from subtally.storage.scratch import materialize
 
-_UNCUT = -1
 
+@dataclass(frozen=True)
+class Sequences:
+    """Rows grouped by ``keys`` and ascending by ``order``, which must leave no ties.
 
-def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``key_hash`` and ``slice``, a number that never falls along ``order`` within a group.
-
-    Range boundaries come from a sample, so the numbers are fixed by writing them down.
+    ``ordinary`` has the groups that fit in a task. ``hot`` has the others, if any, with a column
+    ``slice`` that never falls along a group.
     """
-    rows = materialize(rows, "sequences")
-    hot = materialize(hot_keys(rows, keys), "hot-keys")
-    if hot.isEmpty():
-        return with_key_hash(rows.withColumn("slice", F.lit(_UNCUT)), keys)
-    hot = F.broadcast(hot)
-    uncut = join_nulls_equal(rows, hot, keys, "left_anti").withColumn("slice", F.lit(_UNCUT))
-    ranged = join_nulls_equal(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
-    cut = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
-    return with_key_hash(stack([uncut, cut]), keys)
 
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+        """Find the hot groups among the rows and cut them into slices."""
+        rows = materialize(rows, "sequences")
+        hot = materialize(hot_keys(rows, keys), "hot-keys")
+        if hot.isEmpty():
+            return cls(keys, order, rows, None)
+        ordinary = join_nulls_equal(rows, F.broadcast(hot), keys, "left_anti")
+        crowded = join_nulls_equal(rows, F.broadcast(hot), keys, "left_semi")
+        # Range boundaries come from a sample, so the slice numbers are fixed by writing them down.
+        cut = crowded.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+        return cls(keys, order, ordinary, materialize(cut, "slices"))
+
+    def rows(self) -> DataFrame:
+        """All rows, as one DataFrame again."""
+        return self.ordinary if self.hot is None else stack([self.ordinary, self.hot.drop("slice")])
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Sequences":
+        """Filter rows or add columns, without having to cut the hot groups again."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def with_places(self, carried: Sequence[str] = (), weight: Column | None = None) -> "Sequences":
+        """Add, or replace, the columns that tell each row's place in its group.
+
+        - ``previous`` and ``next``: structs of the neighbours' ``order`` and ``carried`` columns;
+        - ``position``: the number of rows up to this one, each counted ``weight`` times;
+        - ``length``: the same for the whole group.
+        """
+        weight = F.lit(1) if weight is None else weight
+        shown = [*self.order, *carried]
+        ordinary = self._places_within(self.ordinary, self.keys, shown, weight)
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+
+        part = [*self.keys, "slice"]
+        in_slices = self._places_within(self.hot, part, shown, weight)
+        seams = F.broadcast(self._seams(shown, weight))
+        stitched = {
+            "previous": F.coalesce("previous", "seam.previous"),
+            "next": F.coalesce("next", "seam.next"),
+            "position": F.col("position") + F.col("seam.offset"),
+            "length": F.col("seam.length"),
+        }
+        hot = join_nulls_equal(in_slices, seams, part, "left").withColumns(stitched).drop("seam")
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def _places_within(
+        self, rows: DataFrame, part: Sequence[str], shown: Sequence[str], weight: Column
+    ) -> DataFrame:
+        within = Window.partitionBy("key_hash", *part).orderBy(*self.order)
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        def neighbour(shift: Callable[[str], Column]) -> Column:
+            fields = [shift(name).over(within).alias(name) for name in shown]
+            return F.when(shift("key_hash").over(within).isNotNull(), F.struct(*fields))
+
+        # Keeping an earlier hash lets a second window reuse the first one's shuffle and sort.
+        hashed = rows if "key_hash" in rows.columns else with_key_hash(rows, part)
+        return hashed.withColumns(
+            {
+                "previous": neighbour(F.lag),
+                "next": neighbour(F.lead),
+                "position": F.sum(weight).over(so_far),
+                "length": F.sum(weight).over(whole),
+            }
+        )
 
-def _seams(sliced: DataFrame, keys: Sequence[str], row: Column, weight: Column) -> DataFrame:
-    """What lies before and after each slice of a hot group.
+    def _seams(self, shown: Sequence[str], weight: Column) -> DataFrame:
+        """What lies before and after each slice.
 
-    Slices are ranges, so this has at most one row per range partition plus one per hot key.
-    """
-    slices = Window.partitionBy(*keys).orderBy("slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        sliced.where(F.col("slice") != _UNCUT)
-        .groupBy(*keys, "slice")
-        .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.sum(weight).alias("size"))
-        .select(
-            *keys,
-            "slice",
+        Slices are ranges, so this has at most one row per range partition plus one per hot key.
+        """
+        row = F.struct(*shown)
+        slices = Window.partitionBy(*self.keys).orderBy("slice")
+        all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        seam = F.struct(
             F.lag("tail").over(slices).alias("previous"),
             F.lead("head").over(slices).alias("next"),
-            F.sum("size").over(earlier_slices).alias("position"),
+            (F.sum("size").over(slices) - F.col("size")).alias("offset"),
             F.sum("size").over(all_slices).alias("length"),
         )
-    )
-
-
-def in_sequence(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carried: Sequence[str] = (),
-    weight: Column | None = None,
-) -> DataFrame:
-    """Add each row's place in its group, where ``order`` ascends and leaves no ties.
-
-    ``sliced`` holds all or some rows of :func:`cut_into_slices`. The new columns are:
-
-    - ``previous`` and ``next``: structs of the neighbours' ``order`` and ``carried`` columns;
-    - ``position``: the number of rows up to this one, each counted ``weight`` times;
-    - ``length``: the same for the whole group.
-    """
-    weight = F.lit(1) if weight is None else weight
-    row, part = F.struct(*order, *carried), [*keys, "slice"]
-    seams = F.broadcast(_seams(sliced, keys, row, weight))
-
-    within = Window.partitionBy("key_hash", *part).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return join_nulls_equal(sliced, seams, part, "left").select(
-        *sliced.columns,
-        F.coalesce(F.lag(row).over(within), "previous").alias("previous"),
-        F.coalesce(F.lead(row).over(within), "next").alias("next"),
-        (F.sum(weight).over(so_far) + F.coalesce("position", F.lit(0))).alias("position"),
-        F.coalesce("length", F.sum(weight).over(whole)).alias("length"),
-    )
+        return (
+            self.hot.groupBy("slice", *self.keys)
+            .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.sum(weight).alias("size"))
+            .select(*self.keys, "slice", seam.alias("seam"))
+        )

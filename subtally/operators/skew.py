@@ -14,9 +14,9 @@ MAX_HOT_KEYS = 10_000
 MAX_PARTS = 10_000
 
 
-def too_few_for_a_hot_key(row_count: int) -> bool:
-    """Whether so many rows fit in one task even if they all share a key."""
-    return row_count <= HOT_KEY_ROWS
+def is_hot(rows_of_key: int) -> bool:
+    """Whether a key with so many rows needs splitting."""
+    return rows_of_key > HOT_KEY_ROWS
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,8 @@
 """The command line, from deliveries to queries on the warehouse."""
 
+import re
+from pathlib import Path
+
 from subtally import cli
 from subtally.plans.catalog import QUERIES
 from subtally.plans.cross_checks import cross_check_sql
@@ -25,6 +28,12 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))
+    assert described == {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+
+
 def test_a_warehouse_answers_queries_and_sql(spark, tmp_path, awkward_dir):
     def run(*arguments):
         cli.execute(spark, cli.parse_arguments([str(argument) for argument in arguments]))

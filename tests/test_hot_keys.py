@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from operator import methodcaller
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from subtally.operators import skew
 from subtally.operators.graphs import connected_components, trace_origins
 from subtally.operators.joins import join_salted, look_up
 from subtally.operators.quantiles import exact_quantiles
-from subtally.operators.sequences import cut_into_slices, in_sequence
+from subtally.operators.sequences import Sequences
 from subtally.schemas import LONG, NUMBER, TEXT, Table
 from tests.support import assert_same_rows, frame, records, values
 
@@ -51,8 +52,8 @@ def test_salted_joins_spread_even_exact_copies(rows, join, how, nothing_is_broad
 @pytest.mark.parametrize("max_hot_keys", [1, 1_000])
 def test_sequences_equal_a_plain_window(rows, monkeypatch, max_hot_keys):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
-    sliced = cut_into_slices(rows, ["key"], ["n"])
-    assert largest_share(sliced, F.col("slice")) < 0.5
+    sequences = Sequences.of(rows, ["key"], ["n"])
+    assert largest_share(sequences.hot, F.col("slice")) < 0.5
 
     group, row = Window.partitionBy("key").orderBy("n"), F.struct("n", "x")
     # The second subset leaves the middle slices of the hot key empty.
@@ -64,8 +65,8 @@ def test_sequences_equal_a_plain_window(rows, monkeypatch, max_hot_keys):
             F.row_number().over(group).alias("position"),
             F.count("*").over(Window.partitionBy("key")).alias("length"),
         )
-        stitched = in_sequence(sliced.where(subset), ["key"], ["n"], ["x"]).select(plain.columns)
-        assert_same_rows(records(stitched), records(plain))
+        stitched = sequences.transform(methodcaller("where", subset)).with_places(["x"]).rows()
+        assert_same_rows(records(stitched.select(plain.columns)), records(plain))
 
 
 def test_exact_quantiles_equal_numpy(rows):

@@ -93,7 +93,7 @@ def convert_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def present_totals(totals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The report's columns from :func:`convert_totals`. This is the only place that rounds."""
+    """The report's columns from :func:`convert_totals`. Only here is money rounded."""
     mrr_eur = F.when(F.col("priced_events") > 0, cents_per_month(F.col("annual_eur")))
     return totals.select(
         *REPORT_KEY, *LIFECYCLE_COUNTS, mrr_eur.cast("double").alias("mrr_eur"), *extra

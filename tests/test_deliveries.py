@@ -1,6 +1,7 @@
 """Decoding and judging deliveries. The broken bodies are made up for the tests."""
 
 import csv
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -61,6 +62,27 @@ def test_a_json_field_may_be_absent_from_some_events_but_not_from_all(spark):
     assert errors(spark, FEED_A, list(expected)) == expected
 
 
+def test_json_events_may_each_have_their_own_layout(spark):
+    first, second = json.loads(json_body([a_row("e1", None), a_row("e2", None)]))["events"]
+    second = {"unknown": {"nested": [1]}} | dict(reversed(second.items()))
+    second |= {"postal_code": 501, "amount": 1e-7, "tax_amount": 12345678901234567890}
+    del second["currency"]
+
+    rows = landed(spark, FEED_A, json.dumps({"events": [first, second]}, indent=2))
+
+    shown = ("event_id", "postal_code", "currency", "amount", "tax_amount")
+    assert [[row[name] for name in shown] for row in rows] == [
+        ["e1", None, "EUR", 10.0, None],
+        ["e2", "501", None, 1e-7, 12345678901234567890.0],
+    ]
+
+
+def test_a_name_that_is_sent_twice_takes_its_first_value(spark):
+    body = json_body([a_row("e", None)]).replace("}]", ', "currency": "GBP"}]')
+    assert landed(spark, FEED_A, body)[0]["currency"] == "EUR"
+    assert landed(spark, RATES, f"currency,{HEADER}EUR,,GBP,\n")[0]["currency"] == "EUR"
+
+
 def test_one_invalid_field_rejects_a_delivery_and_is_named(spark):
     def second_json(**fields):
         return json_body([a_row("e1", "2026-01-01"), a_row("e2", "2026-01-01", **fields)])

@@ -1,9 +1,11 @@
 """Bringing newly landed events into a warehouse without rebuilding it.
 
 Each job publishes all its tables in one update. An interrupted one has therefore changed nothing,
-and a repeated one finds nothing left to change.
+and a repeated one leaves the events and their summaries as they are.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from subtally.jobs.summaries import WATERMARKS, start_keeping
 from subtally.operators.cleaning import FEEDS, all_versions
 from subtally.operators.joins import join_nulls_equal
 from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, Table
+from subtally.session import run_together
 from subtally.storage.store import Draft, Tables, TableStore
 
 LATE_EVENTS = Table("late_events", EVENT_VERSIONS.schema)
@@ -24,8 +27,11 @@ def _receive(draft: Draft, landing: Tables) -> DataFrame:
 
     A warehouse that keeps raw history gets all landed rows there, so that a rebuild loses none.
     """
-    load_raw(draft, landing, LoadMode.APPEND, [feed.raw for feed in FEEDS if draft.has(feed.raw)])
-    return newest_versions(all_versions(*[landing.read(feed.raw) for feed in FEEDS]))
+    history = [feed.raw for feed in FEEDS if draft.has(feed.raw)]
+    keep_raw = partial(load_raw, draft, landing, LoadMode.APPEND, history)
+    versions = all_versions(*[landing.read(feed.raw) for feed in FEEDS])
+    _, arrivals = run_together(draft.spark, [keep_raw, partial(newest_versions, versions)])
+    return arrivals
 
 
 def _refresh_view(warehouse: TableStore) -> None:

@@ -58,6 +58,6 @@ def read_csv_rows(
 
 
 def read_json_lines(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """A table's columns as text, from files with one JSON object per line."""
+    """A table's columns as text, from files with one JSON object per line; null if absent."""
     as_text = Table.of(table.name, **dict.fromkeys(table.columns, TEXT))
     return spark.read.json(location, schema=as_text.schema, mode="FAILFAST")

@@ -59,7 +59,7 @@ def schema_drift(deliveries: DataFrame, source: Source) -> DataFrame:
 def repeated_deliveries(deliveries: DataFrame, source: Source) -> DataFrame:
     """The deliveries whose body had come before, each with the one that brought it first.
 
-    Bodies are read once and compared by SHA-256, so they never cross a shuffle.
+    Bodies are read once; only their SHA-256 fingerprints are grouped and joined.
     """
     fingerprinted = deliveries.where(F.col("body").isNotNull()).select(
         "delivery_id", "received_at", F.unhex(F.sha2("body", 256)).alias("fingerprint")

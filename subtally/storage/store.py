@@ -149,7 +149,8 @@ class Draft(Tables):
     ) -> DataFrame:
         """Replace or add to two tables in a single pass, and return the new rows of ``main``.
 
-        ``rows`` has the columns of both. A table replaced by nothing gets an empty typed file.
+        ``rows`` has the columns of both, and each table's share becomes a partition of its name.
+        A table replaced by nothing gets an empty typed file.
         """
         written = self.write(main.name, rows, F.when(condition, main.name).otherwise(rest.name))
         folders = {

@@ -7,20 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.jobs.cleaned_layer import merge_events, newest_versions
-from subtally.jobs.ingest import store_deliveries
+from subtally.jobs.ingest import delivery_log, store_deliveries
 from subtally.operators.cleaning import all_versions
 from subtally.operators.reshaping import stack
-from subtally.schemas import UNIFIED_EVENTS
+from subtally.schemas import UNIFIED_EVENTS, Table
 from subtally.session import run_together
 from subtally.sources.deliveries import use_all_cores
 from subtally.sources.records import EVENT_SOURCES, Source
 from subtally.storage.store import Draft
 from subtally.streaming.runner import StreamJob
 
+BATCHES_PER_FOLDER = 64
+
+
+def _pack_batches(draft: Draft, table: Table) -> None:
+    """Merge the small folders of many batches into one. No row is moved more than once."""
+    unpacked = [table.name]
+    if len(draft.folders(table, unpacked)) >= BATCHES_PER_FOLDER:
+        draft.extend(table, draft.write(table.name, draft.read(table, unpacked)), dropping=unpacked)
+
 
 def _append_source(draft: Draft, batch: DataFrame, source: Source) -> DataFrame:
     deliveries = use_all_cores(batch.where(F.col("source") == source.name))
-    return store_deliveries(draft, deliveries, source, append=True)
+    records = store_deliveries(draft, deliveries, source, append=True)
+    for table in (source.landing, delivery_log(source)):
+        _pack_batches(draft, table)
+    return records
 
 
 def _append_batch(draft: Draft, batch: DataFrame) -> None:

@@ -82,10 +82,13 @@ def assert_matches(job, rows, query):
     assert_same_rows(records(rows.select(*expected[0])), expected)
 
 
-def test_each_record_and_each_rejection_lands_exactly_once(job, run_with_crash):
+def test_each_record_and_each_rejection_lands_exactly_once(job, run_with_crash, monkeypatch):
+    monkeypatch.setattr("subtally.streaming.deliveries.BATCHES_PER_FOLDER", 2)
     warehouse = run_with_crash(start_ingest)
     for source in (FEED_A, FEED_B):
         assert_matches(job, warehouse.read(source.landing), f"ingest_{source.name}")
+        # The first two batches have been packed into one folder.
+        assert len(warehouse.folders(source.landing)) == 2
         logged, delivered = warehouse.read(delivery_log(source)), job.read_static(source.deliveries)
         assert values(logged, "delivery_id") == values(delivered, "delivery_id")
 

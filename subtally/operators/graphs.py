@@ -1,15 +1,18 @@
 """Following links over any number of steps, in a logarithmic number of passes.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
+Its files are freed as soon as no later pass needs them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import join_salted
 from subtally.operators.reshaping import named, stack
 from subtally.operators.skew import is_hot
-from subtally.storage.scratch import materialize
+from subtally.storage.scratch import materialize, release, scratch_scope
 
 
 def _left_join(rows: DataFrame, table: DataFrame, key: str, most_rows_per_key: int) -> DataFrame:
@@ -51,6 +54,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
     max_degree = degrees.agg(F.max("count")).first()[0]
     elected = materialize(_elect_leaders(arcs, degrees, max_degree, seed), "elected")
     leaders = materialize(_replace_by_leader(elected, "leader", elected, max_degree), "leaders")
+    release(elected)
     for end in ("one", "other"):
         edges = _replace_by_leader(edges, end, leaders, max_degree)
     remaining = edges.where(F.col("one") != F.col("other")).select(
@@ -59,22 +63,28 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
     return materialize(remaining.distinct(), "edges"), leaders, max_degree**2 + 1
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(one, other)`` a ``component``.
 
     A component is named after one of its nodes. The graph is contracted until no edge is left: a
     hub takes in all its neighbours in one pass, and the lots shrink a chain to about a third.
+    ``finish``, a way to label a small graph at once, takes over at ``finish_at`` edges or fewer.
     """
-    edges = materialize(edges.select("one", "other"), "edges")
-    passes = []
-    while not edges.isEmpty():
-        edges, leaders, most_followers = _contract(edges, seed=len(passes))
-        passes.append((leaders, most_followers))
+    with scratch_scope() as keep:
+        edges = materialize(edges.select("one", "other"), "edges")
+        passes = []
+        while edges.count() > finish_at:
+            remaining, leaders, most_followers = _contract(edges, seed=len(passes))
+            release(edges)
+            edges = remaining
+            passes.append((leaders, most_followers))
 
-    final = edges.toDF("node", "leader").limit(0)
-    for leaders, most_followers in reversed(passes):
-        final = _replace_by_leader(leaders, "leader", final, most_followers)
-    return final.select("node", F.col("leader").alias("component"))
+        final = (finish(edges) if finish else edges.limit(0)).toDF("node", "leader")
+        for leaders, most_followers in reversed(passes):
+            final = _replace_by_leader(leaders, "leader", final, most_followers)
+        return keep(final.select("node", F.col("leader").alias("component")), "components")
 
 
 def _count_walks(walks: DataFrame) -> tuple[int, int]:
@@ -91,23 +101,21 @@ def trace_origins(links: DataFrame) -> DataFrame:
     the shortest one does so in the next pass; so once a pass ends none, the rest are in loops.
     """
     first_step = {"origin": F.col("parent"), "hops": F.lit(1).cast("long"), "ended": F.lit(False)}
-    walking = materialize(links.select("node", *named(first_step)), "walks")
-    open_count, busiest = _count_walks(walking)
-    finished: list[DataFrame] = []
+    walks = materialize(links.select("node", *named(first_step)), "walks")
+    open_count, busiest = _count_walks(walks)
     while True:
-        onward = stack([walking, *finished]).select(
+        onward = walks.select(
             F.col("node").alias("origin"), F.struct("origin", "hops", "ended").alias("onward")
         )
-        extended = _left_join(walking, onward, "origin", busiest).select(
+        extended = _left_join(walks.where("not ended"), onward, "origin", busiest).select(
             "node",
             F.coalesce("onward.origin", "origin").alias("origin"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        walks = materialize(extended, "walks")
-        finished.append(walks.where("ended"))
-        walking = walks.where("not ended")
+        earlier, walks = walks, materialize(stack([walks.where("ended"), extended]), "walks")
+        release(earlier)
         open_before = open_count
-        open_count, busiest = _count_walks(walking)
+        open_count, busiest = _count_walks(walks.where("not ended"))
         if open_count in (0, open_before):
-            return stack(finished).drop("ended")
+            return walks.where("ended").drop("ended")

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,15 +32,17 @@ def join_salted(
 
     A hot key's rows are spread over several salts and its table rows copied to each. Adaptive
     execution cannot do this where the table is an aggregate over the join key, as it mostly is
-    here. Pass the :func:`hot_keys` if there is a cheaper way to them than through ``rows``.
+    here. A null key matches nothing, but is spread like any other. Pass the :func:`hot_keys` if
+    there is a cheaper way to them than through ``rows``.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
     parts = F.coalesce("parts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     # The partition number spreads exact copies too; unlike rand(), it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), parts)
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    salted_rows = rows.join(hot, keys, "left").withColumn("salt", salt).drop("parts")
+    salted_rows = join_nulls_equal(rows, hot, keys, "left").withColumn("salt", salt).drop("parts")
     salted_table = table.join(hot, keys, "left").withColumn("salt", every_salt).drop("parts")
     return salted_rows.join(salted_table, [*keys, "salt"], how).drop("salt")
 

@@ -2,10 +2,13 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +18,23 @@ from subtally.storage.folders import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may go without one. It gets a new folder, which is removed when
+    the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise NoSharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
+    own = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "subtally")
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 
@@ -34,29 +43,42 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
+def _write(owner: list[TemporaryFolder], rows: DataFrame, label: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    owner.append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    written = spark.read.schema(rows.schema).parquet(folder.location)
+    _folders[written] = folder
+    return written
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it
     computes the rows once, and later steps get column pruning and true size statistics.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
-    _scope.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return _write(_scope.get([]), rows, label)
+
+
+def release(written: DataFrame) -> None:
+    """Free the files behind a result of :func:`materialize`, which cannot be read afterwards."""
+    _folders.pop(written).discard()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Free what :func:`materialize` writes within the block, rather than when the application ends.
 
-    DataFrames that rest on it cannot be read afterwards.
+    DataFrames that rest on it cannot be read afterwards. The block is handed a second
+    ``materialize`` for the results that must outlive it.
     """
+    keep = partial(_write, _scope.get([]))
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in made:

@@ -4,8 +4,10 @@ An Aho-Corasick automaton over the pieces reads a text once. At each position, i
 the pieces that end there, and each one relaxes the best score for that position. The result is the
 most probable segmentation, as in a unigram model.
 
-A BPE model stores merge ranks instead of probabilities. They are turned into log-probabilities by
-Zipf's law, so the ids are valid and decode exactly, but can differ from those of greedy merging.
+A BPE model stores merge ranks instead of probabilities. Its pieces are scored so that the fewest
+win, and among those the most probable by Zipf's law. The ids are valid and decode exactly, but can
+differ from those of greedy merging.
+
 No Unicode normalisation is applied, and a literal U+2581 is kept rather than read as a space.
 """
 
@@ -32,6 +34,9 @@ SPACE_MARK = "▁"
 # As in SentencePiece, a character without a piece scores this much under the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
+# Far more than the logarithm of any rank, so that ranks only break ties.
+BPE_PIECE_COST = 1_000.0
+
 # Each task remembers the ids of so many words of at most this length.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 48
@@ -40,7 +45,7 @@ REMEMBERED_LENGTH = 48
 class Vocabulary(NamedTuple):
     """What encoding and decoding need of a model."""
 
-    pieces: dict[str, tuple[int, float]]  # id and log-probability, with real spaces in the key
+    pieces: dict[str, tuple[int, float]]  # id and score, with real spaces in the key
     surfaces: list[bytes]  # what each id decodes to
     byte_ids: list[int]  # empty if the model has no byte fallback
     unknown_id: int
@@ -64,9 +69,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
             if not model.is_unused(number):
                 pieces[text] = (number, model.get_score(number))
     if all(score.is_integer() for _, score in pieces.values()):
-        harmonic = math.fsum(1 / rank for rank in range(1, len(pieces) + 1))
-        ranked = enumerate(pieces.items(), start=1)
-        pieces = {text: (number, -math.log(rank * harmonic)) for rank, (text, (number, _)) in ranked}
+        for rank, (text, (number, _)) in enumerate(pieces.items(), start=1):
+            pieces[text] = (number, -BPE_PIECE_COST - math.log(rank))
     prefix = " " if model.encode("a", out_type=str)[0].startswith(SPACE_MARK) else ""
     byte_ids.sort(key=surfaces.__getitem__)
     return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), prefix)

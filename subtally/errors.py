@@ -13,6 +13,10 @@ class MissingColumnsError(SubtallyError):
     """Input lacks columns that its table declares."""
 
 
+class MalformedFileError(SubtallyError):
+    """A bulk file is not in the format of its source."""
+
+
 class RejectedDeliveriesError(SubtallyError):
     """A strict run met deliveries that cannot be landed."""
 

@@ -35,9 +35,15 @@ def land_valid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -
     return _reported(landing.read(quarantine), source)
 
 
-def land_bulk_files(landing: TableStore, location: str, source: Source) -> DataFrame:
-    """:func:`land_valid_rows` for large files that Spark splits: JSON Lines, or CSV with header."""
-    rows = source.wire.read_files(landing.spark, location, source.raw)
+def land_bulk_files(
+    landing: TableStore, location: str, source: Source, multi_line: bool | None = None
+) -> DataFrame:
+    """:func:`land_valid_rows` for large JSON or CSV files.
+
+    A malformed file or a missing column fails the job and leaves the landing as it was.
+    ``multi_line`` says whether a record can span lines; left open, that is found out.
+    """
+    rows = source.wire.read_files(landing.spark, location, source.raw, multi_line)
     return land_valid_rows(landing, rows, source)
 
 

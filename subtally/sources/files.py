@@ -1,10 +1,11 @@
 """Reading a source from ordinary JSON and CSV files instead of a table of deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.errors import MissingColumnsError
-from subtally.schemas import TEXT, Table
+from subtally.errors import MalformedFileError, MissingColumnsError
+from subtally.schemas import Table
+from subtally.sources.json_bodies import event_or_events
 
 
 def require_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -26,7 +27,7 @@ def read_delivery_files(spark: SparkSession, location: str) -> DataFrame:
     """Each file in a folder as one delivery, identified by a hash of its name.
 
     A file is read by one task, so this suits many saved responses. For one large file use
-    :func:`read_csv_rows` or :func:`read_json_lines`, which Spark can split.
+    :func:`read_csv_rows` or :func:`read_json_rows`, which Spark can split.
     """
     return (
         spark.read.format("binaryFile")
@@ -39,25 +40,61 @@ def read_delivery_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _texts(spark: SparkSession, location: str, whole_files: bool = False) -> DataFrame:
+    """The ``file`` and ``value`` of every line, or every file, that is not blank."""
+    texts = spark.read.text(location, wholetext=whole_files)
+    return texts.select(F.col("_metadata.file_path").alias("file"), "value").where(
+        F.col("value").rlike(r"\S")
+    )
+
+
+def _any_line(spark: SparkSession, location: str, condition: Column) -> bool:
+    return not _texts(spark, location).where(condition).isEmpty()
+
+
 def read_csv_rows(
-    spark: SparkSession, location: str, table: Table, line_breaks_in_fields: bool = False
+    spark: SparkSession, location: str, table: Table, multi_line: bool | None = None
 ) -> DataFrame:
     """A table's columns as text, from CSV files that all have the same header.
 
-    Malformed records fail the job. Allowing line breaks in fields keeps files from being split.
+    ``multi_line`` allows line breaks in quoted fields, which keeps files from being split. Left
+    open, a pass over the files decides. Malformed records fail the job.
     """
+    if multi_line is None:
+        multi_line = _any_line(spark, location, F.regexp_count("value", F.lit('"')) % 2 == 1)
     rows = spark.read.csv(
-        location,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=line_breaks_in_fields,
-        mode="FAILFAST",
+        location, header=True, enforceSchema=False, escape='"', multiLine=multi_line, mode="FAILFAST"
     )
     return require_columns(rows, table)
 
 
-def read_json_lines(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """A table's columns as text, from files with one JSON object per line; null if absent."""
-    as_text = Table.of(table.name, **dict.fromkeys(table.columns, TEXT))
-    return spark.read.json(location, schema=as_text.schema, mode="FAILFAST")
+def _require_whole_events(documents: DataFrame, table: Table) -> None:
+    """Fail on a file that is malformed, or in whose events a declared field never occurs."""
+    names = F.array_distinct(F.flatten(F.transform("events", lambda event: F.map_keys(event))))
+    layouts = documents.where(~F.size("events").eqNullSafe(0)).select("file", names.alias("names"))
+    absent = [F.when(~F.bool_or(F.array_contains("names", name)), name) for name in table.columns]
+    files = layouts.groupBy("file").agg(
+        F.bool_or(F.col("names").isNull()).alias("malformed"),
+        F.concat_ws(", ", *absent).alias("missing"),
+    )
+    if faulty := files.where("malformed or missing != ''").first():
+        if faulty.malformed:
+            raise MalformedFileError(f"{faulty.file} holds text that is no JSON event or delivery")
+        raise MissingColumnsError(f"{faulty.file} lacks {faulty.missing}")
+
+
+def read_json_rows(
+    spark: SparkSession, location: str, table: Table, multi_line: bool | None = None
+) -> DataFrame:
+    """A table's columns as text, from JSON objects that are events or ``{"events": [...]}``.
+
+    There is one object per line or, with ``multi_line``, one per file. Left open, a pass over the
+    files decides.
+    """
+    if multi_line is None:
+        multi_line = _any_line(spark, location, ~F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"))
+    events = event_or_events(F.col("value"))
+    documents = _texts(spark, location, multi_line).select("file", events.alias("events"))
+    _require_whole_events(documents, table)
+    rows = documents.select(F.explode("events").alias("event"))
+    return rows.select(*[F.col("event")[name].alias(name) for name in table.columns])

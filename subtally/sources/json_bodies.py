@@ -1,6 +1,7 @@
 """Decoding JSON deliveries of the form ``{"events": [{...}, ...], "count": n}``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from subtally.functions.arrays import once, pick, positions_of
 
 # Events are read as maps, because a struct could not tell an absent field from a null one.
-_WRAPPER = "body struct<events: array<map<string, string>>>, complete boolean, unreadable string"
+_EVENT = "map<string, string>"
+_DOCUMENT = f"struct<events: array<{_EVENT}>>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,17 +18,42 @@ _STRICT = {
 }
 
 
+def _parse(text: Column, schema: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the value in a text; null unless the text is exactly one such JSON value.
+
+    ``from_json`` stops after the first value. So the text is put between two members whose names it
+    cannot know, and must leave an object with just those two.
+    """
+    first, last = uuid4().hex, uuid4().hex
+    wrapped = F.concat(F.lit(f'{{"members":{{"{first}":'), text, F.lit(f',"{last}":null}}}}'))
+
+    def if_alone(wrapper: Column) -> Column:
+        members = wrapper["members"]
+        alone = wrapper["unreadable"].isNull() & (F.map_keys(members) == F.lit([first, last]))
+        return F.when(alone, use(members[first]))
+
+    wrapper_schema = f"members map<string, {schema}>, unreadable string"
+    return once(F.from_json(wrapped, wrapper_schema, _STRICT), if_alone)
+
+
 def _events(body: Column) -> Column:
     """A body's events as maps of text; null unless it is an object with a list of objects."""
-    # from_json stops after the first value. Inside a wrapper, text that trails it is an error.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
 
-    def if_well_formed(wrapper: Column) -> Column:
-        events = wrapper["body"]["events"]
-        readable = wrapper["complete"] & wrapper["unreadable"].isNull()
-        return F.when(readable & F.forall(events, lambda event: event.isNotNull()), events)
+    def if_all_objects(document: Column) -> Column:
+        events = document["events"]
+        return F.when(F.forall(events, lambda event: event.isNotNull()), events)
+
+    return _parse(body, _DOCUMENT, if_all_objects)
+
+
+def event_or_events(text: Column) -> Column:
+    """The events of a text that is either one event or a whole delivery; null if it is neither."""
+
+    def unwrap(fields: Column) -> Column:
+        is_delivery = F.map_contains_key(fields, "events")
+        return F.when(is_delivery, _events(text)).when(~is_delivery, F.array(fields))
 
-    return once(F.from_json(wrapped, _WRAPPER, _STRICT), if_well_formed)
+    return _parse(text, _EVENT, unwrap)
 
 
 def _field_names(events: Column) -> Column:

@@ -21,11 +21,11 @@ class WireFormat:
 
     decode: Callable[[DataFrame, Sequence[str]], DataFrame]
     column_names: Callable[[Column], Column]
-    read_files: Callable[[SparkSession, str, Table], DataFrame]
+    read_files: Callable[[SparkSession, str, Table, bool | None], DataFrame]
     null_tokens: Sequence[str]
 
 
-JSON = WireFormat(json_bodies.decode, json_bodies.column_names, files.read_json_lines, ("",))
+JSON = WireFormat(json_bodies.decode, json_bodies.column_names, files.read_json_rows, ("",))
 CSV = WireFormat(csv_bodies.decode, csv_bodies.column_names, files.read_csv_rows, CSV_NULL_TOKENS)
 
 

@@ -35,6 +35,9 @@ def test_json_bodies_must_be_one_object_with_a_list_of_objects(spark):
         good + good,
         good + " trailing",
         good + "}",
+        good + ',"count":1',
+        'null,"body":' + good,
+        'null},"members":{"body":' + good,
         good.replace('"', "'"),
         f"[{good}]",
         good.replace("[{", "[null, {"),
@@ -52,6 +55,33 @@ def test_json_bodies_must_be_one_object_with_a_list_of_objects(spark):
     assert errors(spark, FEED_A, list(expected)) == expected
 
 
+def test_mutated_json_bodies_are_judged_as_by_a_strict_parser(spark):
+    chance, good = random.Random(0), '{"events": [{"a": "x", "b": [1.5, null]}, {}], "count": 2}'
+    scraps = [*'{}[]",:\\ \n\'01-.eE/', "", "null", "NaN", ',"count":1', 'null,"body":', good]
+
+    def mutated():
+        body = good
+        for _ in range(chance.randrange(1, 3)):
+            place = chance.choice([0, len(body), chance.randrange(len(body)), chance.randrange(len(body))])
+            body = body[:place] + chance.choice(scraps) + body[place + chance.randrange(2) :]
+        return body
+
+    def strict_events(body):
+        try:
+            events = json.loads(body, parse_constant=int)["events"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        is_list_of_objects = type(events) is list and all(type(each) is dict for each in events)
+        return events if is_list_of_objects else None
+
+    bodies = sorted({mutated() for _ in range(4_000)})
+    expected = [strict_events(body) for body in bodies]
+    malformed = {body for body, error in errors(spark, FEED_A, bodies).items() if "JSON" in str(error)}
+    assert malformed == {body for body, events in zip(bodies, expected) if events is None}
+    drifting = set(values(schema_drift(deliveries(spark, bodies), FEED_A), "delivery_id"))
+    assert drifting == {(number,) for number, events in enumerate(expected) if events}
+
+
 def test_a_json_field_may_be_absent_from_some_events_but_not_from_all(spark):
     body = json_body([a_row("e1", "2026-01-01"), a_row("e2", "2026-01-01")])
     expected = {

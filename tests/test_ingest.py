@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from subtally import schemas
-from subtally.errors import MissingColumnsError, RejectedDeliveriesError
+from subtally.errors import MalformedFileError, MissingColumnsError, RejectedDeliveriesError
 from subtally.jobs.export import write_json_events
 from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files, land_valid_rows
@@ -108,6 +108,34 @@ def test_bulk_csv_is_bound_by_name_and_bad_rows_keep_their_text(spark, tmp_path)
         land_bulk_files(landing, str(path), FEED_B)
 
 
+def test_bulk_csv_may_hold_quoted_line_breaks(spark, tmp_path):
+    path, landing = tmp_path / "bulk.csv", TableStore(spark, str(tmp_path / "landing"))
+    path.write_text(csv_body([b_row("e", "2026-01-01 09:00", utm_campaign="two\nlines")]), newline="")
+    land_bulk_files(landing, str(path), FEED_B)
+    assert values(landing.read(FEED_B.raw), "id", "utm_campaign") == [("e", "two\nlines")]
+
+
+def test_bulk_json_deliveries_land_their_events_or_change_nothing(spark, tmp_path):
+    path, landing = tmp_path / "bulk.json", TableStore(spark, str(tmp_path / "landing"))
+    body = json_body([a_row(name, "2026-01-01") for name in "abc"])
+
+    def land(text):
+        path.write_text(text)
+        land_bulk_files(landing, str(path), FEED_A)
+        return values(landing.read(FEED_A.raw), "event_id", "amount")
+
+    expected = [("a", 10.0), ("b", 10.0), ("c", 10.0)]
+    assert land(body) == land(json.dumps(json.loads(body), indent=2)) == expected
+    folders = landing.folders(FEED_A.raw)
+    with pytest.raises(MissingColumnsError, match="lacks city$"):
+        land(body.replace('"city"', '"town"'))
+    with pytest.raises(MissingColumnsError, match="lacks event_id"):
+        land('{"error": "try again"}')
+    with pytest.raises(MalformedFileError):
+        land(body[:-9])
+    assert TableStore(spark, landing.location).folders(FEED_A.raw) == folders
+
+
 def as_json_member(name, text):
     plain_number = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     is_number = name.endswith("amount") and text and re.fullmatch(plain_number, text)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.errors import SubtallyError
 from subtally.jobs import increments, restatements, runs, summaries
+from subtally.jobs.cleaned_layer import compact_cleaned_layer
 from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files
 from subtally.jobs.raw_layer import LoadMode, attach_history
-from subtally.jobs.report_layer import open_report
+from subtally.jobs.report_layer import refresh_report_view
 from subtally.jobs.star_layer import build_star_schema
 from subtally.plans.catalog import QUERIES
 from subtally.schemas import CLEAN_RATES, CLEANED_TABLES, RAW_TABLES, UNIFIED_EVENTS
@@ -47,7 +48,11 @@ _ARGUMENTS = {
     "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.REFRESH.value},
     "--strict": {"action": "store_true", "help": "fail on a rejected delivery or a doubled rate"},
     "--source": {"required": True, "choices": _SOURCES},
-    "--files": {"required": True, "help": "location of JSON Lines or CSV files"},
+    "--files": {"required": True, "help": "location of JSON or CSV files"},
+    "--multi-line": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether a record can span lines; saying so saves a pass over the files",
+    },
     "--after-watermark": {"action": "store_true", "help": "set late events aside"},
     "--faulty-release": {"help": "app version whose events are left out"},
     "--last-good-batch": {"help": "batch id after which events are left out"},
@@ -83,7 +88,8 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 def _ingest_files(spark: SparkSession, options: Options) -> None:
     """Land one source from large files, setting invalid rows aside."""
-    land_bulk_files(TableStore(spark, options.landing), options.files, _SOURCES[options.source])
+    landing = TableStore(spark, options.landing)
+    land_bulk_files(landing, options.files, _SOURCES[options.source], options.multi_line)
 
 
 def _attach(spark: SparkSession, options: Options) -> None:
@@ -111,6 +117,17 @@ def _merge(spark: SparkSession, options: Options) -> None:
     job(TableStore(spark, options.warehouse), TableStore(spark, options.landing))
 
 
+def _admit_late(spark: SparkSession, options: Options) -> None:
+    """Merge the events that were set aside as late."""
+    increments.admit_late_events(TableStore(spark, options.warehouse))
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite the months that merges have added to or corrected, so that they read faster."""
+    with TableStore(spark, options.warehouse).update() as draft:
+        compact_cleaned_layer(draft)
+
+
 def _keep(spark: SparkSession, options: Options) -> None:
     """Store the report or the account states, and have every later job keep them current."""
     with TableStore(spark, options.warehouse).update() as draft:
@@ -144,9 +161,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Query the view monthly_report and the warehouse's tables."""
     warehouse = TableStore(spark, options.warehouse)
-    warehouse.register_views([*RAW_TABLES, *CLEANED_TABLES])
-    if warehouse.has(UNIFIED_EVENTS) and warehouse.has(CLEAN_RATES):
-        open_report(warehouse)
+    warehouse.register_views([*RAW_TABLES, *CLEANED_TABLES, summaries.ACCOUNT_STATES])
+    refresh_report_view(warehouse)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -164,11 +180,13 @@ def _unused(spark: SparkSession, options: Options) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {
     "run": (_run, ["--input", "--landing", "--warehouse", "--mode", "--strict"]),
     "ingest": (_ingest, ["--input", "--landing", "--strict"]),
-    "ingest-files": (_ingest_files, ["--source", "--files", "--landing"]),
+    "ingest-files": (_ingest_files, ["--source", "--files", "--landing", "--multi-line"]),
     "attach": (_attach, ["--input", "--warehouse"]),
     "transform": (_transform, ["--landing", "--warehouse", "--mode", "--strict"]),
     "rebuild": (_rebuild, ["--warehouse", "--strict"]),
     "merge": (_merge, ["--landing", "--warehouse", "--after-watermark"]),
+    "admit-late": (_admit_late, ["--warehouse"]),
+    "compact": (_compact, ["--warehouse"]),
     "keep": (_keep, ["summary", "--warehouse"]),
     "backfill-rates": (_backfill_rates, ["--landing", "--warehouse", "--output", "--rows"]),
     "roll-back": (_roll_back, ["--warehouse", "--faulty-release", "--last-good-batch"]),

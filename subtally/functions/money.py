@@ -1,26 +1,102 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic, without a limit on size.
 
 Sums of doubles depend on the order of rows, so a half-cent total could round either way from one
-run to the next. Amounts and rates are therefore read as six-place decimals. Recurring revenue is
-carried as an *annual* value, which needs no division, and divided by twelve once at the end.
+run to the next. Amounts and rates are therefore read as six-place decimals. A term so large that a
+double could not show its cents is carried in a double beside the decimal, and added at the end.
+Recurring revenue is carried as an *annual* value, which needs no division until then.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from subtally.functions.vocabulary import is_yearly
-
-# Sized so that amount times rate fills Spark's 38 digits and keeps all twelve places. That leaves
-# room for totals below 10^18 and rates below 10^7; in ANSI mode anything larger fails the job.
-AMOUNT = DecimalType(24, 6)
-RATE = DecimalType(13, 6)
+# Amounts and rates, and their products, are exact below these sizes. That leaves the decimals room
+# to add up a hundred billion of the largest.
+EXACT_AMOUNTS = 1e14
+EXACT_PRODUCTS = 1e15
+AMOUNT = DecimalType(20, 6)
 EUR_VALUE = DecimalType(38, 12)
 
+# Two ways to share Spark's 38 digits between an amount and a rate and keep all twelve places. One
+# of them fits every exact product.
+FACTOR_TYPES = (
+    (DecimalType(27, 6), DecimalType(10, 6)),
+    (DecimalType(17, 6), DecimalType(20, 6)),
+)
+
 # Leaves a quotient three more places, so that rounding it to cents cannot round twice.
-_DIVIDEND = DecimalType(34, 12)
+DIVIDEND = DecimalType(34, 12)
+
+
+@dataclass(frozen=True)
+class Money:
+    """The sum of an ``exact`` decimal and a ``rough`` double, which is 0 in all ordinary cases.
+
+    Both are null where the amount is unknown.
+    """
+
+    exact: Column
+    rough: Column
+
+    @classmethod
+    def of(cls, amount: Column | str) -> "Money":
+        """Read an amount or a rate from a double."""
+        amount = F.col(amount) if isinstance(amount, str) else amount
+        size = F.abs(amount)
+        exact = F.when(size >= EXACT_AMOUNTS, 0.0).otherwise(amount)
+        return cls(exact.cast(AMOUNT), F.when(size < EXACT_AMOUNTS, 0.0).otherwise(amount))
+
+    @classmethod
+    def column(cls, name: str) -> "Money":
+        """The value that :meth:`named` put in a DataFrame."""
+        return cls(F.col(name), F.col(f"{name}_rough"))
+
+    def named(self, name: str) -> list[Column]:
+        """Both parts as columns, for ``select`` or ``agg``."""
+        return [self.exact.alias(name), self.rough.alias(f"{name}_rough")]
+
+    def map(self, step: Callable[[Column], Column]) -> "Money":
+        """Apply an aggregate, a window function or another linear step to both parts."""
+        return Money(step(self.exact), step(self.rough))
+
+    def where(self, condition: Column) -> "Money":
+        """Unknown unless the condition holds."""
+        return self.map(lambda part: F.when(condition, part))
+
+    def times(self, count: Column) -> "Money":
+        """Multiplied by a whole number of at most two digits, such as a number of months."""
+        return Money(self.exact * count.cast(DecimalType(2, 0)), self.rough * count)
+
+    def at(self, rate: "Money") -> "Money":
+        """Converted at a rate; unknown if either is."""
+        amount = self.exact.cast("double")
+        estimate = amount * rate.exact.cast("double")
+        product = F.coalesce(
+            *[self.exact.try_cast(left) * rate.exact.try_cast(right) for left, right in FACTOR_TYPES]
+        )
+        fits = (F.abs(estimate) < EXACT_PRODUCTS) & product.isNotNull()
+        rough = F.when(fits, 0.0).otherwise(estimate)
+        return Money(
+            F.when(fits, product).when(estimate.isNotNull(), 0),
+            rough + self.rough * rate.value() + amount * rate.rough,
+        )
+
+    def value(self) -> Column:
+        """As a double, unrounded."""
+        return self.exact.cast("double") + self.rough
+
+    def cents(self) -> Column:
+        """As a double, rounded to cents, half away from zero."""
+        return F.round(self.exact, 2).cast("double") + self.rough
+
+    def cents_per_month(self) -> Column:
+        """A twelfth as a double, rounded to cents, half away from zero."""
+        rounded = F.round(self.exact.try_cast(DIVIDEND) / 12, 2).cast("double")
+        return F.coalesce(rounded + self.rough / 12, self.value() / 12)
 
 
 def finite(number: Column) -> Column:
@@ -28,34 +104,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def exact(amount: Column) -> Column:
-    """An amount as a six-place decimal."""
-    return amount.cast(AMOUNT)
-
-
-def in_eur(amount: Column, rate: Column) -> Column:
-    """The exact product of an amount and its rate; null if either is."""
-    return exact(amount) * rate.cast(RATE)
-
-
-def annualized(amount: Column) -> Column:
-    """What a year costs at this price, given the event's ``renewal_period``."""
-    return exact(exact(amount) * F.when(is_yearly(), 1).otherwise(12))
-
-
-def per_month(annual: Column) -> Column:
-    """A twelfth of an annual value as a double, unrounded."""
-    return annual.cast("double") / 12
-
-
-def cents_per_month(annual: Column) -> Column:
-    """A twelfth of an annual value as a decimal, rounded to cents, half away from zero."""
-    return to_cents(annual.cast(_DIVIDEND) / 12)
-
-
-def to_cents(value: Column) -> Column:
-    """A decimal rounded to cents, half away from zero."""
-    return F.round(value, 2)
+def in_eur(amount: Column | str) -> Money:
+    """An amount times the row's ``rate``."""
+    return Money.of(amount).at(Money.of("rate"))
 
 
 def total(value: Column | str) -> Column:

@@ -1,17 +1,18 @@
 """The cleaned layer: one current version of every event, and one rate per date and currency.
 
-Each event is stored once. Its folder belongs both to its platform's cleaned table and to the
-unified table.
+Events are stored once, by platform and month. A folder belongs both to its platform's cleaned table
+and to the unified table.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_label
-from subtally.jobs.partitions import apply_changes, as_entering, partitions_in, write_partitions
-from subtally.jobs.summaries import kept_summaries
+from subtally.jobs.partitions import apply_changes, compact, partitions_in, write_partitions
+from subtally.jobs.report_layer import refresh_report_view
+from subtally.jobs.summaries import compact_accounts, kept_summaries
 from subtally.operators.cleaning import (
     CSV_FEED,
     FEEDS,
@@ -19,14 +20,17 @@ from subtally.operators.cleaning import (
     Feed,
     clean_feed,
     newest_first,
+    with_version_hash,
 )
-from subtally.operators.joins import join_nulls_equal
+from subtally.operators.joins import join_nulls_equal, rows_with_keys
 from subtally.operators.rates import clean_rates
 from subtally.operators.reshaping import first_per_group, stack
-from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS
+from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, REPLACED_EVENTS, STORED_EVENTS
 from subtally.session import run_together
 from subtally.storage.scratch import materialize
-from subtally.storage.store import PARTITION, Draft, Tables, partition_of
+from subtally.storage.store import Draft, Tables, partition_of
+
+_FILE_ORDER = ["event_id"]
 
 
 def _platform_month() -> Column:
@@ -37,83 +41,106 @@ def store_clean_rates(draft: Draft, raw_rates: DataFrame) -> None:
     """Replace the cleaned rates, stored newest first and then by currency."""
     order = [F.desc_nulls_last("date"), F.asc_nulls_last("currency")]
     draft.replace(CLEAN_RATES, clean_rates(raw_rates).orderBy(*order))
+    draft.when_published.add(refresh_report_view)
 
 
-def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame, by_month: bool = False) -> None:
-    """Replace a platform's cleaned table, each file in event id order.
-
-    Deduplication leaves the rows in that order, so this is one shuffle. ``by_month`` adds a second
-    one, and pays off where :func:`merge_events` follows: a merge rewrites whole partitions.
-    """
-    events = clean_feed(raw, feed, EVENT_VERSIONS.columns, in_id_order=not by_month)
-    if by_month:
-        folders = write_partitions(draft, EVENT_VERSIONS, events, _platform_month(), ["event_id"])
-    else:
-        folders = draft.write(EVENT_VERSIONS.name, events, feed.platform, ["event_id"])
+def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame) -> None:
+    """Replace a platform's cleaned table, each file in event id order."""
+    events = with_version_hash(clean_feed(raw, feed, EVENT_VERSIONS.columns))
+    folders = write_partitions(draft, STORED_EVENTS, events, _platform_month(), _FILE_ORDER)
     draft.assign(feed.cleaned, folders)
 
 
 def rebuild_cleaned_layer(
-    draft: Draft, raw_a: DataFrame, raw_b: DataFrame, raw_rates: DataFrame, by_month: bool = False
+    draft: Draft, raw_a: DataFrame, raw_b: DataFrame, raw_rates: DataFrame
 ) -> None:
     """Replace the cleaned feeds and rates, the unified events and any summaries of them."""
     writes = [
-        partial(store_clean_feed, draft, JSON_FEED, raw_a, by_month),
-        partial(store_clean_feed, draft, CSV_FEED, raw_b, by_month),
+        partial(store_clean_feed, draft, JSON_FEED, raw_a),
+        partial(store_clean_feed, draft, CSV_FEED, raw_b),
         partial(store_clean_rates, draft, raw_rates),
     ]
     run_together(draft.spark, writes)
-    draft.assign(EVENT_VERSIONS, [name for feed in FEEDS for name in draft.folders(feed.cleaned)])
+    draft.assign(STORED_EVENTS, [name for feed in FEEDS for name in draft.folders(feed.cleaned)])
+    draft.assign(REPLACED_EVENTS, [])
     run_together(draft.spark, [partial(kept.rebuild, draft) for kept in kept_summaries(draft)])
 
 
+def _share_folders(draft: Draft) -> None:
+    """Let each platform's table, and the report view, follow the unified table's folders."""
+    folders = draft.folders(STORED_EVENTS)
+    for feed in FEEDS:
+        own = [name for name in folders if partition_of(name).split("_")[0] == feed.platform]
+        draft.assign(feed.cleaned, own)
+    draft.when_published.add(refresh_report_view)
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The newest of each event's arriving versions, written down because a merge rereads them."""
-    return materialize(first_per_group(versions, EVENT_KEY, newest_first()), "arrivals")
+    newest = first_per_group(versions, EVENT_KEY, newest_first())
+    return materialize(with_version_hash(newest.select(*EVENT_VERSIONS.columns)), "arrivals")
 
 
-def _stored_rivals(tables: Tables, arrivals: DataFrame) -> DataFrame:
-    """The stored versions of the arriving events, each with its ``part``.
-
-    Only the keys of the whole table are read; full rows only from partitions with a match.
-    """
+def _tie_winners(tables: Tables, tied: DataFrame, months: set[str]) -> DataFrame:
+    """The keys of the arrivals that beat a different stored version with the same time."""
+    stored = rows_with_keys(tables.read(EVENT_VERSIONS, months), tied.select(*EVENT_KEY))
+    order = [*newest_first(), F.col("stored").isNotNull()]
+    winners = first_per_group(stack([stored, tied]), EVENT_KEY, order).where("stored is not null")
+    return materialize(winners.select(*EVENT_KEY, F.lit(True).alias("wins_tie")), "ties")
 
-    def with_arriving_key(stored: DataFrame) -> DataFrame:
-        return join_nulls_equal(stored, arrivals.select(*EVENT_KEY), EVENT_KEY, "left_semi")
 
-    contested = partitions_in(with_arriving_key(tables.read_labelled(EVENT_VERSIONS)), PARTITION)
-    return with_arriving_key(tables.read_labelled(EVENT_VERSIONS, contested))
+def compare_with_stored(tables: Tables, arrivals: DataFrame) -> DataFrame:
+    """Add to :func:`newest_versions` the ``stored`` version, if any, and whether each one ``wins``.
 
-
-def _find_changes(tables: Tables, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that beat what is stored, and the stored versions that they beat."""
-    if not tables.folders(EVENT_VERSIONS):
-        return as_entering(arrivals)
-    arrives = F.col(PARTITION).isNull()
-    stored_wins_ties = Window.partitionBy(*EVENT_KEY).orderBy(*newest_first(), arrives)
-    changes = (
-        stack([_stored_rivals(tables, arrivals), arrivals])
-        .withColumn("wins", F.row_number().over(stored_wins_ties) == 1)
-        .where(F.col("wins") == arrives)
-        .withColumn("weight", F.when(arrives, 1).otherwise(-1))
-    )
-    return materialize(changes.drop("wins"), "changes")
+    Of the history, this reads the keys, the times, a hash of the rest, and the few columns that
+    the kept summaries take back. Whole rows are fetched only for rivals with the very same time.
+    """
+    needed = ["event_timestamp", "version_hash", "write_id"]
+    needed += [name for summary in kept_summaries(tables) for name in summary.reads]
+    stored = F.struct(*dict.fromkeys([*EVENT_KEY, *needed])).alias("stored")
+    history = tables.read(STORED_EVENTS).select(*EVENT_KEY, stored)
+    if not tables.folders(STORED_EVENTS):
+        return stack([arrivals, history]).withColumn("wins", F.lit(True))
+
+    rivals = materialize(rows_with_keys(history, arrivals.select(*EVENT_KEY)), "rivals")
+    compared = join_nulls_equal(arrivals, rivals, EVENT_KEY, "left")
+    time, stored_time = F.col("event_timestamp"), F.col("stored.event_timestamp")
+    wins = F.col("stored").isNull() | F.coalesce(time > stored_time, time.isNotNull())
+    differs = F.col("version_hash") != F.col("stored.version_hash")
+    tied = compared.where(time.eqNullSafe(stored_time) & differs)
+    if months := partitions_in(tied, _platform_month()):
+        compared = join_nulls_equal(compared, _tie_winners(tables, tied, months), EVENT_KEY, "left")
+        wins |= F.col("wins_tie").isNotNull()
+    return compared.withColumn("wins", wins).drop("wins_tie")
+
+
+def store_winners(draft: Draft, compared: DataFrame) -> DataFrame:
+    """Store the rows of :func:`compare_with_stored` that win, and return the resulting changes."""
+    winners = compared.where("wins")
+    added = winners.select(*EVENT_VERSIONS.columns, "version_hash", F.lit(1).alias("weight"))
+    beaten = winners.where("stored is not null").select("stored.*", F.lit(-1).alias("weight"))
+    changes = stack([added, beaten])
+    # Summaries see the events as they were, so all tables can be written side by side.
+    before = draft.snapshot()
+    store = partial(apply_changes, draft, STORED_EVENTS, changes, _platform_month(), _FILE_ORDER)
+    followers = [partial(kept.follow, draft, before, changes) for kept in kept_summaries(draft)]
+    run_together(draft.spark, [store, *followers])
+    _share_folders(draft)
+    return changes
 
 
 def merge_events(draft: Draft, arrivals: DataFrame) -> DataFrame:
-    """Merge one version per event into the stored events, and return the resulting changes.
+    """Merge :func:`newest_versions` into the stored events, and return the resulting changes.
 
-    The table ends up as a rebuild from all rows would leave it. A stale version or a copy changes
+    The table reads as a rebuild from all rows would leave it. A stale version or a copy changes
     nothing, so merging the same rows again is harmless.
     """
-    draft.create_if_absent(EVENT_VERSIONS)
-    changes = _find_changes(draft, arrivals.select(*EVENT_VERSIONS.columns))
-    not_by_month = bool(draft.folders(EVENT_VERSIONS, [feed.platform for feed in FEEDS]))
-    apply_changes(draft, EVENT_VERSIONS, changes, EVENT_KEY, _platform_month(), not_by_month)
-    folders = draft.folders(EVENT_VERSIONS)
-    for feed in FEEDS:
-        own = [name for name in folders if partition_of(name).split("_")[0] == feed.platform]
-        draft.assign(feed.cleaned, own)
-    followers = [partial(kept.follow, draft, changes) for kept in kept_summaries(draft)]
-    run_together(draft.spark, followers)
-    return changes
+    draft.create_if_absent(STORED_EVENTS)
+    return store_winners(draft, compare_with_stored(draft, arrivals))
+
+
+def compact_cleaned_layer(draft: Draft) -> None:
+    """Fold in what merges have appended and replaced. Readers see the same rows, and get faster."""
+    compact(draft, STORED_EVENTS, _platform_month(), _FILE_ORDER)
+    compact_accounts(draft)
+    _share_folders(draft)

@@ -9,42 +9,45 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.jobs.cleaned_layer import merge_events, newest_versions
+from subtally.jobs.cleaned_layer import (
+    compare_with_stored,
+    merge_events,
+    newest_versions,
+    store_winners,
+)
 from subtally.jobs.raw_layer import LoadMode, load_raw
-from subtally.jobs.report_layer import open_report
 from subtally.jobs.summaries import WATERMARKS, start_keeping
-from subtally.operators.cleaning import FEEDS, all_versions
-from subtally.operators.joins import join_nulls_equal
-from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, Table
+from subtally.operators.cleaning import FEEDS, Feed, all_versions
+from subtally.operators.joins import join_nulls_equal, look_up, rows_with_keys
+from subtally.schemas import EVENT_KEY, EVENT_VERSIONS, FLAG, LONG, STORED_EVENTS, Table
 from subtally.session import run_together
 from subtally.storage.store import Draft, Tables, TableStore
 
-LATE_EVENTS = Table("late_events", EVENT_VERSIONS.schema)
+# ``already_merged`` marks a version that the stored events held, or had outdated, when it came.
+LATE_EVENTS = Table.of(
+    "late_events", **EVENT_VERSIONS.types, version_hash=LONG, already_merged=FLAG
+)
 
 
-def _receive(draft: Draft, landing: Tables) -> DataFrame:
-    """The newest landed version of each event.
+def _held_back(feed: Feed) -> Table:
+    """The raw rows behind the late events, which a rebuild must not see."""
+    return Table(f"late_{feed.raw.name}", feed.raw.schema)
 
-    A warehouse that keeps raw history gets all landed rows there, so that a rebuild loses none.
-    """
-    history = [feed.raw for feed in FEEDS if draft.has(feed.raw)]
-    keep_raw = partial(load_raw, draft, landing, LoadMode.APPEND, history)
-    versions = all_versions(*[landing.read(feed.raw) for feed in FEEDS])
-    _, arrivals = run_together(draft.spark, [keep_raw, partial(newest_versions, versions)])
-    return arrivals
 
-
-def _refresh_view(warehouse: TableStore) -> None:
-    if warehouse.has(CLEAN_RATES):
-        open_report(warehouse)
+def _arrivals(landing: Tables) -> DataFrame:
+    return newest_versions(all_versions(*[landing.read(feed.raw) for feed in FEEDS]))
 
 
 def merge_landed_events(warehouse: TableStore, landing: Tables) -> DataFrame:
-    """Merge both landed feeds into the stored events and summaries, and return the changes."""
+    """Merge both landed feeds into the stored events and summaries, and return the changes.
+
+    A warehouse that keeps raw history gets all landed rows there, so that a rebuild loses none.
+    """
     with warehouse.update() as draft:
-        changes = merge_events(draft, _receive(draft, landing))
-    _refresh_view(warehouse)
-    return changes
+        history = [feed.raw for feed in FEEDS if draft.has(feed.raw)]
+        keep_raw = partial(load_raw, draft, landing, LoadMode.APPEND, history)
+        steps = [keep_raw, lambda: merge_events(draft, _arrivals(landing))]
+        return run_together(draft.spark, steps)[1]
 
 
 def _with_watermark(events: DataFrame, tables: Tables, name: str) -> DataFrame:
@@ -52,29 +55,48 @@ def _with_watermark(events: DataFrame, tables: Tables, name: str) -> DataFrame:
     return events.join(F.broadcast(one_row_per_platform), "platform", "left")
 
 
+def _set_aside(draft: Draft, late: DataFrame) -> None:
+    version = [*EVENT_KEY, "event_timestamp", "version_hash"]
+    filed = rows_with_keys(draft.read(LATE_EVENTS).select(*version), late.select(*EVENT_KEY))
+    unfiled = join_nulls_equal(late, filed, version, "left_anti")
+    draft.append(LATE_EVENTS, unfiled.withColumn("already_merged", ~F.col("wins")))
+
+
+def _divide_raw_rows(draft: Draft, landing: Tables, feed: Feed, late: DataFrame) -> None:
+    """Add the landed rows to the raw history, but hold back those that would change a late event."""
+    waiting = late.where(F.col("wins") & (F.col("platform") == feed.platform))
+    # In a struct, a null id matches itself.
+    waiting = waiting.select(F.struct("event_id").alias("event"), F.lit(True).alias("waits"))
+    event = F.struct(F.col(feed.id_column).alias("event_id"))
+    rows = look_up(landing.read(feed.raw).withColumn("event", event), waiting, ["event"])
+    goes_on = F.col("waits").isNull() | ~feed.counts()
+    draft.split(rows.drop("event"), goes_on, feed.raw, _held_back(feed), append=True)
+
+
 def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
     """Merge only the landed events that are newer than their platform's watermark.
 
-    The others are added to ``late_events``, from where :func:`merge_events` can take them once
-    someone has decided to reopen their months. Returns what was decided for each event.
+    The others wait in ``late_events`` until someone decides to :func:`admit_late_events`; a rebuild
+    does not bring them in. Returns what was decided for each event.
     """
     time, watermark = F.col("event_timestamp"), F.col("old_watermark")
     is_new = time.isNotNull() & (watermark.isNull() | (time > watermark))
     with warehouse.update() as draft:
-        draft.create_if_absent(EVENT_VERSIONS)
+        draft.create_if_absent(STORED_EVENTS)
         draft.create_if_absent(LATE_EVENTS)
         start_keeping(draft, WATERMARKS)
-        history = draft.read(EVENT_VERSIONS)
-        events = _with_watermark(_receive(draft, landing), draft, "old_watermark")
-        merge_events(draft, events.where(is_new))
-        late = events.where(~is_new).select(*LATE_EVENTS.columns)
-        draft.append(LATE_EVENTS, late.subtract(draft.read(LATE_EVENTS)))
-    _refresh_view(warehouse)
-
-    known = join_nulls_equal(history, events.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-    stored_keys = known.select(*EVENT_KEY, F.lit(True).alias("stored"))
-    decisions = join_nulls_equal(events, stored_keys, EVENT_KEY, "left")
-    return _with_watermark(decisions, warehouse, "new_watermark").select(
+        compared = compare_with_stored(draft, _arrivals(landing))
+        events = _with_watermark(compared, draft, "old_watermark")
+        late = events.where(~is_new)
+        with_history = [feed for feed in FEEDS if draft.has(feed.raw)]
+        steps = [
+            partial(store_winners, draft, events.where(is_new)),
+            partial(_set_aside, draft, late),
+            *[partial(_divide_raw_rows, draft, landing, feed, late) for feed in with_history],
+        ]
+        run_together(draft.spark, steps)
+
+    return _with_watermark(events, warehouse, "new_watermark").select(
         *EVENT_KEY,
         "event_timestamp",
         "amount",
@@ -83,3 +105,15 @@ def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
         "old_watermark",
         "new_watermark",
     )
+
+
+def admit_late_events(warehouse: TableStore) -> DataFrame:
+    """Merge all that :func:`load_after_watermark` has set aside, and return the changes."""
+    with warehouse.update() as draft:
+        changes = merge_events(draft, newest_versions(draft.read(LATE_EVENTS)))
+        draft.assign(LATE_EVENTS, [])
+        for feed in FEEDS:
+            if draft.has(_held_back(feed)):
+                draft.extend(feed.raw, draft.folders(_held_back(feed)))
+                draft.assign(_held_back(feed), [])
+    return changes

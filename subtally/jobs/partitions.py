@@ -1,31 +1,26 @@
-"""Changing a large partitioned table while rewriting as little of it as possible.
+"""Changing a large partitioned table with work in proportion to the change.
 
-A set of *changes* has the table's columns and two more: ``weight`` is 1 for a row that enters the
-table and -1 for one that leaves it, and ``part`` names the partition that a leaving row is in.
+Nothing stored is rewritten. New rows are appended with the ``write_id`` of the job that adds them.
+The rows that they replace are listed, by key and ``write_id``, in an ordinary small table that
+readers anti-join. :func:`compact` folds that list into the partitions, as a job of its own.
+
+A set of *changes* has a ``weight``: 1 for a row that enters the table and -1 for one that leaves.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import join_nulls_equal
-from subtally.operators.reshaping import stack
 from subtally.schemas import Table
+from subtally.session import run_together
 from subtally.storage.store import PARTITION, Draft, partition_of
 
 logger = logging.getLogger(__name__)
 
-# A partition that has been added to this often is rewritten as one folder.
-MAX_FOLDERS_PER_PARTITION = 16
-
-
-def as_entering(rows: DataFrame) -> DataFrame:
-    """The changes that add these rows and take none away."""
-    return rows.withColumns({PARTITION: F.lit(None).cast("string"), "weight": F.lit(1)})
-
 
 def entering(changes: DataFrame) -> DataFrame:
     """The rows that the changes add."""
@@ -42,43 +37,40 @@ def partitions_in(rows: DataFrame, partition: Column | str) -> set[str]:
     return {name for (name,) in rows.select(partition).distinct().collect()}
 
 
-def _gathered(rows: DataFrame, table: Table, partition: Column) -> DataFrame:
-    """Rebalancing gathers a small partition in one task and splits a large one over many."""
-    return rows.select(*table.columns, partition.alias(PARTITION)).hint("rebalance", PARTITION)
-
-
 def write_partitions(
     draft: Draft, table: Table, rows: DataFrame, partition: Column, order: Sequence[str] = ()
 ) -> list[str]:
-    """Write rows as well-sized files, and return their folders."""
-    return draft.write(table.name, _gathered(rows, table, partition), F.col(PARTITION), order)
-
+    """Write rows under a new ``write_id``, and return their folders.
 
-def _crowded(draft: Draft, table: Table) -> Collection[str]:
-    folders = Counter(map(partition_of, draft.folders(table)))
-    return [name for name, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION]
+    Rebalancing gathers a small partition in one task and splits a large one over many.
+    """
+    stamped = rows.withColumn("write_id", F.lit(uuid4().int >> 65).cast("long"))
+    gathered = stamped.select(*table.columns, partition.alias(PARTITION))
+    return draft.write(table.name, gathered.hint("rebalance", PARTITION), F.col(PARTITION), order)
 
 
 def apply_changes(
-    draft: Draft,
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    partition: Column,
-    regroup: bool = False,
+    draft: Draft, table: Table, changes: DataFrame, partition: Column, order: Sequence[str]
 ) -> None:
-    """Rewrite the partitions that rows leave; rows that enter any other are just added to it.
+    """Append the entering rows to the table, and the leaving ones to its list of replaced rows."""
 
-    The rows that stay are read partition by partition and so need no gathering, unless
-    ``regroup`` says that they were stored in other partitions than ``partition`` gives them.
-    """
-    rewritten = {*partitions_in(leaving(changes), PARTITION), *_crowded(draft, table)}
-    staying = join_nulls_equal(
-        draft.read(table, rewritten), leaving(changes).select(*key), key, "left_anti"
-    )
-    if regroup:
-        staying = _gathered(staying, table, partition)
-    rows = stack([staying, _gathered(entering(changes), table, partition)])
-    folders = draft.write(table.name, rows, partition, key)
+    def add() -> None:
+        draft.extend(table, write_partitions(draft, table, entering(changes), partition, order))
+
+    def strike_out() -> None:
+        if not leaving(changes).isEmpty():
+            draft.append(table.replaced, leaving(changes))
+
+    run_together(draft.spark, [add, strike_out])
+
+
+def compact(draft: Draft, table: Table, partition: Column, order: Sequence[str]) -> None:
+    """Rewrite the partitions that hold replaced rows or several folders; the others stay."""
+    folder_counts = Counter(map(partition_of, draft.folders(table)))
+    rewritten = {name for name, count in folder_counts.items() if count > 1}
+    if draft.has(table.replaced):
+        rewritten |= partitions_in(draft.read(table.replaced), partition)
+    folders = write_partitions(draft, table, draft.read(table, rewritten), partition, order)
     draft.extend(table, folders, dropping=rewritten)
-    logger.info("Wrote %d partitions of %s, replacing %d", len(folders), table.name, len(rewritten))
+    draft.assign(table.replaced, [])
+    logger.info("Compacted %d partitions of %s", len(rewritten), table.name)

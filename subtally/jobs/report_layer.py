@@ -1,11 +1,21 @@
-"""The report layer: a SQL view over the cleaned tables, and the audit of what it leaves out."""
+"""The report layer: a SQL view over the cleaned tables, and the audit of what it leaves out.
+
+The view lives in Spark's catalog, so every session of the application sees it, and with a metastore
+every other application too. It follows the warehouse whose cleaned tables were published last.
+"""
 
 import logging
+import re
+from collections.abc import Sequence
+from importlib.resources import files
+from os.path import commonprefix
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.functions import money
 from subtally.operators import report
-from subtally.schemas import CLEAN_RATES, UNIFIED_EVENTS
+from subtally.schemas import CLEAN_RATES, REPLACED_EVENTS, UNIFIED_EVENTS, Table
 from subtally.storage.scratch import materialize
 from subtally.storage.store import Tables
 
@@ -13,17 +23,67 @@ logger = logging.getLogger(__name__)
 
 REPORT_VIEW = "monthly_report"
 
+_view_lock = Lock()
+
+
+def _one_glob(locations: Sequence[str]) -> str:
+    """A path pattern that matches exactly these folders."""
+    parent = commonprefix(locations).rpartition("/")[0]
+
+    def literal(text: str) -> str:
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text).replace("`", "``")
+
+    names = ",".join(literal(location[len(parent) + 1 :]) for location in locations)
+    return f"{literal(parent)}/{{{names}}}"
+
+
+def _relation(tables: Tables, table: Table) -> str:
+    """SQL for the rows in a table's folders."""
+    if locations := tables.locations(table):
+        return f"parquet.`{_one_glob(locations)}`"
+    nulls = [f"cast(NULL AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
+    return f"(SELECT {', '.join(nulls)} WHERE false)"
 
-def define_report_view(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Let SQL in this session read the report, computed from these tables at each use."""
-    view = report.in_report_order(report.monthly_report(events, rates))
-    view.createOrReplaceTempView(REPORT_VIEW)
-    return view
 
+def _view_text(warehouse: Tables) -> str:
+    events = _relation(warehouse, UNIFIED_EVENTS)
+    if warehouse.has(REPLACED_EVENTS) and warehouse.folders(REPLACED_EVENTS):
+        same = " AND ".join(f"kept.{name} <=> gone.{name}" for name in REPLACED_EVENTS.columns)
+        events += f" kept ANTI JOIN {_relation(warehouse, REPLACED_EVENTS)} gone ON {same}"
+    products = [
+        f"try_cast(annual AS {left.simpleString()}) * try_cast(rate AS {right.simpleString()})"
+        for left, right in money.FACTOR_TYPES
+    ]
+    template = (files(__package__) / "sql" / "report_view.sql").read_text(encoding="utf-8")
+    return template.format(
+        events=events,
+        rates=_relation(warehouse, CLEAN_RATES),
+        products=", ".join(products),
+        exact_amounts=f"{money.EXACT_AMOUNTS:e}",
+        exact_products=f"{money.EXACT_PRODUCTS:e}",
+        amount=money.AMOUNT.simpleString(),
+        dividend=money.DIVIDEND.simpleString(),
+    )
 
-def open_report(warehouse: Tables) -> DataFrame:
-    """Point the report view at a warehouse's cleaned tables. Jobs that change them call this."""
-    return define_report_view(warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES))
+
+def refresh_report_view(warehouse: Tables) -> None:
+    """Point the view at a warehouse's cleaned tables, if it has both events and rates.
+
+    This happens by itself whenever they are published. Only an application that has no metastore,
+    and did not write the warehouse, needs to call it.
+    """
+    if warehouse.has(UNIFIED_EVENTS) and warehouse.has(CLEAN_RATES):
+        spark = warehouse.spark
+        with _view_lock:
+            # Unlike replacing it, altering the view leaves no moment in which it is missing.
+            verb = "ALTER" if spark.catalog.tableExists(REPORT_VIEW) else "CREATE"
+            spark.sql(f"{verb} VIEW {REPORT_VIEW} AS\n{_view_text(warehouse)}")
+
+
+def read_report(warehouse: Tables) -> DataFrame:
+    """The report of a warehouse's cleaned tables as they were opened, in report order."""
+    events, rates = warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES)
+    return report.in_report_order(report.monthly_report(events, rates))
 
 
 def warn_of_dropped_events(audit: DataFrame) -> None:
@@ -32,13 +92,10 @@ def warn_of_dropped_events(audit: DataFrame) -> None:
         logger.warning("The report leaves out %d events that have no exchange rate", dropped)
 
 
-def publish_report(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Define the report view, warn of events that it drops, and return its rows in report order.
-
-    The audit and the returned rows share one pass over the events.
-    """
-    define_report_view(events, rates)
-    totals = materialize(report.currency_totals(events), "totals")
+def audited_report(warehouse: Tables) -> DataFrame:
+    """:func:`read_report`, with a warning of the events that it drops, from one pass over them."""
+    rates = warehouse.read(CLEAN_RATES)
+    totals = materialize(report.currency_totals(warehouse.read(UNIFIED_EVENTS)), "totals")
     warn_of_dropped_events(report.count_dropped(totals, rates))
     return report.in_report_order(report.report_from_totals(totals, rates))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer, store_clean_rates
 from subtally.jobs.raw_layer import LoadMode, load_raw
-from subtally.jobs.report_layer import open_report, publish_report
+from subtally.jobs.report_layer import audited_report
 from subtally.jobs.summaries import REPORT
 from subtally.operators.dashboards import report_differences
 from subtally.operators.report import currency_totals, report_from_totals
@@ -25,7 +25,6 @@ def backfill_rates(warehouse: TableStore, landing: Tables) -> DataFrame:
         store_clean_rates(draft, draft.read(RAW_RATES))
         if draft.has(REPORT.table):
             REPORT.rebuild(draft)
-    open_report(warehouse)
 
     totals = materialize(currency_totals(warehouse.read(UNIFIED_EVENTS)), "totals")
     new_report = report_from_totals(totals, warehouse.read(CLEAN_RATES))
@@ -50,4 +49,4 @@ def roll_back(
             draft.read(RAW_B_EVENTS).where(~from_later_batch.eqNullSafe(True)),
             draft.read(RAW_RATES),
         )
-    return publish_report(warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES))
+    return audited_report(warehouse)

@@ -16,10 +16,10 @@ from subtally.functions.calendar import month_label
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.ingest import ingest
 from subtally.jobs.raw_layer import LoadMode, load_raw
-from subtally.jobs.report_layer import REPORT_VIEW, publish_report
+from subtally.jobs.report_layer import REPORT_VIEW, audited_report
 from subtally.operators.rates import RATE_KEY, clean_rates, monthly_rates
 from subtally.operators.reshaping import stack
-from subtally.schemas import CLEAN_RATES, CLEANED_TABLES, RAW_RATES, RAW_TABLES, UNIFIED_EVENTS
+from subtally.schemas import CLEANED_TABLES, RAW_RATES, RAW_TABLES
 from subtally.session import run_together
 from subtally.storage.store import Tables, TableStore
 
@@ -73,7 +73,7 @@ def finish_run(spark: SparkSession, warehouse_location: str, strict: bool = Fals
         _require_one_rate_per_month(clean_rates(warehouse.read(RAW_RATES)))
     with warehouse.update() as draft:
         rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES))
-    report = publish_report(warehouse.read(UNIFIED_EVENTS), warehouse.read(CLEAN_RATES))
+    report = audited_report(warehouse)
 
     row_counts = layer_row_counts(warehouse, report)
     first_rows = report.limit(LOGGED_REPORT_ROWS).select(F.to_json(F.struct("*")))

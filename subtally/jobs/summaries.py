@@ -5,24 +5,28 @@ same update, so the two can never disagree.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_label
-from subtally.functions.money import EUR_VALUE
+from subtally.functions.money import EUR_VALUE, Money
 from subtally.jobs.partitions import (
     apply_changes,
+    compact,
     entering,
     leaving,
     partitions_in,
     write_partitions,
 )
-from subtally.operators.joins import join_nulls_equal, look_up
-from subtally.operators.lifecycle import account_states
+from subtally.operators.cleaning import FEEDS
+from subtally.operators.joins import join_nulls_equal, rows_with_keys
+from subtally.operators.lifecycle import LIFECYCLE_INPUT, account_states
 from subtally.operators.report import (
+    REPORT_INPUT,
     REPORT_KEY,
     TOTAL_COUNTS,
     convert_totals,
@@ -42,6 +46,7 @@ from subtally.schemas import (
     UNIFIED_EVENTS,
     Table,
 )
+from subtally.session import run_together
 from subtally.storage.scratch import materialize
 from subtally.storage.store import Draft, Tables
 
@@ -61,10 +66,17 @@ STORED_REPORT = Table.of(
     events=LONG,
     priced_events=LONG,
     annual_eur=EUR_VALUE,
+    annual_eur_rough=NUMBER,
+)
+_UNROUNDED = ("annual_eur", "annual_eur_rough")
+
+REPLACED_STATES = Table.of(
+    "replaced_states", platform=TEXT, customer_uuid=TEXT, event_timestamp=INSTANT, write_id=LONG
 )
 
 ACCOUNT_STATES = Table.of(
     "account_states",
+    REPLACED_STATES,
     platform=TEXT,
     customer_uuid=TEXT,
     status=TEXT,
@@ -74,21 +86,41 @@ ACCOUNT_STATES = Table.of(
     renewal_period=TEXT,
     paid_through_month=INSTANT,
 )
+_STORED_STATES = Table.of(ACCOUNT_STATES.name, REPLACED_STATES, **ACCOUNT_STATES.types, write_id=LONG)
+_STATE_ORDER = ["customer_uuid"]
 
 PLATFORM_WATERMARKS = Table.of("watermarks", platform=TEXT, watermark=INSTANT)
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A table, how to ``rebuild`` it from a draft's events, and how to ``follow`` their changes."""
+    """A table, how to ``rebuild`` it from a draft's events, and how to ``follow`` their changes.
+
+    ``follow`` gets the draft, the tables before the changes, and the changes, whose leaving rows
+    have the event columns that the summary ``reads``.
+    """
 
     table: Table
     rebuild: Callable[[Draft], None]
-    follow: Callable[[Draft, DataFrame], None]
+    follow: Callable[[Draft, Tables, DataFrame], None]
+    reads: Sequence[str] = ()
+
+
+def _events_after(
+    before: Tables, changes: DataFrame, months: Collection[str] | None = None
+) -> DataFrame:
+    """The events, or those of some months, once the changes are made."""
+    added, partitions = entering(changes), None
+    if months is not None:
+        added = added.where(month_label("event_timestamp").isin(*months))
+        partitions = [f"{feed.platform}_{month}" for feed in FEEDS for month in months]
+    stored = before.read(UNIFIED_EVENTS, partitions)
+    staying = join_nulls_equal(stored, leaving(changes).select(*EVENT_KEY), EVENT_KEY, "left_anti")
+    return stack([staying, added.select(*UNIFIED_EVENTS.columns)])
 
 
 def _write_report(draft: Draft, totals: DataFrame) -> list[str]:
-    rows = present_totals(totals, extra=["events", "priced_events", "annual_eur"])
+    rows = present_totals(totals, extra=["events", "priced_events", *_UNROUNDED])
     return write_partitions(draft, STORED_REPORT, rows, month_label("report_month"))
 
 
@@ -97,17 +129,34 @@ def _rebuild_report(draft: Draft) -> None:
     draft.assign(STORED_REPORT, _write_report(draft, totals))
 
 
-def _restate_report(draft: Draft, changes: DataFrame) -> None:
-    """Add what enters and take back what leaves, in those months only; no other event is read."""
-    months = partitions_in(changes, month_label("event_timestamp"))
-    difference = convert_totals(currency_totals(changes, F.col("weight")), draft.read(CLEAN_RATES))
-    totals = (
-        stack([draft.read(STORED_REPORT, months), difference])
-        .groupBy(*REPORT_KEY)
-        .agg(*[F.sum(name).alias(name) for name in (*TOTAL_COUNTS, "annual_eur")])
-        .where(F.col("events") > 0)
-    )
-    draft.extend(STORED_REPORT, _write_report(draft, totals), dropping=months)
+def _rough_months(figures: DataFrame, changes: DataFrame) -> set[str]:
+    """The months with a term too large to be exact."""
+    large = changes.where(Money.of("amount").rough != 0).select("event_timestamp")
+    rough = figures.where("annual_eur_rough != 0").select("report_month")
+    return partitions_in(rough.union(large), month_label("report_month"))
+
+
+def _restate_report(draft: Draft, before: Tables, changes: DataFrame) -> None:
+    """Add what enters and take back what leaves, in those months only; no other event is read.
+
+    The exception is a month with a huge term. Taking that back from a double would leave its
+    rounding error behind, so such a month is added up afresh.
+    """
+    months, rates = partitions_in(changes, month_label("event_timestamp")), draft.read(CLEAN_RATES)
+    difference = convert_totals(currency_totals(changes, F.col("weight")), rates)
+    if not before.folders(STORED_REPORT, months):
+        draft.extend(STORED_REPORT, _write_report(draft, difference))
+        return
+
+    figures = stack([before.read(STORED_REPORT, months), difference])
+    sums = [F.sum(name).alias(name) for name in (*TOTAL_COUNTS, *_UNROUNDED)]
+    totals = figures.groupBy(*REPORT_KEY).agg(*sums).where(F.col("events") > 0)
+    steps = [partial(_write_report, draft, totals), partial(_rough_months, figures, changes)]
+    folders, rough = run_together(draft.spark, steps)
+    draft.extend(STORED_REPORT, folders, dropping=months)
+    if rough:
+        afresh = convert_totals(currency_totals(_events_after(before, changes, rough)), rates)
+        draft.extend(STORED_REPORT, _write_report(draft, afresh), dropping=rough)
     logger.info("Restated %d months of the stored report", len(months))
 
 
@@ -123,31 +172,37 @@ def _month_of_last_event() -> Column:
 
 def _rebuild_accounts(draft: Draft) -> None:
     states = _latest_per_account(account_states(draft.read(UNIFIED_EVENTS)))
-    folders = write_partitions(draft, ACCOUNT_STATES, states, _month_of_last_event())
+    folders = write_partitions(draft, _STORED_STATES, states, _month_of_last_event(), _STATE_ORDER)
     draft.assign(ACCOUNT_STATES, folders)
+    draft.assign(REPLACED_STATES, [])
 
 
-def _update_accounts(draft: Draft, changes: DataFrame) -> None:
+def _update_accounts(draft: Draft, before: Tables, changes: DataFrame) -> None:
     """Let new events compete with each account's stored state.
 
-    Only an account whose deciding event has been replaced needs its history, because the
-    correction may have moved that event back in time or to another account.
+    A correction never moves an event back in time. So an account needs its history only if its
+    deciding event has gone to another account or is no lifecycle event any more.
     """
-    touched = account_states(changes).select(*ACCOUNT_KEY).distinct()
-    stored = draft.read_labelled(ACCOUNT_STATES).join(touched, list(ACCOUNT_KEY), "left_semi")
-    stored = materialize(stored, "accounts")
-    replaced = leaving(changes).select(*EVENT_KEY)
-    candidates = [
-        join_nulls_equal(stored, replaced, EVENT_KEY, "left_anti"),
-        account_states(entering(changes)),
-    ]
-    undecided = join_nulls_equal(stored, replaced, EVENT_KEY, "left_semi").select(*ACCOUNT_KEY)
+    touched = materialize(account_states(changes).select(*ACCOUNT_KEY).distinct(), "touched")
+    stored = materialize(rows_with_keys(before.read(_STORED_STATES), touched), "accounts")
+    replaced, arriving = leaving(changes).select(*EVENT_KEY), account_states(entering(changes))
+    candidates = [join_nulls_equal(stored, replaced, EVENT_KEY, "left_anti"), arriving]
+
+    own_event = [*ACCOUNT_KEY, "event_id"]
+    corrected = join_nulls_equal(stored, replaced, EVENT_KEY, "left_semi")
+    undecided = join_nulls_equal(corrected, arriving.select(*own_event), own_event, "left_anti")
     if not undecided.isEmpty():
-        history = account_states(draft.read(UNIFIED_EVENTS))
-        candidates.append(look_up(history, undecided, ACCOUNT_KEY, "inner"))
+        history = account_states(_events_after(before, changes))
+        candidates.append(rows_with_keys(history, undecided.select(*ACCOUNT_KEY)))
     winners = _latest_per_account(stack(candidates))
     swaps = stack([stored.withColumn("weight", F.lit(-1)), winners.withColumn("weight", F.lit(1))])
-    apply_changes(draft, ACCOUNT_STATES, swaps, ACCOUNT_KEY, _month_of_last_event())
+    apply_changes(draft, _STORED_STATES, swaps, _month_of_last_event(), _STATE_ORDER)
+
+
+def compact_accounts(draft: Draft) -> None:
+    """Fold the replaced account states away, if the warehouse keeps that summary."""
+    if draft.has(ACCOUNT_STATES):
+        compact(draft, _STORED_STATES, _month_of_last_event(), _STATE_ORDER)
 
 
 def _store_watermarks(draft: Draft, events: DataFrame) -> None:
@@ -159,14 +214,14 @@ def _rebuild_watermarks(draft: Draft) -> None:
     _store_watermarks(draft, draft.read(UNIFIED_EVENTS))
 
 
-def _advance_watermarks(draft: Draft, changes: DataFrame) -> None:
+def _advance_watermarks(draft: Draft, before: Tables, changes: DataFrame) -> None:
     """A version is never replaced by an older one, so a watermark never has to move back."""
-    reached = draft.read(PLATFORM_WATERMARKS).withColumnRenamed("watermark", "event_timestamp")
+    reached = before.read(PLATFORM_WATERMARKS).withColumnRenamed("watermark", "event_timestamp")
     _store_watermarks(draft, stack([reached, entering(changes)]))
 
 
-REPORT = Summary(STORED_REPORT, _rebuild_report, _restate_report)
-ACCOUNTS = Summary(ACCOUNT_STATES, _rebuild_accounts, _update_accounts)
+REPORT = Summary(STORED_REPORT, _rebuild_report, _restate_report, REPORT_INPUT)
+ACCOUNTS = Summary(ACCOUNT_STATES, _rebuild_accounts, _update_accounts, LIFECYCLE_INPUT)
 WATERMARKS = Summary(PLATFORM_WATERMARKS, _rebuild_watermarks, _advance_watermarks)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_number, numbered_month_start, quarter_start
-from subtally.functions.money import exact, in_eur, per_month, total
+from subtally.functions.money import Money, total
 from subtally.functions.vocabulary import CANCELLED, is_payment, is_type, months_paid
 from subtally.operators.rates import RATE_KEY, attach_rate_to_totals, with_report_month
 
@@ -18,7 +18,7 @@ def revenue_recognition(events: DataFrame, rates: DataFrame) -> DataFrame:
     totals = (
         with_report_month(payments)
         .groupBy("platform", *RATE_KEY, months_paid().alias("months_paid"))
-        .agg(F.sum(exact(F.col("amount"))).alias("billed"))
+        .agg(*Money.of("amount").map(F.sum).named("billed"))
     )
     months, elapsed = F.col("months_paid"), F.col("elapsed")
     twelfths = {
@@ -26,8 +26,9 @@ def revenue_recognition(events: DataFrame, rates: DataFrame) -> DataFrame:
         "recognised_eur": (12 / months).cast("int"),
         "deferred_eur": months - 1 - elapsed,
     }
+    billed, rate = Money.column("billed"), Money.of("rate")
     figures = [
-        per_month(F.sum(in_eur(exact(F.col("billed")) * share, F.col("rate")))).alias(name)
+        (billed.times(share).at(rate).map(F.sum).value() / 12).alias(name)
         for name, share in twelfths.items()
     ]
     month = numbered_month_start(month_number("report_month") + elapsed)
@@ -49,8 +50,8 @@ def tax_by_country(events: DataFrame, rates: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("count"),
             F.count_if(F.col("tax_amount").isNull()).alias("untaxed"),
-            F.sum(exact(F.col("amount"))).alias("amount"),
-            F.sum(exact(F.col("tax_amount"))).alias("tax"),
+            *Money.of("amount").map(F.sum).named("amount"),
+            *Money.of("tax_amount").map(F.sum).named("tax"),
         )
     )
     rate = F.col("rate")
@@ -61,7 +62,7 @@ def tax_by_country(events: DataFrame, rates: DataFrame) -> DataFrame:
             F.sum("count").alias("events"),
             total(F.when(rate.isNull(), F.col("count"))).alias("unconverted_events"),
             total(F.when(rate.isNotNull(), F.col("untaxed"))).alias("missing_tax_events"),
-            total(in_eur(F.col("amount"), rate)).cast("double").alias("amount_eur"),
-            total(in_eur(F.col("tax"), rate)).cast("double").alias("tax_eur"),
+            Money.column("amount").at(Money.of(rate)).map(total).value().alias("amount_eur"),
+            Money.column("tax").at(Money.of(rate)).map(total).value().alias("tax_eur"),
         )
     )

@@ -70,6 +70,11 @@ class Feed:
     counts: Callable[[], Column]
     translations: Callable[[], dict[str, Column]]
 
+    @property
+    def id_column(self) -> str:
+        """The raw name of ``event_id``."""
+        return {common: raw for raw, common in self.renames.items()}.get("event_id", "event_id")
+
 
 def _translate_feed_a() -> dict[str, Column]:
     return {
@@ -152,6 +157,13 @@ def newest_first(tie_break: Sequence[str] = TIE_BREAK) -> list[Column]:
     return [F.desc_nulls_last("event_timestamp"), *map(F.asc_nulls_last, tie_break)]
 
 
+def with_version_hash(versions: DataFrame) -> DataFrame:
+    """Add ``version_hash``, which is equal for versions that no tie-break can tell apart."""
+    # The hash skips nulls, so it is also told where they are.
+    parts = ", ".join(f"{name}, {name} is null" for name in TIE_BREAK)
+    return versions.withColumn("version_hash", F.expr(f"xxhash64({parts})"))
+
+
 def _deciding_columns(columns: Sequence[str]) -> Sequence[str]:
     """The leading part of the tie-break that settles the values of ``columns``.
 
@@ -172,10 +184,7 @@ def all_versions(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
 
 
 def clean_feed(
-    raw: DataFrame,
-    feed: Feed,
-    columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns),
-    in_id_order: bool = False,
+    raw: DataFrame, feed: Feed, columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns)
 ) -> DataFrame:
     """The newest version of each of a feed's events; null ids form one event.
 
@@ -184,7 +193,7 @@ def clean_feed(
     """
     rows = _in_common_layout(raw, feed)
     tie_break = [name for name in _deciding_columns(columns) if name in rows.columns]
-    newest = first_per_group(rows, ["event_id"], newest_first(tie_break), in_id_order)
+    newest = first_per_group(rows, ["event_id"], newest_first(tie_break))
     return _translated(newest, feed, columns)
 
 

@@ -7,7 +7,7 @@ two per-account tables are ever joined.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.money import exact, in_eur, ratio, to_cents, total
+from subtally.functions.money import Money, in_eur, ratio, total
 from subtally.functions.vocabulary import RENEWED, STARTED, is_payment, is_type
 from subtally.operators.rates import attach_rate, with_report_month
 from subtally.operators.reshaping import named, top_per_group, with_key_hash
@@ -25,18 +25,18 @@ def customer_revenue(events: DataFrame, rates: DataFrame, **also: Column) -> Dat
 
     ``also`` names further aggregates over all of the account's events.
     """
-    amount_eur = F.when(is_payment(), in_eur(F.col("amount"), F.col("rate")))
+    amount_eur = in_eur("amount").where(is_payment())
     paid_at = F.when(is_payment(), F.col("event_timestamp"))
     owned = with_report_month(events.where(F.col("customer_uuid").isNotNull()))
     return (
         with_key_hash(attach_rate(owned, rates), ACCOUNT_KEY)
-        .withColumn("amount_eur", amount_eur)
+        .select("*", *amount_eur.named("amount_eur"))
         .groupBy("key_hash", *ACCOUNT_KEY)
         .agg(
             F.count_if(is_payment()).alias("payments"),
             F.count_if(is_type(RENEWED)).alias("renewals"),
             (F.count_if(is_payment()) - F.count("amount_eur")).alias("unpriced_payments"),
-            to_cents(total("amount_eur")).cast("double").alias("revenue_eur"),
+            Money.column("amount_eur").map(total).cents().alias("revenue_eur"),
             F.min(paid_at).alias("first_paid_at"),
             F.max(paid_at).alias("last_paid_at"),
             *named(also),
@@ -51,7 +51,8 @@ def top_customers(events: DataFrame, rates: DataFrame, count: int = TOP_CUSTOMER
     accounts = customer_revenue(events, rates, country=last_known_country())
     revenue = F.col("revenue_eur")
     leaders = top_per_group(accounts, ["country"], [revenue.desc(), *ACCOUNT_KEY], count)
-    totals = accounts.groupBy("country").agg(F.sum(exact(revenue)).alias("country_revenue"))
+    country_revenue = Money.of(revenue).map(F.sum).value()
+    totals = accounts.groupBy("country").agg(country_revenue.alias("country_revenue"))
     return leaders.join(totals, "country").select(
         "country",
         "rank_no",
@@ -67,7 +68,7 @@ def acquisition_channels(events: DataFrame, rates: DataFrame) -> DataFrame:
     channel = F.coalesce("affiliate_id", "campaign_src").alias("channel")
     timed_start = is_type(STARTED) & F.col("event_timestamp").isNotNull()
     first_start = F.min(F.when(timed_start, F.struct(*EVENT_ORDER, channel)))
-    revenue = F.sum(exact(F.col("revenue_eur")))
+    revenue = Money.of("revenue_eur").map(F.sum).value()
     return (
         customer_revenue(events, rates, first_start=first_start)
         .where(F.col("first_start").isNotNull())
@@ -75,7 +76,7 @@ def acquisition_channels(events: DataFrame, rates: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("accounts"),
             F.count_if(F.col("renewals") > 0).alias("renewed_accounts"),
-            revenue.cast("double").alias("revenue_eur"),
+            revenue.alias("revenue_eur"),
             ratio(revenue, F.count("*")).alias("revenue_per_account"),
         )
     )

@@ -1,10 +1,12 @@
 """Views of the finished monthly report. Its rounded amounts are added exactly."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_number, utc_date
-from subtally.functions.money import exact, ratio, total
+from subtally.functions.money import Money, ratio, total
 from subtally.functions.vocabulary import PLATFORM_A, PLATFORM_B
 from subtally.operators.joins import join_nulls_equal
 from subtally.operators.report import (
@@ -27,23 +29,23 @@ def report_rollup(report: DataFrame) -> DataFrame:
     A dimension that is totalled over is null and has its ``all_*`` flag set, which tells a total
     from a tier that is really null.
     """
-    return (
-        report.cube(*REPORT_KEY)
-        .agg(
-            F.grouping("report_month").alias("all_months"),
-            *[(F.grouping(name) == 1).alias(flag) for name, flag in _TOTAL_FLAGS.items()],
-            *[F.sum(name).alias(name) for name in LIFECYCLE_COUNTS],
-            F.sum(exact(F.col("mrr_eur"))).cast("double").alias("mrr_eur"),
-        )
-        .where(F.col("all_months") == 0)
-        .drop("all_months")
+    subsets = [
+        ["report_month", *subset]
+        for size in range(len(_TOTAL_FLAGS) + 1)
+        for subset in combinations(_TOTAL_FLAGS, size)
+    ]
+    return report.groupingSets(subsets, *REPORT_KEY).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in _TOTAL_FLAGS.items()],
+        *[F.sum(name).alias(name) for name in LIFECYCLE_COUNTS],
+        Money.of("mrr_eur").map(F.sum).value().alias("mrr_eur"),
     )
 
 
 def report_growth(report: DataFrame) -> DataFrame:
     """Each market's revenue against one and twelve months before, and for the year to date."""
     market = ("platform", "country")
-    mrr_eur = F.col("exact_mrr_eur")
+    revenue = Money.column("revenue")
+    mrr_eur = revenue.value()
     months = Window.partitionBy(*market).orderBy("month")
     year_to_date = Window.partitionBy(*market, F.year(utc_date("report_month"))).orderBy("month")
 
@@ -55,39 +57,37 @@ def report_growth(report: DataFrame) -> DataFrame:
         .groupBy("report_month", *market)
         .agg(
             F.sum(F.col("acquisitions") - F.col("cancellations")).alias("net_additions"),
-            total(exact(F.col("mrr_eur"))).alias("exact_mrr_eur"),
+            *Money.of("mrr_eur").map(total).named("revenue"),
         )
         .withColumn("month", month_number("report_month"))
         .select(
             "report_month",
             *market,
             "net_additions",
-            mrr_eur.cast("double").alias("mrr_eur"),
+            mrr_eur.alias("mrr_eur"),
             against(1).alias("month_ratio"),
             against(12).alias("year_ratio"),
-            F.sum(mrr_eur).over(year_to_date).cast("double").alias("ytd_mrr_eur"),
+            revenue.map(lambda part: F.sum(part).over(year_to_date)).value().alias("ytd_mrr_eur"),
         )
     )
 
 
 def platform_comparison(report: DataFrame) -> DataFrame:
     """Both platforms side by side per month and country, with the JSON platform's share."""
-    figures = {
-        "acquisitions": F.col("acquisitions"),
-        "cancellations": F.col("cancellations"),
-        "mrr_eur": exact(F.col("mrr_eur")),
-    }
-    sides = [
-        total(F.when(F.col("platform") == platform, figure)).alias(f"{side}_{name}")
-        for side, platform in (("a", PLATFORM_A), ("b", PLATFORM_B))
-        for name, figure in figures.items()
-    ]
+
+    def figures(side: str, platform: str) -> list[Column]:
+        own = F.col("platform") == platform
+        return [
+            total(F.when(own, F.col("acquisitions"))).alias(f"{side}_acquisitions"),
+            total(F.when(own, F.col("cancellations"))).alias(f"{side}_cancellations"),
+            Money.of("mrr_eur").where(own).map(total).value().alias(f"{side}_mrr_eur"),
+        ]
+
     a_mrr, b_mrr = F.col("a_mrr_eur"), F.col("b_mrr_eur")
     return (
         report.groupBy("report_month", "country")
-        .agg(*sides)
+        .agg(*figures("a", PLATFORM_A), *figures("b", PLATFORM_B))
         .withColumn("a_share", ratio(a_mrr, a_mrr + b_mrr))
-        .withColumns({"a_mrr_eur": a_mrr.cast("double"), "b_mrr_eur": b_mrr.cast("double")})
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_number, numbered_month_start
-from subtally.functions.money import in_eur, per_month, ratio, total
+from subtally.functions.money import ratio, total
 from subtally.functions.vocabulary import TIERS, months_paid
 from subtally.operators.recurring import account_months, in_next_month
 from subtally.operators.reshaping import one_row_each
@@ -88,7 +88,7 @@ def mrr_forecast(valued: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
     offset = F.col("month") - F.col("final_month")
     sums = (
         valued.groupBy(*market, "month")
-        .agg(per_month(total("annual_eur")).alias("mrr_eur"))
+        .agg(total("monthly_eur").alias("mrr_eur"))
         .groupBy(*market)
         .agg(
             (1 - F.min(offset)).alias("months_used"),
@@ -119,8 +119,8 @@ def renewal_schedule(valued: DataFrame) -> DataFrame:
         .groupBy(due_month.alias("due_month"), "platform", "renewal_period")
         .agg(
             F.count("*").alias("subscriptions"),
-            F.count_if(F.col("annual_eur").isNull()).alias("unpriced_subscriptions"),
-            total(in_eur(F.col("amount"), F.col("rate"))).cast("double").alias("due_eur"),
+            F.count_if(F.col("monthly_eur").isNull()).alias("unpriced_subscriptions"),
+            total(F.col("amount") * F.col("rate")).alias("due_eur"),
         )
     )
 
@@ -137,7 +137,7 @@ def lifetime_value(valued: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("subscriber_months"),
             ratio(F.count_if("leaves"), F.count("*")).alias("churn_rate"),
-            ratio(per_month(F.sum("annual_eur")), F.count("annual_eur")).alias("average_mrr_eur"),
+            ratio(F.sum("monthly_eur"), F.count("monthly_eur")).alias("average_mrr_eur"),
         )
         .withColumn("lifetime_value_eur", ratio(F.col("average_mrr_eur"), F.col("churn_rate")))
     )

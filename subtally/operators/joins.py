@@ -10,6 +10,9 @@ from subtally.operators.skew import hot_keys
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# Up to this many wanted keys are also handed to the scan, which then skips pages without them.
+MAX_PUSHED_KEYS = 200
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns that both sides have, where null matches null. Keys appear once."""
@@ -21,6 +24,19 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return joined.drop(*twins.values())
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large stored table that agree with a row of ``wanted``; null matches null.
+
+    The last column of ``wanted`` should be the text by which the table's files are sorted.
+    """
+    sorted_by = wanted.columns[-1]
+    some = [value for (value,) in wanted.select(sorted_by).take(MAX_PUSHED_KEYS + 1)]
+    if len(some) <= MAX_PUSHED_KEYS:
+        named = [value for value in some if value is not None]
+        rows = rows.where(F.col(sorted_by).isin(named) | F.col(sorted_by).isNull())
+    return join_nulls_equal(rows, wanted, wanted.columns, "left_semi")
+
+
 def join_salted(
     rows: DataFrame,
     table: DataFrame,

@@ -18,7 +18,9 @@ from subtally.functions.calendar import (
 from subtally.functions.vocabulary import CANCELLED, RENEWED, STARTED, is_payment, is_type
 from subtally.operators.joins import join_salted
 from subtally.operators.sequences import Sequences
+from subtally.operators.skew import hot_among
 from subtally.schemas import ACCOUNT_KEY, EVENT_ORDER
+from subtally.storage.scratch import materialize
 
 PLAN = ("subscription_type", "renewal_period")
 
@@ -155,15 +157,17 @@ def payment_recovery(raw_a: DataFrame) -> DataFrame:
         .where(words.has_status(words.FAILED) | words.has_status(words.COMPLETED))
         .select("event_id", time, words.has_status(words.FAILED).alias("failed"))
     )
-    failures = (
-        attempts.where(failed)
-        .groupBy("event_id")
-        .agg(F.min(time).alias("first_failed_at"), F.count_distinct(time).alias("failed_attempts"))
+    failed_at = F.when(failed, time)
+    failures = attempts.groupBy("event_id").agg(
+        F.min(failed_at).alias("first_failed_at"),
+        F.count_distinct(failed_at).alias("failed_attempts"),
+        F.count("*").alias("count"),
     )
+    failures = materialize(failures.where("failed_attempts > 0"), "failures")
     recovers = ~failed & (time > F.col("first_failed_at"))
     return (
-        join_salted(attempts, failures, ["event_id"], "inner")
-        .groupBy(*failures.columns)
+        join_salted(attempts, failures, ["event_id"], "inner", hot_among(failures, ["event_id"]))
+        .groupBy("event_id", "first_failed_at", "failed_attempts")
         .agg(F.min(F.when(recovers, time)).alias("recovered_at"))
         .withColumn("seconds_to_recover", seconds_between("first_failed_at", "recovered_at"))
     )

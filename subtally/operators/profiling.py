@@ -14,11 +14,11 @@ from pyspark.sql.types import StructField
 
 from subtally.functions.calendar import epoch_seconds
 from subtally.functions.money import finite, total
-from subtally.operators.joins import join_salted
-from subtally.operators.quantiles import exact_quantiles
+from subtally.operators.joins import join_salted, look_up
+from subtally.operators.quantiles import quantile, ranked_values
 from subtally.operators.reshaping import one_row_each, stack
-from subtally.operators.skew import hot_keys
 from subtally.schemas import INSTANT, NUMBER, TEXT
+from subtally.storage.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -82,17 +82,27 @@ def measurements(table: DataFrame) -> DataFrame:
 
 
 def numeric_summary(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` in each group."""
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = exact_quantiles(values, keys, "value", QUARTILES)
-    return moments.join(quartiles, list(keys), "left").select(
-        *keys, "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value"
+    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` in each group.
+
+    All come from one count of the distinct values. The deviation is taken around the finished mean,
+    because raw squares of times in seconds would leave no digits for it.
+    """
+    value, count = F.col("value"), F.col("count")
+    ranked = ranked_values(values, keys, "value")
+    mean = F.try_divide(F.sum(value * count), F.sum(count))
+    means = ranked.groupBy(*keys).agg(mean.alias("mean_value"))
+    squares = F.sum((value - F.col("mean_value")) ** 2 * count)
+    return (
+        look_up(ranked, means, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.first("mean_value").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_dev"),
+            F.min(value).alias("min_value"),
+            *[quantile("value", share).alias(name) for name, share in QUARTILES.items()],
+            F.max(value).alias("max_value"),
+        )
     )
 
 
@@ -186,16 +196,14 @@ def _count_copies(table: DataFrame) -> DataFrame:
 def distinct_versions(table: DataFrame, key: str) -> DataFrame:
     """The different rows of each non-null key that occurs more than once.
 
-    ``copies`` counts the rows equal to each, and ``versions`` the different rows of its key.
+    ``copies`` counts the rows equal to each, and ``versions`` the different rows of its key. The
+    repeated keys are found from their column alone, so that only their rows are compared whole.
     """
-    versions = _count_copies(table.where(F.col(key).isNotNull()))
-    repeated = (
-        versions.groupBy(key)
-        .agg(F.count("*").alias("versions"), F.sum("copies").alias("rows"))
-        .where(F.col("rows") > 1)
-    )
-    joined = join_salted(versions, repeated, [key], "inner", hot=hot_keys(table, [key]))
-    return joined.select(*table.columns, "copies", "versions")
+    repeated = table.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    repeated = materialize(repeated.select(key), "repeated-keys")
+    versions = materialize(_count_copies(look_up(table, repeated, [key], "left_semi")), "versions")
+    counts = versions.groupBy(key).agg(F.count("*").alias("versions"))
+    return join_salted(versions, counts, [key], "inner").select(*table.columns, "copies", "versions")
 
 
 def duplicate_row_count(table: DataFrame) -> DataFrame:

@@ -8,24 +8,37 @@ from pyspark.sql import functions as F
 from subtally.operators.sequences import Sequences
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
-) -> DataFrame:
-    """One row per group that has values, with a column for each named share.
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values, with their ``count`` and their places in :class:`Sequences`.
+
+    Null has a count of 0, so a group without values keeps one row.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count(value).alias("count"))
+    return Sequences.of(counts, keys, [value]).with_places(weight=F.col("count")).rows()
+
+
+def quantile(value: str, share: float) -> Column:
+    """An aggregate of :func:`ranked_values`.
 
-    The quantile for share ``p`` lies at index ``p * (n - 1)`` of the sorted non-null values and
-    is interpolated linearly. Spark's ``percentile`` gives the same, but holds all of a group's
-    distinct values in one task's memory; this ranks them across the cluster.
+    The quantile lies at index ``share * (n - 1)`` of the sorted non-null values, and is
+    interpolated linearly.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = Sequences.of(counts, keys, [value]).with_places(weight=F.col("count")).rows()
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("position") > index, F.col(value)))
 
-    def quantile(share: float) -> Column:
-        index = share * (F.col("length") - 1)
-        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
-        return below + (above - below) * F.max(index - F.floor(index))
+    index = share * (F.col("length") - 1)
+    below, above = value_at(F.floor(index)), value_at(F.ceil(index))
+    return below + (above - below) * F.max(index - F.floor(index))
 
-    return ranked.groupBy(*keys).agg(*[quantile(p).alias(name) for name, p in shares.items()])
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """One row per group that has values, with the :func:`quantile` for each named share.
+
+    Spark's ``percentile`` gives the same, but holds all of a group's distinct values in one task's
+    memory; this ranks them across the cluster.
+    """
+    ranked = ranked_values(rows.where(F.col(value).isNotNull()), keys, value)
+    return ranked.groupBy(*keys).agg(*[quantile(value, p).alias(name) for name, p in shares.items()])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_start
-from subtally.functions.money import RATE, finite, ratio, total
+from subtally.functions.money import Money, finite, ratio, total
 from subtally.functions.vocabulary import EUR
 from subtally.operators.joins import look_up
 from subtally.operators.reshaping import stack
@@ -40,7 +40,7 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
         F.max_by(rate, F.when(rate.isNotNull(), F.col("date"))).alias("rate"),
         F.count("*").alias("quotes"),
         F.count(rate).alias("usable_quotes"),
-        F.sum(rate.cast(RATE)).alias("rate_sum"),
+        *Money.of(rate).map(F.sum).named("rate_sum"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_number, numbered_month_start
-from subtally.functions.money import annualized, in_eur, per_month, ratio, total
+from subtally.functions.money import ratio, total
 from subtally.functions.vocabulary import CANCELLED, is_type, months_paid
 from subtally.operators.lifecycle import LIFECYCLE_INPUT, lifecycle_events
 from subtally.operators.rates import attach_rate, base_rates, one_for_eur
@@ -71,18 +71,19 @@ def active_months(events: DataFrame) -> DataFrame:
 
 
 def valued_months(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """:func:`active_months` with the exact ``annual_amount`` and ``annual_eur`` of each.
+    """:func:`active_months` with the ``monthly_amount`` and ``monthly_eur`` of each.
 
-    Each month is valued at its own rate, and is null without one.
+    Each month is valued at its own rate, and is null without one. Nothing is rounded: a rate can be
+    so small that six places would change it by several per cent.
     """
     months = (
         active_months(events)
         .withColumn("report_month", numbered_month_start("month"))
-        .withColumn("annual_amount", annualized(F.col("amount")))
+        .withColumn("monthly_amount", F.col("amount") / months_paid())
         .withColumnRenamed("country_code", "country")
     )
-    annual_eur = in_eur(F.col("annual_amount"), F.col("rate"))
-    return attach_rate(months, rates).withColumn("annual_eur", annual_eur)
+    monthly_eur = F.col("monthly_amount") * F.col("rate")
+    return attach_rate(months, rates).withColumn("monthly_eur", monthly_eur)
 
 
 def subscriber_snapshot(valued: DataFrame) -> DataFrame:
@@ -95,8 +96,8 @@ def subscriber_snapshot(valued: DataFrame) -> DataFrame:
         "renewal_period",
         "country",
         "currency",
-        (F.col("amount") / months_paid()).alias("monthly_amount"),
-        per_month(F.col("annual_eur")).alias("mrr_eur"),
+        "monthly_amount",
+        F.col("monthly_eur").alias("mrr_eur"),
     )
 
 
@@ -104,20 +105,20 @@ def active_mrr(valued: DataFrame) -> DataFrame:
     """The monthly value of all subscriptions active at month end, by platform, tier and country."""
     return valued.groupBy("report_month", *_SEGMENT).agg(
         F.count("*").alias("active_subscriptions"),
-        F.count_if(F.col("annual_eur").isNull()).alias("unpriced_subscriptions"),
-        per_month(F.sum("annual_eur")).alias("active_mrr_eur"),
+        F.count_if(F.col("monthly_eur").isNull()).alias("unpriced_subscriptions"),
+        F.sum("monthly_eur").alias("active_mrr_eur"),
     )
 
 
 def constant_currency_mrr(valued: DataFrame, rates: DataFrame) -> DataFrame:
     """Active revenue per currency, at each month's rate and at the currency's first rate."""
     return (
-        valued.where(F.col("annual_eur").isNotNull())
+        valued.where(F.col("monthly_eur").isNotNull())
         .groupBy("report_month", "platform", "currency")
         .agg(
             F.count("*").alias("subscriptions"),
-            per_month(F.sum("annual_amount")).alias("local_mrr"),
-            per_month(F.sum("annual_eur")).alias("mrr_eur"),
+            F.sum("monthly_amount").alias("local_mrr"),
+            F.sum("monthly_eur").alias("mrr_eur"),
         )
         .join(base_rates(rates), "currency", "left")
         .select(
@@ -139,7 +140,7 @@ def mrr_movements(valued: DataFrame) -> DataFrame:
     Opening plus new, reactivated and expansion, less contraction and churned, equals closing.
     """
     now, before = F.col("now"), F.col("before")
-    accounts = valued.withColumn("now", F.coalesce("annual_eur", F.lit(0))).select(
+    accounts = valued.withColumn("now", F.coalesce("monthly_eur", F.lit(0))).select(
         "platform",
         "month",
         "final_month",
@@ -150,20 +151,20 @@ def mrr_movements(valued: DataFrame) -> DataFrame:
     )
 
     def change_where(condition: Column) -> Column:
-        return total(F.when(condition, now)) - total(F.when(condition, before))
+        return total(F.when(condition, now - before))
 
     months = accounts.groupBy("platform", "month", "final_month").agg(
         total(now).alias("active"),
         total(F.when(F.col("is_new"), now)).alias("new"),
         total(F.when(~F.col("is_new") & before.isNull(), now)).alias("reactivated"),
         change_where(now > before).alias("expansion"),
-        (-change_where(now < before)).alias("contraction"),
+        F.abs(change_where(now < before)).alias("contraction"),
         total(F.when(F.col("leaves"), now)).alias("leaving"),
     )
 
     # A month's totals also open the month after it.
     def from_months_ago(months_ago: int, figure: str) -> Column:
-        return per_month(total(F.when(F.col("months_ago") == months_ago, F.col(figure))))
+        return total(F.when(F.col("months_ago") == months_ago, F.col(figure)))
 
     bridge = {
         "opening_mrr": from_months_ago(1, "active"),
@@ -185,19 +186,19 @@ def mrr_movements(valued: DataFrame) -> DataFrame:
 
 def churn_rates(valued: DataFrame) -> DataFrame:
     """Of the subscriptions that open each month, how many leave and how much revenue stays."""
-    opening, retained = total("annual_eur"), total("next_annual_eur")
+    opening, retained = total("monthly_eur"), total("next_monthly_eur")
     churned = F.count_if("leaves")
     return (
         valued.withColumn("leaves", in_next_month("month").isNull())
-        .withColumn("next_annual_eur", in_next_month("annual_eur"))
+        .withColumn("next_monthly_eur", in_next_month("monthly_eur"))
         .where(F.col("month") < F.col("final_month"))
         .groupBy(numbered_month_start(F.col("month") + 1).alias("report_month"), *_SEGMENT)
         .agg(
             F.count("*").alias("opening_subscriptions"),
             churned.alias("churned"),
             ratio(churned, F.count("*")).alias("churn_rate"),
-            per_month(opening).alias("opening_mrr"),
-            per_month(retained).alias("retained_mrr"),
+            opening.alias("opening_mrr"),
+            retained.alias("retained_mrr"),
             ratio(retained, opening).alias("net_retention"),
         )
     )
@@ -210,7 +211,7 @@ def cohort_retention(valued: DataFrame) -> DataFrame:
     return (
         valued.withColumn("cohort", F.first("month").over(account_months()))
         .groupBy("platform", "cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-        .agg(F.count("*").alias("active_accounts"), per_month(total("annual_eur")).alias("mrr_eur"))
+        .agg(F.count("*").alias("active_accounts"), total("monthly_eur").alias("mrr_eur"))
         .select(
             "platform",
             numbered_month_start("cohort").alias("cohort_month"),

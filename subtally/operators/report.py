@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.money import annualized, cents_per_month, in_eur, total
-from subtally.functions.vocabulary import CANCELLED, EUR, RENEWED, STARTED, is_type
+from subtally.functions.money import Money, total
+from subtally.functions.vocabulary import CANCELLED, EUR, RENEWED, STARTED, is_type, is_yearly
 from subtally.operators.rates import (
     RATE_KEY,
     is_foreign,
@@ -18,6 +18,7 @@ from subtally.operators.rates import (
     one_for_eur,
     with_report_month,
 )
+from subtally.operators.reshaping import named
 
 # The event columns that the report reads.
 REPORT_INPUT = (
@@ -47,14 +48,16 @@ def lifecycle_event_count() -> Column:
     return F.col("acquisitions") + F.col("renewals") + F.col("cancellations")
 
 
-def currency_totals(events: DataFrame, weight: Column | None = None) -> DataFrame:
+def currency_totals(events: DataFrame, weight: Column | None = None, **also: Column) -> DataFrame:
     """The report's counts, and ``annual_amount``, per report row and currency.
 
     A cancellation is worth 0; any other event its annualised amount. ``priced_events`` counts
     those whose worth is known. Each event counts ``weight`` times, so -1 takes one back.
+    ``also`` names further aggregates to gather in the same pass.
     """
     weight = F.lit(1) if weight is None else weight
     worth = F.when(is_type(CANCELLED), 0.0).otherwise(F.col("amount") * weight)
+    annual = Money.of(worth).times(F.when(is_yearly(), 1).otherwise(12))
 
     def count_of(condition: Column) -> Column:
         return F.sum(F.when(condition, weight).otherwise(0))
@@ -67,11 +70,17 @@ def currency_totals(events: DataFrame, weight: Column | None = None) -> DataFram
             F.sum(weight).alias("events"),
             count_of(worth.isNotNull()).alias("priced_events"),
             *[count_of(is_type(kind)).alias(name) for name, kind in LIFECYCLE_COUNTS.items()],
-            F.sum(annualized(worth)).alias("annual_amount"),
+            *annual.map(F.sum).named("annual_amount"),
+            *named(also),
         )
     )
 
 
+def annual_eur(rate: Money) -> list[Column]:
+    """An aggregate of :func:`currency_totals`: their ``annual_amount`` at a rate, summed."""
+    return Money.column("annual_amount").at(rate).map(F.sum).named("annual_eur")
+
+
 def convert_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """Turn :func:`currency_totals` into counts and ``annual_eur`` per report row.
 
@@ -80,24 +89,22 @@ def convert_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """
     eur_times = F.when(F.col("currency") == EUR, F.coalesce("quotes", F.lit(1)))
     times = F.coalesce(eur_times, "usable_quotes")
-    annual_eur = in_eur(F.col("annual_amount"), F.coalesce(eur_times, "rate_sum"))
+    rate = Money(F.coalesce(eur_times, "rate_sum"), F.coalesce(eur_times * 0.0, "rate_sum_rough"))
     return (
         totals.join(monthly_rates(rates), RATE_KEY, "left")
         .where(times > 0)
         .groupBy(*REPORT_KEY)
         .agg(
             *[F.sum(F.col(name) * times).alias(name) for name in TOTAL_COUNTS],
-            F.sum(annual_eur).alias("annual_eur"),
+            *annual_eur(rate),
         )
     )
 
 
 def present_totals(totals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The report's columns from :func:`convert_totals`. Only here is money rounded."""
-    mrr_eur = F.when(F.col("priced_events") > 0, cents_per_month(F.col("annual_eur")))
-    return totals.select(
-        *REPORT_KEY, *LIFECYCLE_COUNTS, mrr_eur.cast("double").alias("mrr_eur"), *extra
-    )
+    mrr_eur = F.when(F.col("priced_events") > 0, Money.column("annual_eur").cents_per_month())
+    return totals.select(*REPORT_KEY, *LIFECYCLE_COUNTS, mrr_eur.alias("mrr_eur"), *extra)
 
 
 def report_from_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def report_with_rate_fallback(events: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy(*REPORT_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in TOTAL_COUNTS],
-            F.sum(in_eur(F.col("annual_amount"), F.col("rate"))).alias("annual_eur"),
+            *annual_eur(Money.of("rate")),
             total(F.when(valid_from < month, F.col("events"))).alias("fallback_events"),
         )
     )

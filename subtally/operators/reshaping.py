@@ -45,16 +45,10 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], in_key_order: bool = False
-) -> DataFrame:
-    """The first row of each group; null keys form a group.
-
-    ``in_key_order`` leaves each partition sorted by the keys, which is a little slower.
-    """
-    if not in_key_order:
-        rows, keys = with_key_hash(rows, keys), ["key_hash", *keys]
-    return top_per_group(rows, keys, order, 1).drop("rank_no", "key_hash")
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group; null keys form a group."""
+    first = top_per_group(with_key_hash(rows, keys), ["key_hash", *keys], order, 1)
+    return first.drop("rank_no", "key_hash")
 
 
 def change_types(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Grouping paying accounts by how recently, how often and how much they paid."""
 
+import itertools
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,10 +16,11 @@ MEASURES = ("recency_days", "payments", "revenue_eur")
 
 POINTS_PER_TASK = 200_000
 MIN_TASKS = 8
-MAX_ITERATIONS = 100
-# Centres that move less than a hundredth of a standard deviation have settled.
-TOLERANCE = 0.01
-MAX_STARTS = 5
+# The first fit ends after so many steps, or when centres move under this many standard deviations.
+FIRST_ITERATIONS = 100
+FIRST_TOLERANCE = 0.01
+# The share of accounts that must lie nearest to the mean of their own segment.
+SETTLED_SHARE = 0.95
 
 
 def _standardized_point(accounts: DataFrame) -> tuple[Column, int]:
@@ -37,23 +40,33 @@ def _standardized_point(accounts: DataFrame) -> tuple[Column, int]:
     return F.array(*coordinates), count
 
 
+def _settled_share(assigned: DataFrame) -> float:
+    """The share of accounts that are no farther from their segment's mean than from any other."""
+    point, count, axes = F.col("point"), F.col("count"), range(len(MEASURES))
+    mean = F.array(*[F.sum(point[axis] * count) / F.sum(count) for axis in axes])
+    means = [mean for _, mean in sorted(assigned.groupBy("segment").agg(mean).collect())]
+    distances = F.array(*[sum((point[axis] - mean[axis]) ** 2 for axis in axes) for mean in means])
+    settled = distances[F.col("segment")] <= F.array_min(distances)
+    return assigned.agg(F.sum(F.when(settled, count).otherwise(0)) / F.sum(count)).first()[0]
+
+
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means on weighted points, and start again if a segment ends up empty."""
-    vectors = points.select(array_to_vector("point").alias("features"), "count")
-    for start in range(MAX_STARTS):
+    """Run k-means on weighted points, ever more patiently, until all segments are used and settled."""
+    vectors = points.withColumn("features", array_to_vector("point"))
+    for start in itertools.count():
         # Each seeding step finds at least one new point, however close together they lie.
         model = KMeans(
             k=segments,
             seed=start,
             initSteps=segments,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            maxIter=FIRST_ITERATIONS * (start + 1) ** 2,
+            tol=FIRST_TOLERANCE / (start + 1) ** 2,
             weightCol="count",
             predictionCol="segment",
         ).fit(vectors)
-        if all(model.summary.clusterSizes):
+        all_used = all(model.summary.clusterSizes)
+        if all_used and _settled_share(model.transform(vectors)) >= SETTLED_SHARE:
             return model
-    raise RuntimeError(f"k-means left a segment empty in each of {MAX_STARTS} starts")
 
 
 def _assign(accounts: DataFrame, points: DataFrame, segments: int) -> DataFrame:

@@ -44,7 +44,7 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Percentiles of the payments in EUR per month and platform; each is an actual payment."""
     payments = events.where(is_payment()).dropna(subset=["event_timestamp", "amount"])
-    amount_eur = in_eur(F.col("amount"), F.col("rate")).cast("double")
+    amount_eur = in_eur("amount").value()
     shares = [percentile / 100 for percentile in percentiles]
     return (
         attach_rate(with_report_month(payments), rates)

@@ -21,11 +21,14 @@ def is_hot(rows_of_key: int) -> bool:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` rows: each hot key, and the number of ``parts`` to split it into."""
+    return hot_among(rows.groupBy(*keys).count(), keys)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`hot_keys`, from a table that already has each key's ``count`` of rows."""
     parts = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(MAX_PARTS))
     return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS)
+        counts.where(F.col("count") > HOT_KEY_ROWS)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, parts.alias("parts"))

@@ -30,7 +30,7 @@ def dimension_key(*columns: str) -> Column:
 def event_facts(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Every event, valued in EUR at its month's rate; the values are null without a rate."""
     rate = F.col("rate")
-    amount_eur = in_eur(F.col("amount"), rate).cast("double")
+    amount_eur = in_eur("amount").value()
     mrr_eur = F.when(is_type(CANCELLED), 0.0).otherwise(amount_eur / months_paid())
     return attach_rate(with_report_month(events), rates).select(
         "platform",
@@ -46,7 +46,7 @@ def event_facts(events: DataFrame, rates: DataFrame) -> DataFrame:
         "amount",
         "rate",
         amount_eur.alias("amount_eur"),
-        in_eur(F.col("tax_amount"), rate).cast("double").alias("tax_eur"),
+        in_eur("tax_amount").value().alias("tax_eur"),
         F.when(rate.isNotNull(), mrr_eur).alias("mrr_eur"),
     )
 

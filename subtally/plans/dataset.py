@@ -5,12 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
+from subtally.jobs.cleaned_layer import rebuild_cleaned_layer, store_clean_rates
 from subtally.jobs.ingest import ingest
 from subtally.jobs.raw_layer import attach_history
+from subtally.jobs.report_layer import refresh_report_view
 from subtally.jobs.summaries import Summary, start_keeping
 from subtally.operators.cleaning import unify
 from subtally.operators.rates import clean_rates
+from subtally.operators.report import REPORT_INPUT
 from subtally.schemas import (
     CLEAN_RATES,
     EVENT_VERSIONS,
@@ -18,6 +20,8 @@ from subtally.schemas import (
     RAW_B_EVENTS,
     RAW_RATES,
     RAW_TABLES,
+    UNIFIED_EVENTS,
+    Table,
 )
 from subtally.session import run_together
 from subtally.sources.records import Source
@@ -46,6 +50,26 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_location(spark, label))
 
 
+def report_tables(spark: SparkSession, data_dir: str) -> TableStore:
+    """Stored cleaned tables with the report view on them.
+
+    A warehouse has its own. Raw input is cleaned into a new store, with the report's columns only.
+    """
+    data = Dataset(spark, data_dir)
+    if data.has(UNIFIED_EVENTS) and data.has(CLEAN_RATES):
+        refresh_report_view(data)
+        return data
+    cleaned = new_store(spark, "report")
+    with cleaned.update() as draft:
+
+        def store_events() -> None:
+            events = data.events(*REPORT_INPUT)
+            draft.replace(Table(UNIFIED_EVENTS.name, events.schema), events)
+
+        run_together(spark, [store_events, partial(store_clean_rates, draft, data.read(RAW_RATES))])
+    return cleaned
+
+
 def warehouse_with_history(spark: SparkSession, data_dir: str) -> TableStore:
     """A new warehouse whose raw tables start as those of the input."""
     warehouse = new_store(spark, "warehouse")
@@ -55,18 +79,14 @@ def warehouse_with_history(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def clean_and_land(
-    spark: SparkSession,
-    data_dir: str,
-    sources: Sequence[Source],
-    by_month: bool = False,
-    summaries: Sequence[Summary] = (),
+    spark: SparkSession, data_dir: str, sources: Sequence[Source], summaries: Sequence[Summary] = ()
 ) -> tuple[TableStore, TableStore]:
     """A new warehouse built from the history, and a landing with the sources' deliveries."""
     warehouse = warehouse_with_history(spark, data_dir)
 
     def clean() -> None:
         with warehouse.update() as draft:
-            rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES), by_month=by_month)
+            rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES))
             for summary in summaries:
                 start_keeping(draft, summary)
 

@@ -11,7 +11,7 @@ from subtally.jobs import runs
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer, store_clean_feed, store_clean_rates
 from subtally.jobs.ingest import ingest
 from subtally.jobs.raw_layer import LoadMode, load_raw
-from subtally.jobs.report_layer import open_report
+from subtally.jobs.report_layer import read_report
 from subtally.operators.cleaning import CSV_FEED, JSON_FEED, Feed
 from subtally.operators.reshaping import stack
 from subtally.plans.dataset import Dataset, clean_and_land, new_store, warehouse_with_history
@@ -111,7 +111,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, landing, warehouse, LoadMode.APPEND, stop_requested=lambda: True
         )
     reports = {
-        "stopped": open_report(TableStore(spark, warehouse)),
+        "stopped": read_report(TableStore(spark, warehouse)),
         "restarted": runs.finish_run(spark, warehouse).report,
     }
     return stack(rows.select(F.lit(phase).alias("phase"), "*") for phase, rows in reports.items())

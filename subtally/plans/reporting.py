@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.jobs.report_layer import (
-    define_report_view,
-    publish_report,
-    query_report,
-    warn_of_dropped_events,
-)
+from subtally.jobs.report_layer import audited_report, query_report, warn_of_dropped_events
 from subtally.operators import accounting, dashboards, rates, report
 from subtally.operators.report import REPORT_INPUT
-from subtally.plans.dataset import Dataset
+from subtally.plans.dataset import Dataset, report_tables
 from subtally.schemas import EVENT_KEY
 from subtally.storage.scratch import materialize
 
@@ -22,16 +17,14 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisitions, renewals, cancellations and MRR per month, platform, tier and country."""
-    data = Dataset(spark, data_dir)
-    return publish_report(data.events(*REPORT_INPUT), data.rates())
+    return audited_report(report_tables(spark, data_dir))
 
 
 def report_preview(
     spark: SparkSession, data_dir: str, limit: int = report.DEFAULT_PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows of the published report."""
-    data = Dataset(spark, data_dir)
-    define_report_view(data.events(*REPORT_INPUT), data.rates())
+    report_tables(spark, data_dir)
     return query_report(spark, limit)
 
 

@@ -6,7 +6,7 @@ from subtally.jobs.increments import load_after_watermark, merge_landed_events
 from subtally.jobs.partitions import entering, leaving
 from subtally.jobs.restatements import backfill_rates, roll_back
 from subtally.jobs.summaries import REPORT, STORED_REPORT
-from subtally.operators.joins import join_nulls_equal
+from subtally.operators.joins import join_nulls_equal, rows_with_keys
 from subtally.operators.report import REPORT_FIGURES, REPORT_KEY
 from subtally.operators.reshaping import change_types
 from subtally.plans.dataset import clean_and_land, warehouse_with_history
@@ -16,9 +16,11 @@ from subtally.sources.records import EVENT_SOURCES, RATES
 
 def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored events, and mark each as inserted, updated or not."""
-    warehouse, landing = clean_and_land(spark, data_dir, EVENT_SOURCES, by_month=True)
+    warehouse, landing = clean_and_land(spark, data_dir, EVENT_SOURCES)
+    before = warehouse.read(UNIFIED_EVENTS)
     changes = merge_landed_events(warehouse, landing)
-    replaced, added = (side(changes).select(UNIFIED_EVENTS.columns) for side in (leaving, entering))
+    replaced = rows_with_keys(before, leaving(changes).select(*EVENT_KEY))
+    added = entering(changes).select(UNIFIED_EVENTS.columns)
     changed = change_types(replaced, added, EVENT_KEY).select(*EVENT_KEY, "change_type")
     events = join_nulls_equal(warehouse.read(UNIFIED_EVENTS), changed, EVENT_KEY, "left")
     return events.fillna({"change_type": "unchanged"})
@@ -26,9 +28,7 @@ def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate only the months of the stored report that the deliveries touch."""
-    warehouse, landing = clean_and_land(
-        spark, data_dir, EVENT_SOURCES, by_month=True, summaries=[REPORT]
-    )
+    warehouse, landing = clean_and_land(spark, data_dir, EVENT_SOURCES, summaries=[REPORT])
     before = warehouse.read(STORED_REPORT).select(*REPORT_KEY, *REPORT_FIGURES)
     merge_landed_events(warehouse, landing)
     return change_types(before, warehouse.read(STORED_REPORT).select(before.columns), REPORT_KEY)
@@ -36,7 +36,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered events that are newer than all stored ones, and set the rest aside."""
-    return load_after_watermark(*clean_and_land(spark, data_dir, EVENT_SOURCES, by_month=True))
+    return load_after_watermark(*clean_and_land(spark, data_dir, EVENT_SOURCES))
 
 
 def rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,20 @@ LONG = LongType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and declared schema. Every column is nullable."""
+    """A table's name and declared schema. Every column is nullable.
+
+    A stored row no longer counts if it agrees with a row of the table ``replaced`` in all of that
+    table's columns.
+    """
 
     name: str
     schema: StructType
+    replaced: "Table | None" = None
 
     @classmethod
-    def of(cls, name: str, /, **columns: DataType) -> "Table":
+    def of(cls, name: str, replaced: "Table | None" = None, /, **columns: DataType) -> "Table":
         """Declare a table with the given columns, in the given order."""
-        return cls(name, StructType([StructField(*column) for column in columns.items()]))
+        return cls(name, StructType([StructField(*column) for column in columns.items()]), replaced)
 
     @property
     def columns(self) -> list[str]:
@@ -113,9 +118,15 @@ RATE_FILES = Table("rate_files", FEED_A_PAYLOADS.schema)
 
 FEED_A_EXPORT = Table.of("feed_a_export", **dict.fromkeys(RAW_A_EVENTS.columns, TEXT))
 
+# The stored versions that merges have outdated since the last rebuild or compaction.
+REPLACED_EVENTS = Table.of(
+    "replaced_events", platform=TEXT, event_id=TEXT, event_timestamp=INSTANT, write_id=LONG
+)
+
 # The event schema that both platforms are mapped to.
 UNIFIED_EVENTS = Table.of(
     "unified_events",
+    REPLACED_EVENTS,
     event_id=TEXT,
     event_timestamp=INSTANT,
     event_type=TEXT,
@@ -141,10 +152,11 @@ UNIFIED_EVENTS = Table.of(
     platform=TEXT,
 )
 
-# The same table as it is stored. Beside the shared columns it keeps the sent values that cleaning
-# changes or leaves out, because they decide ties against versions that arrive later.
+# The same table with the sent values that cleaning changes or leaves out. They are stored too,
+# because they decide ties against versions that arrive later.
 EVENT_VERSIONS = Table.of(
     UNIFIED_EVENTS.name,
+    REPLACED_EVENTS,
     **UNIFIED_EVENTS.types,
     sent_event_type=TEXT,
     sent_country=TEXT,
@@ -157,8 +169,13 @@ EVENT_VERSIONS = Table.of(
     utm_campaign=TEXT,
 )
 
-CLEAN_FEED_A = Table("clean_feed_a", UNIFIED_EVENTS.schema)
-CLEAN_FEED_B = Table("clean_feed_b", UNIFIED_EVENTS.schema)
+# The same table again, with what a merge needs to tell a copy from a rival and to replace a row.
+STORED_EVENTS = Table.of(
+    UNIFIED_EVENTS.name, REPLACED_EVENTS, **EVENT_VERSIONS.types, version_hash=LONG, write_id=LONG
+)
+
+CLEAN_FEED_A = Table("clean_feed_a", UNIFIED_EVENTS.schema, REPLACED_EVENTS)
+CLEAN_FEED_B = Table("clean_feed_b", UNIFIED_EVENTS.schema, REPLACED_EVENTS)
 CLEAN_RATES = Table("clean_rates", RAW_RATES.schema)
 
 CLEANED_TABLES = (CLEAN_FEED_A, CLEAN_FEED_B, CLEAN_RATES, UNIFIED_EVENTS)

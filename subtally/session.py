@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # No result depends on these. The reader's batch is small because a delivery can be a megabyte.
+# Ten years of month folders are listed directly, since a Spark job for that takes longer.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -24,19 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def _name_of(self, match, pattern: str) -> str:
-        depth = pattern.count("/") + 1
-        return "/".join(match.getPath().toString().split("/")[-depth:])
-
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._path(pattern)) or []
-        return [self._name_of(match, pattern) for match in matches]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._files.globStatus(self._path(pattern))
-        return self._name_of(matches[-1], pattern) if matches else None
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

@@ -11,7 +11,8 @@ Nothing is changed or deleted afterwards, so a reader is never disturbed by a ru
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -19,12 +20,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.errors import ConcurrentUpdateError, MissingTableError
+from subtally.operators.joins import join_nulls_equal
 from subtally.schemas import Table
 from subtally.storage.folders import Folder
 
 PARTITION = "part"
 _MARK = f"/{PARTITION}="
-_INDEX = "_index"
+
+
+def _index_file(version: int) -> str:
+    return f"_index/{version:010d}.json"
+
+
+def _last_version(root: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+    bound = 1
+    while root.exists(_index_file(bound)):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=lambda each: not root.exists(_index_file(each)))
 
 
 def partition_of(folder: str) -> str:
@@ -67,20 +80,18 @@ class Tables:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with its declared schema."""
-        return self._read_folders(table, self.folders(table, partitions))
+        folders, replaced = self.folders(table, partitions), table.replaced
+        if not replaced or not self._index.get(replaced.name):
+            return self._read_folders(table, folders)
+        rows = self._read_folders(Table.of(table.name, **table.types | replaced.types), folders)
+        current = join_nulls_equal(rows, self.read(replaced), replaced.columns, "left_anti")
+        return current.select(*table.columns)
 
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table)
         return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
 
-    def read_labelled(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """:meth:`read` with one more column, ``part``, naming the partition of each row."""
-        path = F.col("_metadata.file_path") if self.folders(table, partitions) else F.lit("")
-        from_partition = F.when(path.contains(_MARK), F.substring_index(path, _MARK, -1))
-        partition = F.substring_index(from_partition.otherwise(""), "/", 1)
-        return self.read(table, partitions).withColumn(PARTITION, partition)
-
     def register_views(self, declared: Sequence[Table]) -> None:
         """Give SQL a view of each published table; one not ``declared`` shows all it stores."""
         known = {table.name: table for table in declared}
@@ -98,6 +109,11 @@ class Draft(Tables):
     def __init__(self, store: "TableStore"):
         super().__init__(store.spark, store._root, dict(store._index))
         self.bookmarks = dict(store.bookmarks)
+        self.when_published: set[Callable[[Tables], None]] = set()
+
+    def snapshot(self) -> Tables:
+        """The tables as they are now, whatever is changed later."""
+        return Tables(self.spark, self._root, dict(self._index))
 
     def write(
         self,
@@ -174,12 +190,12 @@ class TableStore(Tables):
 
     def __init__(self, spark: SparkSession, location: str):
         root = Folder(spark, location)
-        latest = root.last_name(f"{_INDEX}/*.json")
-        state = json.loads(root.read_text(latest)) if latest else {}
+        version = _last_version(root)
+        state = json.loads(root.read_text(_index_file(version))) if version else {}
         super().__init__(spark, root, state.get("tables", {}))
         self.location = root.location
         self.bookmarks: dict[str, int] = state.get("bookmarks", {})
-        self._version: int = state.get("version", 0)
+        self._version = version
 
     def unused_locations(self) -> list[str]:
         """The folders of replaced tables and failed runs, for a retention job to remove.
@@ -196,14 +212,16 @@ class TableStore(Tables):
     def update(self) -> Iterator[Draft]:
         """Collect changes in a draft, and publish them all if the block ends without an error.
 
-        A store takes one writer at a time.
+        A store takes one writer at a time. A second is usually noticed, but that is no lock.
         """
         draft = Draft(self)
         version = self._version + 1
         yield draft
         state = {"version": version, "tables": draft._index, "bookmarks": draft.bookmarks}
         try:
-            self._root.create_text(f"{_INDEX}/{version:010d}.json", json.dumps(state, indent=1))
+            self._root.create_text(_index_file(version), json.dumps(state, indent=1))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"Another job has changed {self.location}") from error
         self._version, self._index, self.bookmarks = version, draft._index, draft.bookmarks
+        for step in draft.when_published:
+            step(self)

@@ -20,7 +20,7 @@ from subtally.streaming.runner import StreamJob
 BATCHES_PER_FOLDER = 64
 
 
-def _pack_batches(draft: Draft, table: Table) -> None:
+def pack_batches(draft: Draft, table: Table) -> None:
     """Merge the small folders of many batches into one. No row is moved more than once."""
     unpacked = [table.name]
     if len(draft.folders(table, unpacked)) >= BATCHES_PER_FOLDER:
@@ -31,7 +31,7 @@ def _append_source(draft: Draft, batch: DataFrame, source: Source) -> DataFrame:
     deliveries = use_all_cores(batch.where(F.col("source") == source.name))
     records = store_deliveries(draft, deliveries, source, append=True)
     for table in (source.landing, delivery_log(source)):
-        _pack_batches(draft, table)
+        pack_batches(draft, table)
     return records
 
 

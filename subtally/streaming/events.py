@@ -5,38 +5,67 @@ and still could not say which version a new one replaces.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.jobs.cleaned_layer import merge_events, newest_versions, store_clean_rates
 from subtally.jobs.summaries import REPORT, Summary, start_keeping
-from subtally.operators.cleaning import all_versions
-from subtally.schemas import CLEAN_RATES, EVENT_VERSIONS, RAW_A_EVENTS, RAW_B_EVENTS, RAW_RATES
-from subtally.storage.store import Draft
+from subtally.operators.cleaning import FEEDS, all_versions
+from subtally.operators.reshaping import stack
+from subtally.schemas import CLEAN_RATES, RAW_RATES, STORED_EVENTS, Table
+from subtally.session import run_together
+from subtally.storage.store import Draft, Tables, TableStore
+from subtally.streaming.deliveries import pack_batches
 from subtally.streaming.runner import StreamJob
 
 
 def read_event_versions(job: StreamJob) -> DataFrame:
     """The raw rows of both platforms that count, as one stream in the stored event layout."""
-    return all_versions(job.read(RAW_A_EVENTS), job.read(RAW_B_EVENTS))
+    return all_versions(*[job.read(feed.raw) for feed in FEEDS])
 
 
-def _merge_batch(draft: Draft, batch: DataFrame) -> None:
-    merge_events(draft, newest_versions(batch))
+def _read_raw_rows(job: StreamJob) -> DataFrame:
+    """Both raw feeds as one stream, each row in a struct that is named after its table."""
+    return stack(job.read(feed.raw).select(F.struct("*").alias(feed.raw.name)) for feed in FEEDS)
+
+
+def _merge_batch(copied: Sequence[Table], draft: Draft, batch: DataFrame) -> None:
+    def rows_of(table: Table) -> DataFrame:
+        return batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+
+    def merge() -> None:
+        merge_events(draft, newest_versions(all_versions(*[rows_of(feed.raw) for feed in FEEDS])))
+
+    def keep_raw(table: Table) -> None:
+        draft.extend(table, draft.write(table.name, rows_of(table), table.name))
+        pack_batches(draft, table)
+
+    run_together(draft.spark, [merge, *[partial(keep_raw, table) for table in copied]])
+
+
+def _needs_copy(job: StreamJob, warehouse: Tables, table: Table) -> bool:
+    """Whether the warehouse keeps this raw table, other than by having the input attached."""
+    if not warehouse.has(table):
+        return False
+    inputs = TableStore(job.spark, job.input_location).locations(table)
+    return not set(inputs) <= set(warehouse.locations(table))
 
 
 def start_event_merge(job: StreamJob, summaries: Sequence[Summary] = ()) -> StreamingQuery:
     """Merge raw rows into the unified events as they arrive, in any order.
 
     Each of ``summaries`` follows in the same update, taking back what replaced versions had added.
-    The report uses the warehouse's rates, or if it has none, those of the input. The input
-    stays the raw history: its rows are not copied to the warehouse's raw tables.
+    The report uses the warehouse's rates, or if it has none, those of the input. A warehouse that
+    keeps raw history gets the rows there too, so that a rebuild loses none.
     """
     with job.warehouse().update() as draft:
-        draft.create_if_absent(EVENT_VERSIONS)
+        draft.create_if_absent(STORED_EVENTS)
         if REPORT in summaries and not draft.has(CLEAN_RATES):
             store_clean_rates(draft, job.read_static(RAW_RATES))
         for summary in summaries:
             start_keeping(draft, summary)
-    return job.start("events", read_event_versions(job), _merge_batch)
+        copied = [feed.raw for feed in FEEDS if _needs_copy(job, draft, feed.raw)]
+    return job.start("events", _read_raw_rows(job), partial(_merge_batch, copied))

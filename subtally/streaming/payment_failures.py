@@ -1,7 +1,7 @@
 """The daily share of failed payments per app release.
 
-Attempts seen so far are kept in a table by month, and a batch is compared only with the months it
-touches. Streaming ``dropDuplicates`` would keep every attempt in the state store, and send all
+Attempts seen so far are kept by month and in time order, and a batch looks only at the times it
+spans. Streaming ``dropDuplicates`` would keep every attempt in the state store, and send all
 copies of one through a single task.
 """
 
@@ -12,14 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from subtally.functions.calendar import day_start, month_label
 from subtally.functions.money import ratio
 from subtally.functions.vocabulary import COMPLETED, FAILED, has_status
-from subtally.jobs.partitions import apply_changes, as_entering, partitions_in
-from subtally.operators.joins import join_nulls_equal
+from subtally.jobs.partitions import write_partitions
+from subtally.operators.joins import join_nulls_equal, look_up
 from subtally.operators.reshaping import stack
 from subtally.schemas import INSTANT, LONG, NUMBER, RAW_A_EVENTS, TEXT, Table
 from subtally.storage.scratch import materialize
-from subtally.storage.store import Draft
+from subtally.storage.store import Draft, Tables
 from subtally.streaming.runner import StreamJob
 
+# A batch that touches more months than this reads them whole, with the same result.
+MAX_PUSHED_SPANS = 60
+
 PAYMENT_ATTEMPTS = Table.of(
     "payment_attempts",
     event_id=TEXT,
@@ -54,12 +57,33 @@ def _add_to_daily_figures(figures: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def seen_before(tables: Tables, attempts: DataFrame) -> DataFrame:
+    """The stored attempts that a batch repeats.
+
+    The stored rows stream past the batch, so they are not shuffled unless the batch is large too.
+    """
+    time = F.col("event_timestamp")
+    spans = attempts.groupBy(month_label(time)).agg(*[F.unix_micros(f(time)) for f in (F.min, F.max)])
+    months, spanned = [], F.lit(False)
+    for month, first, last in spans.collect():
+        months.append(month)
+        spanned |= time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    stored = tables.read(PAYMENT_ATTEMPTS, months)
+    if len(months) <= MAX_PUSHED_SPANS:
+        stored = stored.where(spanned)
+    # In a struct, null matches null.
+    whole = F.struct(*PAYMENT_ATTEMPTS.columns).alias("attempt")
+    seen = look_up(stored.select(whole), attempts.select(whole), ["attempt"], "left_semi")
+    return seen.select("attempt.*")
+
+
 def _count_batch(draft: Draft, batch: DataFrame) -> None:
     key, month = PAYMENT_ATTEMPTS.columns, month_label("event_timestamp")
     attempts = materialize(batch.distinct(), "attempts")
-    seen = draft.read(PAYMENT_ATTEMPTS, partitions_in(attempts, month))
-    new = materialize(join_nulls_equal(attempts, seen, key, "left_anti"), "new-attempts")
-    apply_changes(draft, PAYMENT_ATTEMPTS, as_entering(new), key, month)
+    new = join_nulls_equal(attempts, seen_before(draft, attempts), key, "left_anti")
+    new = materialize(new, "new-attempts")
+    folders = write_partitions(draft, PAYMENT_ATTEMPTS, new, month, ["event_timestamp"])
+    draft.extend(PAYMENT_ATTEMPTS, folders)
     draft.replace(PAYMENT_FAILURES, _add_to_daily_figures(draft.read(PAYMENT_FAILURES), new))
 
 

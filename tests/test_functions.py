@@ -1,7 +1,6 @@
 """Column expressions: parsing, time zones, the calendar and money."""
 
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -116,10 +115,14 @@ def test_calendar_is_utc_whatever_the_session_zone(spark):
 
 def test_a_twelfth_is_rounded_once_and_half_away_from_zero(spark):
     expected = {
-        "0.06": Decimal("0.01"),
-        "-0.06": Decimal("-0.01"),
-        "0.059999999999": Decimal("0.00"),
-        "1200000000000000.18": Decimal("100000000000000.02"),
+        "0.06": 0.01,
+        "-0.06": -0.01,
+        "0.059999999999": 0.0,
+        "1200000000000000.18": 100000000000000.02,
+        "120000000000000.18": 10000000000000.02,
     }
-    result = evaluate(spark, lambda x: money.cents_per_month(x.cast(money.EUR_VALUE)), expected)
-    assert result == expected
+
+    def twelfth(annual):
+        return money.Money(annual.cast(money.EUR_VALUE), F.lit(0.0)).cents_per_month()
+
+    assert evaluate(spark, twelfth, expected) == expected

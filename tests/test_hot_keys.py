@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from operator import methodcaller
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,8 +34,8 @@ def rows(spark):
     return frame(spark, Table.of("rows", key=TEXT, n=LONG, x=NUMBER), made)
 
 
-def largest_share(rows, part):
-    sizes = Counter(values(rows.withColumn("part", part).where("key = 'hot'"), "part"))
+def largest_share(rows, part, of="key = 'hot'"):
+    sizes = Counter(values(rows.withColumn("part", part).where(of), "part"))
     return max(sizes.values()) / sizes.total()
 
 
@@ -49,6 +50,20 @@ def test_salted_joins_spread_even_exact_copies(rows, join, how, nothing_is_broad
     assert largest_share(join(rows, table, ["key"], how), F.spark_partition_id()) < 0.5
 
 
+def test_a_hot_null_key_is_spread_too(rows, nothing_is_broadcast):
+    joined = join_salted(rows, rows.groupBy("key").count(), ["key"])
+    assert largest_share(joined, F.spark_partition_id(), of="key is null") < 0.6
+
+
+def test_finished_graph_passes_are_freed(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    chain = spark.range(6).select("id", F.col("id") + 1)
+    results = connected_components(chain.toDF("one", "other")), trace_origins(chain.toDF("node", "parent"))
+    assert len(set(scratch.iterdir()) - before) == 2
+    assert [result.count() for result in results] == [7, 6]
+
+
 @pytest.mark.parametrize("max_hot_keys", [1, 1_000])
 def test_sequences_equal_a_plain_window(rows, monkeypatch, max_hot_keys):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)

@@ -1,18 +1,25 @@
 """Merging new events into a stored warehouse."""
 
+import re
 from uuid import uuid4
 
 import pytest
 
 from subtally import schemas
 from subtally.functions.vocabulary import PLATFORM_A
-from subtally.jobs import partitions, summaries
-from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
-from subtally.jobs.increments import LATE_EVENTS, load_after_watermark, merge_landed_events
+from subtally.jobs import cleaned_layer, summaries
+from subtally.jobs.cleaned_layer import compact_cleaned_layer, rebuild_cleaned_layer
+from subtally.jobs.increments import (
+    LATE_EVENTS,
+    admit_late_events,
+    load_after_watermark,
+    merge_landed_events,
+)
 from subtally.jobs.raw_layer import load_raw
-from subtally.jobs.runs import finish_run
+from subtally.jobs.runs import finish_run, run_transformations
 from subtally.jobs.summaries import ACCOUNTS, REPORT, WATERMARKS, start_keeping
 from subtally.schemas import RAW_A_EVENTS, RAW_B_EVENTS, UNIFIED_EVENTS
+from subtally.storage.scratch import materialize
 from subtally.storage.store import TableStore, partition_of
 from tests.awkward_data import awkward_tables
 from tests.support import a_row, assert_same_rows, at, records, values, write_dataset
@@ -26,11 +33,11 @@ def landing(spark, tmp_path):
     return land
 
 
-def build(tmp_path, history, *kept, by_month=True):
+def build(tmp_path, history, *kept):
     warehouse = TableStore(history.spark, str(tmp_path / "warehouse"))
     with warehouse.update() as draft:
         load_raw(draft, history)
-        rebuild_cleaned_layer(draft, *map(draft.read, schemas.RAW_TABLES), by_month=by_month)
+        rebuild_cleaned_layer(draft, *map(draft.read, schemas.RAW_TABLES))
         for summary in kept:
             start_keeping(draft, summary)
     return warehouse
@@ -56,9 +63,9 @@ def test_only_months_that_events_enter_or_leave_are_rewritten(spark, tmp_path, l
     expected = [(at("2025-01-01"), 10.0), (at("2025-03-01"), 7.0)]
     assert values(warehouse.read(REPORT.table), "report_month", "mrr_eur") == expected
     assert values(spark.table("monthly_report"), "report_month", "mrr_eur") == expected
+    assert months_of(warehouse.folders(REPORT.table)) == ["2025-01", "2025-03"]
     for table, old_folders in before.items():
-        assert months_of(warehouse.folders(table)) == ["2025-01", "2025-03"]
-        assert months_of(old_folders.intersection(warehouse.folders(table))) == ["2025-01"]
+        assert months_of(set(warehouse.folders(table)) - old_folders) == ["2025-03"]
 
     merged = {table: warehouse.folders(table) for table in before}
     assert merge_landed_events(warehouse, arrivals).isEmpty()
@@ -98,7 +105,7 @@ def test_a_merge_leaves_every_table_as_a_rebuild_would(spark, tmp_path, nothing_
         compared = [*schemas.CLEANED_TABLES, REPORT.table, ACCOUNTS.table, WATERMARKS.table]
         return [records(store.read(table).drop("annual_eur")) for table in compared]
 
-    warehouse = build(tmp_path, half(0), REPORT, ACCOUNTS, WATERMARKS, by_month=False)
+    warehouse = build(tmp_path, half(0), REPORT, ACCOUNTS, WATERMARKS)
     merge_landed_events(warehouse, half(1))
     merged = contents()
     finish_run(spark, warehouse.location)
@@ -107,19 +114,48 @@ def test_a_merge_leaves_every_table_as_a_rebuild_would(spark, tmp_path, nothing_
         assert_same_rows(after_merge, after_rebuild)
 
 
-def test_a_month_that_keeps_growing_is_compacted(tmp_path, landing, monkeypatch):
-    monkeypatch.setattr(partitions, "MAX_FOLDERS_PER_PARTITION", 2)
-    warehouse = build(tmp_path, landing(a_row("e0", "2025-01-01")))
-    folder_counts = []
-    for name in ("e1", "e2"):
-        merge_landed_events(warehouse, landing(a_row(name, "2025-01-02")))
-        folder_counts.append(len(warehouse.folders(UNIFIED_EVENTS)))
+def test_a_merge_writes_in_proportion_to_its_batch(spark, tmp_path, landing, monkeypatch, capsys):
+    months = [f"{year}-{month:02}" for year in (2024, 2025) for month in range(1, 13)]
+    history = landing(*[a_row(f"{month}/{n}", f"{month}-10") for month in months for n in range(50)])
+    run_transformations(spark, history.location, str(tmp_path / "warehouse"))
+    warehouse = TableStore(spark, str(tmp_path / "warehouse"))
+    before = warehouse.locations(UNIFIED_EVENTS)
+
+    def explained(rows, label):
+        rows.explain("formatted")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(cleaned_layer, "materialize", explained)
+    corrections = [a_row(f"{month}/0", f"{month}-11", amount=7.0) for month in months]
+    merge_landed_events(warehouse, landing(*corrections, a_row("2024-01/1", "2024-01-10")))
 
-    assert folder_counts == [2, 1]
-    assert values(warehouse.read(UNIFIED_EVENTS), "event_id") == [("e0",), ("e1",), ("e2",)]
+    after = warehouse.locations(UNIFIED_EVENTS)
+    assert len(before) == 24 and after[:24] == before
+    assert spark.read.parquet(*after[24:]).count() == 24
+    assert warehouse.read(schemas.REPLACED_EVENTS).count() == 24
+    assert values(spark.table("monthly_report"), "mrr_eur") == [(497.0,)] * 24
+    scans = re.findall(r"Location: .*/unified_events/.*\n(?:.+\n)*?ReadSchema: (.*)", capsys.readouterr().out)
+    assert [scan.count(":") for scan in scans] == [5]
 
 
-def test_the_watermark_takes_new_events_once_and_sets_the_rest_aside(tmp_path, landing):
+def test_compaction_folds_only_the_months_that_merges_touched(spark, tmp_path, landing):
+    history = [a_row(name, f"2025-0{n}-01", customer_uuid=name) for n, name in enumerate("abc", 1)]
+    warehouse = build(tmp_path, landing(*history), ACCOUNTS)
+    merge_landed_events(warehouse, landing(a_row("b", "2025-03-02", customer_uuid="b")))
+    tables = (UNIFIED_EVENTS, schemas.CLEAN_FEED_A, ACCOUNTS.table)
+    before = {table: (warehouse.folders(table), values(warehouse.read(table))) for table in tables}
+
+    with warehouse.update() as draft:
+        compact_cleaned_layer(draft)
+
+    for table, (folders, rows) in before.items():
+        assert values(warehouse.read(table)) == rows and not warehouse.folders(table.replaced)
+        assert months_of(warehouse.folders(table)) == ["2025-01", "2025-03"]
+        assert months_of(set(folders) & set(warehouse.folders(table))) == ["2025-01"]
+    assert values(spark.table("monthly_report"), "acquisitions") == [(1,), (2,)]
+
+
+def test_the_watermark_takes_new_events_once_and_sets_the_rest_aside(spark, tmp_path, landing):
     warehouse = build(tmp_path, landing(a_row("old", "2025-01-10"), a_row("moved", "2025-01-05")))
     arrivals = landing(
         a_row("new", "2025-01-12"),
@@ -140,5 +176,13 @@ def test_the_watermark_takes_new_events_once_and_sets_the_rest_aside(tmp_path, l
         ("old", at("2025-01-10")),
     ]
     assert values(warehouse.read(WATERMARKS.table)) == [(PLATFORM_A, at("2025-01-12"))]
-    set_aside = [name for (name,) in values(warehouse.read(LATE_EVENTS), "event_id")]
-    assert set_aside == ["level", "moved", "new", "timeless"]
+    set_aside = dict(values(warehouse.read(LATE_EVENTS), "event_id", "already_merged"))
+    assert set_aside == {"level": False, "timeless": False, "moved": True, "new": True}
+
+    def events_after_rebuild():
+        return sum(count for (count,) in values(finish_run(spark, warehouse.location).report, "acquisitions"))
+
+    assert events_after_rebuild() == 3
+    admitted = admit_late_events(TableStore(spark, warehouse.location))
+    assert values(admitted, "event_id") == [("level",), ("timeless",)]
+    assert events_after_rebuild() == 5

@@ -90,7 +90,7 @@ def test_churn_without_examples_of_both_outcomes(spark, months, probability):
     assert result.model_auc is None
 
 
-def assert_is_k_means(rows, segments=5):
+def assert_is_k_means(rows, segments=5, settled=0.95):
     logs = np.log1p(np.maximum([[row[name] for name in MEASURES] for row in rows], 0))
     points = (logs - logs.mean(axis=0)) / np.where(np.ptp(logs, axis=0), logs.std(axis=0), np.inf)
     labels = np.array([row["segment"] for row in rows])
@@ -101,7 +101,7 @@ def assert_is_k_means(rows, segments=5):
     distinct = {tuple(point) for point in points}
     assert len({(*point, label) for point, label in zip(points, labels)}) == len(distinct)
     assert len(used) == min(segments, len(distinct)) and set(used) <= set(range(segments))
-    assert np.mean(np.take(used, nearest) == labels) >= 0.95
+    assert np.mean(np.take(used, nearest) == labels) >= settled
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
@@ -135,6 +135,17 @@ def test_segments_of_very_few_distinct_points(spark, revenues):
     assert_is_k_means(records(customer_segments(frame(spark, REVENUE, rows))))
 
 
+def test_a_fit_that_stops_too_early_is_continued(spark, monkeypatch):
+    monkeypatch.setattr("subtally.operators.segments.FIRST_ITERATIONS", 1)
+    monkeypatch.setattr("subtally.operators.segments.SETTLED_SHARE", 1.0)
+    rows = [
+        {"customer_uuid": f"c{n}", "payments": 1 + n % 17, "revenue_eur": 1.03**n}
+        | {"last_paid_at": datetime(2025, 1, 1) + timedelta(days=n * n % 89)}
+        for n in range(200)
+    ]
+    assert_is_k_means(records(customer_segments(frame(spark, REVENUE, rows))), settled=1.0)
+
+
 def test_models_of_no_data_have_no_rows(spark, empty_dir):
     assert accounts.customer_segments(spark, empty_dir).isEmpty()
     assert subscriptions.churn_prediction(spark, empty_dir).isEmpty()

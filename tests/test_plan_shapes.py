@@ -5,11 +5,13 @@ import re
 import pytest
 
 from subtally.operators import report
-from subtally.operators.cleaning import JSON_FEED, clean_feed
 from subtally.plans import accounts, exploration, reporting, subscriptions
 from subtally.plans.dataset import Dataset
 from subtally.sources.deliveries import judge_deliveries
 from subtally.sources.records import FEED_A, FEED_B
+from subtally.storage.store import TableStore
+from subtally.streaming.payment_failures import PAYMENT_ATTEMPTS, seen_before
+from tests.support import a_row, frame, values
 
 
 @pytest.fixture
@@ -35,10 +37,21 @@ def test_the_report_shuffles_events_once_and_without_their_free_text(spark, samp
     assert "internal_ref" not in plan and "utm_campaign" not in plan
 
 
-def test_storing_a_feed_in_id_order_needs_no_further_sort(spark, sample_dir, plan_of):
-    events = clean_feed(Dataset(spark, sample_dir).read(JSON_FEED.raw), JSON_FEED, in_id_order=True)
-    ordered = events.sortWithinPartitions("event_id")
-    assert steps(plan_of(ordered), "Sort") == steps(plan_of(events), "Sort")
+def test_a_small_batch_of_attempts_shuffles_no_stored_month(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    attempts = [a_row(f"e{day}", f"2025-01-{day}") for day in range(10, 30)]
+    store = TableStore(session, str(tmp_path))
+    with store.update() as draft:
+        stored = frame(session, PAYMENT_ATTEMPTS, attempts)
+        draft.assign(PAYMENT_ATTEMPTS, draft.write(PAYMENT_ATTEMPTS.name, stored, "2025-01"))
+
+    batch = frame(session, PAYMENT_ATTEMPTS, [attempts[0], a_row("new", "2025-01-11")])
+    seen = seen_before(store, batch)
+
+    assert values(seen, "event_id") == [("e10",)]
+    plan = plan_of(seen)
+    assert steps(plan, "Exchange") == 0 and "LessThanOrEqual(event_timestamp" in plan
 
 
 @pytest.mark.parametrize(

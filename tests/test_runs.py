@@ -9,7 +9,7 @@ from subtally import errors, schemas
 from subtally.functions.vocabulary import PLATFORM_A, PLATFORM_B
 from subtally.jobs import cleaned_layer, runs
 from subtally.jobs.raw_layer import LoadMode, attach_history, load_raw
-from subtally.jobs.report_layer import open_report, query_report
+from subtally.jobs.report_layer import query_report, read_report
 from subtally.jobs.restatements import roll_back
 from subtally.storage.store import TableStore
 from tests.support import (
@@ -84,7 +84,7 @@ def landed(folder, *a_rows, rates=()):
 
 
 def stored_mrr(spark, warehouse):
-    return values(open_report(TableStore(spark, warehouse)), "mrr_eur")
+    return values(read_report(TableStore(spark, warehouse)), "mrr_eur")
 
 
 @pytest.fixture
@@ -124,6 +124,17 @@ def test_a_refresh_forgets_what_the_source_deleted(spark, tmp_path, warehouse):
     assert values(spark.table("monthly_report"), "mrr_eur") == [(3.0,)]
 
 
+def test_every_session_sees_the_view_follow_a_rebuild(spark, tmp_path, awkward_dir):
+    reader, writer = spark.newSession(), spark.newSession()
+    warehouse = str(tmp_path / "a warehouse, v2")
+    runs.run_transformations(writer, landed(tmp_path / "in"), warehouse)
+    assert reader.sql("SELECT * FROM monthly_report").isEmpty()
+
+    report = runs.run_transformations(writer, awkward_dir, warehouse).report
+    view = reader.sql("SELECT * FROM monthly_report")
+    assert view.dtypes == report.dtypes and in_order(view) == in_order(report) != []
+
+
 def test_attached_history_is_read_in_place_and_never_touched(spark, tmp_path):
     history = landed(tmp_path / "history", a_row("old", None))
     landing = TableStore(spark, landed(tmp_path / "landing", a_row("new", None)))

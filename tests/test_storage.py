@@ -44,6 +44,13 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, store):
     assert values(TableStore(spark, store.location).read(ONE)) == [(0,), (0,)]
 
 
+def test_the_latest_of_many_versions_is_opened(spark, store):
+    for number in range(10):
+        with store.update() as draft:
+            draft.bookmarks["number"] = number
+        assert TableStore(spark, store.location).bookmarks == {"number": number}
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, store):
     rival = TableStore(spark, store.location)
     with store.update() as draft:
@@ -64,7 +71,7 @@ def test_replaced_folders_stay_and_are_listed_as_unused(spark, store):
     with store.update() as draft:
         draft.extend(ONE, [], dropping=["p0"])
 
-    assert values(store.read_labelled(ONE)) == [(1, "p1")]
+    assert values(store.read(ONE)) == values(store.read(ONE, ["p1"])) == [(1,)]
     assert store.unused_locations() == first + dropped
     assert all(local_path(location).is_dir() for location in first + dropped)
 

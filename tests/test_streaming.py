@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from subtally import schemas
 from subtally.jobs.ingest import delivery_log
-from subtally.jobs.runs import run_transformations
+from subtally.jobs.runs import finish_run, run_transformations
 from subtally.jobs.summaries import ACCOUNTS, REPORT, start_keeping
 from subtally.plans.cross_checks import cross_check_sql
 from subtally.sources.records import FEED_A, FEED_B
@@ -146,3 +146,15 @@ def test_deliveries_flow_on_into_the_report_of_a_built_warehouse(spark, job):
     assert values(warehouse.read(FEED_A.raw), "amount") == [(7.0,), (10.0,)]
     report = values(warehouse.read(REPORT.table), "report_month", "mrr_eur")
     assert report == [(at("2025-02-01"), 7.0)]
+    assert values(spark.newSession().table("monthly_report"), "report_month", "mrr_eur") == report
+
+
+def test_a_rebuild_keeps_the_events_that_a_stream_merged(spark, job, tmp_path):
+    history = write_dataset(tmp_path / "history", {schemas.RAW_A_EVENTS: [a_row("old", "2025-01-01")]})
+    run_transformations(spark, history, job.warehouse_location)
+    write_dataset(job.input_location, {schemas.RAW_A_EVENTS: [a_row("new", "2025-01-02")]})
+
+    start_event_merge(job).awaitTermination()
+
+    assert values(spark.table("monthly_report"), "acquisitions") == [(2,)]
+    assert values(finish_run(spark, job.warehouse_location).report, "acquisitions") == [(2,)]

@@ -22,7 +22,7 @@ from subtally.operators.reshaping import first_per_group, stack
 from subtally.storage.scratch import materialize
 
 FOLDS = 5
-STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(3, 11)
 MAX_TERM_LENGTH = 40
 
 # A candidate must be this many times as frequent in toxic texts as in the others.
@@ -64,7 +64,11 @@ def _term_rates(chunk: Chunk) -> Iterator[tuple]:
 
 
 def _candidates(sample: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
-    """The words and stems whose mean rate is highest in toxic texts, relative to the others."""
+    """The words and stems whose mean rate is highest in toxic texts, relative to the others.
+
+    A stem must end where toxic words part ways. Anything shorter would explain no more of the
+    sample, and would accuse harmless words that the sample happens to lack.
+    """
     words = map_chunks(sample, _term_rates, "word string, toxic int, rate double")
     length = F.length("word")
     stems = [
@@ -76,12 +80,14 @@ def _candidates(sample: DataFrame, sizes: dict[int, int], max_terms: int) -> lis
         F.sum(F.when(F.col("toxic") == label, F.col("rate")).otherwise(0)) / sizes[label]
         for label in (1, 0)
     )
+    next_letter = F.when(F.col("toxic") == 1, F.ascii(F.substring("word", F.length("term"), 1)))
+    forks = F.min(next_letter) < F.max(next_letter)
     best = (
-        words.select(term.alias("term"), "toxic", "rate")
+        words.select(term.alias("term"), "*")
         .where("term is not null")
         .groupBy("term")
-        .agg(F.round(toxic - MIN_LIFT * clean, 9).alias("merit"))
-        .where("merit > 0")
+        .agg(F.round(toxic - MIN_LIFT * clean, 9).alias("merit"), forks.alias("forks"))
+        .where("merit > 0 and (forks or not endswith(term, '*'))")
         .orderBy(F.desc("merit"), F.length("term"), "term")
     )
     return [row.term for row in best.take(max_terms)]
@@ -149,5 +155,5 @@ def learn_lexicon(
     rates = rates.flatten().to_numpy().astype(float)
     columns = [(row[term == number], rates[term == number]) for number in range(len(terms))]
     weights, bias = fit_weights(table["toxic"].to_numpy(), columns)
-    learned = {term: round(weight, 4) for term, weight in zip(terms, weights.tolist()) if weight}
+    learned = {term: weight for term, weight in zip(terms, weights.round(4).tolist()) if weight}
     return Lexicon(learned, min(round(bias, 4), -1.0), exceptions)

@@ -68,7 +68,7 @@ def test_scores_are_normalised_by_length_and_defined_for_odd_rows(spark):
     assert values(score_toxicity(documents(spark, []), LEXICON)) == []
 
 
-def test_a_learned_stem_catches_unseen_forms(spark):
+def test_a_learned_stem_catches_unseen_forms_and_no_mere_lookalikes(spark):
     rude = [doc(n, f"{prose(80, n)} grumb{'aeiou'[n % 5]}x grumb{'bcd'[n % 3]}") for n in range(20)]
     docs = documents(spark, rude + [doc(n, prose(80, n)) for n in range(20, 100)] + [doc(100, None)])
     labels = [{"doc_id": n, "toxic": int(n < 20)} for n in range(102)]
@@ -76,7 +76,7 @@ def test_a_learned_stem_catches_unseen_forms(spark):
 
     lexicon = learn_lexicon(docs, frame(spark, LABELS, labels), rows_per_label=60)
 
-    unseen = [doc(1, f"{prose(80, 200)} grumbzzz GRUMBY"), doc(2, prose(80, 201))]
+    unseen = [doc(1, f"{prose(80, 200)} grumbzzz GRUMBY"), doc(2, "a gruff and grumpy grunt")]
     predicted = values(score_toxicity(documents(spark, unseen), lexicon), "doc_id", "predicted")
     assert predicted == [(1, 1), (2, 0)]
 

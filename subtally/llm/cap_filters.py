@@ -75,7 +75,8 @@ def design_filters(cap_share: float, cosine: float, recall: float, seed: int = 0
     words = math.ceil(directions ** (1 / subcodes))
     height = -NormalDist().inv_cdf(cap_share) * math.sqrt(subcodes)
 
-    one, noise = np.random.RandomState(seed).standard_normal((2, CALIBRATION_PAIRS, subcodes, words))
+    shape = (2, CALIBRATION_PAIRS, subcodes, words)
+    one, noise = np.random.RandomState(seed).standard_normal(shape)
     other = cosine * one + math.sqrt(1 - cosine**2) * noise
     passed = [set(zip(*list_decode(scores, height))) for scores in (one, other)]
     caught = len({pair for pair, _ in passed[0] & passed[1]})

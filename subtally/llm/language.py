@@ -95,7 +95,7 @@ def _count_features(languages: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         for language, text in zip(*batch.columns):
             np.add.at(counts[language.as_py()], _features(text.as_py()).astype(np.intp), 1)
     language, feature = np.nonzero(counts)
-    yield pa.record_batch({"language": language, "feature": feature, "n": counts[language, feature]})
+    yield pa.record_batch({"language": language, "feature": feature, "n": counts[counts > 0]})
 
 
 def train_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:

@@ -148,7 +148,8 @@ def learn_lexicon(
             return Lexicon({}, exceptions=exceptions)
         numbers = {term: number for number, term in enumerate(terms)}
         measure = partial(_features, TermFinder(terms, exceptions), numbers)
-        table = map_rows(sample, measure, "toxic int, terms array<int>, rates array<float>").toArrow()
+        features = map_rows(sample, measure, "toxic int, terms array<int>, rates array<float>")
+        table = features.toArrow()
 
     found, rates = (table[name].combine_chunks() for name in ("terms", "rates"))
     term, row = found.flatten().to_numpy(), found.value_parent_indices().to_numpy()

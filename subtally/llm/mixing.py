@@ -35,7 +35,7 @@ ROW_KEY = ("doc_order", "row_hash")
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """The weights as slots per period: exact if ``MAX_PERIOD`` allows, else the nearest there is."""
+    """The weights as slots per period: exact if ``MAX_PERIOD`` allows, and else rounded."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total if weight else weight for weight in exact]

@@ -2,7 +2,7 @@
 
 1. Every text is sketched once, and documents with equal sets are folded into one.
 2. Registers are cut into bands, and sets that agree on a whole band share a bucket.
-3. Within buckets, the corrected estimate joins plausible pairs into clusters. No text has moved yet.
+3. Within buckets, the corrected estimate joins plausible pairs into clusters, without any text.
 4. The texts of each cluster are brought together, and links are confirmed on the shingles.
 """
 

@@ -147,7 +147,8 @@ class Encoder(dict):
     def _fallback(self, character: str) -> list[int]:
         if not self.vocabulary.byte_ids:
             return [self.vocabulary.unknown_id]
-        return [self.vocabulary.byte_ids[byte] for byte in character.encode(errors="surrogateescape")]
+        encoded = character.encode(errors="surrogateescape")
+        return [self.vocabulary.byte_ids[byte] for byte in encoded]
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.best_path(word), np.int32).tobytes()
@@ -175,9 +176,10 @@ class Decoder:
         lists = pa.array(id_lists, pa.list_(pa.int64()))
         ids = lists.values.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.vocabulary.unknown_id)
-        parts = pa.ListArray.from_arrays(lists.offsets, self.surfaces.take(ids), mask=lists.is_null())
-        prefix = self.vocabulary.prefix.encode()
-        return [text and text.removeprefix(prefix) for text in pc.binary_join(parts, b"").to_pylist()]
+        surfaces = self.surfaces.take(ids)
+        parts = pa.ListArray.from_arrays(lists.offsets, surfaces, mask=lists.is_null())
+        texts, prefix = pc.binary_join(parts, b"").to_pylist(), self.vocabulary.prefix.encode()
+        return [text and text.removeprefix(prefix) for text in texts]
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -202,7 +204,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield document, ids, 0 if ids is None else len(ids), decoded == text
 
     texts = docs.select(doc_id(), F.col("text").cast("string").cast("binary"))
-    return map_chunks(texts, encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
+    schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
+    return map_chunks(texts, encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -90,7 +90,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         docs.select(doc_id(), *groups, utf8()),
         _count,
         "doc_id long, lang string, source string, n_words long, word_chars long, n_lines long, "
-        "n_symbols long, n_capitals long, n_non_letters long, n_dup_lines long, n_repeat_words long",
+        "n_symbols long, n_capitals long, n_non_letters long, n_dup_lines long, "
+        "n_repeat_words long",
     )
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
@@ -165,7 +166,8 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_docs: int = 50) -> Da
     measured = materialize(measure_texts(docs), "measured")
     fence = F.struct("signal", F.struct("low", "high"))
     fences = adaptive_thresholds(sketch_signals(measured), reach, min_docs).groupBy("pool")
-    fences = materialize(fences.agg(F.map_from_entries(F.collect_list(fence)).alias("own")), "fences")
+    fences = fences.agg(F.map_from_entries(F.collect_list(fence)).alias("own"))
+    fences = materialize(fences, "fences")
 
     groups = measured.select("lang", "source").distinct().withColumn("fences", F.lit(None))
     for level in (SOURCE, LANGUAGE, CORPUS):

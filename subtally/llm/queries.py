@@ -95,7 +95,7 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to 50-word runs that an earlier one holds, and a digest of the rest."""
+    """The words each document loses to 50-word runs of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     digest = F.sha2(utf8("kept_text"), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)

@@ -4,172 +4,182 @@ Every document is cut into non-overlapping *reference blocks* of half a window,
 contains a whole one. A repeated window therefore holds, at some shift, a block of its original.
 
 1. **Probe.** The reference blocks are indexed, and every rolling run of that length looks itself
-   up. Both sides of a hit are *anchors*. A probe costs about five bytes of shuffle.
-2. **Extend.** Each anchor grows left and right into the windows that contain it, which are compared
-   with those grown from other anchors. They meet by a 96-bit fingerprint of their words rather
-   than pair by pair, so a passage in a million documents costs a million steps, not their square.
-3. **Cut.** Windows that match in an earlier document chain into maximal repeats, which are removed.
-
-Both exchanges first settle the repeats within each few megabytes of text, so that even the most
-common passage sends only one entry from each.
+   up. A probe costs about six bytes of shuffle.
+2. **Extend.** The words around a block that was hit are sent to the later document. There the hit
+   grows left and right, word by word, to a maximal exact repeat.
+3. **Cut.** Repeats of a window or more are removed.
+
+A block in thousands of documents would have to be extended against each of them. Such *crowded*
+anchors are extended all at once instead: each grows into the windows that contain it, and those
+meet by a 96-bit fingerprint. That gives the same result with linear work.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from subtally.llm.documents import DOC_KEY, doc_id, doc_key, utf8
 from subtally.llm.hashing import hash_windows, hash_words, mix
+from subtally.llm.packets import (
+    ADDRESS,
+    PACKETS,
+    Packet,
+    exchange,
+    gather_bitmap,
+    pack,
+    positions_in,
+)
 from subtally.llm.tasks import Chunk, map_chunks, map_rows, workspace
 from subtally.operators.joins import join_salted
+from subtally.operators.reshaping import stack
 from subtally.operators.skew import hot_keys
 from subtally.storage.scratch import materialize
 
 TEXT_BYTES_PER_CHUNK = 2 * 1024 * 1024
 TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 
-# Entries travel in packets of one bucket and kind. Settled entries need no partner any more.
-REFERENCE, PROBE, SETTLED = range(3)
-PACKETS = "bucket int, kind int, marks binary, addresses binary"
-ANCHOR_ADDRESS = ("doc_order", "position")
-WINDOW_ADDRESS = (*DOC_KEY, "position")
+# A block that occurs this often is crowded.
+CROWD = 5
+
+# The hits in this many cells of a bitmap share one excerpt of their source.
+CELLS_PER_EXCERPT = 16
+
+# Kinds of entry. A speaker stands for a crowd within one chunk, whose own entries are settled.
+SPEAKER, REFERENCE, PROBE, SETTLED = range(4)
 ANCHOR_MARK = np.dtype("<u4")
 WINDOW_DIGEST = np.dtype([("route", "<u4"), ("mark", "S12")])
 
+# A hit's block lies in its source, ``shift`` words further on. A crowded anchor is its own source.
+SOURCE_KEY = ("source_order", "source_hash")
+HIT = (*ADDRESS, *SOURCE_KEY, "shift")
+
 
-def _pack(
-    kind: int, buckets: np.ndarray, marks: np.ndarray, addresses: np.ndarray
-) -> Iterator[tuple]:
-    """One packet per bucket. Addresses, one column per entry, go as compressed differences."""
-    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(buckets, kind="stable")
-    compressor = zstandard.ZstdCompressor(level=1)
-    for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else ():
-        steps = np.diff(addresses[:, part], prepend=0).astype("<i8", order="C")
-        steps = (steps << 1) ^ (steps >> 63)
-        by_byte = steps.view(np.uint8).reshape(len(addresses), -1, 8).transpose(0, 2, 1)
-        packed = compressor.compress(by_byte.tobytes())
-        yield int(buckets[part[0]]), kind, marks[part].tobytes(), packed
+def _distinct(chunk: Chunk) -> Chunk:
+    return list({row[:2]: row for row in chunk}.values())
 
 
 def _pack_settled(addresses: np.ndarray, bucket_count: int) -> Iterator[tuple]:
     """Settled entries are spread by document, since their marks are the very ones that are hot."""
-    buckets = mix(addresses[:-1].sum(axis=0).view(np.uint64)) % np.uint64(bucket_count)
-    return _pack(SETTLED, buckets, np.empty((len(buckets), 0)), addresses)
-
-
-def _unpack(
-    batches: Iterable[pa.RecordBatch], mark: np.dtype, fields: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for _, kind, marks, packed in zip(*batch.columns):
-            by_byte = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            steps = by_byte.reshape(fields, 8, -1).transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
-            steps = (steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64)
-            yield kind.as_py(), np.frombuffer(marks.as_py(), mark), steps.cumsum(axis=1)
-
-
-def _distinct(chunk: Chunk) -> Chunk:
-    """The chunk's different documents, earliest first."""
-    return [row for _, row in sorted({row[:2]: row for row in chunk}.items())]
+    buckets = mix(addresses[:2].sum(axis=0).view(np.uint64)) % np.uint64(bucket_count)
+    return pack(SETTLED, buckets, np.empty((len(buckets), 0)), addresses)
 
 
 def _emit_probes(block: int, bucket_count: int, chunk: Chunk) -> Iterator[tuple]:
-    orders, _, texts = zip(*_distinct(chunk))
+    """Send every run of ``block`` words to its bucket, but only one for a crowd in this chunk."""
+    orders, text_hashes, texts = zip(*_distinct(chunk))
     words = [hash_words(text.split()) for text in texts]
     lengths = np.array([len(each) for each in words])
-    positions = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
-    whole = np.flatnonzero(positions + block <= np.repeat(lengths, lengths))
-    hashes = hash_windows(np.concatenate(words), block)[whole]
-    addresses = np.stack([np.repeat(orders, lengths)[whole], positions[whole]])
-    is_reference = addresses[1] % block == 0
+    runs = np.maximum(lengths - block + 1, 0)
+    positions = np.arange(runs.sum()) - np.repeat(runs.cumsum() - runs, runs)
+    in_chunk = positions + np.repeat(lengths.cumsum() - lengths, runs)
+    hashes = hash_windows(np.concatenate(words), block)[in_chunk]
+    addresses = np.vstack([np.repeat([orders, text_hashes], runs, axis=1), positions])
 
-    # Runs that repeat within the chunk all count as anchors, and one speaks for them elsewhere.
+    kinds = np.where(positions % block == 0, REFERENCE, PROBE)
     order = np.argsort(hashes)
-    follows = np.flatnonzero(np.diff(hashes[order]) == 0)
-    is_settled, is_sent = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
-    is_settled[order[follows]] = is_settled[order[follows + 1]] = True
-    is_sent[order[follows + 1]] = False
-    speakers = np.flatnonzero(is_settled & is_sent)
-    is_reference[speakers] = np.isin(hashes[speakers], hashes[is_settled & is_reference])
-
-    yield from _pack_settled(addresses[:, is_settled], bucket_count)
-    for kind, chosen in ((REFERENCE, is_sent & is_reference), (PROBE, is_sent & ~is_reference)):
-        sent = hashes[chosen]
+    firsts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    counts = np.diff(firsts, append=len(order))
+    in_crowd = order[np.repeat(counts >= CROWD, counts)]
+    kinds[in_crowd], kinds[order[firsts[counts >= CROWD]]] = SETTLED, SPEAKER
+
+    yield from _pack_settled(addresses[:, np.sort(in_crowd)], bucket_count)
+    for kind in (SPEAKER, REFERENCE, PROBE):
+        sent = hashes[kinds == kind]
         buckets = (sent >> np.uint64(32)) * np.uint64(bucket_count) >> np.uint64(32)
-        yield from _pack(kind, buckets, sent.astype(ANCHOR_MARK), addresses[:, chosen])
+        yield from pack(kind, buckets, sent.astype(ANCHOR_MARK), addresses[:, kinds == kind])
 
 
-def _match_probes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Hold one bucket's reference blocks, which come first, and stream its probes past them."""
-    references, index, uses = [], None, None
+def _hits(addresses: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    return np.vstack([addresses, sources[:2], sources[2] - addresses[2]])
 
-    def build_index() -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([marks for marks, _ in references]), return_counts=True)
 
-    for kind, marks, addresses in _unpack(batches, ANCHOR_MARK, len(ANCHOR_ADDRESS)):
-        if kind == REFERENCE:
-            references.append((marks, addresses))
-        elif kind == SETTLED:
-            yield addresses
-        elif references:
+def _pair_up(entries: list[Packet]) -> Iterator[np.ndarray]:
+    """Pair each occurrence of a block with its references in earlier documents, unless crowded."""
+    kinds = np.concatenate([np.full(len(marks), kind) for kind, marks, _ in entries])
+    marks = np.concatenate([marks for _, marks, _ in entries])
+    addresses = np.hstack([addresses for *_, addresses in entries])
+    order = np.lexsort([addresses[0], marks])
+    kinds, marks, addresses = kinds[order], marks[order], addresses[:, order]
+    blocks = np.cumsum(np.diff(marks, prepend=marks[:1]) != 0)
+    crowded = np.bincount(blocks, np.where(kinds == SPEAKER, CROWD, 1))[blocks] >= CROWD
+
+    yield _hits(addresses[:, crowded], addresses[:, crowded])
+    references = np.flatnonzero((kinds == REFERENCE) & ~crowded)
+    for distance in range(1, CROWD - 1):
+        later = np.minimum(references + distance, len(blocks) - 1)
+        hit = blocks[later] == blocks[references]
+        hit &= addresses[0, later] > addresses[0, references]
+        yield _hits(addresses[:, later[hit]], addresses[:, references[hit]])
+
+
+def _match_probes(packets: Iterator[Packet]) -> Iterator[np.ndarray]:
+    """Index one bucket's blocks, which come first, and stream its probes past them."""
+    entries, index = [], None
+    for kind, marks, addresses in packets:
+        if kind == SETTLED:
+            yield _hits(addresses, addresses)
+        elif kind != PROBE:
+            entries.append((kind, marks, addresses))
+        elif entries:
             if index is None:
-                index, uses = build_index()
-            entries = np.searchsorted(index, marks).clip(max=len(index) - 1)
-            hit = index[entries] == marks
-            uses[entries[hit]] += 1
-            yield addresses[:, hit]
-    if references and index is None:
-        index, uses = build_index()
-    for marks, addresses in references:
-        yield addresses[:, uses[np.searchsorted(index, marks)] > 1]
-
-
-def _flagged(bitmap: list[int] | None) -> np.ndarray:
-    """The positions in a sparse bitmap, which alternates cell numbers and their 64 bits."""
-    cells = np.array(bitmap or [], "<i8").reshape(-1, 2)
-    bits = np.unpackbits(cells[:, 1:].copy().view(np.uint8), axis=1, bitorder="little")
-    cell, bit = np.nonzero(bits)
-    return cells[cell, 0] * 64 + bit
-
-
-def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in a run of ``width`` from one of the starts."""
-    opened = np.bincount(starts.clip(0, size), minlength=size + 1)
-    closed = np.bincount((starts + width).clip(0, size), minlength=size + 1)
+                index = np.sort(np.concatenate([indexed for _, indexed, _ in entries]))
+            hit = index.take(np.searchsorted(index, marks), mode="clip") == marks
+            if hit.any():
+                entries.append((kind, marks[hit], addresses[:, hit]))
+    if entries:
+        yield from _pair_up(entries)
+
+
+def _emit_excerpts(block: int, window: int, chunk: Chunk) -> Iterator[tuple]:
+    """Send later documents the words that a window around any of their hits could reach."""
+    for order, _, text, requests in _distinct(chunk):
+        words = text.split()
+        for request in requests:
+            if request["doc_order"] != order:
+                hits, shift = np.sort(positions_in(request["bitmap"])), request["shift"]
+                start = max(hits[0] + block - window, 0, -shift)
+                excerpt = b" ".join(words[start + shift : hits[-1] + shift + window])
+                yield request["doc_order"], request["text_hash"], (start, hits, excerpt)
+
+
+def extend_hits(words: list[bytes], start: int, hits: list[int], source: bytes) -> np.ndarray:
+    """Grow each hit left and right for as long as the words agree with those of the source.
+
+    The source's words line up with the document's from ``start`` on. Returns the starts and the
+    ends of the repeats, as two rows.
+    """
+    theirs = source.split()
+    differs = np.fromiter(map(ne, words[start : start + len(theirs)], theirs), bool)
+    stops = start + np.concatenate(([-1], np.flatnonzero(differs), [len(differs)]))
+    next_stops = np.unique(np.searchsorted(stops, hits))
+    return np.stack([stops[next_stops - 1] + 1, stops[next_stops]])
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the ranges."""
+    opened, closed = (np.bincount(at.clip(0, size), minlength=size + 1) for at in (starts, ends))
     return (opened - closed).cumsum()[:size] > 0
 
 
-def _extend(text: bytes, anchors: np.ndarray, block: int, window: int) -> tuple[np.ndarray, bytes]:
-    """The start and the digest of every window that contains an anchor."""
-    words, room = text.split(), window - block
-    starts = np.flatnonzero(_covered(anchors - room, room + 1, max(len(words) - window + 1, 0)))
+def _windows_around(block: int, window: int, row: tuple) -> tuple[np.ndarray, bytes]:
+    """The address and the digest of every window of a document that contains a crowded anchor."""
+    order, text_hash, text, requests = row
+    own = [request["bitmap"] for request in requests if request["doc_order"] == order]
+    anchors, words = positions_in([*chain(*own)]), text.split() if own else []
+    possible = max(len(words) - window + 1, 0)
+    starts = np.flatnonzero(_covered(anchors + block - window, anchors + 1, possible))
     edges = np.concatenate(([0], (np.fromiter(map(len, words), np.int64) + 1).cumsum()))
     bounds = map(slice, edges[starts].tolist(), (edges[starts + window] - 1).tolist())
-    return starts, b"".join(map(xxh3_128_digest, map(b" ".join(words).__getitem__, bounds)))
-
-
-def _emit_extensions(block: int, window: int, bucket_count: int, chunk: Chunk) -> Iterator[tuple]:
-    orders, text_hashes, texts, bitmaps = zip(*_distinct(chunk))
-    starts, digests = zip(
-        *(_extend(text, _flagged(bitmap), block, window) for text, bitmap in zip(texts, bitmaps))
-    )
-    owners = np.repeat([orders, text_hashes], [len(each) for each in starts], axis=1)
-    addresses = np.vstack([owners, np.concatenate(starts)])
-    digests = np.frombuffer(b"".join(digests), WINDOW_DIGEST)
-
-    is_settled = _seen_earlier(digests["mark"], addresses[0])
-    yield from _pack_settled(addresses[:, is_settled], bucket_count)
-    sent = digests[~is_settled]
-    yield from _pack(PROBE, sent["route"] % bucket_count, sent["mark"], addresses[:, ~is_settled])
+    digests = b"".join(map(xxh3_128_digest, map(b" ".join(words).__getitem__, bounds)))
+    return np.stack(np.broadcast_arrays(order, text_hash, starts)), digests
 
 
 def _seen_earlier(marks: np.ndarray, orders: np.ndarray) -> np.ndarray:
@@ -181,9 +191,19 @@ def _seen_earlier(marks: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return orders > earliest[numbers]
 
 
-def _match_extensions(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _emit_windows(block: int, window: int, bucket_count: int, chunk: Chunk) -> Iterator[tuple]:
+    """Settle the windows that repeat within the chunk, so that only their first is sent."""
+    addresses, digests = zip(*(_windows_around(block, window, row) for row in _distinct(chunk)))
+    addresses, digests = np.hstack(addresses), np.frombuffer(b"".join(digests), WINDOW_DIGEST)
+    is_settled = _seen_earlier(digests["mark"], addresses[0])
+    yield from _pack_settled(addresses[:, is_settled], bucket_count)
+    sent = digests[~is_settled]
+    yield from pack(PROBE, sent["route"] % bucket_count, sent["mark"], addresses[:, ~is_settled])
+
+
+def _match_windows(packets: Iterator[Packet]) -> Iterator[np.ndarray]:
     all_marks, all_addresses = [], []
-    for kind, marks, addresses in _unpack(batches, WINDOW_DIGEST["mark"], len(WINDOW_ADDRESS)):
+    for kind, marks, addresses in packets:
         if kind == SETTLED:
             yield addresses
         else:
@@ -195,33 +215,60 @@ def _match_extensions(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]
         yield addresses[:, _seen_earlier(np.concatenate(all_marks), addresses[0])]
 
 
-def _exchange(
-    packets: DataFrame,
-    bucket_count: int,
-    match: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
-    address: tuple[str, ...],
-) -> DataFrame:
-    """Match each bucket in one task, and gather the positions it finds in a ``bitmap`` per text."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in match(batches):
-            yield pa.record_batch(dict(zip(address, found)))
-
-    dealt = packets.repartitionById(bucket_count, "bucket").sortWithinPartitions("kind")
-    found = dealt.mapInArrow(run, ", ".join(f"{name} long" for name in address))
+def _requests(hits: DataFrame) -> DataFrame:
+    """What each source is asked for: no more than a few hits for each of its blocks."""
+    stretch = F.expr(f"cell div {CELLS_PER_EXCERPT}")
     return (
-        found.groupBy(*address[:-1], F.expr("position div 64").alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))").alias("bits"))
-        .groupBy(*address[:-1])
-        .agg(F.flatten(F.collect_list(F.array("cell", "bits"))).alias("bitmap"))
+        hits.groupBy(*SOURCE_KEY, *DOC_KEY, "shift", stretch)
+        .agg(gather_bitmap())
+        .groupBy(*SOURCE_KEY)
+        .agg(F.collect_list(F.struct(*DOC_KEY, "shift", "bitmap")))
+        .toDF(*DOC_KEY, "requests")
     )
 
 
-def _cut(window: int, document: int | None, text: bytes, bitmap: list[int] | None) -> tuple:
+def _findings(texts: DataFrame, hot: DataFrame, window: int) -> DataFrame:
+    """Each document's ``excerpts`` of sources, and a ``bitmap`` of its repeated crowded windows."""
+    spark, block = texts.sparkSession, (window + 1) // 2
+    text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parallelism = spark.sparkContext.defaultParallelism
+    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), parallelism)
+
+    with workspace(spark) as keep:
+        emit_probes = partial(_emit_probes, block, buckets)
+        probes = map_chunks(texts, emit_probes, PACKETS, TEXT_BYTES_PER_CHUNK)
+        hits = exchange(probes, buckets, ANCHOR_MARK, _match_probes, HIT)
+        requests = materialize(_requests(hits), "requests")
+        sources = join_salted(texts, requests, DOC_KEY, "inner", hot)
+        sources = materialize(sources.select(*DOC_KEY, "text", "requests"), "sources")
+
+        excerpts = map_chunks(
+            sources,
+            partial(_emit_excerpts, block, window),
+            "doc_order long, text_hash long, "
+            "excerpt struct<start:long, hits:array<long>, source:binary>",
+        )
+        emit_windows = partial(_emit_windows, block, window, buckets)
+        windows = map_chunks(sources, emit_windows, PACKETS, TEXT_BYTES_PER_CHUNK)
+        repeated = exchange(windows, buckets, WINDOW_DIGEST["mark"], _match_windows)
+        found = stack([excerpts, repeated]).groupBy(*DOC_KEY)
+        found = found.agg(F.collect_set("excerpt").alias("excerpts"), gather_bitmap())
+        return keep(found, "findings")
+
+
+def _cut(
+    window: int,
+    document: int | None,
+    text: bytes,
+    excerpts: list[dict] | None,
+    bitmap: list[int] | None,
+) -> tuple:
     words = text.split()
-    if not bitmap:
+    if not excerpts and not bitmap:
         return document, len(words), 0, [], b" ".join(words)
-    removed = _covered(_flagged(bitmap), window, len(words))
+    repeats = [extend_hits(words, **excerpt) for excerpt in excerpts]
+    repeats = np.hstack([*repeats, positions_in(bitmap) + [[0], [window]]])
+    removed = _covered(*repeats[:, repeats[1] - repeats[0] >= window], len(words))
     edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
     kept = b" ".join(compress(words, (~removed).tolist()))
     return document, len(words), int(removed.sum()), list(zip(edges[::2], edges[1::2])), kept
@@ -235,33 +282,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     single spaces). Windows are judged on the input, so a removed passage still counts as seen.
 
     Repeats within a document, or between rows that share an id, stay. Rows without an id come
-    last: they can lose passages, but take none from others.
+    last: they can lose passages, but take none from others. A null text has no words.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    spark, block = docs.sparkSession, (window + 1) // 2
     texts = docs.select(*doc_key(), utf8())
-    text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parallelism = spark.sparkContext.defaultParallelism
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), parallelism)
-    hot = materialize(hot_keys(texts, ["doc_order"]), "hot-ids")
-
-    with workspace(spark) as keep:
-        probe = partial(_emit_probes, block, buckets)
-        probes = map_chunks(texts, probe, PACKETS, TEXT_BYTES_PER_CHUNK)
-        anchors = materialize(_exchange(probes, buckets, _match_probes, ANCHOR_ADDRESS), "anchors")
-
-        # A fixed order gives a repeated task the same chunks, and so the same packets.
-        anchored = join_salted(texts, anchors, ["doc_order"], "inner", hot)
-        anchored = anchored.select(*DOC_KEY, "text", "bitmap").sortWithinPartitions(*DOC_KEY)
-        extend = partial(_emit_extensions, block, window, buckets)
-        extensions = map_chunks(anchored, extend, PACKETS, TEXT_BYTES_PER_CHUNK)
-        repeats = keep(_exchange(extensions, buckets, _match_extensions, WINDOW_ADDRESS), "repeats")
-
-    hot_texts = hot_keys(texts.join(F.broadcast(hot), "doc_order", "left_semi"), DOC_KEY)
-    marked = join_salted(docs.select(*doc_key(), doc_id(), utf8()), repeats, DOC_KEY, hot=hot_texts)
+    hot = materialize(hot_keys(texts, DOC_KEY), "repeated-rows")
+    findings = _findings(texts, hot, window)
+    marked = join_salted(docs.select(*doc_key(), doc_id(), utf8()), findings, DOC_KEY, hot=hot)
     result = map_rows(
-        marked.select("doc_id", "text", "bitmap"),
+        marked.select("doc_id", "text", "excerpts", "bitmap"),
         partial(_cut, window),
         "doc_id long, n_words long, n_removed long, spans array<struct<start:long, end:long>>, "
         "kept_text binary",

@@ -16,7 +16,8 @@ GERMAN = "das wetter war schön und sie gingen mit ihren freunden durch die stad
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [doc(1, ENGLISH, "en-GB"), doc(2, GERMAN, "DE"), doc(3, GERMAN, None), doc(4, None, "fr")]
+    rows = [doc(1, ENGLISH, "en-GB"), doc(2, GERMAN, "DE")]
+    rows += [doc(3, GERMAN, None), doc(4, None, "fr")]
     return train_text_model(documents(spark, rows))
 
 
@@ -59,7 +60,7 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     )
 
     assert model.languages == ["de", "en"]
-    assert [found[page]["lang"] for page in range(1, 8)] == ["de", "de", "en", "de", "de", "en", "und"]
+    assert [found[page]["lang"] for page in range(1, 8)] == "de de en de de en und".split()
     assert found[1]["confidence"] > found[2]["confidence"] > 0.5 and found[7]["confidence"] == 0
     assert (found[6]["declared_lang"], found[1]["text_lang"]) == ("de", "und")
 

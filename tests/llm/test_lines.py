@@ -47,10 +47,11 @@ def mutated_corpus():
         text = chance.choice(stock)
         for _ in range(chance.randrange(5)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", *alphabet]) + text[place + chance.randrange(2) :]
+            inserted = chance.choice(["", *alphabet])
+            text = text[:place] + inserted + text[place + chance.randrange(2) :]
         return chance.choice(["", "", " "]) + text + chance.choice(["", "", "\r"])
 
-    return [doc(number, "\n".join(line() for _ in range(8))) for number in chance.sample(range(99), 50)]
+    return [doc(n, "\n".join(line() for _ in range(8))) for n in chance.sample(range(99), 50)]
 
 
 @pytest.mark.parametrize(("edits", "min_chars"), [(0, 10), (1, 1), (2, 5)])

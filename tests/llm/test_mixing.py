@@ -23,7 +23,8 @@ def assert_fair(sequence, weights):
     served, total = Counter(), sum(weights.values())
     for elapsed, source in enumerate(sequence, start=1):
         served[source] += 1
-        assert all(abs(served[name] - Fraction(w * elapsed, total)) < 1 for name, w in weights.items())
+        for name, weight in weights.items():
+            assert abs(served[name] - Fraction(weight * elapsed, total)) < 1
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -46,7 +47,7 @@ def test_levelling_cuts_only_the_largest_sources():
 
 def corpus(sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return [doc(number, prose(1 + number % 9, number), source=name) for number, name in enumerate(sources)]
+    return [doc(n, prose(1 + n % 9, n), source=name) for n, name in enumerate(sources)]
 
 
 def slot_owners(schedule):

@@ -44,13 +44,15 @@ def assert_best(vocabulary, texts):
     for text in texts:
         ids, whole = encoder.encode(text.encode()), vocabulary.prefix + text
         assert b"".join(vocabulary.surfaces[each] for each in ids).decode() == whole
-        assert sum(scores[each] for each in ids) == pytest.approx(best_score(vocabulary.pieces, whole))
+        best = best_score(vocabulary.pieces, whole)
+        assert sum(scores[each] for each in ids) == pytest.approx(best, rel=1e-12)
 
 
 @pytest.mark.parametrize("seed", range(10))
 def test_the_best_path_is_found_among_overlapping_pieces(seed):
     chance = random.Random(seed)
-    texts = sorted({*"ab ", *("".join(chance.choices("ab ", k=chance.randrange(2, 6))) for _ in range(40))})
+    longer = ["".join(chance.choices("ab ", k=chance.randrange(2, 6))) for _ in range(40)]
+    texts = sorted({*"ab ", *longer})
     pieces = {text: (number, -chance.uniform(1, 9)) for number, text in enumerate(texts)}
     made_up = Vocabulary(pieces, [text.encode() for text in texts], [], 0, "")
     assert_best(made_up, ["".join(chance.choices("ab ", k=40)) for _ in range(20)])
@@ -62,7 +64,7 @@ def test_the_best_path_is_found_in_a_real_vocabulary(vocabulary):
 
 def test_odd_texts_survive_a_round_trip(spark, vocabulary):
     texts = [None, "", " ", "  two  spaces ", "a▁b", "<s></s><0x41>", "🦜\x00\n\tﬁ", "x" * 50_000]
-    rows = [*map(doc, range(9), [*texts, prose(100_000, 0)]), doc(None, "twice"), doc(None, "twice")]
+    rows = [*map(doc, range(9), [*texts, prose(100_000, 0)]), *[doc(None, "twice")] * 2]
     docs = documents(spark, rows)
     encoded = encode_pieces(docs, vocabulary)
 
@@ -81,8 +83,9 @@ def test_broken_ids_still_decode(spark, vocabulary):
 
 
 def test_sentencepiece_itself_decodes_the_ids_and_needs_no_fewer(spark, sample_dir):
-    model = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL))
+    model = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL))
     texts = [row["text"] for row in run_sql(sample_dir, "FROM documents ORDER BY doc_id")]
-    id_lists = [ids for _, ids in values(queries.encoded_documents(spark, sample_dir), "doc_id", "ids")]
+    encoded = queries.encoded_documents(spark, sample_dir)
+    id_lists = [ids for _, ids in values(encoded, "doc_id", "ids")]
     assert [model.decode(ids) for ids in id_lists] == texts
     assert sum(map(len, id_lists)) <= sum(map(len, model.encode(texts)))

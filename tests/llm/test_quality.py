@@ -24,8 +24,9 @@ def plain_counts(text):
     found, lines = re.findall(r"[^ \t-\r]+", text), text.split("\n")
     windows = [tuple(found[start : start + 3]) for start in range(len(found) - 2)]
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
-    again = sum(line in lines[:n] and bool(re.search(r"[^ \t-\r]", line)) for n, line in enumerate(lines))
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    worded = [line for line in lines if re.search(r"[^ \t-\r]", line)]
+    again = sum(line in worded[:number] for number, line in enumerate(worded))
     failed = len(found) < 50 or 100 * len(repeated) > 50 * len(found)
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     return len(found), len("".join(found)), symbols, again, len(repeated), failed
@@ -51,7 +52,11 @@ def text_of(word_length, seed):
 
 def test_thresholds_adapt_to_each_group_and_small_groups_are_pooled(spark):
     groups = [("fi", "web", 12, 200), ("fi", None, 4, 50), ("en", "web", 4, 900)]
-    rows = [doc(None, text_of(size, n), lang, source) for lang, source, size, count in groups for n in range(count)]
+    rows = [
+        doc(None, text_of(size, seed), lang, source)
+        for lang, source, size, count in groups
+        for seed in range(count)
+    ]
     probes = {
         1: ("fi", "web", 12, []),
         2: ("en", "web", 12, ["word_length"]),
@@ -60,7 +65,7 @@ def test_thresholds_adapt_to_each_group_and_small_groups_are_pooled(spark):
         5: ("fi", "small", 4, ["word_length"]),
         6: ("xx", "small", 12, ["word_length"]),
     }
-    rows += [doc(n, text_of(size, -n), lang, source) for n, (lang, source, size, _) in probes.items()]
+    rows += [doc(n, text_of(size, -n), *group) for n, (*group, size, _) in probes.items()]
     rows += [doc(7, text_of(4, 7).upper()), doc(8, text_of(4, 8) + " &")]
 
     result = values(judge_quality(documents(spark, rows)), "doc_id", "kept", "failed_signals")
@@ -76,7 +81,8 @@ def test_merged_sketches_give_the_quartiles_of_the_whole(spark, sample_dir):
     merged = adaptive_thresholds(halves[0].union(halves[1]))
     (found,) = values(merged.where("pool.level = 0 and signal = 'word_length'"), "q1", "q3")
 
-    exact = np.quantile(values(measured.where("not base_failed"), "word_length"), [0.25, 0.75], method="inverted_cdf")
+    lengths = values(measured.where("not base_failed"), "word_length")
+    exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
     assert found == pytest.approx(exact, rel=ACCURACY)
 
 
@@ -86,6 +92,8 @@ def test_no_documents_get_no_verdicts(spark):
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
     verdicts = {row["doc_id"]: row for row in records(queries.quality_verdicts(spark, sample_dir))}
-    labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in run_sql(sample_dir, "FROM labels")]
-    assert np.mean([row["kept"] for good, row in labelled if good and not row["base_failed"]]) >= 0.98
+    labels = run_sql(sample_dir, "FROM labels")
+    labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in labels]
+    clean = [row["kept"] for good, row in labelled if good and not row["base_failed"]]
+    assert np.mean(clean) >= 0.98
     assert np.mean([row["kept"] for good, row in labelled if not good]) <= 0.2

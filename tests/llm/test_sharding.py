@@ -9,7 +9,7 @@ import pytest
 
 from subtally.llm import queries
 from subtally.llm.sharding import Shard, ShardTree, assign_shards, planned_moves, write_shards
-from tests.llm.corpus import doc, documents, prose, run_sql
+from tests.llm.corpus import by_id, doc, documents, prose, run_sql
 from tests.support import records, values
 
 TREE = ShardTree.regular(regions=2, racks_each=2, shards_each=2)
@@ -44,7 +44,7 @@ def test_one_more_shard_takes_its_share_and_nothing_else_moves(ids, place):
 
 def test_rows_move_only_within_the_subtree_whose_weights_change(ids):
     assert set(moves(ids, reweighted({0: 1.5, 1: 0.5}))) == {(1, 0)}
-    assert {shard for move in moves(ids, reweighted({4: 1.5, 7: 0.5})) for shard in move} == {4, 5, 6, 7}
+    assert set().union(*moves(ids, reweighted({4: 1.5, 7: 0.5}))) == {4, 5, 6, 7}
     assert all(target < 4 for _, target in moves(ids, reweighted({0: 2.0})))
 
 
@@ -56,8 +56,8 @@ def test_a_tree_needs_usable_weights(weights):
 
 def assert_gapless(rows):
     slots = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"] or 0, row["slot"])):
-        slots[row["shard"]].append(row["slot"])
+    for _, slot, shard in by_id((row["doc_id"], row["slot"], row["shard"]) for row in rows):
+        slots[shard].append(slot)
     assert all(own == list(range(len(own))) for own in slots.values())
 
 

@@ -43,7 +43,8 @@ def test_filters_catch_pairs_at_the_threshold_and_few_others(cap_share):
     chance, filters = np.random.default_rng(1), design_filters(cap_share, 0.9, recall=0.999)
     vectors = unit(chance.standard_normal((1_000, 64)))
     one, other = (
-        filters.passed(each, filters.codebooks(64)) for each in (vectors, at_cosine(vectors, 0.9, chance))
+        filters.passed(each, filters.codebooks(64))
+        for each in (vectors, at_cosine(vectors, 0.9, chance))
     )
 
     def meeting(left, right):
@@ -74,7 +75,7 @@ def brute_force(rows):
         usable = node is not None and vector and None not in vector and np.isfinite(vector).all()
         return unit(np.array(vector) / np.abs(vector).max()) if usable and any(vector) else None
 
-    units = [(number, own) for number, row in enumerate(rows) if (own := direction(*row)) is not None]
+    units = [(n, own) for n, row in enumerate(rows) if (own := direction(*row)) is not None]
     links = [
         (one, other)
         for (one, left), (other, right) in product(units, units)
@@ -83,7 +84,7 @@ def brute_force(rows):
     nodes = [node for node, _ in rows]
     label = smallest_reachable(nodes, [(nodes[one], nodes[other]) for one, other in links])
     counts = np.bincount([one for one, _ in links], minlength=len(rows))
-    return by_id((node, count, label[node], node == label[node]) for node, count in zip(nodes, counts))
+    return by_id((node, n, label[node], node == label[node]) for node, n in zip(nodes, counts))
 
 
 def embeddings(spark, rows):
@@ -104,4 +105,5 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_query_returns_every_vector(spark, sample_dir):
     result = queries.near_duplicate_embeddings(spark, sample_dir)
-    assert values(result, "vec_id") == values(queries.read_table(spark, sample_dir, "embeddings"), "vec_id")
+    table = queries.read_table(spark, sample_dir, "embeddings")
+    assert values(result, "vec_id") == values(table, "vec_id")

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from subtally.llm import queries, substrings
-from subtally.llm.substrings import remove_repeated_passages
+from subtally.llm.substrings import extend_hits, remove_repeated_passages
 from tests.llm.corpus import by_id, doc, documents, prose, run_sql, words
 from tests.support import assert_same_rows, records, values
 
@@ -37,7 +37,8 @@ def odd_corpus(window):
 
     def cutting():
         start, length = chance.randrange(window), window + chance.choice([-1, 0, 1, window])
-        return [*words(chance.randrange(window), chance.random()), *chance.choice(passages)[start:][:length]]
+        lead = words(chance.randrange(window), chance.random())
+        return lead + chance.choice(passages)[start:][:length]
 
     texts = [" ".join(cutting() + cutting()) for _ in range(60)]
     for shift in range(window):
@@ -54,11 +55,12 @@ def odd_corpus(window):
 
 def test_removal_equals_a_dictionary_of_all_windows(spark):
     rows = odd_corpus(50)
-    assert values(remove_repeated_passages(documents(spark, rows)), *RESULT) == brute_force(rows, 50)
+    result = remove_repeated_passages(documents(spark, rows))
+    assert values(result, *RESULT) == brute_force(rows, 50)
 
 
 @pytest.mark.parametrize("window", [7, 50])
-def test_removal_is_the_same_across_chunks_and_buckets(spark, monkeypatch, small_keys_are_hot, window):
+def test_removal_is_the_same_across_many_chunks(spark, monkeypatch, small_keys_are_hot, window):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_CHUNK", 1)
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 40_000)
     rows = odd_corpus(window)
@@ -66,9 +68,15 @@ def test_removal_is_the_same_across_chunks_and_buckets(spark, monkeypatch, small
     assert values(result, *RESULT) == brute_force(rows, window)
 
 
+def test_a_hit_grows_until_the_words_differ():
+    found = extend_hits(b"x a b c d y f g".split(), 1, [2, 3, 6], b"a b c d e f g h")
+    assert found.T.tolist() == [[1, 5], [6, 8]]
+
+
 def test_spans_are_the_maximal_repeats(spark):
     rows = [doc(1, "a b c d e f g h"), doc(2, "x b c d e y z f g h")]
-    spans = dict(remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "spans").collect())
+    result = remove_repeated_passages(documents(spark, rows), 3)
+    spans = dict(result.select("doc_id", "spans").collect())
     assert spans == {1: [], 2: [(1, 5), (7, 10)]}
 
 

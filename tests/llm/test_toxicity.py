@@ -70,7 +70,7 @@ def test_scores_are_normalised_by_length_and_defined_for_odd_rows(spark):
 
 def test_a_learned_stem_catches_unseen_forms_and_no_mere_lookalikes(spark):
     rude = [doc(n, f"{prose(80, n)} grumb{'aeiou'[n % 5]}x grumb{'bcd'[n % 3]}") for n in range(20)]
-    docs = documents(spark, rude + [doc(n, prose(80, n)) for n in range(20, 100)] + [doc(100, None)])
+    docs = documents(spark, [*rude, *[doc(n, prose(80, n)) for n in range(20, 99)], doc(99, None)])
     labels = [{"doc_id": n, "toxic": int(n < 20)} for n in range(102)]
     labels += [{"doc_id": None, "toxic": 1}, {"doc_id": 50, "toxic": None}, labels[0]]
 

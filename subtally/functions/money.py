@@ -75,9 +75,8 @@ class Money:
         """Converted at a rate; unknown if either is."""
         amount = self.exact.cast("double")
         estimate = amount * rate.exact.cast("double")
-        product = F.coalesce(
-            *[self.exact.try_cast(left) * rate.exact.try_cast(right) for left, right in FACTOR_TYPES]
-        )
+        ways = [self.exact.try_cast(own) * rate.exact.try_cast(its) for own, its in FACTOR_TYPES]
+        product = F.coalesce(*ways)
         fits = (F.abs(estimate) < EXACT_PRODUCTS) & product.isNotNull()
         rough = F.when(fits, 0.0).otherwise(estimate)
         return Money(

@@ -63,7 +63,7 @@ def _set_aside(draft: Draft, late: DataFrame) -> None:
 
 
 def _divide_raw_rows(draft: Draft, landing: Tables, feed: Feed, late: DataFrame) -> None:
-    """Add the landed rows to the raw history, but hold back those that would change a late event."""
+    """Add the landed rows to the raw history, except those that would change a late event."""
     waiting = late.where(F.col("wins") & (F.col("platform") == feed.platform))
     # In a struct, a null id matches itself.
     waiting = waiting.select(F.struct("event_id").alias("event"), F.lit(True).alias("waits"))

@@ -86,7 +86,9 @@ ACCOUNT_STATES = Table.of(
     renewal_period=TEXT,
     paid_through_month=INSTANT,
 )
-_STORED_STATES = Table.of(ACCOUNT_STATES.name, REPLACED_STATES, **ACCOUNT_STATES.types, write_id=LONG)
+_STORED_STATES = Table.of(
+    ACCOUNT_STATES.name, REPLACED_STATES, **ACCOUNT_STATES.types, write_id=LONG
+)
 _STATE_ORDER = ["customer_uuid"]
 
 PLATFORM_WATERMARKS = Table.of("watermarks", platform=TEXT, watermark=INSTANT)

@@ -203,7 +203,8 @@ def distinct_versions(table: DataFrame, key: str) -> DataFrame:
     repeated = materialize(repeated.select(key), "repeated-keys")
     versions = materialize(_count_copies(look_up(table, repeated, [key], "left_semi")), "versions")
     counts = versions.groupBy(key).agg(F.count("*").alias("versions"))
-    return join_salted(versions, counts, [key], "inner").select(*table.columns, "copies", "versions")
+    joined = join_salted(versions, counts, [key], "inner")
+    return joined.select(*table.columns, "copies", "versions")
 
 
 def duplicate_row_count(table: DataFrame) -> DataFrame:

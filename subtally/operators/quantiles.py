@@ -41,4 +41,5 @@ def exact_quantiles(
     memory; this ranks them across the cluster.
     """
     ranked = ranked_values(rows.where(F.col(value).isNotNull()), keys, value)
-    return ranked.groupBy(*keys).agg(*[quantile(value, p).alias(name) for name, p in shares.items()])
+    quantiles = [quantile(value, share).alias(name) for name, share in shares.items()]
+    return ranked.groupBy(*keys).agg(*quantiles)

@@ -45,7 +45,9 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each group; null keys form a group."""
     first = top_per_group(with_key_hash(rows, keys), ["key_hash", *keys], order, 1)
     return first.drop("rank_no", "key_hash")

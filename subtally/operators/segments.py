@@ -51,7 +51,7 @@ def _settled_share(assigned: DataFrame) -> float:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means on weighted points, ever more patiently, until all segments are used and settled."""
+    """Run weighted k-means, ever more patiently, until all segments are used and settled."""
     vectors = points.withColumn("features", array_to_vector("point"))
     for start in itertools.count():
         # Each seeding step finds at least one new point, however close together they lie.

@@ -62,9 +62,8 @@ def read_csv_rows(
     """
     if multi_line is None:
         multi_line = _any_line(spark, location, F.regexp_count("value", F.lit('"')) % 2 == 1)
-    rows = spark.read.csv(
-        location, header=True, enforceSchema=False, escape='"', multiLine=multi_line, mode="FAILFAST"
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    rows = reader.csv(location, multiLine=multi_line)
     return require_columns(rows, table)
 
 

@@ -63,7 +63,8 @@ def seen_before(tables: Tables, attempts: DataFrame) -> DataFrame:
     The stored rows stream past the batch, so they are not shuffled unless the batch is large too.
     """
     time = F.col("event_timestamp")
-    spans = attempts.groupBy(month_label(time)).agg(*[F.unix_micros(f(time)) for f in (F.min, F.max)])
+    micros = F.unix_micros(time)
+    spans = attempts.groupBy(month_label(time)).agg(F.min(micros), F.max(micros))
     months, spanned = [], F.lit(False)
     for month, first, last in spans.collect():
         months.append(month)

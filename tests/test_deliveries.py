@@ -62,7 +62,7 @@ def test_mutated_json_bodies_are_judged_as_by_a_strict_parser(spark):
     def mutated():
         body = good
         for _ in range(chance.randrange(1, 3)):
-            place = chance.choice([0, len(body), chance.randrange(len(body)), chance.randrange(len(body))])
+            place = chance.choice([0, len(body), *[chance.randrange(len(body)) for _ in range(2)]])
             body = body[:place] + chance.choice(scraps) + body[place + chance.randrange(2) :]
         return body
 
@@ -76,7 +76,8 @@ def test_mutated_json_bodies_are_judged_as_by_a_strict_parser(spark):
 
     bodies = sorted({mutated() for _ in range(4_000)})
     expected = [strict_events(body) for body in bodies]
-    malformed = {body for body, error in errors(spark, FEED_A, bodies).items() if "JSON" in str(error)}
+    verdicts = errors(spark, FEED_A, bodies)
+    malformed = {body for body, error in verdicts.items() if "JSON" in str(error)}
     assert malformed == {body for body, events in zip(bodies, expected) if events is None}
     drifting = set(values(schema_drift(deliveries(spark, bodies), FEED_A), "delivery_id"))
     assert drifting == {(number,) for number, events in enumerate(expected) if events}

@@ -59,7 +59,8 @@ def test_finished_graph_passes_are_freed(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
     chain = spark.range(6).select("id", F.col("id") + 1)
-    results = connected_components(chain.toDF("one", "other")), trace_origins(chain.toDF("node", "parent"))
+    results = [connected_components(chain.toDF("one", "other"))]
+    results.append(trace_origins(chain.toDF("node", "parent")))
     assert len(set(scratch.iterdir()) - before) == 2
     assert [result.count() for result in results] == [7, 6]
 

@@ -116,7 +116,7 @@ def test_a_merge_leaves_every_table_as_a_rebuild_would(spark, tmp_path, nothing_
 
 def test_a_merge_writes_in_proportion_to_its_batch(spark, tmp_path, landing, monkeypatch, capsys):
     months = [f"{year}-{month:02}" for year in (2024, 2025) for month in range(1, 13)]
-    history = landing(*[a_row(f"{month}/{n}", f"{month}-10") for month in months for n in range(50)])
+    history = landing(*[a_row(f"{each}/{n}", f"{each}-10") for each in months for n in range(50)])
     run_transformations(spark, history.location, str(tmp_path / "warehouse"))
     warehouse = TableStore(spark, str(tmp_path / "warehouse"))
     before = warehouse.locations(UNIFIED_EVENTS)
@@ -134,7 +134,8 @@ def test_a_merge_writes_in_proportion_to_its_batch(spark, tmp_path, landing, mon
     assert spark.read.parquet(*after[24:]).count() == 24
     assert warehouse.read(schemas.REPLACED_EVENTS).count() == 24
     assert values(spark.table("monthly_report"), "mrr_eur") == [(497.0,)] * 24
-    scans = re.findall(r"Location: .*/unified_events/.*\n(?:.+\n)*?ReadSchema: (.*)", capsys.readouterr().out)
+    plans = capsys.readouterr().out
+    scans = re.findall(r"Location: .*/unified_events/.*\n(?:.+\n)*?ReadSchema: (.*)", plans)
     assert [scan.count(":") for scan in scans] == [5]
 
 
@@ -180,7 +181,8 @@ def test_the_watermark_takes_new_events_once_and_sets_the_rest_aside(spark, tmp_
     assert set_aside == {"level": False, "timeless": False, "moved": True, "new": True}
 
     def events_after_rebuild():
-        return sum(count for (count,) in values(finish_run(spark, warehouse.location).report, "acquisitions"))
+        report = finish_run(spark, warehouse.location).report
+        return sum(count for (count,) in values(report, "acquisitions"))
 
     assert events_after_rebuild() == 3
     admitted = admit_late_events(TableStore(spark, warehouse.location))

@@ -110,7 +110,8 @@ def test_bulk_csv_is_bound_by_name_and_bad_rows_keep_their_text(spark, tmp_path)
 
 def test_bulk_csv_may_hold_quoted_line_breaks(spark, tmp_path):
     path, landing = tmp_path / "bulk.csv", TableStore(spark, str(tmp_path / "landing"))
-    path.write_text(csv_body([b_row("e", "2026-01-01 09:00", utm_campaign="two\nlines")]), newline="")
+    row = b_row("e", "2026-01-01 09:00", utm_campaign="two\nlines")
+    path.write_text(csv_body([row]), newline="")
     land_bulk_files(landing, str(path), FEED_B)
     assert values(landing.read(FEED_B.raw), "id", "utm_campaign") == [("e", "two\nlines")]
 

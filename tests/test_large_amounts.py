@@ -86,7 +86,8 @@ def test_every_money_query_shows_the_largest_term(spark, tmp_path):
     }
 
     def largest(name):
-        return QUERIES[name](spark.newSession(), data_dir).selectExpr(f"max({figures[name]})").first()[0]
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result.selectExpr(f"max({figures[name]})").first()[0]
 
     with ThreadPoolExecutor(5) as pool:
         found = dict(zip(figures, pool.map(largest, figures)))

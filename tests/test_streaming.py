@@ -150,7 +150,7 @@ def test_deliveries_flow_on_into_the_report_of_a_built_warehouse(spark, job):
 
 
 def test_a_rebuild_keeps_the_events_that_a_stream_merged(spark, job, tmp_path):
-    history = write_dataset(tmp_path / "history", {schemas.RAW_A_EVENTS: [a_row("old", "2025-01-01")]})
+    history = write_dataset(tmp_path / "old", {schemas.RAW_A_EVENTS: [a_row("old", "2025-01-01")]})
     run_transformations(spark, history, job.warehouse_location)
     write_dataset(job.input_location, {schemas.RAW_A_EVENTS: [a_row("new", "2025-01-02")]})
 

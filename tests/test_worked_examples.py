@@ -48,8 +48,10 @@ TABLES = {
         rate_row("2025-01-01", "usd", 0.9),
         rate_row("2025-02-01", "USD", 0.5),
     ],
-    schemas.FEED_A_PAYLOADS: [delivery(1, "{}"), delivery(2, "{}", "2026-01-02"), delivery(3, "[]")],
-    schemas.RATE_FILES: [delivery(1, "date,currency,rate_to_eur\n2025-02-01,USD,0.6\n2025-03-01,USD,0.7")],
+    schemas.FEED_A_PAYLOADS: [delivery(1, "{}"), delivery(2, "{}", "2026-01-02"), delivery(3, "")],
+    schemas.RATE_FILES: [
+        delivery(1, "date,currency,rate_to_eur\n2025-02-01,USD,0.6\n2025-03-01,USD,0.7")
+    ],
 }
 
 # For each query: the rows to look at, the columns to look at, and what they must hold.
@@ -163,7 +165,11 @@ EXPECTED = {
     "report_growth": (
         "country = 'DE'",
         "report_month net_additions mrr_eur month_ratio year_ratio ytd_mrr_eur",
-        [(JAN, 2, 20, None, None, 20), (FEB, -1, 15, 0.75, None, 35), (MAR, 1, 25, 5 / 3, None, 60)],
+        [
+            (JAN, 2, 20, None, None, 20),
+            (FEB, -1, 15, 0.75, None, 35),
+            (MAR, 1, 25, 5 / 3, None, 60),
+        ],
     ),
     "rate_backfill": (
         "true",
@@ -257,7 +263,8 @@ def test_a_backfill_republishes_the_report_without_rebuilding_the_events(spark,
     assert warehouse.read(schemas.RAW_RATES).count() == 5
     assert values(warehouse.read(schemas.CLEAN_RATES), "rate_to_eur") == [(0.6,), (0.7,), (1.0,)]
     assert warehouse.folders(schemas.UNIFIED_EVENTS) == event_folders
-    assert values(spark.table("monthly_report").where(f"platform = '{B}'"), "mrr_eur") == [(6,), (7,)]
+    in_dollars = spark.table("monthly_report").where(f"platform = '{B}'")
+    assert values(in_dollars, "mrr_eur") == [(6,), (7,)]
 
 
 def test_the_fact_table_replaces_the_last_one(spark, quarter, tmp_path):

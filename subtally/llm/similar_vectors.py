@@ -3,19 +3,24 @@
 Equal vectors are folded into one that carries their number. The vectors in a filter are compared by
 matrix products, in tiles of bounded size. A tile returns one row per linked vector, never pairs. A
 pair counts only in the first filter that it shares, so the tiles' counts simply add up.
+
+A flood of near copies would still fill many tiles. So the vectors within half the linking angle of
+a crowded filter's centre form a *core*. By the triangle inequality they are all linked with each
+other, so they are counted at once, and compared only with the vectors outside it.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.cap_filters import CapFilters, design_filters
 from subtally.llm.components import smallest_linked, smallest_reachable
-from subtally.llm.tasks import Chunk, map_chunks, map_groups, workspace
+from subtally.llm.tasks import Chunk, map_chunks, map_groups, map_rows, workspace
 from subtally.operators.joins import look_up
 from subtally.operators.reshaping import stack
 from subtally.storage.scratch import materialize
@@ -24,6 +29,13 @@ from subtally.storage.scratch import materialize
 VECTORS_PER_FILTER = 128
 VECTORS_PER_BLOCK = 512
 
+# A core's members are this much closer to its centre than they must be, to outweigh rounding.
+CORE_MARGIN = 1e-9
+
+DIGEST = "digest struct<high:long, low:long>"
+CAP = ("dimension", "filter")
+CORE = ("dimension", "core")
+
 
 def _stack_scaled(vectors: Sequence) -> np.ndarray:
     """The vectors as doubles, scaled by powers of two so that their squares cannot overflow."""
@@ -31,6 +43,11 @@ def _stack_scaled(vectors: Sequence) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: Sequence) -> np.ndarray:
+    matrix = _stack_scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _decode(filters: CapFilters, precision: str, books: dict, chunk: Chunk) -> Iterator[tuple]:
     by_dimension = defaultdict(list)
     for row in chunk:
@@ -40,9 +57,8 @@ def _decode(filters: CapFilters, precision: str, books: dict, chunk: Chunk) -> I
             books.clear()
             books[dimension] = filters.codebooks(dimension)
         vectors = np.array([row[-1] for row in rows], precision)
-        units = _stack_scaled(vectors)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        for row, vector, passed in zip(rows, vectors, filters.passed(units, books[dimension])):
+        all_passed = filters.passed(_units(vectors), books[dimension])
+        for row, vector, passed in zip(rows, vectors, all_passed):
             yield *row[:-1], dimension, vector.tobytes(), passed, passed.astype("<i8").tobytes()
 
 
@@ -58,7 +74,7 @@ def _met_before(earlier: Sequence[bytes]) -> np.ndarray:
 
 
 def _compare_tile(threshold: float, precision: str, rows: Chunk) -> Iterator[tuple]:
-    _, _, low, high, blocks, digests, nodes, copies, vectors, earlier = zip(*rows)
+    _, _, low, high, blocks, digests, nodes, copies, cores, vectors, earlier = zip(*rows)
     matrix = _stack_scaled(np.frombuffer(b"".join(vectors), precision).reshape(len(rows), -1))
     squares = np.einsum("ij,ij->i", matrix, matrix)
     left, right = (np.flatnonzero(np.array(blocks) == block[0]) for block in (low, high))
@@ -66,7 +82,9 @@ def _compare_tile(threshold: float, precision: str, rows: Chunk) -> Iterator[tup
     close = np.zeros((len(rows), len(rows)), bool)
     close[np.ix_(left, right)] = cosines >= threshold
     close |= close.T
-    np.fill_diagonal(close, False)
+    # A vector without a core counts as one of its own, which also clears the diagonal.
+    cores = np.array([-1 - each if core is None else core for each, core in enumerate(cores)])
+    close &= cores[:, None] != cores
 
     members = np.flatnonzero(close.any(axis=1))
     new = close[np.ix_(members, members)] & ~_met_before([earlier[each] for each in members])
@@ -77,22 +95,103 @@ def _compare_tile(threshold: float, precision: str, rows: Chunk) -> Iterator[tup
             yield digests[member], nodes[member], nodes[leader], count
 
 
-def _tiles(decoded: DataFrame) -> DataFrame:
-    """Send each vector to its filters. A crowded one is cut into blocks, and each two meet once."""
-    cap = ["dimension", "filter"]
+def _as_unit(precision: str, digest: dict, dimension: int, core: int, vector: bytes) -> tuple:
+    return digest, dimension, core, _units([np.frombuffer(vector, precision)])[0]
+
+
+def _find_cores(
+    decoded: DataFrame, crowded: DataFrame, threshold: float, precision: str
+) -> DataFrame:
+    """The ``core`` of each ``digest`` that lies near the centre of its most crowded filter."""
+    members = decoded.select("digest", "dimension", F.explode("filters").alias("filter"))
+    choices = look_up(members, crowded, CAP, "inner").groupBy("digest")
+    choices = choices.agg(F.max(F.struct("count", "filter"))["filter"].alias("core"))
+    units = map_rows(
+        choices.join(decoded, "digest").select("digest", *CORE, "vector"),
+        partial(_as_unit, precision),
+        f"{DIGEST}, dimension int, core long, unit array<double>",
+    )
+    units = materialize(units, "crowd-members")
+    centres = (
+        units.select(*CORE, F.posexplode("unit").alias("axis", "value"))
+        .groupBy(*CORE, "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(*CORE)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + CORE_MARGIN
+    is_inside = dot("unit", "centre") > half_angle_cosine * F.sqrt(dot("centre", "centre"))
+    inside = look_up(units, materialize(centres, "centres"), CORE).where(is_inside)
+    return inside.select("digest", "core")
+
+
+def _block_counts(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded filter's ``main`` core, and its number of blocks ``inside`` and ``outside``."""
+    in_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0)
+    sizes = look_up(members.select(*CAP, "core"), crowded, CAP, "left_semi").groupBy(*CAP, "core")
+    return (
+        sizes.count()
+        .groupBy(*CAP)
+        .agg(
+            F.max_by("core", in_core).alias("main"),
+            F.ceil(F.max(in_core) / VECTORS_PER_BLOCK).alias("inside"),
+            F.ceil((F.sum("count") - F.max(in_core)) / VECTORS_PER_BLOCK).alias("outside"),
+        )
+    )
+
+
+def _tiles(decoded: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Send each vector to its filters. A crowded one is cut into blocks, and each two meet once.
+
+    The blocks of its main core are numbered last, and do not meet each other.
+    """
     members = decoded.select("*", F.posexplode("filters").alias("turn", "filter"))
     members = members.withColumn("earlier", F.substring("packed_filters", 1, 8 * F.col("turn")))
-    sizes = members.groupBy(*cap).agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded-filters")
-    carried = ["digest", "node", "copies", "vector", "earlier"]
+    counts = materialize(_block_counts(members, crowded), "block-counts")
+    carried = ["digest", "node", "copies", "core", "vector", "earlier"]
+    is_inside = F.col("core") == F.col("main")
+    draw, outside = F.xxhash64("digest"), F.col("outside")
+    block = F.when(is_inside, outside + F.pmod(draw, "inside")).otherwise(F.pmod(draw, outside))
+    partners = F.when(is_inside, outside).otherwise(outside + F.col("inside"))
     dealt = (
-        look_up(members.select(*cap, *carried), crowded, cap)
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        look_up(members.select(*CAP, *carried), counts, CAP)
+        .fillna({"inside": 0, "outside": 1})
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
     )
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return dealt.select(*cap, low.alias("low"), high.alias("high"), "block", *carried)
+    return dealt.select(*CAP, low.alias("low"), high.alias("high"), "block", *carried)
+
+
+def _links_within_cores(decoded: DataFrame) -> DataFrame:
+    members = decoded.where("core is not null").select("digest", "node", "copies", *CORE)
+    cores = members.groupBy(*CORE).agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    joined = look_up(members, materialize(cores, "cores"), CORE)
+    return joined.selectExpr("digest", "node as one", "other", "rows - copies as links")
+
+
+def _links(decoded: DataFrame, threshold: float, precision: str) -> DataFrame:
+    """Edges ``(one, other)`` that span all links, with ``links`` that add up per ``digest``."""
+    sizes = decoded.select("dimension", F.explode("filters").alias("filter")).groupBy(*CAP).count()
+    crowded = materialize(sizes.where(F.col("count") > VECTORS_PER_BLOCK), "crowded-filters")
+    if crowded.isEmpty():
+        decoded, proven = decoded.withColumn("core", F.lit(None).cast("long")), []
+    else:
+        cores = _find_cores(decoded, crowded, threshold, precision)
+        decoded = materialize(decoded.join(cores, "digest", "left"), "decoded")
+        proven = [_links_within_cores(decoded)]
+    compared = map_groups(
+        _tiles(decoded, crowded),
+        [*CAP, "low", "high"],
+        partial(_compare_tile, threshold, precision),
+        f"{DIGEST}, one long, other long, links long",
+    )
+    return stack([compared, *proven])
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
@@ -125,7 +224,7 @@ def find_similar_vectors(
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     precision = "<f4" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "<f8"
-    rows, digest = _with_digests(embeddings), "digest struct<high:long, low:long>"
+    rows = _with_digests(embeddings)
 
     with workspace(embeddings.sparkSession) as keep:
         share = VECTORS_PER_FILTER / max(embeddings.count(), 1)
@@ -138,20 +237,14 @@ def find_similar_vectors(
         decoded = map_chunks(
             distinct,
             partial(_decode, filters, precision, {}),
-            f"{digest}, node long, copies long, dimension int, vector binary, "
+            f"{DIGEST}, node long, copies long, dimension int, vector binary, "
             "filters array<long>, packed_filters binary",
         )
         decoded = materialize(decoded, "decoded")
-        found = map_groups(
-            _tiles(decoded),
-            ["dimension", "filter", "low", "high"],
-            partial(_compare_tile, threshold, precision),
-            f"{digest}, one long, other long, links long",
-        )
+        found = materialize(_links(decoded, threshold, precision), "vector-links")
         originals = decoded.where("copies > 1").selectExpr(
             "digest", "node as original", "copies - 1 as links"
         )
-        found = materialize(found, "vector-links")
         totals = stack([found, originals]).groupBy("digest")
         totals = totals.agg(F.sum("links").alias("n_links"), F.min("original").alias("other"))
         counted = look_up(rows.drop("vector"), materialize(totals, "link-counts"), ["digest"])

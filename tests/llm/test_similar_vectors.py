@@ -60,7 +60,7 @@ def odd_vectors():
     chain = [centres[0]]
     for _ in range(10):
         chain.append(at_cosine(chain[-1], 0.93, chance))
-    crowd = at_cosine(np.tile(centres[1], (70, 1)), 0.97, chance)
+    crowd = [at_cosine(centres[1], cosine, chance) for cosine in np.linspace(0.999, 0.94, 90)]
     near, far = at_cosine(centres[10:30], 0.9001, chance), at_cosine(centres[30:50], 0.8999, chance)
     vectors = [*centres, *chain[1:], *crowd, *near, *far, *[crowd[0]] * 40, 1e200 * centres[2]]
     vectors = [list(vector) for vector in vectors] + [[1.0, 0.1], [2.0, 0.0], [0.0, 1.0]]
@@ -99,6 +99,22 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     assert values(find_similar_vectors(embeddings(spark, rows))) == brute_force(rows)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "VECTORS_PER_BLOCK", 16)
+    chance, tiles, sizes = np.random.default_rng(3), similar_vectors._tiles, []
+
+    def counted(*arguments):
+        sizes.append((dealt := tiles(*arguments)).count())
+        return dealt
+
+    monkeypatch.setattr(similar_vectors, "_tiles", counted)
+    flood = at_cosine(np.tile(unit(chance.standard_normal(32)), (1_000, 1)), 0.99, chance)
+    result = find_similar_vectors(embeddings(spark, enumerate(flood.tolist())))
+
+    assert set(values(result, "n_links", "component_id")) == {(999, 0)}
+    assert sizes[0] < 100 * len(flood)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert values(find_similar_vectors(embeddings(spark, []))) == []
 

@@ -6,7 +6,7 @@ and to the unified table.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_label
@@ -22,7 +22,7 @@ from subtally.operators.cleaning import (
     newest_first,
     with_version_hash,
 )
-from subtally.operators.joins import join_nulls_equal, rows_with_keys
+from subtally.operators.joins import join_nulls_equal, rows_with_keys, skip_to
 from subtally.operators.rates import clean_rates
 from subtally.operators.reshaping import first_per_group, stack
 from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, REPLACED_EVENTS, STORED_EVENTS
@@ -81,45 +81,46 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return materialize(with_version_hash(newest.select(*EVENT_VERSIONS.columns)), "arrivals")
 
 
-def _tie_winners(tables: Tables, tied: DataFrame, months: set[str]) -> DataFrame:
-    """The keys of the arrivals that beat a different stored version with the same time."""
-    stored = rows_with_keys(tables.read(EVENT_VERSIONS, months), tied.select(*EVENT_KEY))
-    order = [*newest_first(), F.col("stored").isNotNull()]
-    winners = first_per_group(stack([stored, tied]), EVENT_KEY, order).where("stored is not null")
-    return materialize(winners.select(*EVENT_KEY, F.lit(True).alias("wins_tie")), "ties")
+def _break_ties(stored: DataFrame, arrivals: DataFrame, tied: DataFrame) -> DataFrame:
+    """Whether each tied stored version is ``beaten``, by comparing it in full with its arrival."""
+    contenders = rows_with_keys(stack([stored, arrivals]), tied.select(*EVENT_KEY))
+    arrives = F.col("write_id").isNull()
+    rank = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(*newest_first(), arrives))
+    return contenders.withColumn("beaten", rank > 1).where(~arrives)
 
 
-def compare_with_stored(tables: Tables, arrivals: DataFrame) -> DataFrame:
-    """Add to :func:`newest_versions` the ``stored`` version, if any, and whether each one ``wins``.
+def find_rivals(tables: Tables, arrivals: DataFrame) -> DataFrame:
+    """The stored versions of :func:`newest_versions`, and whether each is ``beaten``.
 
     Of the history, this reads the keys, the times, a hash of the rest, and the few columns that
     the kept summaries take back. Whole rows are fetched only for rivals with the very same time.
     """
-    needed = ["event_timestamp", "version_hash", "write_id"]
-    needed += [name for summary in kept_summaries(tables) for name in summary.reads]
-    stored = F.struct(*dict.fromkeys([*EVENT_KEY, *needed])).alias("stored")
-    history = tables.read(STORED_EVENTS).select(*EVENT_KEY, stored)
+    read = [name for summary in kept_summaries(tables) for name in summary.reads]
+    needed = list(dict.fromkeys([*REPLACED_EVENTS.columns, *read]))
+    history = tables.read(STORED_EVENTS).select(*needed, "version_hash")
     if not tables.folders(STORED_EVENTS):
-        return stack([arrivals, history]).withColumn("wins", F.lit(True))
-
-    rivals = materialize(rows_with_keys(history, arrivals.select(*EVENT_KEY)), "rivals")
-    compared = join_nulls_equal(arrivals, rivals, EVENT_KEY, "left")
-    time, stored_time = F.col("event_timestamp"), F.col("stored.event_timestamp")
-    wins = F.col("stored").isNull() | F.coalesce(time > stored_time, time.isNotNull())
-    differs = F.col("version_hash") != F.col("stored.version_hash")
-    tied = compared.where(time.eqNullSafe(stored_time) & differs)
-    if months := partitions_in(tied, _platform_month()):
-        compared = join_nulls_equal(compared, _tie_winners(tables, tied, months), EVENT_KEY, "left")
-        wins |= F.col("wins_tie").isNotNull()
-    return compared.withColumn("wins", wins).drop("wins_tie")
+        return history.withColumn("beaten", F.lit(False))
 
+    new = arrivals.selectExpr(*EVENT_KEY, "event_timestamp new_time", "version_hash new_hash")
+    met = join_nulls_equal(skip_to(history, arrivals, "event_id"), new, EVENT_KEY, "inner")
+    ties = F.expr("new_time <=> event_timestamp and new_hash != version_hash")
+    is_newer = F.expr("coalesce(new_time > event_timestamp, new_time is not null)")
+    rivals = materialize(met.select(*needed, F.when(~ties, is_newer).alias("beaten")), "rivals")
 
-def store_winners(draft: Draft, compared: DataFrame) -> DataFrame:
-    """Store the rows of :func:`compare_with_stored` that win, and return the resulting changes."""
-    winners = compared.where("wins")
-    added = winners.select(*EVENT_VERSIONS.columns, "version_hash", F.lit(1).alias("weight"))
-    beaten = winners.where("stored is not null").select("stored.*", F.lit(-1).alias("weight"))
-    changes = stack([added, beaten])
+    tied = rivals.where("beaten is null")
+    if months := partitions_in(tied, _platform_month()):
+        decided = _break_ties(tables.read(STORED_EVENTS, months), arrivals, tied)
+        decided = materialize(decided.select(rivals.columns), "ties")
+        return stack([rivals.where("beaten is not null"), decided])
+    return rivals
+
+
+def store_winners(draft: Draft, arrivals: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Store the arrivals that have no rival or beat it, and return the resulting changes."""
+    standing = rivals.where("not beaten").select(*EVENT_KEY)
+    winners = join_nulls_equal(arrivals, standing, EVENT_KEY, "left_anti")
+    beaten = rivals.where("beaten").drop("beaten").withColumn("weight", F.lit(-1))
+    changes = stack([winners.withColumn("weight", F.lit(1)), beaten])
     # Summaries see the events as they were, so all tables can be written side by side.
     before = draft.snapshot()
     store = partial(apply_changes, draft, STORED_EVENTS, changes, _platform_month(), _FILE_ORDER)
@@ -136,7 +137,7 @@ def merge_events(draft: Draft, arrivals: DataFrame) -> DataFrame:
     nothing, so merging the same rows again is harmless.
     """
     draft.create_if_absent(STORED_EVENTS)
-    return store_winners(draft, compare_with_stored(draft, arrivals))
+    return store_winners(draft, arrivals, find_rivals(draft, arrivals))
 
 
 def compact_cleaned_layer(draft: Draft) -> None:

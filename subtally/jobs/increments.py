@@ -9,12 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.jobs.cleaned_layer import (
-    compare_with_stored,
-    merge_events,
-    newest_versions,
-    store_winners,
-)
+from subtally.jobs.cleaned_layer import find_rivals, merge_events, newest_versions, store_winners
 from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.summaries import WATERMARKS, start_keeping
 from subtally.operators.cleaning import FEEDS, Feed, all_versions
@@ -58,13 +53,12 @@ def _with_watermark(events: DataFrame, tables: Tables, name: str) -> DataFrame:
 def _set_aside(draft: Draft, late: DataFrame) -> None:
     version = [*EVENT_KEY, "event_timestamp", "version_hash"]
     filed = rows_with_keys(draft.read(LATE_EVENTS).select(*version), late.select(*EVENT_KEY))
-    unfiled = join_nulls_equal(late, filed, version, "left_anti")
-    draft.append(LATE_EVENTS, unfiled.withColumn("already_merged", ~F.col("wins")))
+    draft.append(LATE_EVENTS, join_nulls_equal(late, filed, version, "left_anti"))
 
 
 def _divide_raw_rows(draft: Draft, landing: Tables, feed: Feed, late: DataFrame) -> None:
     """Add the landed rows to the raw history, except those that would change a late event."""
-    waiting = late.where(F.col("wins") & (F.col("platform") == feed.platform))
+    waiting = late.where(~F.col("already_merged") & (F.col("platform") == feed.platform))
     # In a struct, a null id matches itself.
     waiting = waiting.select(F.struct("event_id").alias("event"), F.lit(True).alias("waits"))
     event = F.struct(F.col(feed.id_column).alias("event_id"))
@@ -85,12 +79,16 @@ def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
         draft.create_if_absent(STORED_EVENTS)
         draft.create_if_absent(LATE_EVENTS)
         start_keeping(draft, WATERMARKS)
-        compared = compare_with_stored(draft, _arrivals(landing))
-        events = _with_watermark(compared, draft, "old_watermark")
-        late = events.where(~is_new)
+        arrivals = _arrivals(landing)
+        rivals = find_rivals(draft, arrivals)
+        events = _with_watermark(arrivals, draft, "old_watermark")
+        taken = events.where(is_new).drop("old_watermark")
+        outdated = join_nulls_equal(rivals, taken.select(*EVENT_KEY), EVENT_KEY, "left_semi")
+        events = join_nulls_equal(events, rivals.select(*EVENT_KEY, "beaten"), EVENT_KEY, "left")
+        late = events.where(~is_new).withColumn("already_merged", F.expr("beaten <=> false"))
         with_history = [feed for feed in FEEDS if draft.has(feed.raw)]
         steps = [
-            partial(store_winners, draft, events.where(is_new)),
+            partial(store_winners, draft, taken, outdated),
             partial(_set_aside, draft, late),
             *[partial(_divide_raw_rows, draft, landing, feed, late) for feed in with_history],
         ]
@@ -101,7 +99,7 @@ def load_after_watermark(warehouse: TableStore, landing: Tables) -> DataFrame:
         "event_timestamp",
         "amount",
         is_new.alias("taken"),
-        F.col("stored").isNotNull().alias("already_stored"),
+        F.col("beaten").isNotNull().alias("already_stored"),
         "old_watermark",
         "new_watermark",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_label
-from subtally.functions.money import EUR_VALUE, Money
+from subtally.functions.money import EUR_VALUE, EXACT_AMOUNTS
 from subtally.jobs.partitions import (
     apply_changes,
     compact,
@@ -25,6 +25,7 @@ from subtally.jobs.partitions import (
 from subtally.operators.cleaning import FEEDS
 from subtally.operators.joins import join_nulls_equal, rows_with_keys
 from subtally.operators.lifecycle import LIFECYCLE_INPUT, account_states
+from subtally.operators.rates import with_report_month
 from subtally.operators.report import (
     REPORT_INPUT,
     REPORT_KEY,
@@ -131,11 +132,19 @@ def _rebuild_report(draft: Draft) -> None:
     draft.assign(STORED_REPORT, _write_report(draft, totals))
 
 
-def _rough_months(figures: DataFrame, changes: DataFrame) -> set[str]:
-    """The months with a term too large to be exact."""
-    large = changes.where(Money.of("amount").rough != 0).select("event_timestamp")
-    rough = figures.where("annual_eur_rough != 0").select("report_month")
-    return partitions_in(rough.union(large), month_label("report_month"))
+def _touched_months(changes: DataFrame) -> dict[str, bool]:
+    """The months of the changes, and whether each has an amount too large to be exact."""
+    huge = F.count_if(F.abs("amount") >= EXACT_AMOUNTS) > 0
+    return dict(changes.groupBy(month_label("event_timestamp")).agg(huge).collect())
+
+
+def _write_restated(draft: Draft, stored: DataFrame, changes: DataFrame) -> list[str]:
+    difference = convert_totals(currency_totals(changes, F.col("weight")), draft.read(CLEAN_RATES))
+    months = with_report_month(changes).select("report_month").distinct()
+    restated = join_nulls_equal(stored, months, months.columns, "left_semi")
+    sums = [F.sum(name).alias(name) for name in (*TOTAL_COUNTS, *_UNROUNDED)]
+    totals = stack([restated, difference]).groupBy(*REPORT_KEY).agg(*sums)
+    return _write_report(draft, totals.where(F.col("events") > 0))
 
 
 def _restate_report(draft: Draft, before: Tables, changes: DataFrame) -> None:
@@ -144,21 +153,18 @@ def _restate_report(draft: Draft, before: Tables, changes: DataFrame) -> None:
     The exception is a month with a huge term. Taking that back from a double would leave its
     rounding error behind, so such a month is added up afresh.
     """
-    months, rates = partitions_in(changes, month_label("event_timestamp")), draft.read(CLEAN_RATES)
-    difference = convert_totals(currency_totals(changes, F.col("weight")), rates)
-    if not before.folders(STORED_REPORT, months):
-        draft.extend(STORED_REPORT, _write_report(draft, difference))
-        return
-
-    figures = stack([before.read(STORED_REPORT, months), difference])
-    sums = [F.sum(name).alias(name) for name in (*TOTAL_COUNTS, *_UNROUNDED)]
-    totals = figures.groupBy(*REPORT_KEY).agg(*sums).where(F.col("events") > 0)
-    steps = [partial(_write_report, draft, totals), partial(_rough_months, figures, changes)]
-    folders, rough = run_together(draft.spark, steps)
+    stored = before.read(STORED_REPORT)
+    steps = [
+        partial(_write_restated, draft, stored, changes),
+        partial(_touched_months, changes),
+        partial(partitions_in, stored.where("annual_eur_rough != 0"), month_label("report_month")),
+    ]
+    folders, months, were_rough = run_together(draft.spark, steps)
     draft.extend(STORED_REPORT, folders, dropping=months)
-    if rough:
-        afresh = convert_totals(currency_totals(_events_after(before, changes, rough)), rates)
-        draft.extend(STORED_REPORT, _write_report(draft, afresh), dropping=rough)
+    if rough := [month for month, huge in months.items() if huge or month in were_rough]:
+        totals = currency_totals(_events_after(before, changes, rough))
+        folders = _write_report(draft, convert_totals(totals, draft.read(CLEAN_RATES)))
+        draft.extend(STORED_REPORT, folders, dropping=rough)
     logger.info("Restated %d months of the stored report", len(months))
 
 

@@ -24,16 +24,24 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return joined.drop(*twins.values())
 
 
+def skip_to(rows: DataFrame, wanted: DataFrame, sorted_by: str) -> DataFrame:
+    """Let the scan of a table skip to the ``wanted`` values of its sort column, if they are few.
+
+    Other rows may remain, so a join must follow.
+    """
+    some = [value for (value,) in wanted.select(sorted_by).take(MAX_PUSHED_KEYS + 1)]
+    if len(some) > MAX_PUSHED_KEYS:
+        return rows
+    named = [value for value in some if value is not None]
+    return rows.where(F.col(sorted_by).isin(named) | F.col(sorted_by).isNull())
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large stored table that agree with a row of ``wanted``; null matches null.
 
     The last column of ``wanted`` should be the text by which the table's files are sorted.
     """
-    sorted_by = wanted.columns[-1]
-    some = [value for (value,) in wanted.select(sorted_by).take(MAX_PUSHED_KEYS + 1)]
-    if len(some) <= MAX_PUSHED_KEYS:
-        named = [value for value in some if value is not None]
-        rows = rows.where(F.col(sorted_by).isin(named) | F.col(sorted_by).isNull())
+    rows = skip_to(rows, wanted, wanted.columns[-1])
     return join_nulls_equal(rows, wanted, wanted.columns, "left_semi")
 
 

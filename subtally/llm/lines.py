@@ -9,16 +9,19 @@ into one. And since ``k`` edits leave one of ``k + 1`` pieces of a line intact,
 no piece with another has no neighbour and emits nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, starmap
+from itertools import chain, combinations_with_replacement, islice
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from subtally.llm.documents import DOC_KEY, doc_key, packed, unpacked, utf8
+from subtally.llm.hashing import GOLDEN, mix
 from subtally.llm.tasks import Chunk, map_chunks, workspace
 from subtally.operators.joins import look_up
 from subtally.operators.reshaping import stack
@@ -27,8 +30,8 @@ from subtally.storage.scratch import materialize
 # Where a line stands in the corpus; the smaller place is the earlier line.
 PLACE = (*DOC_KEY, "line_no")
 
-# A long line's variants are made in portions of this many first deletions.
-PORTION = 2048
+# Variants are made, and handed to Spark, in portions of about this many.
+PORTION = 100_000
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
@@ -42,7 +45,7 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     )
 
 
-def _signed_hash(text: str, seed: int = 0) -> int:
+def _signed_hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) - 2**63
 
 
@@ -75,25 +78,73 @@ def _list_lines(edits: int, min_chars: int, ranges: dict, chunk: Chunk) -> Itera
                 yield doc_order, text_hash, line_no, xxh3_128_digest(raw), pieces
 
 
-def _variants(edits: int, digest: bytes, raw: bytes, shared: list[int], portion: int) -> tuple:
-    """Hash one portion of the line's variants, and note the gaps that each one closed.
+def _variants(line: str, edits: int, shared: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of a line's variants: their hashes, and for each the *gaps* that it closed.
 
-    A gap is numbered by its position in the variant, so lines that share a variant need one edit
-    per gap that either has. Deletions that would break every shared piece are left out.
+    With a polynomial hash, a variant costs the same however long the line is. Deleting any
+    character of a run gives the same variant, so a gap is a range of places in the variant, packed
+    as two 32-bit numbers. Deletions that would break every shared piece are left out.
     """
-    line = raw.decode(errors="replace")
+    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+    terms = mix(codes) * np.full(len(codes), GOLDEN, np.uint64).cumprod()
+    prefix = np.concatenate((np.zeros(1, np.uint64), terms.cumsum()))
+    move_left = np.array([pow(GOLDEN, -places, 2**64) for places in range(edits + 1)], np.uint64)
+    bounds = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1], [True])))
     _, starts, ends = zip(*(_piece_ranges(len(line), edits)[piece] for piece in shared))
-    free = [*range(max(starts)), *range(max(max(starts), min(ends)), len(line))]
-    made = [] if portion else [(_signed_hash(line), [])]
-    for first in range(portion * PORTION, min((portion + 1) * PORTION, len(free))):
-        for more in range(edits):
-            for others in combinations(free[first + 1 :] if more else (), more):
-                variant, gaps = line, []
-                for done, position in enumerate((free[first], *others)):
-                    variant = variant[: position - done] + variant[position - done + 1 :]
-                    gaps.append(max((position - done) * edits, gaps[-1] + 1 if gaps else 0))
-                made.append((_signed_hash(variant), gaps))
-    return digest, made
+    free = np.flatnonzero((bounds[:-1] < max(starts)) | (bounds[1:] > min(ends))).tolist()
+
+    yield prefix[-1:], np.empty((1, 0), np.int64)
+    for count in range(1, edits + 1):
+        choices = chain.from_iterable(combinations_with_replacement(free, count))
+        while len(runs := np.fromiter(islice(choices, PORTION * count), np.int64)):
+            runs = runs.reshape(-1, count)
+            same_run = runs[:, :, None] == runs[:, None]
+            left_over = bounds[runs + 1] - bounds[runs] - same_run.sum(axis=2)
+            possible = (left_over >= 0).all(axis=1)
+            deleted = (bounds[runs] + np.tril(same_run, -1).sum(axis=2))[possible]
+            cuts = prefix[deleted] * move_left[:count] - prefix[deleted + 1] * move_left[1:][:count]
+            hashes = prefix[-1:] * move_left[count] + cuts.sum(axis=1)
+            first = deleted - np.arange(count)
+            yield hashes, (first << 32) + first + left_over[possible]
+
+
+def _as_batch(portions: list[tuple[bytes, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    digests, hashes, gaps = zip(*portions)
+    owners = np.repeat(np.arange(len(portions)), [len(each) for each in hashes])
+    offsets = np.append(0, np.array([each.shape[1] for each in gaps])[owners].cumsum())
+    return pa.record_batch(
+        {
+            "digest": pa.array(digests).take(owners),
+            "variant": np.concatenate(hashes).view(np.int64),
+            "gaps": pa.ListArray.from_arrays(offsets, np.concatenate(gaps, axis=None)),
+        }
+    )
+
+
+def _emit_variants(edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    portions, waiting = [], 0
+    for digest, raw, shared in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        for hashes, gaps in _variants(raw.as_py().decode(errors="replace"), edits, shared.as_py()):
+            portions.append((digest.as_py(), hashes, gaps))
+            if (waiting := waiting + len(hashes)) >= PORTION:
+                yield _as_batch(portions)
+                portions, waiting = [], 0
+    if portions:
+        yield _as_batch(portions)
+
+
+def _edits_needed(own: Column, others: Column) -> Column:
+    """One edit per gap of either line, except that two gaps at one place are one substitution."""
+
+    def overlap(one: Column, other: Column) -> Column:
+        first = F.greatest(F.shiftright(one, 32), F.shiftright(other, 32))
+        return first <= F.least(one % 2**32, other % 2**32)
+
+    def pair_off(unpaired: Column, gap: Column) -> Column:
+        partner = F.array_position(F.transform(unpaired, lambda other: overlap(gap, other)), True)
+        return F.filter(unpaired, lambda _, index: index + 1 != partner)
+
+    return F.size(own) + F.size(F.aggregate(own, others, pair_off))
 
 
 def _pick_lines(chunk: Chunk) -> Iterator[tuple]:
@@ -127,15 +178,9 @@ def _equal_variants(suspects: DataFrame, edits: int) -> DataFrame:
     Of the lines with the same variant and gaps, only the earliest is offered as a partner: what
     is close to any of them by that variant is as close to it. So no bucket yields all its pairs.
     """
-    portions = F.explode(F.sequence(F.lit(0), F.floor(F.length("line") / PORTION)))
-    work = suspects.select("digest", "line", "shared", portions.alias("portion"))
-    made = map_chunks(
-        work.repartition("digest", "portion"),
-        partial(starmap, partial(_variants, edits)),
-        "digest binary, made array<struct<variant:long, gaps:array<int>>>",
-        chunk_bytes=PORTION * 64 if edits == 1 else 1,
-    )
-    variants = materialize(made.select("digest", F.inline("made")), "variants")
+    work = suspects.select("digest", "line", "shared").repartition("digest")
+    schema = "digest binary, variant long, gaps array<long>"
+    variants = materialize(work.mapInArrow(partial(_emit_variants, edits), schema), "variants")
     line_id = F.xxhash64("digest")
     shared = variants.groupBy("variant").agg((F.min(line_id) < F.max(line_id)).alias("shared"))
     shared = materialize(shared.where("shared").select("variant"), "shared-variants")
@@ -150,7 +195,7 @@ def _equal_variants(suspects: DataFrame, edits: int) -> DataFrame:
     )
 
     def fits(offer: Column) -> Column:
-        needed = F.size(F.array_union(offer["gaps"], "gaps"))
+        needed = _edits_needed(F.col("gaps"), offer["gaps"])
         return (offer["place"] < F.col("place")) & (needed <= edits)
 
     earlier = F.array_min(F.filter("offers", fits))["digest"].alias("earlier")

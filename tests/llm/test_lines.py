@@ -62,7 +62,7 @@ def test_removal_equals_a_comparison_of_all_pairs(spark, edits, min_chars):
 
 
 def test_odd_rows_and_hot_lines(spark, small_keys_are_hot, nothing_is_broadcast):
-    long, footer = prose(3_000, 1), "all rights reserved"
+    long, footer = prose(60_000, 1), "all rights reserved"
     visitors = [(100 + n, f"you are visitor {chr(0x4E00 + n)}\n{footer}") for n in range(60)]
     cases = [
         (1, f"{long}\n\n\n{footer}", f"{long}\n\n\n{footer}"),
@@ -71,6 +71,7 @@ def test_odd_rows_and_hot_lines(spark, small_keys_are_hot, nothing_is_broadcast)
         (3, "yet\nyes\nyet", "yet"),
         (4, None, None),
         (5, "", ""),
+        (6, "=" * 10**6 + "\n" + "=" * (10**6 + 1) + "\n-" + "=" * 999_999, "=" * 10**6),
         (None, f"{footer}.\nwithout an id", "without an id"),
         (*visitors[0], "you are visitor 一"),
         *[(*visitor, "") for visitor in visitors[1:]],

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.errors import SubtallyError
-from subtally.jobs import increments, restatements, runs, summaries
+from subtally.jobs import bulk, increments, restatements, runs, summaries
 from subtally.jobs.cleaned_layer import compact_cleaned_layer
 from subtally.jobs.ingest import ingest
 from subtally.jobs.quarantine import land_bulk_files
@@ -30,6 +30,8 @@ Options = argparse.Namespace
 
 _SOURCES = {source.name: source for source in SOURCES}
 
+_BULK_LOADS = {"json": bulk.load_json_documents, "csv": bulk.load_csv_exports}
+
 _SUMMARIES = {"report": summaries.REPORT, "accounts": summaries.ACCOUNTS}
 
 _STREAMS = {
@@ -59,6 +61,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to show where there is no --output"},
+    "format": {"choices": _BULK_LOADS},
     "summary": {"choices": _SUMMARIES},
     "stream": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'list'"},
@@ -92,6 +95,11 @@ def _ingest_files(spark: SparkSession, options: Options) -> None:
     land_bulk_files(landing, options.files, _SOURCES[options.source], options.multi_line)
 
 
+def _bulk_load(spark: SparkSession, options: Options) -> None:
+    """Land a platform's history from a folder of exports, listing the files that are unusable."""
+    _BULK_LOADS[options.format](spark, options.files, options.landing, options.strict)
+
+
 def _attach(spark: SparkSession, options: Options) -> None:
     """Add existing raw history to a warehouse without copying it."""
     with TableStore(spark, options.warehouse).update() as draft:
@@ -181,6 +189,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str
     "run": (_run, ["--input", "--landing", "--warehouse", "--mode", "--strict"]),
     "ingest": (_ingest, ["--input", "--landing", "--strict"]),
     "ingest-files": (_ingest_files, ["--source", "--files", "--landing", "--multi-line"]),
+    "bulk-load": (_bulk_load, ["format", "--files", "--landing", "--strict"]),
     "attach": (_attach, ["--input", "--warehouse"]),
     "transform": (_transform, ["--landing", "--warehouse", "--mode", "--strict"]),
     "rebuild": (_rebuild, ["--warehouse", "--strict"]),

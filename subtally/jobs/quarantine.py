@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.schemas import Table
 from subtally.sources.records import Source
 from subtally.sources.text_rows import type_rows
-from subtally.storage.store import TableStore
+from subtally.storage.store import Draft, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -23,16 +23,22 @@ def _reported(quarantined: DataFrame, source: Source) -> DataFrame:
     return quarantined
 
 
-def land_valid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -> DataFrame:
+def store_valid_rows(draft: Draft, text_rows: DataFrame, source: Source) -> DataFrame:
     """Replace a source's landing table with the valid rows, and its quarantine with the others.
 
     Returns the quarantine, where each row has its ``faults`` and the text that was ``sent``.
     """
     typed = type_rows(text_rows, source)
     quarantine = _quarantine_table(source, typed)
+    draft.split(typed, F.size("faults") == 0, source.raw, quarantine)
+    return draft.read(quarantine)
+
+
+def land_valid_rows(landing: TableStore, text_rows: DataFrame, source: Source) -> DataFrame:
+    """:func:`store_valid_rows` as a job of its own."""
     with landing.update() as draft:
-        draft.split(typed, F.size("faults") == 0, source.raw, quarantine)
-    return _reported(landing.read(quarantine), source)
+        quarantined = store_valid_rows(draft, text_rows, source)
+    return _reported(quarantined, source)
 
 
 def land_bulk_files(

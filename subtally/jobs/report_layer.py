@@ -1,7 +1,8 @@
 """The report layer: a SQL view over the cleaned tables, and the audit of what it leaves out.
 
 The view lives in Spark's catalog, so every session of the application sees it, and with a metastore
-every other application too. It follows the warehouse whose cleaned tables were published last.
+every other application too. Of several warehouses with one view name, it follows the one whose
+cleaned tables were published last.
 """
 
 import logging
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from subtally.functions import money
 from subtally.operators import report
 from subtally.schemas import CLEAN_RATES, REPLACED_EVENTS, UNIFIED_EVENTS, Table
+from subtally.storage.folders import Folder
 from subtally.storage.scratch import materialize
-from subtally.storage.store import Tables
+from subtally.storage.store import Tables, TableStore
 
 logger = logging.getLogger(__name__)
 
 REPORT_VIEW = "monthly_report"
 
+_NAME_FILE = "_report_view"
 _view_lock = Lock()
 
 
@@ -66,18 +69,31 @@ def _view_text(warehouse: Tables) -> str:
     )
 
 
-def refresh_report_view(warehouse: Tables) -> None:
+def name_report_view(warehouse: TableStore, name: str) -> None:
+    """Have all jobs publish this warehouse's report under another name than ``REPORT_VIEW``."""
+    Folder(warehouse.spark, warehouse.location).create_text(_NAME_FILE, name)
+    refresh_report_view(warehouse)
+
+
+def report_view_of(warehouse: TableStore) -> str:
+    """The name of a warehouse's view, quoted for SQL."""
+    root = Folder(warehouse.spark, warehouse.location)
+    name = root.read_text(_NAME_FILE) if root.exists(_NAME_FILE) else REPORT_VIEW
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def refresh_report_view(warehouse: TableStore) -> None:
     """Point the view at a warehouse's cleaned tables, if it has both events and rates.
 
     This happens by itself whenever they are published. Only an application that has no metastore,
     and did not write the warehouse, needs to call it.
     """
     if warehouse.has(UNIFIED_EVENTS) and warehouse.has(CLEAN_RATES):
-        spark = warehouse.spark
+        spark, view = warehouse.spark, report_view_of(warehouse)
         with _view_lock:
             # Unlike replacing it, altering the view leaves no moment in which it is missing.
-            verb = "ALTER" if spark.catalog.tableExists(REPORT_VIEW) else "CREATE"
-            spark.sql(f"{verb} VIEW {REPORT_VIEW} AS\n{_view_text(warehouse)}")
+            verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+            spark.sql(f"{verb} VIEW {view} AS\n{_view_text(warehouse)}")
 
 
 def read_report(warehouse: Tables) -> DataFrame:
@@ -100,6 +116,8 @@ def audited_report(warehouse: Tables) -> DataFrame:
     return report.in_report_order(report.report_from_totals(totals, rates))
 
 
-def query_report(spark: SparkSession, limit: int = report.DEFAULT_PREVIEW_ROWS) -> DataFrame:
+def query_report(
+    spark: SparkSession, limit: int = report.DEFAULT_PREVIEW_ROWS, view: str = REPORT_VIEW
+) -> DataFrame:
     """The first rows of the published report view, numbered in report order."""
-    return report.preview(spark.table(REPORT_VIEW), limit)
+    return report.preview(spark.table(view), limit)

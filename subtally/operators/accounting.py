@@ -1,11 +1,21 @@
-"""Billed money as accountants need it: recognised over time, and with its tax."""
+"""Billed money as accountants need it: recognised over time, with its tax, and while unpaid."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_number, numbered_month_start, quarter_start
 from subtally.functions.money import Money, total
-from subtally.functions.vocabulary import CANCELLED, is_payment, is_type, months_paid
+from subtally.functions.vocabulary import (
+    CANCELLED,
+    COMPLETED,
+    has_status,
+    is_payment,
+    is_type,
+    months_paid,
+)
+from subtally.operators.cleaning import JSON_FEED, newest_as_sent
 from subtally.operators.rates import RATE_KEY, attach_rate_to_totals, with_report_month
 
 
@@ -66,3 +76,54 @@ def tax_by_country(events: DataFrame, rates: DataFrame) -> DataFrame:
             Money.column("tax").at(Money.of(rate)).map(total).value().alias("tax_eur"),
         )
     )
+
+
+def _open_months(raw_a: DataFrame) -> DataFrame:
+    """Each id's latest row in every ``month`` that ends before the id completes."""
+    rows = raw_a.dropna(subset=["event_id", "event_timestamp"]).withColumns(
+        {"month": month_number("event_timestamp"), "status": F.upper("processing_status")}
+    )
+    completions = rows.where(has_status(COMPLETED)).groupBy("event_id")
+    completions = completions.agg(F.min("month").alias("completed_in"))
+    unfinished = replace(JSON_FEED, counts=lambda: ~has_status(COMPLETED))
+    columns = ["event_id", "month", "status", "event_type", "currency", "amount"]
+    months = Window.partitionBy("event_id").orderBy("month")
+    until = F.least(F.lead("month").over(months) - 1, F.col("completed_in") - 1, "final_month")
+    return (
+        newest_as_sent(rows, unfinished, columns, per=["month"])
+        .join(completions, "event_id", "left")
+        .withColumn("final_month", rows.agg(F.max("month")).scalar())
+        .withColumns({"opened_in": F.first("month").over(months), "until": until})
+        .where("month <= until")
+        .withColumn("month", F.explode(F.sequence("month", "until")))
+    )
+
+
+def unsettled_payments(raw_a: DataFrame, rates: DataFrame) -> DataFrame:
+    """The JSON platform's payments that were open at each month's end, by status and age."""
+    ageing = ["report_month", "processing_status", "age_months"]
+    totals = (
+        _open_months(raw_a)
+        .where(is_payment())
+        .groupBy(
+            numbered_month_start("month").alias("report_month"),
+            F.col("status").alias("processing_status"),
+            (F.col("month") - F.col("opened_in")).alias("age_months"),
+            "currency",
+        )
+        .agg(
+            F.count("*").alias("count"),
+            F.count("amount").alias("with_amount"),
+            *Money.of("amount").map(F.sum).named("amount"),
+        )
+    )
+    priced = total(F.when(F.col("rate").isNotNull(), F.col("with_amount")))
+    return (
+        attach_rate_to_totals(totals, rates)
+        .groupBy(*ageing)
+        .agg(
+            F.sum("count").alias("payments"),
+            (F.sum("count") - priced).alias("unpriced_payments"),
+            Money.column("amount").at(Money.of("rate")).map(total).value().alias("amount_eur"),
+        )
+    )

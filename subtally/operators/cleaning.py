@@ -164,7 +164,7 @@ def with_version_hash(versions: DataFrame) -> DataFrame:
     return versions.withColumn("version_hash", F.expr(f"xxhash64({parts})"))
 
 
-def _deciding_columns(columns: Sequence[str]) -> Sequence[str]:
+def deciding_columns(columns: Sequence[str]) -> Sequence[str]:
     """The leading part of the tie-break that settles the values of ``columns``.
 
     Versions that still tie after it agree on all of them. Leaving out the rest keeps the long
@@ -184,16 +184,34 @@ def all_versions(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
 
 
 def clean_feed(
-    raw: DataFrame, feed: Feed, columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns)
+    raw: DataFrame,
+    feed: Feed,
+    columns: Sequence[str] = tuple(UNIFIED_EVENTS.columns),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The newest version of each of a feed's events; null ids form one event.
 
     Rows that do not count are removed first, so a newer failed payment does not hide an older
     completed one. Ask only for the ``columns`` you need: that narrows the one shuffle.
+    With ``per``, an event has a newest version for each value of those further columns.
     """
     rows = _in_common_layout(raw, feed)
-    tie_break = [name for name in _deciding_columns(columns) if name in rows.columns]
-    newest = first_per_group(rows, ["event_id"], newest_first(tie_break))
+    tie_break = [name for name in deciding_columns(columns) if name in rows.columns]
+    newest = first_per_group(rows, ["event_id", *per], newest_first(tie_break))
+    return _translated(newest, feed, columns)
+
+
+def newest_as_sent(
+    raw: DataFrame,
+    feed: Feed,
+    columns: Sequence[str],
+    per: Sequence[str] = (),
+    then: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`clean_feed` that settles on one raw row: ties go by all its columns, and ``then``."""
+    sent = [feed.renames.get(name, name) for name in feed.raw.columns]
+    order = [*newest_first(sent), *then]
+    newest = first_per_group(_in_common_layout(raw, feed), ["event_id", *per], order)
     return _translated(newest, feed, columns)
 
 

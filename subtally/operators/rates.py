@@ -1,5 +1,7 @@
 """Exchange rates: cleaning them, and finding the one that applies to a currency and month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +31,15 @@ def clean_rates(raw_rates: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rates(rates: DataFrame) -> DataFrame:
+def monthly_rates(rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Cleaned rates reduced to one row per currency and month, so that no join on them fans out.
 
     ``rate`` is the latest-dated non-null one. ``quotes`` counts the month's rows,
-    ``usable_quotes`` those with a rate, and ``rate_sum`` adds these rates exactly.
+    ``usable_quotes`` those with a rate, and ``rate_sum`` adds these rates exactly. ``per``
+    names columns that tell several sets of rates apart.
     """
     rate = F.col("rate_to_eur")
-    return rates.groupBy("currency", month_start("date").alias("report_month")).agg(
+    return rates.groupBy("currency", month_start("date").alias("report_month"), *per).agg(
         F.max_by(rate, F.when(rate.isNotNull(), F.col("date"))).alias("rate"),
         F.count("*").alias("quotes"),
         F.count(rate).alias("usable_quotes"),

@@ -48,12 +48,14 @@ def lifecycle_event_count() -> Column:
     return F.col("acquisitions") + F.col("renewals") + F.col("cancellations")
 
 
-def currency_totals(events: DataFrame, weight: Column | None = None, **also: Column) -> DataFrame:
+def currency_totals(
+    events: DataFrame, weight: Column | None = None, per: Sequence[str] = (), **also: Column
+) -> DataFrame:
     """The report's counts, and ``annual_amount``, per report row and currency.
 
     A cancellation is worth 0; any other event its annualised amount. ``priced_events`` counts
     those whose worth is known. Each event counts ``weight`` times, so -1 takes one back.
-    ``also`` names further aggregates to gather in the same pass.
+    ``per`` names further columns to group by, and ``also`` further aggregates to gather.
     """
     weight = F.lit(1) if weight is None else weight
     worth = F.when(is_type(CANCELLED), 0.0).otherwise(F.col("amount") * weight)
@@ -65,7 +67,7 @@ def currency_totals(events: DataFrame, weight: Column | None = None, **also: Col
     return (
         with_report_month(events)
         .withColumnRenamed("country_code", "country")
-        .groupBy(*REPORT_KEY, "currency")
+        .groupBy(*REPORT_KEY, "currency", *per)
         .agg(
             F.sum(weight).alias("events"),
             count_of(worth.isNotNull()).alias("priced_events"),
@@ -81,19 +83,20 @@ def annual_eur(rate: Money) -> list[Column]:
     return Money.column("annual_amount").at(rate).map(F.sum).named("annual_eur")
 
 
-def convert_totals(totals: DataFrame, rates: DataFrame) -> DataFrame:
+def convert_totals(totals: DataFrame, rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`currency_totals` into counts and ``annual_eur`` per report row.
 
     An event counts once for each usable rate of its currency and month: not at all without one,
     and twice in a month that is quoted on two dates. EUR counts at least once, always at 1.
+    With ``per``, columns of both frames, there is a report for each of their values.
     """
     eur_times = F.when(F.col("currency") == EUR, F.coalesce("quotes", F.lit(1)))
     times = F.coalesce(eur_times, "usable_quotes")
     rate = Money(F.coalesce(eur_times, "rate_sum"), F.coalesce(eur_times * 0.0, "rate_sum_rough"))
     return (
-        totals.join(monthly_rates(rates), RATE_KEY, "left")
+        totals.join(monthly_rates(rates, per), [*RATE_KEY, *per], "left")
         .where(times > 0)
-        .groupBy(*REPORT_KEY)
+        .groupBy(*REPORT_KEY, *per)
         .agg(
             *[F.sum(F.col(name) * times).alias(name) for name in TOTAL_COUNTS],
             *annual_eur(rate),

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs.cleaned_layer import rebuild_cleaned_layer, store_clean_rates
-from subtally.jobs.ingest import ingest
+from subtally.jobs.ingest import delivery_log, ingest
 from subtally.jobs.raw_layer import attach_history
-from subtally.jobs.report_layer import refresh_report_view
+from subtally.jobs.report_layer import REPORT_VIEW, name_report_view, refresh_report_view
 from subtally.jobs.summaries import Summary, start_keeping
 from subtally.operators.cleaning import unify
+from subtally.operators.joins import look_up
 from subtally.operators.rates import clean_rates
 from subtally.operators.report import REPORT_INPUT
+from subtally.operators.reshaping import stack
 from subtally.schemas import (
     CLEAN_RATES,
     EVENT_VERSIONS,
@@ -24,7 +27,7 @@ from subtally.schemas import (
     Table,
 )
 from subtally.session import run_together
-from subtally.sources.records import Source
+from subtally.sources.records import SOURCES, Source
 from subtally.storage.scratch import new_location
 from subtally.storage.store import TableStore
 
@@ -50,7 +53,12 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_location(spark, label))
 
 
-def report_tables(spark: SparkSession, data_dir: str) -> TableStore:
+def give_own_view(warehouse: TableStore) -> None:
+    """Name a new warehouse's view so that no job on another warehouse can re-point it."""
+    name_report_view(warehouse, f"{REPORT_VIEW}_{uuid4().hex}")
+
+
+def report_tables(spark: SparkSession, data_dir: str, own_view: bool = False) -> TableStore:
     """Stored cleaned tables with the report view on them.
 
     A warehouse has its own. Raw input is cleaned into a new store, with the report's columns only.
@@ -60,6 +68,8 @@ def report_tables(spark: SparkSession, data_dir: str) -> TableStore:
         refresh_report_view(data)
         return data
     cleaned = new_store(spark, "report")
+    if own_view:
+        give_own_view(cleaned)
     with cleaned.update() as draft:
 
         def store_events() -> None:
@@ -93,3 +103,15 @@ def clean_and_land(
     land = partial(ingest, spark, data_dir, new_location(spark, "landing"), sources)
     _, landing = run_together(spark, [clean, land])
     return warehouse, landing.tables
+
+
+def rows_with_origin(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each source's history and delivered rows; the latter say where and when they arrived."""
+    data = Dataset(spark, data_dir)
+    landing = ingest(spark, data_dir, new_location(spark, "landing")).tables
+
+    def delivered(source: Source) -> DataFrame:
+        times = landing.read(delivery_log(source)).select("delivery_id", "received_at")
+        return look_up(landing.read(source.landing), times, ["delivery_id"])
+
+    return [stack([data.read(source.raw), delivered(source)]) for source in SOURCES]

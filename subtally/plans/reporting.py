@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.jobs.report_layer import audited_report, query_report, warn_of_dropped_events
+from subtally.jobs.report_layer import (
+    audited_report,
+    query_report,
+    report_view_of,
+    warn_of_dropped_events,
+)
 from subtally.operators import accounting, dashboards, rates, report
 from subtally.operators.report import REPORT_INPUT
 from subtally.plans.dataset import Dataset, report_tables
@@ -24,8 +29,7 @@ def report_preview(
     spark: SparkSession, data_dir: str, limit: int = report.DEFAULT_PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows of the published report."""
-    report_tables(spark, data_dir)
-    return query_report(spark, limit)
+    return query_report(spark, limit, report_view_of(report_tables(spark, data_dir, own_view=True)))
 
 
 def dropped_record_count(spark: SparkSession, data_dir: str) -> DataFrame:

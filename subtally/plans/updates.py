@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.jobs.cleaned_layer import rebuild_cleaned_layer
 from subtally.jobs.increments import load_after_watermark, merge_landed_events
 from subtally.jobs.partitions import entering, leaving
+from subtally.jobs.raw_layer import LoadMode, load_raw
+from subtally.jobs.report_layer import report_view_of
 from subtally.jobs.restatements import backfill_rates, roll_back
 from subtally.jobs.summaries import REPORT, STORED_REPORT
 from subtally.operators.joins import join_nulls_equal, rows_with_keys
 from subtally.operators.report import REPORT_FIGURES, REPORT_KEY
-from subtally.operators.reshaping import change_types
-from subtally.plans.dataset import clean_and_land, warehouse_with_history
-from subtally.schemas import EVENT_KEY, UNIFIED_EVENTS
-from subtally.sources.records import EVENT_SOURCES, RATES
+from subtally.operators.reshaping import change_types, stack
+from subtally.plans.dataset import clean_and_land, give_own_view, warehouse_with_history
+from subtally.schemas import EVENT_KEY, RAW_RATES, RAW_TABLES, UNIFIED_EVENTS
+from subtally.sources.records import EVENT_SOURCES, RATES, SOURCES
+from subtally.storage.scratch import materialize
 
 
 def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,21 @@ def batch_rollback(
 ) -> DataFrame:
     """Rebuild the report as if a faulty app release and the latest batches had never arrived."""
     return roll_back(warehouse_with_history(spark, data_dir), faulty_release, last_good_batch)
+
+
+def live_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session sees in the report view after a build, a merge and a rebuild."""
+    warehouse, landing = clean_and_land(spark, data_dir, SOURCES)
+    give_own_view(warehouse)
+    reader, view = spark.newSession(), report_view_of(warehouse)
+
+    def seen(phase: str) -> DataFrame:
+        return materialize(reader.sql(f"SELECT '{phase}' AS phase, * FROM {view}"), phase)
+
+    built = seen("built")
+    merge_landed_events(warehouse, landing)
+    merged = seen("merged")
+    with warehouse.update() as draft:
+        load_raw(draft, landing, LoadMode.APPEND, [RAW_RATES])
+        rebuild_cleaned_layer(draft, *map(draft.read, RAW_TABLES))
+    return stack([built, merged, seen("rebuilt")])

@@ -25,7 +25,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
+def is_well_formed(text: Column) -> Column:
+    """Whether quotes and line breaks stand only where they may."""
+    return text.rlike(_WELL_FORMED)
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of one record, unquoted."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
         F.split(record, ",")
@@ -34,9 +40,8 @@ def _fields(record: Column) -> Column:
 
 def column_names(body: Column) -> Column:
     """The names in a body's first non-empty line, whatever follows; null if there is none."""
-    return once(
-        F.regexp_extract(body, _FIRST_RECORD, 1), lambda line: F.when(line != "", _fields(line))
-    )
+    first = F.regexp_extract(body, _FIRST_RECORD, 1)
+    return once(first, lambda line: F.when(line != "", split_fields(line)))
 
 
 def decode(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,9 +61,9 @@ def decode(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     decoded = {
         "records": once(positions_of(columns, header), bind),
         "missing_columns": F.array_except(F.lit(list(columns)), header),
-        "malformed": F.when(~body.rlike(_WELL_FORMED), "broken CSV quoting")
+        "malformed": F.when(~is_well_formed(body), "broken CSV quoting")
         .when(header.isNull(), "no CSV header")
         .when(ragged, "a record's field count differs from the header's"),
     }
-    split = F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), _fields)
+    split = F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 0), split_fields)
     return deliveries.withColumn("lines", split).withColumns(decoded).drop("lines")

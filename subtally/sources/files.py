@@ -1,10 +1,11 @@
 """Reading a source from ordinary JSON and CSV files instead of a table of deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.errors import MalformedFileError, MissingColumnsError
 from subtally.schemas import Table
+from subtally.sources.csv_files import read_csv_files
 from subtally.sources.json_bodies import event_or_events
 
 
@@ -34,6 +35,7 @@ def read_delivery_files(spark: SparkSession, location: str) -> DataFrame:
         .load(location)
         .select(
             F.xxhash64("_metadata.file_name").alias("delivery_id"),
+            F.col("path").alias("file"),
             F.col("modificationTime").alias("received_at"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         )
@@ -48,23 +50,15 @@ def _texts(spark: SparkSession, location: str, whole_files: bool = False) -> Dat
     )
 
 
-def _any_line(spark: SparkSession, location: str, condition: Column) -> bool:
-    return not _texts(spark, location).where(condition).isEmpty()
-
-
 def read_csv_rows(
     spark: SparkSession, location: str, table: Table, multi_line: bool | None = None
 ) -> DataFrame:
-    """A table's columns as text, from CSV files that all have the same header.
-
-    ``multi_line`` allows line breaks in quoted fields, which keeps files from being split. Left
-    open, a pass over the files decides. Malformed records fail the job.
-    """
-    if multi_line is None:
-        multi_line = _any_line(spark, location, F.regexp_count("value", F.lit('"')) % 2 == 1)
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    rows = reader.csv(location, multiLine=multi_line)
-    return require_columns(rows, table)
+    """:func:`read_csv_files`, failing on a file that is malformed or lacks a column."""
+    rows, rejected = read_csv_files(spark, location, table.columns, multi_line)
+    if faulty := rejected.first():
+        error = MalformedFileError if faulty.malformed else MissingColumnsError
+        raise error(f"{faulty.file}: {faulty.cause}")
+    return rows
 
 
 def _require_whole_events(documents: DataFrame, table: Table) -> None:
@@ -91,7 +85,8 @@ def read_json_rows(
     files decides.
     """
     if multi_line is None:
-        multi_line = _any_line(spark, location, ~F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"))
+        is_whole = F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$")
+        multi_line = not _texts(spark, location).where(~is_whole).isEmpty()
     events = event_or_events(F.col("value"))
     documents = _texts(spark, location, multi_line).select("file", events.alias("events"))
     _require_whole_events(documents, table)

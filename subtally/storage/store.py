@@ -109,7 +109,7 @@ class Draft(Tables):
     def __init__(self, store: "TableStore"):
         super().__init__(store.spark, store._root, dict(store._index))
         self.bookmarks = dict(store.bookmarks)
-        self.when_published: set[Callable[[Tables], None]] = set()
+        self.when_published: set[Callable[[TableStore], None]] = set()
 
     def snapshot(self) -> Tables:
         """The tables as they are now, whatever is changed later."""

@@ -14,7 +14,7 @@ from subtally.plans.catalog import QUERIES
 from subtally.plans.dataset import Dataset, clean_and_land
 from subtally.sources.records import RATES
 from subtally.storage.store import TableStore
-from tests.support import a_row, at, b_row, delivery, rate_row, values, write_dataset
+from tests.support import a_row, at, b_row, delivery, json_body, rate_row, values, write_dataset
 
 JAN, FEB, MAR, APR, JUN = (at(f"2025-0{month}-01") for month in (1, 2, 3, 4, 6))
 PREMIUM = {"event_type": RENEWED, "subscription_type": "premium", "amount": 15.0}
@@ -176,6 +176,15 @@ EXPECTED = {
         "*",
         [(FEB, B, "standard", "US", 1, 1, 5, 6), (MAR, B, "standard", "US", None, 1, None, 7)],
     ),
+    "report_lineage": (
+        "rate_date is not null",
+        "event_id rate_date rate mrr_eur delivery_id rate_delivery_id rate_record_no",
+        [
+            ("a1", MAR, 0.7, 7, None, 1, 2),
+            ("a4", JAN, 1, 20, None, None, None),
+            ("b1", FEB, 0.6, 6, None, 1, 1),
+        ],
+    ),
     "top_customers": (
         "true",
         "*",
@@ -267,6 +276,42 @@ def test_a_backfill_republishes_the_report_without_rebuilding_the_events(spark,
     assert values(in_dollars, "mrr_eur") == [(6,), (7,)]
 
 
+def test_an_event_is_traced_to_the_first_delivery_of_its_kept_version(spark, tmp_path):
+    old, new = a_row("old", "2025-01-01"), a_row("new", "2025-01-02")
+    rival = new | {"processing_status": "Completed"}
+    payloads = [
+        delivery(1, json_body([rival]), "2026-01-03"),
+        delivery(2, json_body([old, rival, rival]), "2026-01-02"),
+        delivery(3, json_body([new]), "2026-01-01"),
+    ]
+    tables = {schemas.RAW_A_EVENTS: [old], schemas.FEED_A_PAYLOADS: payloads}
+    lineage = QUERIES["report_lineage"](spark, write_dataset(tmp_path, tables))
+    origins = values(lineage, "event_id", "delivery_id", "record_no")
+    assert origins == [("new", 2, 2), ("old", None, None)]
+
+
+def test_payments_age_until_they_complete(spark, tmp_path):
+    rows = [
+        a_row("slow", "2025-01-05", processing_status="pending", currency="USD"),
+        a_row("slow", "2025-02-05", processing_status="pending", currency="USD"),
+        a_row("slow", "2025-02-06", processing_status="failed", currency="USD"),
+        a_row("slow", "2025-04-01", currency="USD"),
+        a_row("quick", "2025-01-05", processing_status="pending"),
+        a_row("quick", "2025-01-31"),
+        a_row("quick", "2025-02-01", processing_status="failed"),
+        a_row("never", "2025-03-05", processing_status=None),
+        a_row("no payment", "2025-01-05", processing_status="pending", event_type=CANCELLED),
+    ]
+    data_dir = write_dataset(tmp_path, TABLES | {schemas.RAW_A_EVENTS: rows})
+    assert values(QUERIES["unsettled_payments"](spark, data_dir)) == [
+        (JAN, "PENDING", 0, 1, 0, 10),
+        (FEB, "FAILED", 1, 1, 0, 5),
+        (MAR, None, 0, 1, 0, 10),
+        (MAR, "FAILED", 2, 1, 1, 0),
+        (APR, None, 1, 1, 0, 10),
+    ]
+
+
 def test_the_fact_table_replaces_the_last_one(spark, quarter, tmp_path):
     data, store = Dataset(spark, quarter), TableStore(spark, str(tmp_path))
     events = data.events(*schemas.UNIFIED_EVENTS.columns)

@@ -41,6 +41,7 @@ def test_markup_gives_visible_text_and_a_declared_language(markup, words, declar
     assert (text.split(), found) == (words, declared)
 
 
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
 def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model):
     background = [(None, "http://a.example.com/", ENGLISH)] * 30
     background += [(None, "http://user@News.Beispiel.com:80/x", GERMAN)] * 20

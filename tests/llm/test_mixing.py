@@ -82,7 +82,8 @@ def test_blocks_can_be_measured_in_characters(spark):
     assert_fair(slot_owners(schedule), {"a": 2, "b": 1})
 
 
-def test_the_mixture_has_the_selected_rows_in_order(spark, monkeypatch, small_keys_are_hot):
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
+def test_the_mixture_has_the_selected_rows_in_order(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     rows = corpus({"hot": 100, "other": 40, "tiny": 1, None: 2})
     rows += [doc(None, None, source="hot")] * 100 + [doc(0, prose(100_000, 0), source="rare")]

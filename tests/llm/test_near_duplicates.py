@@ -117,7 +117,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert values(find_near_duplicates(documents(spark, rows))) == brute_force(rows, 5)
 
 
-def test_groups_are_the_same_when_nothing_fits_in_one_task(spark, monkeypatch, small_keys_are_hot):
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
+def test_groups_are_the_same_when_nothing_fits_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(spanning, "BLOCK_BYTES", 4_000)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 30)
     rows = odd_corpus()

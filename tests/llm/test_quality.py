@@ -50,6 +50,7 @@ def text_of(word_length, seed):
     return " ".join("".join(chance.choices("abcdefghij", k=length)) for length in lengths)
 
 
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
 def test_thresholds_adapt_to_each_group_and_small_groups_are_pooled(spark):
     groups = [("fi", "web", 12, 200), ("fi", None, 4, 50), ("en", "web", 4, 900)]
     rows = [

@@ -99,6 +99,7 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     assert values(find_similar_vectors(embeddings(spark, rows))) == brute_force(rows)
 
 
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
 def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "VECTORS_PER_BLOCK", 16)
     chance, tiles, sizes = np.random.default_rng(3), similar_vectors._tiles, []

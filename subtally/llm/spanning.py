@@ -19,7 +19,9 @@ from subtally.operators.joins import look_up
 from subtally.operators.reshaping import stack
 from subtally.storage.scratch import materialize, release
 
+# The first bounds the memory of a block, and the second its comparisons.
 BLOCK_BYTES = 512 * 1024
+BLOCK_MEMBERS = 200
 PIVOTS = 5
 
 
@@ -68,7 +70,8 @@ def _span_tile(new_matcher: MatcherFactory, rows: Chunk) -> Iterator[tuple]:
     return iter({(old, new) for old, new in zip(leaders, label.tolist()) if old != new})
 
 
-def _block_count() -> Column:
+def _parts_to_fit() -> Column:
+    """An aggregate: how many parts of ``BLOCK_BYTES`` the members make."""
     return F.least(F.ceil(F.sum("size") / BLOCK_BYTES), F.count("*"))
 
 
@@ -78,9 +81,8 @@ def _each_below(count: str) -> Column:
 
 def _deal_into_blocks(members: DataFrame) -> DataFrame:
     draws = [F.min_by("key", F.xxhash64(F.lit(draw), "key")) for draw in range(PIVOTS)]
-    sizes = members.groupBy("group").agg(
-        _block_count().alias("blocks"), F.array(*draws).alias("pivots")
-    )
+    blocks = F.greatest(_parts_to_fit(), F.ceil(F.count("*") / BLOCK_MEMBERS))
+    sizes = members.groupBy("group").agg(blocks.alias("blocks"), F.array(*draws).alias("pivots"))
     large = materialize(sizes.where("blocks > 1"), "large-groups")
     sized = look_up(members, large, ["group"]).fillna({"blocks": 1})
     is_pivot = F.coalesce(F.array_contains("pivots", F.col("key")), F.lit(False))
@@ -93,7 +95,7 @@ def _deal_into_blocks(members: DataFrame) -> DataFrame:
 
 def _deal_into_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     """Pair every batch of a group's strays with every block of the group."""
-    batches = materialize(strays.groupBy("group").agg(_block_count().alias("batches")), "strays")
+    batches = materialize(strays.groupBy("group").agg(_parts_to_fit().alias("batches")), "strays")
     members = look_up(members, batches, ["group"], "inner")
     visiting = members.where("not settled").withColumns(
         {"batch": F.pmod(F.xxhash64("node", "item"), "batches"), "is_stray": F.lit(True)}

@@ -61,7 +61,8 @@ def map_groups(
 ) -> DataFrame:
     """Turn every group into new rows. The caller must have bounded the size of a group.
 
-    Unlike ``applyInPandas``, this sends many small groups to Python in one batch.
+    Unlike ``applyInPandas``, this sends many small groups to Python in one batch. Groups are dealt
+    out by range, because hashing would put several of the largest in one task by chance.
     """
     places = [rows.columns.index(key) for key in keys]
 
@@ -76,7 +77,7 @@ def map_groups(
         if unfinished:
             yield work(unfinished)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return _map_stream(ordered, each_group, schema, CHUNK_BYTES)
 
 

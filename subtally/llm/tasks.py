@@ -1,6 +1,7 @@
 """Running Python inside Spark tasks with bounded memory, and multi-step jobs with bounded disk."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import groupby, starmap
 
@@ -12,14 +13,20 @@ from pyspark.sql.types import StructType
 from subtally.storage.scratch import scratch_scope
 
 CHUNK_BYTES = 1024 * 1024
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# No result depends on these. Batches need be no larger than a few chunks, and both the executor and
+# its Python worker hold each one outside the heap.
+WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+}
 
 Chunk = list[tuple]
 
 
 def _read_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[Chunk]:
     for batch in batches:
-        step = max(1, batch.num_rows * chunk_bytes // max(batch.nbytes, 1))
+        step = max(1, math.ceil(batch.num_rows / max(1, round(batch.nbytes / chunk_bytes))))
         for start in range(0, batch.num_rows, step):
             yield list(zip(*(column.to_pylist() for column in batch.slice(start, step).columns)))
 
@@ -87,10 +94,15 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFr
 
     Later steps read the written table, so the disk never holds more than one step's shuffles.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+
+    def configure(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name) for name in WORKSPACE_SETTINGS}
+    configure(WORKSPACE_SETTINGS)
     try:
         with scratch_scope() as keep:
             yield keep
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        configure(before)

@@ -1,8 +1,10 @@
 """Near-duplicate embeddings: vectors are joined on spherical-cap filters, then compared exactly.
 
-Equal vectors are folded into one that carries their number. The vectors in a filter are compared by
-matrix products, in tiles of bounded size. A tile returns one row per linked vector, never pairs. A
-pair counts only in the first filter that it shares, so the tiles' counts simply add up.
+Equal vectors are folded into one that carries their number. A vector passes dozens of filters, so
+it first sends each only a short signature, and follows in full where that finds a likely partner.
+There the vectors are compared by matrix products, in tiles of bounded size. A tile returns one row
+per linked vector, never pairs. A pair counts only in the first filter that it shares, so the tiles'
+counts simply add up.
 
 A flood of near copies would still fill many tiles. So the vectors within half the linking angle of
 a crowded filter's centre form a *core*. By the triangle inequality they are all linked with each
@@ -18,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.llm import sign_bits
 from subtally.llm.cap_filters import CapFilters, design_filters
 from subtally.llm.components import smallest_linked, smallest_reachable
 from subtally.llm.tasks import Chunk, map_chunks, map_groups, map_rows, workspace
@@ -32,6 +35,9 @@ VECTORS_PER_BLOCK = 512
 # A core's members are this much closer to its centre than they must be, to outweigh rounding.
 CORE_MARGIN = 1e-9
 
+# Of the pairs that the recall allows to be missed, this share is left to the signatures.
+SIGNATURE_MISS_SHARE = 0.02
+
 DIGEST = "digest struct<high:long, low:long>"
 CAP = ("dimension", "filter")
 CORE = ("dimension", "core")
@@ -55,11 +61,36 @@ def _decode(filters: CapFilters, precision: str, books: dict, chunk: Chunk) -> I
     for dimension, rows in by_dimension.items():
         if dimension not in books:
             books.clear()
-            books[dimension] = filters.codebooks(dimension)
+            planes = sign_bits.hyperplanes(dimension, filters.seed)
+            books[dimension] = filters.codebooks(dimension), planes
+        codebooks, planes = books[dimension]
         vectors = np.array([row[-1] for row in rows], precision)
-        all_passed = filters.passed(_units(vectors), books[dimension])
-        for row, vector, passed in zip(rows, vectors, all_passed):
-            yield *row[:-1], dimension, vector.tobytes(), passed, passed.astype("<i8").tobytes()
+        units = _units(vectors)
+        cards = sign_bits.make_cards([row[0]["high"] for row in rows], units, planes)
+        all_passed = filters.passed(units, codebooks)
+        for row, vector, card, passed in zip(rows, vectors, cards, all_passed):
+            packed = passed.astype("<i8").tobytes()
+            yield *row[:-1], dimension, vector.tobytes(), card.tobytes(), passed, packed
+
+
+def _screen(tolerance: int, chunk: Chunk) -> Iterator[tuple]:
+    for _, number, cards in chunk:
+        yield from ((key, number) for key in sign_bits.keys_with_partner(cards, tolerance))
+
+
+def _worth_comparing(decoded: DataFrame, crowded: DataFrame, tolerance: int) -> DataFrame:
+    """The vectors that may have a link, with the filters in which they are ``wanted``.
+
+    Only filters that fit one block are screened. A crowded one wants all its members.
+    """
+    keyed = decoded.withColumn("key", F.col("digest.high"))
+    members = keyed.select("key", "card", "dimension", F.explode("filters").alias("filter"))
+    members = look_up(members, crowded, CAP)
+    roomy = members.where(F.col("count").isNull()).groupBy(*CAP).agg(F.listagg("card"))
+    likely = map_chunks(roomy, partial(_screen, tolerance), "key long, filter long")
+    unscreened = members.where(F.col("count").isNotNull()).select("key", "filter")
+    wanted = stack([likely, unscreened]).groupBy("key").agg(F.collect_set("filter").alias("wanted"))
+    return look_up(keyed.drop("card"), materialize(wanted, "wanted"), ["key"], "inner").drop("key")
 
 
 def _met_before(earlier: Sequence[bytes]) -> np.ndarray:
@@ -146,11 +177,13 @@ def _block_counts(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _tiles(decoded: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Send each vector to its filters. A crowded one is cut into blocks, and each two meet once.
+    """Send each vector to the filters that want it.
 
-    The blocks of its main core are numbered last, and do not meet each other.
+    A crowded one is cut into blocks, and each two meet once. The blocks of its main core are
+    numbered last, and do not meet each other.
     """
     members = decoded.select("*", F.posexplode("filters").alias("turn", "filter"))
+    members = members.where(F.array_contains("wanted", F.col("filter")))
     members = members.withColumn("earlier", F.substring("packed_filters", 1, 8 * F.col("turn")))
     counts = materialize(_block_counts(members, crowded), "block-counts")
     carried = ["digest", "node", "copies", "core", "vector", "earlier"]
@@ -175,10 +208,11 @@ def _links_within_cores(decoded: DataFrame) -> DataFrame:
     return joined.selectExpr("digest", "node as one", "other", "rows - copies as links")
 
 
-def _links(decoded: DataFrame, threshold: float, precision: str) -> DataFrame:
+def _links(decoded: DataFrame, threshold: float, tolerance: int, precision: str) -> DataFrame:
     """Edges ``(one, other)`` that span all links, with ``links`` that add up per ``digest``."""
     sizes = decoded.select("dimension", F.explode("filters").alias("filter")).groupBy(*CAP).count()
     crowded = materialize(sizes.where(F.col("count") > VECTORS_PER_BLOCK), "crowded-filters")
+    decoded = materialize(_worth_comparing(decoded, crowded, tolerance), "screened")
     if crowded.isEmpty():
         decoded, proven = decoded.withColumn("core", F.lit(None).cast("long")), []
     else:
@@ -228,7 +262,9 @@ def find_similar_vectors(
 
     with workspace(embeddings.sparkSession) as keep:
         share = VECTORS_PER_FILTER / max(embeddings.count(), 1)
-        filters = design_filters(share, threshold, recall, seed)
+        signature_miss = SIGNATURE_MISS_SHARE * (1 - recall)
+        filters = design_filters(share, threshold, recall + signature_miss, seed)
+        tolerance = sign_bits.tolerated_bits(threshold, signature_miss)
         distinct = (
             rows.where("digest is not null")
             .groupBy("digest")
@@ -237,11 +273,11 @@ def find_similar_vectors(
         decoded = map_chunks(
             distinct,
             partial(_decode, filters, precision, {}),
-            f"{DIGEST}, node long, copies long, dimension int, vector binary, "
+            f"{DIGEST}, node long, copies long, dimension int, vector binary, card binary, "
             "filters array<long>, packed_filters binary",
         )
         decoded = materialize(decoded, "decoded")
-        found = materialize(_links(decoded, threshold, precision), "vector-links")
+        found = materialize(_links(decoded, threshold, tolerance, precision), "vector-links")
         originals = decoded.where("copies > 1").selectExpr(
             "digest", "node as original", "copies - 1 as links"
         )

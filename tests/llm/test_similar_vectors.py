@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from subtally.llm import queries, similar_vectors
+from subtally.llm import queries, sign_bits, similar_vectors
 from subtally.llm.cap_filters import design_filters, list_decode
 from subtally.llm.similar_vectors import find_similar_vectors
 from subtally.schemas import LONG, NUMBER, Table
@@ -54,6 +54,27 @@ def test_filters_catch_pairs_at_the_threshold_and_few_others(cap_share):
     assert meeting(one, other[::-1]) <= 200 * cap_share + 0.002
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 768])
+def test_signatures_miss_pairs_no_more_often_than_allowed(dimension):
+    chance = np.random.default_rng(4)
+    draws = [sign_bits.hyperplanes(dimension, seed) for seed in range(100)] * 20
+    vectors = unit(chance.standard_normal((2_000, dimension)))
+
+    def share_kept(cosine, miss_chance):
+        tolerance = sign_bits.tolerated_bits(0.9, miss_chance)
+        pairs = np.stack([vectors, at_cosine(vectors, cosine, chance)], axis=1)
+        cards = [sign_bits.make_cards([7, -7], *trial).tobytes() for trial in zip(pairs, draws)]
+        return np.mean([sign_bits.keys_with_partner(two, tolerance) == [7, -7] for two in cards])
+
+    assert share_kept(0.9, miss_chance=1e-5) == 1
+    assert share_kept(0.9, miss_chance=0.1) >= 0.85
+    assert share_kept(0.1, miss_chance=1e-5) == 0
+
+
+def test_a_cosine_of_one_tolerates_no_differing_bit():
+    assert sign_bits.tolerated_bits(1.0, 1e-5) == 0
+
+
 def odd_vectors():
     chance = np.random.default_rng(2)
     centres = unit(chance.standard_normal((60, 32)))
@@ -99,21 +120,39 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     assert values(find_similar_vectors(embeddings(spark, rows))) == brute_force(rows)
 
 
-@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
-def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
-    monkeypatch.setattr(similar_vectors, "VECTORS_PER_BLOCK", 16)
-    chance, tiles, sizes = np.random.default_rng(3), similar_vectors._tiles, []
+@pytest.fixture
+def vectors_sent(monkeypatch):
+    """How many whole vectors each search sends to its tiles."""
+    tiles, sizes = similar_vectors._tiles, []
 
     def counted(*arguments):
         sizes.append((dealt := tiles(*arguments)).count())
         return dealt
 
     monkeypatch.setattr(similar_vectors, "_tiles", counted)
+    return sizes
+
+
+def test_vectors_without_a_likely_partner_stay_where_they_are(spark, vectors_sent):
+    chance = np.random.default_rng(5)
+    vectors = unit(chance.standard_normal((2_000, 64)))
+    vectors = np.concatenate([vectors, at_cosine(vectors[:10], 0.92, chance)])
+    result = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist())))
+
+    dropped = values(result.where("not kept"), "vec_id", "n_links", "component_id")
+    assert dropped == [(2_000 + original, 1, original) for original in range(10)]
+    assert vectors_sent[0] < len(vectors) / 2
+
+
+@pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch, vectors_sent):
+    monkeypatch.setattr(similar_vectors, "VECTORS_PER_BLOCK", 16)
+    chance = np.random.default_rng(3)
     flood = at_cosine(np.tile(unit(chance.standard_normal(32)), (1_000, 1)), 0.99, chance)
     result = find_similar_vectors(embeddings(spark, enumerate(flood.tolist())))
 
     assert set(values(result, "n_links", "component_id")) == {(999, 0)}
-    assert sizes[0] < 100 * len(flood)
+    assert vectors_sent[0] < 100 * len(flood)
 
 
 def test_no_vectors_give_no_rows(spark):

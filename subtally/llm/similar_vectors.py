@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -130,6 +131,11 @@ def _as_unit(precision: str, digest: dict, dimension: int, core: int, vector: by
     return digest, dimension, core, _units([np.frombuffer(vector, precision)])[0]
 
 
+def _sum_units(chunk: Chunk) -> Iterator[tuple]:
+    for core, rows in groupby(chunk, lambda row: row[:-1]):
+        yield *core, np.sum([row[-1] for row in rows], axis=0)
+
+
 def _find_cores(
     decoded: DataFrame, crowded: DataFrame, threshold: float, precision: str
 ) -> DataFrame:
@@ -143,8 +149,10 @@ def _find_cores(
         f"{DIGEST}, dimension int, core long, unit array<double>",
     )
     units = materialize(units, "crowd-members")
+    in_core_order = units.select(*CORE, "unit").sortWithinPartitions(*CORE)
     centres = (
-        units.select(*CORE, F.posexplode("unit").alias("axis", "value"))
+        map_chunks(in_core_order, _sum_units, "dimension int, core long, total array<double>")
+        .select(*CORE, F.posexplode("total").alias("axis", "value"))
         .groupBy(*CORE, "axis")
         .agg(F.sum("value").alias("value"))
         .groupBy(*CORE)

@@ -33,6 +33,9 @@ from subtally.storage.scratch import materialize
 VECTORS_PER_FILTER = 128
 VECTORS_PER_BLOCK = 512
 
+# The signatures of up to this many blocks are compared at once, which takes about 20 MB.
+SCREENED_BLOCKS = 4
+
 # A core's members are this much closer to its centre than they must be, to outweigh rounding.
 CORE_MARGIN = 1e-9
 
@@ -79,14 +82,22 @@ def _screen(tolerance: int, chunk: Chunk) -> Iterator[tuple]:
         yield from ((key, number) for key in sign_bits.keys_with_partner(cards, tolerance))
 
 
-def _worth_comparing(decoded: DataFrame, crowded: DataFrame, tolerance: int) -> DataFrame:
+def _memberships(decoded: DataFrame, filters: str, *carried: str) -> DataFrame:
+    return decoded.select(*carried, "dimension", F.explode(filters).alias("filter"))
+
+
+def _filters_over(members: DataFrame, size: int) -> DataFrame:
+    return materialize(members.groupBy(*CAP).count().where(F.col("count") > size), "large-filters")
+
+
+def _worth_comparing(decoded: DataFrame, tolerance: int) -> DataFrame:
     """The vectors that may have a link, with the filters in which they are ``wanted``.
 
-    Only filters that fit one block are screened. A crowded one wants all its members.
+    A filter too large to be screened in one task wants all its members.
     """
     keyed = decoded.withColumn("key", F.col("digest.high"))
-    members = keyed.select("key", "card", "dimension", F.explode("filters").alias("filter"))
-    members = look_up(members, crowded, CAP)
+    members = _memberships(keyed, "filters", "key", "card")
+    members = look_up(members, _filters_over(members, SCREENED_BLOCKS * VECTORS_PER_BLOCK), CAP)
     roomy = members.where(F.col("count").isNull()).groupBy(*CAP).agg(F.listagg("card"))
     likely = map_chunks(roomy, partial(_screen, tolerance), "key long, filter long")
     unscreened = members.where(F.col("count").isNotNull()).select("key", "filter")
@@ -140,7 +151,7 @@ def _find_cores(
     decoded: DataFrame, crowded: DataFrame, threshold: float, precision: str
 ) -> DataFrame:
     """The ``core`` of each ``digest`` that lies near the centre of its most crowded filter."""
-    members = decoded.select("digest", "dimension", F.explode("filters").alias("filter"))
+    members = _memberships(decoded, "wanted", "digest")
     choices = look_up(members, crowded, CAP, "inner").groupBy("digest")
     choices = choices.agg(F.max(F.struct("count", "filter"))["filter"].alias("core"))
     units = map_rows(
@@ -218,9 +229,8 @@ def _links_within_cores(decoded: DataFrame) -> DataFrame:
 
 def _links(decoded: DataFrame, threshold: float, tolerance: int, precision: str) -> DataFrame:
     """Edges ``(one, other)`` that span all links, with ``links`` that add up per ``digest``."""
-    sizes = decoded.select("dimension", F.explode("filters").alias("filter")).groupBy(*CAP).count()
-    crowded = materialize(sizes.where(F.col("count") > VECTORS_PER_BLOCK), "crowded-filters")
-    decoded = materialize(_worth_comparing(decoded, crowded, tolerance), "screened")
+    decoded = materialize(_worth_comparing(decoded, tolerance), "screened")
+    crowded = _filters_over(_memberships(decoded, "wanted"), VECTORS_PER_BLOCK)
     if crowded.isEmpty():
         decoded, proven = decoded.withColumn("core", F.lit(None).cast("long")), []
     else:

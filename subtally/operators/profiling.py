@@ -90,7 +90,7 @@ def numeric_summary(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     ranked = ranked_values(values, keys, "value")
     mean = F.try_divide(F.sum(value * count), F.sum(count))
-    means = ranked.groupBy(*keys).agg(mean.alias("mean_value"))
+    means = materialize(ranked.groupBy(*keys).agg(mean.alias("mean_value")), "means")
     squares = F.sum((value - F.col("mean_value")) ** 2 * count)
     return (
         look_up(ranked, means, keys)

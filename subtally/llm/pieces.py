@@ -4,9 +4,9 @@ An Aho-Corasick automaton over the pieces reads a text once. At each position, i
 the pieces that end there, and each one relaxes the best score for that position. The result is the
 most probable segmentation, as in a unigram model.
 
-A BPE model stores merge ranks instead of probabilities. Its pieces are scored so that the fewest
-win, and among those the most probable by Zipf's law. The ids are valid and decode exactly, but can
-differ from those of greedy merging.
+A BPE model stores merge priorities instead of probabilities. Greedy merging yields the one
+segmentation in which every two neighbours, merged on their own, stay as they are. So the search
+takes only such steps, and gives the ids of SentencePiece itself without ever merging a text.
 
 No Unicode normalisation is applied, and a literal U+2581 is kept rather than read as a space.
 """
@@ -14,8 +14,10 @@ No Unicode normalisation is applied, and a literal U+2581 is kept rather than re
 import math
 import os
 import re
-from collections import deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Sequence
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +43,11 @@ BPE_PIECE_COST = 1_000.0
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 48
 
+# It also remembers, of so many pairs of pieces, whether they may be neighbours.
+REMEMBERED_PAIRS = 400_000
+
+NEVER = -math.inf
+
 
 class Vocabulary(NamedTuple):
     """What encoding and decoding need of a model."""
@@ -50,10 +57,15 @@ class Vocabulary(NamedTuple):
     byte_ids: list[int]  # empty if the model has no byte fallback
     unknown_id: int
     prefix: str  # put before every text, so that the first word looks like the others
+    priorities: dict[str, float] | None = None  # of BPE merges, if the ids must keep to them
+
 
+def load_vocabulary(path: str | None = None, fewest_pieces: bool = False) -> Vocabulary:
+    """Read a ``.model`` file; by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
-def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a ``.model`` file; by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``."""
+    With ``fewest_pieces``, a BPE model's merges are ignored: the shortest segmentation wins, and
+    among those the most probable by Zipf's law. That suits only a language model yet to be trained.
+    """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = SentencePieceProcessor(model_file=path)
     pieces, surfaces, byte_ids = {}, [], []
@@ -68,29 +80,32 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
             surfaces.append(text.encode())
             if not model.is_unused(number):
                 pieces[text] = (number, model.get_score(number))
+    priorities = None
     if all(score.is_integer() for _, score in pieces.values()):
+        if not fewest_pieces:
+            priorities = {text: score for text, (_, score) in pieces.items()}
         for rank, (text, (number, _)) in enumerate(pieces.items(), start=1):
             pieces[text] = (number, -BPE_PIECE_COST - math.log(rank))
     prefix = " " if model.encode("a", out_type=str)[0].startswith(SPACE_MARK) else ""
     byte_ids.sort(key=surfaces.__getitem__)
-    return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), prefix)
+    return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), prefix, priorities)
 
 
 def build_automaton(pieces: dict[str, tuple[int, float]]) -> tuple[list, list, list]:
     """The moves, the failure link and the output chain of every state; state 0 is the root.
 
-    A chain is ``(length, id, score, rest)``, where ``rest`` is the output link: the chain of the
+    A chain is ``(length, piece, score, rest)``, where ``rest`` is the output link: the chain of the
     next shorter piece that ends at the same position, or None.
     """
     moves: list[dict[str, int]] = [{}]
     ending = {}
-    for text, (number, score) in pieces.items():
+    for text, (_, score) in pieces.items():
         state = 0
         for character in text:
             state = moves[state].setdefault(character, len(moves))
             if state == len(moves):
                 moves.append({})
-        ending[state] = (len(text), number, score)
+        ending[state] = (len(text), text, score)
 
     failure, outputs, queue = [0] * len(moves), [None] * len(moves), deque(moves[0].values())
     while queue:
@@ -106,6 +121,74 @@ def build_automaton(pieces: dict[str, tuple[int, float]]) -> tuple[list, list, l
     return moves, failure, outputs
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text into words, at points that no piece spans and so every path passes through.
+
+    The *letters* are the commonest character and all that pieces tie to it, directly or not.
+    """
+    bodies = [piece.lstrip(" ") for piece in pieces]
+    counts = Counter("".join(bodies))
+    if " " in counts or not counts:
+        return re.compile(r"(?s).+")
+    letters, reached = set(), {max(counts, key=counts.get)}
+    while reached != letters:
+        letters = reached
+        reached = set("".join(body for body in bodies if not letters.isdisjoint(body)))
+    listed = re.escape("".join(sorted(letters)))
+    return re.compile(f" *[{listed}]+| *[^ {listed}]+| +")
+
+
+class MergeOrder:
+    """Tells which pieces greedy merging can leave side by side."""
+
+    def __init__(self, priorities: dict[str, float]):
+        self.priorities = priorities
+        self.history = cache(self._history)
+        self.verdicts: dict[str, dict[str | None, bool]] = defaultdict(dict)
+        self.judged = 0
+
+    def may_follow(self, before: str | None, piece: str) -> bool:
+        """Whether merging builds the piece, and joins no part of it to the piece ``before``."""
+        verdict = self.verdicts[piece].get(before)
+        if verdict is None:
+            self.judged += 1
+            if self.judged % REMEMBERED_PAIRS == 0:
+                self.verdicts.clear()
+            verdict = self.verdicts[piece][before] = self._replay(before, piece)
+        return verdict
+
+    def _history(self, piece: str) -> list[tuple[str, str, float]]:
+        """For each stage of merging a piece: its first part, its last, and the next priority."""
+        parts, stages = list(piece), []
+        while True:
+            merges = [self.priorities.get(left + right, NEVER) for left, right in pairwise(parts)]
+            top = max(merges, default=NEVER)
+            stages.append((parts[0], parts[-1], top))
+            if top == NEVER:
+                return stages
+            place = merges.index(top)
+            parts[place] += parts.pop(place + 1)
+
+    def _replay(self, before: str | None, piece: str) -> bool:
+        """Run both histories together by priority. Of equal merges, the leftmost comes first."""
+        if self.history(piece)[-1][0] != piece:
+            return False
+        if before is None:
+            return True
+        left_stages, right_stages = iter(self.history(before)), iter(self.history(piece))
+        (_, tail, left), (head, _, right) = next(left_stages), next(right_stages)
+        while True:
+            across = self.priorities.get(tail + head, NEVER)
+            if across > left and across >= right:
+                return False
+            if left == right == NEVER:
+                return True
+            if left >= right:
+                _, tail, left = next(left_stages)
+            else:
+                head, _, right = next(right_stages)
+
+
 class Encoder(dict):
     """Encodes texts. As a mapping, it gives the packed ids of a word and remembers them."""
 
@@ -114,31 +197,33 @@ class Encoder(dict):
         self.vocabulary, self.automaton = vocabulary, automaton
         scores = [score for _, score in vocabulary.pieces.values()]
         self.unknown_score = min(scores, default=0) - UNKNOWN_PENALTY
-        # If no piece has a space after another character, every path passes through such points.
-        crossing = any(" " in text.lstrip(" ") for text in vocabulary.pieces)
-        self.word = re.compile(r"(?s).+" if crossing else r" *[^ ]+| +")
+        self.may_follow = vocabulary.priorities and MergeOrder(vocabulary.priorities).may_follow
+        self.word = word_pattern(vocabulary.pieces)
 
     def best_path(self, text: str) -> list[int]:
-        """The ids of the highest-scoring segmentation. On a tie, the longer last piece wins."""
+        """The ids of the best segmentation allowed. On a tie, the longer last piece wins."""
         moves, failure, outputs = self.automaton
+        pieces, may_follow = self.vocabulary.pieces, self.may_follow
         state, best, last = 0, [0.0], [None]
         for character in text:
             while state and character not in moves[state]:
                 state = failure[state]
             state = moves[state].get(character, 0)
-            top, choice, link = best[-1] + self.unknown_score, None, outputs[state]
+            top = NEVER if character in pieces else best[-1] + self.unknown_score
+            choice, link = None, outputs[state]
             while link:
-                if (score := best[-link[0]] + link[2]) > top:
-                    top, choice = score, link
-                link = link[3]
+                length, piece, score, link = link
+                score += best[-length]
+                if score > top and (not may_follow or may_follow(last[-length], piece)):
+                    top, choice = score, piece
             best.append(top)
             last.append(choice)
 
         ids, end = [], len(text)
         while end:
             if choice := last[end]:
-                ids.append(choice[1])
-                end -= choice[0]
+                ids.append(pieces[choice][0])
+                end -= len(choice)
             else:
                 end -= 1
                 ids += self._fallback(text[end])[::-1]

@@ -18,6 +18,7 @@ from subtally.llm.pieces import (
     decode_pieces,
     encode_pieces,
     load_vocabulary,
+    word_pattern,
 )
 from subtally.schemas import LONG, Table
 from tests.llm.corpus import doc, documents, prose, run_sql
@@ -29,6 +30,11 @@ def vocabulary():
     return load_vocabulary()
 
 
+@pytest.fixture(scope="module")
+def model():
+    return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL))
+
+
 def best_score(pieces, text):
     @cache
     def rest(start):
@@ -58,10 +64,54 @@ def test_the_best_path_is_found_among_overlapping_pieces(seed):
     assert_best(made_up, ["".join(chance.choices("ab ", k=40)) for _ in range(20)])
 
 
-def test_the_best_path_is_found_in_a_real_vocabulary(vocabulary):
+def test_the_best_path_is_found_in_a_real_vocabulary():
+    vocabulary = load_vocabulary(fewest_pieces=True)
     assert_best(vocabulary, ["Unbelievably   internationalised ", " Größenordnung, привет 2024!"])
 
 
+def merged_greedily(priorities, text):
+    parts = list(text)
+    while places := [n for n in range(len(parts) - 1) if parts[n] + parts[n + 1] in priorities]:
+        place = max(places, key=lambda n: priorities[parts[n] + parts[n + 1]])
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_path_equals_greedy_merging_despite_ties_and_unreachable_pieces(seed):
+    chance = random.Random(seed)
+    longer = ["".join(chance.choices("ab ", k=chance.randrange(2, 6))) for _ in range(60)]
+    texts = sorted({*"ab ", *longer})
+    priorities = {text: -float(chance.randrange(8)) for text in texts}
+    pieces = {text: (number, -1.0) for number, text in enumerate(texts)}
+    encoder = Encoder(Vocabulary(pieces, [], [], 0, "", priorities), build_automaton(pieces))
+    for text in ["".join(chance.choices("ab ", k=40)) for _ in range(50)]:
+        found = [texts[number] for number in encoder.encode(text.encode())]
+        assert found == merged_greedily(priorities, text)
+
+
+def test_jumbled_pieces_and_runs_get_the_ids_of_sentencepiece(vocabulary, model):
+    chance, encoder = random.Random(0), Encoder(vocabulary, build_automaton(vocabulary.pieces))
+    runs = [character * count for character in " =-.a\n\t0🦜" for count in range(1, 70)]
+    stock = [*vocabulary.pieces, *runs * 10]
+    texts = [*runs, *("".join(chance.choices(stock, k=12)) for _ in range(3_000))]
+    assert [encoder.encode(text.encode()).tolist() for text in texts] == model.encode(texts)
+
+
+def test_words_are_cut_only_where_no_piece_spans():
+    pieces = ["aa", " ab", "b]", "]c", "..", "  "]
+    assert word_pattern(pieces).findall("ab]c..  a\nb ") == ["ab]c", "..", "  a", "\n", "b", " "]
+    assert word_pattern([*pieces, "a b"]).findall("a b.\nc") == ["a b.\nc"]
+
+
+def test_forgetting_words_and_pairs_changes_no_id(vocabulary, model, monkeypatch):
+    monkeypatch.setattr("subtally.llm.pieces.REMEMBERED_WORDS", 3)
+    monkeypatch.setattr("subtally.llm.pieces.REMEMBERED_PAIRS", 5)
+    encoder = Encoder(vocabulary, build_automaton(vocabulary.pieces))
+    text = "Unbelievably internationalised, über alle Maßen. " * 3
+    assert encoder.encode(text.encode()).tolist() == model.encode(text) and len(encoder) <= 3
+
+
 def test_odd_texts_survive_a_round_trip(spark, vocabulary):
     texts = [None, "", " ", "  two  spaces ", "a▁b", "<s></s><0x41>", "🦜\x00\n\tﬁ", "x" * 50_000]
     rows = [*map(doc, range(9), [*texts, prose(100_000, 0)]), *[doc(None, "twice")] * 2]
@@ -82,10 +132,9 @@ def test_broken_ids_still_decode(spark, vocabulary):
     assert values(decode_pieces(encoded, vocabulary)) == [(1, "word ⁇  ⁇ �")]
 
 
-def test_sentencepiece_itself_decodes_the_ids_and_needs_no_fewer(spark, sample_dir):
-    model = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL))
+def test_sentencepiece_itself_gives_the_same_ids_and_decodes_them(spark, sample_dir, model):
     texts = [row["text"] for row in run_sql(sample_dir, "FROM documents ORDER BY doc_id")]
     encoded = queries.encoded_documents(spark, sample_dir)
     id_lists = [ids for _, ids in values(encoded, "doc_id", "ids")]
     assert [model.decode(ids) for ids in id_lists] == texts
-    assert sum(map(len, id_lists)) <= sum(map(len, model.encode(texts)))
+    assert id_lists == model.encode(texts)

@@ -14,8 +14,9 @@ from subtally.llm.mixing import mix_sources
 from subtally.llm.near_duplicates import drop_near_duplicates
 from subtally.llm.pieces import encode_pieces, load_vocabulary
 from subtally.llm.queries import read_table, training_labels
+from subtally.llm.tasks import workspace
 from subtally.llm.toxicity import drop_toxic
-from subtally.storage.scratch import release, scratch_scope
+from subtally.storage.scratch import release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
-        with scratch_scope() as keep:
+        with workspace(spark) as keep:
             earlier, docs = docs, keep(stage(spark, docs, sf_dir), name)
         if number:
             release(earlier)

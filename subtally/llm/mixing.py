@@ -14,6 +14,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,15 +23,12 @@ from pyspark.sql import functions as F
 from subtally.llm.documents import doc_id, doc_key, one_row_per_key, packed, unpacked
 from subtally.llm.offsets import with_offsets
 from subtally.llm.tasks import workspace
-from subtally.operators.joins import join_salted
+from subtally.operators.joins import join_salted, look_up
 from subtally.storage.scratch import materialize
 
 # Weights that need a longer period are rounded to whole parts of this one.
 MAX_PERIOD = 100_000
 
-# When weights are derived, the sources beyond this many of the largest are pooled.
-MAX_SOURCES = 1_000
-
 ROW_KEY = ("doc_order", "row_hash")
 
 
@@ -60,17 +58,34 @@ def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int]]:
     return pattern
 
 
-def level_quotas(supplies: Sequence[int], share: float) -> list[int]:
-    """The most even way to take ``share`` of all blocks: the same cap on every source."""
-    needed = share * sum(supplies)
-    caps = range(max(supplies) + 1)
-    cap = bisect_left(caps, needed, key=lambda cap: sum(min(supply, cap) for supply in supplies))
+def level_quotas(
+    supplies: Sequence[int], share: float, counts: Sequence[int] | None = None
+) -> list[int]:
+    """The most even way to take ``share`` of all blocks: the same cap on every source.
+
+    ``counts`` says how many sources have each supply; one by default.
+    """
+
+    def taken(cap: int) -> int:
+        return sum(min(supply, cap) * n for supply, n in zip(supplies, counts or repeat(1)))
+
+    largest = max(supplies, default=0)
+    cap = bisect_left(range(largest + 1), share * taken(largest), key=taken)
     return [min(supply, cap) for supply in supplies]
 
 
-def _largest_sources(rows: DataFrame) -> list[str]:
-    sizes = rows.where("source is not null").groupBy("source").agg(F.sum("size").alias("size"))
-    return sorted(row.source for row in sizes.orderBy(F.desc("size"), "source").take(MAX_SOURCES))
+def _with_own_streams(rows: DataFrame, block_size: int) -> tuple[DataFrame, dict[int, int]]:
+    """Number all sources, null too, from the smallest, and count the sources of each supply.
+
+    Only the counts are collected: ``n`` blocks allow fewer than ``sqrt(2 * n)`` different supplies.
+    """
+    rows = rows.withColumn("name", F.coalesce(F.concat(F.lit(":"), "source"), F.lit("")))
+    supply = F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("supply")
+    sources = materialize(rows.groupBy("name").agg(supply), "supplies")
+    histogram = dict(sorted(sources.groupBy("supply").count().collect()))
+    ranked = with_offsets(sources.withColumn("all", F.lit(0)), "all", ["supply", "name"], F.lit(1))
+    streams = materialize(ranked.select("name", F.col("offset").alias("stream")), "streams")
+    return look_up(rows, streams, ["name"], "inner").drop("name"), histogram
 
 
 def _with_streams(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -104,7 +119,7 @@ def _place_blocks(
     }
     table = pa.table({name: pa.array(cells, pa.int32()) for name, cells in columns.items()})
     phases = F.broadcast(blocks.sparkSession.createDataFrame(table))
-    part = F.nullif(F.get(F.lit(parts), F.col("stream")), F.lit(0))
+    part = F.nullif(F.get(F.lit(parts or [0]), F.col("stream").cast("int")), F.lit(0))
     timed = blocks.withColumn("part", part).withColumn("turn", F.col("block") % F.col("part"))
     slot = F.expr(f"block div part * {period} + phase")
     return timed.join(phases, ["stream", "turn"], "left").withColumns(
@@ -128,14 +143,16 @@ def _schedule(
 
     with workspace(rows.sparkSession) as keep:
         rows = materialize(rows.drop("row"), "sources")
-        names = _largest_sources(rows) if weights is None else sorted(weights.keys() - {None})
-        streams = _with_streams(rows, names)
-        sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
-        supplies = [-(-sizes.get(stream, 0) // block_size) for stream in range(len(names) + 1)]
-
         if weights is None:
-            targets = level_quotas(supplies, share)
+            streams, histogram = _with_own_streams(rows, block_size)
+            supplies, counts = list(histogram), list(histogram.values())
+            quotas = level_quotas(supplies, share, counts)
+            targets = [quota for quota, n in zip(quotas, counts) for _ in range(n)]
         else:
+            names = sorted(weights.keys() - {None})
+            streams = _with_streams(rows, names)
+            sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
+            supplies = [-(-sizes.get(stream, 0) // block_size) for stream in range(len(names) + 1)]
             wanted = [weights.get(name, 0) for name in (None, *names)]
             targets = [weight if supply else 0 for weight, supply in zip(wanted, supplies)]
         parts = whole_parts(targets)

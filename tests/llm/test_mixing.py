@@ -83,8 +83,7 @@ def test_blocks_can_be_measured_in_characters(spark):
 
 
 @pytest.mark.usefixtures("small_keys_are_hot", "nothing_is_broadcast")
-def test_the_mixture_has_the_selected_rows_in_order(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+def test_the_mixture_has_the_selected_rows_in_order(spark):
     rows = corpus({"hot": 100, "other": 40, "tiny": 1, None: 2})
     rows += [doc(None, None, source="hot")] * 100 + [doc(0, prose(100_000, 0), source="rare")]
     docs = documents(spark, rows)
@@ -101,3 +100,12 @@ def test_the_mixture_has_the_selected_rows_in_order(spark, monkeypatch):
 
 def test_nothing_mixes_to_nothing(spark):
     assert mix_sources(documents(spark, [])).isEmpty()
+
+
+def test_a_long_tail_of_sources_stays_whole(spark):
+    tail = {f"site-{n}": 1 for n in range(2_498)} | {None: 1, "": 1}
+    docs = documents(spark, corpus({"hot": 1_250} | tail))
+    schedule = records(schedule_sources(docs, block_size=1))
+
+    assert Counter(slot_owners(schedule)) == {"hot": 500} | tail
+    assert {row["weight"] for row in schedule if row["source"] != "hot"} == {1 / 3_000}

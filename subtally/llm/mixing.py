@@ -26,19 +26,16 @@ from subtally.llm.tasks import workspace
 from subtally.operators.joins import join_salted, look_up
 from subtally.storage.scratch import materialize
 
-# Weights that need a longer period are rounded to whole parts of this one.
-MAX_PERIOD = 100_000
-
 ROW_KEY = ("doc_order", "row_hash")
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """The weights as slots per period: exact if ``MAX_PERIOD`` allows, and else rounded."""
+    """The smallest whole numbers that are exactly in the proportion of the weights."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total if weight else weight for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(round(share * period), 1) if share else 0 for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
 def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int]]:
@@ -183,8 +180,7 @@ def schedule_sources(
 
     With ``weights``, the mixture ends when the first source runs out. Unlisted and null sources
     form one pool, weighted by the entry for ``None``; listed sources without rows are ignored.
-    Without ``weights``, it holds ``share`` of all blocks and is as even as the sources allow. If
-    such weights had to be rounded, a source can run out just early and leave its last slots empty.
+    Without ``weights``, it holds ``share`` of all blocks and is as even as the sources allow.
 
     A block is ``block_size`` documents, or so many units of ``size`` (tokens, say; at least 1 for
     a row). A document belongs to the block in which it starts. Repeated rows each get a place.

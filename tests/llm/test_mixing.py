@@ -7,7 +7,6 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from subtally.llm import mixing
 from subtally.llm.mixing import (
     earliest_deadline_first,
     level_quotas,
@@ -37,7 +36,7 @@ def test_no_stream_is_ever_a_block_ahead_or_behind(seed):
 
 def test_weights_become_whole_parts():
     assert whole_parts([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert whole_parts([1, 1e-9]) == [mixing.MAX_PERIOD, 1]
+    assert whole_parts([1, 1e-9]) == [10**9, 1]
     assert whole_parts([0, 0]) == [0, 0]
 
 
@@ -109,3 +108,16 @@ def test_a_long_tail_of_sources_stays_whole(spark):
 
     assert Counter(slot_owners(schedule)) == {"hot": 500} | tail
     assert {row["weight"] for row in schedule if row["source"] != "hot"} == {1 / 3_000}
+
+
+def test_a_long_mixture_meets_every_quota_without_gaps(spark):
+    quotas = {"hot": 124_961, "middle": 34_994, "small": 41, "tiny": 4}
+    source = "case when id < 4 then 'tiny' when id < 45 then 'small' when id < 35039 then 'middle'"
+    columns = "id doc_id", "'' text", f"{source} else 'hot' end source"
+    docs = spark.range(200_000).selectExpr(*columns)
+    schedule = schedule_sources(docs, block_size=1).toArrow().to_pylist()
+
+    owners = slot_owners(schedule)
+    assert Counter(owners) == quotas
+    assert_fair(owners, quotas)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in schedule)

@@ -43,7 +43,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the most even mixture of sources that uses 80% of the documents."""
+    """Interleave the sources, cutting the largest until all are even or 80% of blocks remain."""
     return mix_sources(docs, share=0.8)
 
 

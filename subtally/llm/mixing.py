@@ -58,8 +58,9 @@ def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int]]:
 def level_quotas(
     supplies: Sequence[int], share: float, counts: Sequence[int] | None = None
 ) -> list[int]:
-    """The most even way to take ``share`` of all blocks: the same cap on every source.
+    """Cap all sources alike, until they are even or only ``share`` of all blocks is left.
 
+    A cap below the smallest supply would drop blocks without making the mixture more even.
     ``counts`` says how many sources have each supply; one by default.
     """
 
@@ -67,7 +68,8 @@ def level_quotas(
         return sum(min(supply, cap) * n for supply, n in zip(supplies, counts or repeat(1)))
 
     largest = max(supplies, default=0)
-    cap = bisect_left(range(largest + 1), share * taken(largest), key=taken)
+    smallest = min(filter(None, supplies), default=0)
+    cap = bisect_left(range(largest + 1), share * taken(largest), lo=smallest, key=taken)
     return [min(supply, cap) for supply in supplies]
 
 
@@ -180,7 +182,8 @@ def schedule_sources(
 
     With ``weights``, the mixture ends when the first source runs out. Unlisted and null sources
     form one pool, weighted by the entry for ``None``; listed sources without rows are ignored.
-    Without ``weights``, it holds ``share`` of all blocks and is as even as the sources allow.
+    Without ``weights``, the target is even weights. The largest sources are cut until it is met,
+    but at least ``share`` of all blocks stay. A corpus that is already even stays whole.
 
     A block is ``block_size`` documents, or so many units of ``size`` (tokens, say; at least 1 for
     a row). A document belongs to the block in which it starts. Repeated rows each get a place.

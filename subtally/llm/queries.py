@@ -90,7 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in the most even mixture of sources that uses 80% of the corpus."""
+    """Every document's place in the most even mixture that keeps at least 80% of the corpus."""
     return schedule_sources(read_table(spark, data_dir, "documents"))
 
 

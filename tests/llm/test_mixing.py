@@ -121,3 +121,12 @@ def test_a_long_mixture_meets_every_quota_without_gaps(spark):
     assert Counter(owners) == quotas
     assert_fair(owners, quotas)
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in schedule)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [({"a": 40}, 40), ({"a": 40, "b": 40, "c": 40}, 40), ({"a": 48, "b": 44}, 44)],
+)
+def test_nothing_is_dropped_once_the_sources_are_even(spark, sizes, kept):
+    mixed = records(mix_sources(documents(spark, corpus(sizes))))
+    assert Counter(row["source"] for row in mixed) == dict.fromkeys(sizes, kept)

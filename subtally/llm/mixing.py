@@ -5,11 +5,10 @@ at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot g
 block with the earliest deadline. No deadline is ever missed, so after any ``t`` slots each source
 has had more than ``w * t - 1`` and fewer than ``w * t + 1`` blocks.
 
-With weights that are whole parts of a period, the pattern repeats in every period. It is worked out
-once from the weights alone, and each block then finds its slot by arithmetic and a join.
+The slots follow from the weights and the numbers of blocks alone. Tasks work them out range by
+range (see :mod:`subtally.llm.timetable`), and each block then finds its slot by a join.
 """
 
-import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from subtally.llm.documents import doc_id, doc_key, one_row_per_key, packed, unpacked
 from subtally.llm.offsets import with_offsets
 from subtally.llm.tasks import workspace
+from subtally.llm.timetable import Cohort, Timetable
 from subtally.operators.joins import join_salted, look_up
 from subtally.storage.scratch import materialize
 
@@ -40,19 +40,8 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
 
 def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int]]:
     """For each slot of one period, the stream that gets it and which of its turns that is."""
-    period = sum(parts)
-    waiting = sorted(
-        (turn * period // part, -(-(turn + 1) * period // part), stream, turn)
-        for stream, part in enumerate(parts)
-        for turn in range(part)
-    )[::-1]
-    released: list[tuple[int, int, int]] = []
-    pattern = []
-    for slot in range(period):
-        while waiting and waiting[-1][0] <= slot:
-            heapq.heappush(released, waiting.pop()[1:])
-        pattern.append(heapq.heappop(released)[1:])
-    return pattern
+    timetable = Timetable([Cohort(part, blocks=part) for part in parts])
+    return [(stream, turn) for stream, turn, *_ in timetable.fill(0, timetable.horizon)]
 
 
 def level_quotas(
@@ -95,41 +84,33 @@ def _with_streams(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(streams), "source", "left").fillna({"stream": 0})
 
 
-def _first_gap(pattern: list[tuple[int, int]], parts: list[int], supplies: list[int]) -> int:
-    """The first slot whose stream has no block left."""
-    return min(
-        (
-            supplies[stream] // parts[stream] * len(pattern) + slot
-            for slot, (stream, turn) in enumerate(pattern)
-            if turn == supplies[stream] % parts[stream]
-        ),
-        default=0,
-    )
+def _even_mixture(
+    rows: DataFrame, share: float, block_size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows with their ``stream``, the slots of all blocks, and the length of the mixture."""
+    streams, histogram = _with_own_streams(rows, block_size)
+    supplies, counts = list(histogram), list(histogram.values())
+    cohorts = list(map(Cohort, level_quotas(supplies, share, counts), supplies, counts))
+    slots = materialize(Timetable(cohorts).slots(rows.sparkSession), "slots")
+    return streams, slots, sum(each.part * each.streams for each in cohorts)
 
 
-def _place_blocks(
-    blocks: DataFrame, pattern: list[tuple[int, int]], parts: list[int], length: int
-) -> DataFrame:
-    period = len(pattern)
-    columns = {
-        "stream": [stream for stream, _ in pattern],
-        "turn": [turn for _, turn in pattern],
-        "phase": range(period),
-    }
-    table = pa.table({name: pa.array(cells, pa.int32()) for name, cells in columns.items()})
-    phases = F.broadcast(blocks.sparkSession.createDataFrame(table))
-    part = F.nullif(F.get(F.lit(parts or [0]), F.col("stream").cast("int")), F.lit(0))
-    timed = blocks.withColumn("part", part).withColumn("turn", F.col("block") % F.col("part"))
-    slot = F.expr(f"block div part * {period} + phase")
-    return timed.join(phases, ["stream", "turn"], "left").withColumns(
-        {
-            "weight": F.coalesce(F.col("part") / max(period, 1), F.lit(0.0)),
-            "release": F.expr(f"block * {period} div part"),
-            "deadline": F.expr(f"((block + 1) * {period} + part - 1) div part"),
-            "slot": slot,
-            "selected": F.coalesce(slot < length, F.lit(False)),
-        }
-    )
+def _weighted_mixture(
+    rows: DataFrame, weights: Mapping[str | None, float], block_size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """As :func:`_even_mixture`, but ending at the first slot whose stream has no block left."""
+    names = sorted(weights.keys() - {None})
+    streams = _with_streams(rows, names)
+    sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
+    supplies = [-(-sizes.get(stream, 0) // block_size) for stream in range(len(names) + 1)]
+    wanted = [weights.get(name, 0) for name in (None, *names)]
+    parts = whole_parts([weight if supply else 0 for weight, supply in zip(wanted, supplies)])
+
+    # Every stream asks for one block more than it has, to learn where that one would be missed.
+    cohorts = [Cohort(part, supply + 1) for part, supply in zip(parts, supplies)]
+    slots = materialize(Timetable(cohorts).slots(rows.sparkSession), "slots")
+    missed = slots.where(F.col("block") == F.get(F.lit(supplies), F.col("stream").cast("int")))
+    return streams, slots, missed.agg(F.min("slot")).first()[0] or 0
 
 
 def _schedule(
@@ -143,24 +124,15 @@ def _schedule(
     with workspace(rows.sparkSession) as keep:
         rows = materialize(rows.drop("row"), "sources")
         if weights is None:
-            streams, histogram = _with_own_streams(rows, block_size)
-            supplies, counts = list(histogram), list(histogram.values())
-            quotas = level_quotas(supplies, share, counts)
-            targets = [quota for quota, n in zip(quotas, counts) for _ in range(n)]
+            streams, slots, length = _even_mixture(rows, share, block_size)
         else:
-            names = sorted(weights.keys() - {None})
-            streams = _with_streams(rows, names)
-            sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
-            supplies = [-(-sizes.get(stream, 0) // block_size) for stream in range(len(names) + 1)]
-            wanted = [weights.get(name, 0) for name in (None, *names)]
-            targets = [weight if supply else 0 for weight, supply in zip(wanted, supplies)]
-        parts = whole_parts(targets)
-        pattern = earliest_deadline_first(parts)
-        length = sum(targets) if weights is None else _first_gap(pattern, parts, supplies)
+            streams, slots, length = _weighted_mixture(rows, weights, block_size)
 
         ordered = with_offsets(streams, "stream", ["row_hash", "doc_order"], F.col("size"))
         blocks = ordered.withColumn("block", F.expr(f"offset div {block_size}"))
-        return keep(_place_blocks(blocks, pattern, parts, length), "schedule")
+        placed = blocks.join(slots.hint("merge"), ["stream", "block"], "left")
+        selected = F.coalesce(F.col("slot") < length, F.lit(False))
+        return keep(placed.fillna({"weight": 0.0}).withColumn("selected", selected), "schedule")
 
 
 def _working_rows(docs: DataFrame, size: Column | None, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.llm import timetable
 from subtally.llm.mixing import (
     earliest_deadline_first,
     level_quotas,
@@ -14,6 +15,7 @@ from subtally.llm.mixing import (
     schedule_sources,
     whole_parts,
 )
+from subtally.llm.timetable import Cohort, Timetable
 from tests.llm.corpus import doc, documents, prose
 from tests.support import records
 
@@ -130,3 +132,40 @@ def test_a_long_mixture_meets_every_quota_without_gaps(spark):
 def test_nothing_is_dropped_once_the_sources_are_even(spark, sizes, kept):
     mixed = records(mix_sources(documents(spark, corpus(sizes))))
     assert Counter(row["source"] for row in mixed) == dict.fromkeys(sizes, kept)
+
+
+def single_queue(cohorts):
+    streams = [(each.part, each.blocks) for each in cohorts for _ in range(each.streams)]
+    period, owners = sum(part for part, _ in streams), {}
+    for _, stream, block, slot in sorted(
+        (-(-(block + 1) * period // part), stream, block, block * period // part)
+        for stream, (part, blocks) in enumerate(streams)
+        for block in range(blocks if part else 0)
+    ):
+        while slot in owners:
+            slot += 1
+        owners[slot] = stream, block
+    return sorted((slot, *owner) for slot, owner in owners.items())
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ranges_filled_apart_equal_a_single_queue(spark, monkeypatch, seed):
+    monkeypatch.setattr(timetable, "RANGE_BLOCKS", 17)
+    chance = random.Random(seed)
+    cohorts = [
+        Cohort(part, chance.randrange(1, 30) if seed % 2 else part, chance.choice([1, 1, 2, 5]))
+        for part in (0, 1, 2, 3, 7, 11, 60)
+    ]
+    slots = Timetable(cohorts).slots(spark).select("slot", "stream", "block")
+    assert sorted(map(tuple, slots.collect())) == single_queue(cohorts)
+
+
+def test_given_weights_need_no_short_period(spark):
+    weights = {"a": 1 / 3, "b": 2**-0.5, "c": 1e-9}
+    docs = documents(spark, corpus({"a": 40, "b": 40, "c": 5}))
+    schedule = records(schedule_sources(docs, weights, block_size=1))
+
+    owners = slot_owners(schedule)
+    assert_fair(owners, {name: Fraction(str(weight)) for name, weight in weights.items()})
+    assert owners.count("b") == 40
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in schedule)

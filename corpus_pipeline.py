@@ -30,7 +30,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``n_chars`` follows a shortened text. Documents that lose no line, even empty ones, stay as
     they are.
     """
-    cleaned = remove_repeated_lines(packed(docs, F.col("doc_id"), F.col("text")))
+    cleaned = remove_repeated_lines(packed(docs, F.col("doc_id"), F.col("text")), max_word_edits=1)
     shortened = F.size("removed_lines") > 0
     length = F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars"))
     remaining = cleaned.where(~shortened | F.col("text").rlike(r"\S"))

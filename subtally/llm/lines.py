@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line, exactly or within a few character edits.
+"""Removing lines that repeat an earlier line, exactly or within a few character or word edits.
 
 Two lines within ``k`` edits become equal when at most ``k`` characters are deleted from each. So
 lines emit all such *variants* as hashed keys, equal variants are joined, the edit distance of each
@@ -7,12 +7,15 @@ match is verified, and the earlier line stays.
 A line has as many variants as characters, so two lossless steps come first. Equal lines are folded
 into one. And since ``k`` edits leave one of ``k + 1`` pieces of a line intact, a line that shares
 no piece with another has no neighbour and emits nothing.
+
+The search runs once over characters, and once more with whole words in their place.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, combinations_with_replacement, islice
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,27 @@ PLACE = (*DOC_KEY, "line_no")
 # Variants are made, and handed to Spark, in portions of about this many.
 PORTION = 100_000
 
+# A line as its characters or as its words.
+Units = str | list[str]
+
+
+class Reach(NamedTuple):
+    """Lines that ``split`` into ``shortest`` units or more match within so many ``edits``."""
+
+    split: Callable[[bytes], Units]
+    edits: int
+    shortest: int
+
+
+def _characters(raw: bytes) -> str:
+    return raw.decode(errors="replace")
+
+
+def _words(raw: bytes) -> list[str]:
+    return _characters(raw).split()
 
-def within_edits(one: str, other: str, edits: int) -> bool:
+
+def within_edits(one: Units, other: Units, edits: int) -> bool:
     """Whether so many insertions, deletions and substitutions can turn one text into the other."""
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
@@ -45,7 +67,14 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     )
 
 
-def _signed_hash(text: str, seed: int) -> int:
+def _codes(line: Units) -> np.ndarray:
+    if isinstance(line, str):
+        return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, line)), np.uint64, len(line))
+
+
+def _signed_hash(piece: Units, seed: int) -> int:
+    text = piece if isinstance(piece, str) else " ".join(piece)
     return xxh3_64_intdigest(text.encode(), seed) - 2**63
 
 
@@ -66,11 +95,12 @@ def _piece_ranges(length: int, edits: int) -> list[tuple[int, int, int]]:
     return ranges
 
 
-def _list_lines(edits: int, min_chars: int, ranges: dict, chunk: Chunk) -> Iterator[tuple]:
+def _list_lines(reach: Reach, ranges: dict, chunk: Chunk) -> Iterator[tuple]:
+    split, edits, shortest = reach
     for doc_order, text_hash, text in chunk:
         for line_no, raw in enumerate(map(bytes.strip, text.split(b"\n"))):
-            line, pieces = raw.decode(errors="replace"), None
-            if edits and len(line) >= min_chars:
+            line, pieces = split(raw), None
+            if edits and len(line) >= shortest:
                 if len(line) not in ranges:
                     ranges[len(line)] = _piece_ranges(len(line), edits)
                 pieces = [_signed_hash(line[lo:hi], tag) for tag, lo, hi in ranges[len(line)]]
@@ -78,14 +108,16 @@ def _list_lines(edits: int, min_chars: int, ranges: dict, chunk: Chunk) -> Itera
                 yield doc_order, text_hash, line_no, xxh3_128_digest(raw), pieces
 
 
-def _variants(line: str, edits: int, shared: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _variants(
+    line: Units, edits: int, shared: list[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of a line's variants: their hashes, and for each the *gaps* that it closed.
 
     With a polynomial hash, a variant costs the same however long the line is. Deleting any
     character of a run gives the same variant, so a gap is a range of places in the variant, packed
     as two 32-bit numbers. Deletions that would break every shared piece are left out.
     """
-    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+    codes = _codes(line)
     terms = mix(codes) * np.full(len(codes), GOLDEN, np.uint64).cumprod()
     prefix = np.concatenate((np.zeros(1, np.uint64), terms.cumsum()))
     move_left = np.array([pow(GOLDEN, -places, 2**64) for places in range(edits + 1)], np.uint64)
@@ -121,10 +153,10 @@ def _as_batch(portions: list[tuple[bytes, np.ndarray, np.ndarray]]) -> pa.Record
     )
 
 
-def _emit_variants(edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_variants(reach: Reach, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     portions, waiting = [], 0
     for digest, raw, shared in chain.from_iterable(zip(*batch.columns) for batch in batches):
-        for hashes, gaps in _variants(raw.as_py().decode(errors="replace"), edits, shared.as_py()):
+        for hashes, gaps in _variants(reach.split(raw.as_py()), reach.edits, shared.as_py()):
             portions.append((digest.as_py(), hashes, gaps))
             if (waiting := waiting + len(hashes)) >= PORTION:
                 yield _as_batch(portions)
@@ -172,7 +204,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return map_chunks(found.select("text", "wanted"), _pick_lines, schema).distinct()
 
 
-def _equal_variants(suspects: DataFrame, edits: int) -> DataFrame:
+def _equal_variants(suspects: DataFrame, reach: Reach) -> DataFrame:
     """Pair a line's ``digest`` with the ``earlier`` ones that its variants put within reach.
 
     Of the lines with the same variant and gaps, only the earliest is offered as a partner: what
@@ -180,7 +212,7 @@ def _equal_variants(suspects: DataFrame, edits: int) -> DataFrame:
     """
     work = suspects.select("digest", "line", "shared").repartition("digest")
     schema = "digest binary, variant long, gaps array<long>"
-    variants = materialize(work.mapInArrow(partial(_emit_variants, edits), schema), "variants")
+    variants = materialize(work.mapInArrow(partial(_emit_variants, reach), schema), "variants")
     line_id = F.xxhash64("digest")
     shared = variants.groupBy("variant").agg((F.min(line_id) < F.max(line_id)).alias("shared"))
     shared = materialize(shared.where("shared").select("variant"), "shared-variants")
@@ -196,35 +228,35 @@ def _equal_variants(suspects: DataFrame, edits: int) -> DataFrame:
 
     def fits(offer: Column) -> Column:
         needed = _edits_needed(F.col("gaps"), offer["gaps"])
-        return (offer["place"] < F.col("place")) & (needed <= edits)
+        return (offer["place"] < F.col("place")) & (needed <= reach.edits)
 
     earlier = F.array_min(F.filter("offers", fits))["digest"].alias("earlier")
     offered = look_up(matches, materialize(offers, "offers"), ["variant"], "inner")
     return offered.select("digest", earlier).dropna().distinct()
 
 
-def _verify(edits: int, chunk: Chunk) -> Iterator[tuple]:
+def _verify(reach: Reach, chunk: Chunk) -> Iterator[tuple]:
     for digest, *pair in chunk:
-        if within_edits(*(line.decode(errors="replace") for line in pair), edits):
+        if within_edits(*map(reach.split, pair), reach.edits):
             yield (digest,)
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """The ``digest`` of the lines within ``edits`` of an earlier, different line."""
+def _near_repeats(texts: DataFrame, distinct: DataFrame, reach: Reach) -> DataFrame:
+    """The ``digest`` of the lines within ``reach`` of an earlier, different line."""
     suspects = materialize(_suspects(texts, distinct), "suspects")
     lines = suspects.select("digest", "line")
-    pairs = materialize(_equal_variants(suspects, edits).join(lines, "digest"), "line-pairs")
+    pairs = materialize(_equal_variants(suspects, reach).join(lines, "digest"), "line-pairs")
     pairs = look_up(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "inner")
-    verify = partial(_verify, edits)
+    verify = partial(_verify, reach)
     return map_chunks(pairs.select("digest", "line", "earlier_line"), verify, "digest binary")
 
 
-def _removals(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """The numbers of the ``removed_lines`` of each document that loses any."""
+def _repeated_places(texts: DataFrame, reach: Reach) -> DataFrame:
+    """The place of every line that equals an earlier one or is within ``reach`` of it."""
     with workspace(texts.sparkSession) as keep:
         lines = map_chunks(
             texts,
-            partial(_list_lines, edits, min_chars, {}),
+            partial(_list_lines, reach, {}),
             "doc_order long, text_hash long, line_no int, digest binary, pieces array<long>",
         )
         lines = materialize(lines.withColumn("place", F.struct(*PLACE)).drop(*PLACE), "lines")
@@ -237,20 +269,32 @@ def _removals(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
         # A line goes wherever it stands but at its ``original``. Near repeats have none.
         repeats = distinct.where("copies > 1").select("digest", F.col("place").alias("original"))
-        if edits:
-            near = _near_repeats(texts, distinct, edits).distinct()
+        if reach.edits:
+            near = _near_repeats(texts, distinct, reach).distinct()
             repeats = stack([repeats, materialize(near, "near-repeats")])
         removed = (
             look_up(lines.select("digest", "place"), repeats, ["digest"], "inner")
             .where("not (place <=> original)")
             .select("place.*")
-            .groupBy(*DOC_KEY)
-            .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
         )
-        return keep(removed, "removed-lines")
+        return keep(removed, "repeated-places")
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
+def _removals(texts: DataFrame, reaches: list[Reach]) -> DataFrame:
+    """The numbers of the ``removed_lines`` of each document that loses any."""
+    with workspace(texts.sparkSession) as keep:
+        places = stack([_repeated_places(texts, reach) for reach in reaches])
+        numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+        return keep(places.groupBy(*DOC_KEY).agg(numbers), "removed-lines")
+
+
+def remove_repeated_lines(
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 10,
+    max_word_edits: int = 0,
+    min_words: int = 5,
+) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of an earlier line.
 
     Lines end at a line feed, are compared without the white space around them, and are ordered by
@@ -258,13 +302,19 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     earlier. Lines under ``min_chars`` characters, where one edit changes the meaning, match only
     exactly. Blank lines stay. The work grows as the line length to the power of ``max_edits``.
 
+    A line also goes if inserting, deleting or replacing up to ``max_word_edits`` words turns it
+    into an earlier line, where both have ``min_words`` words or more. White space parts the words.
+
     Returns the input columns with ``text`` shortened (null stays null), and ``removed_lines``, the
     line numbers from 0. Rows without an id come last. Rows that share an id are ordered by a hash
     of their text, and if that is equal too they are one document and get the same result.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
-    removals = _removals(docs.select(*doc_key(), utf8()), max_edits, min_chars)
+    if max_edits < 0 or max_word_edits < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    reaches = [Reach(_characters, max_edits, min_chars)]
+    if max_word_edits:
+        reaches.append(Reach(_words, max_word_edits, max(min_words, 1)))
+    removals = _removals(docs.select(*doc_key(), utf8()), reaches)
     marked = look_up(packed(docs, *doc_key()), removals, DOC_KEY)
     text = F.col("row.text").cast("string")
 

@@ -80,8 +80,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that are within one edit of an earlier line."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select(doc_id(), "text"))
+    """Every document's text without the lines within one character or word of an earlier line."""
+    docs = read_table(spark, data_dir, "documents").select(doc_id(), "text")
+    return remove_repeated_lines(docs, max_word_edits=1)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cache
 
 import pytest
 
+import corpus_pipeline
 from subtally.llm.lines import remove_repeated_lines
 from tests.llm.corpus import by_id, doc, documents, prose
 from tests.support import values
@@ -86,3 +87,33 @@ def test_odd_rows_and_hot_lines(spark, small_keys_are_hot, nothing_is_broadcast)
 
 def test_no_documents_have_no_lines(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_stage_removes_lines_one_word_from_an_earlier_line(spark):
+    chance, vocabulary = random.Random(5), ["river", "stone", "été", "語言", "a"]
+    stock = [chance.choices(vocabulary, k=chance.randrange(3, 12)) for _ in range(25)]
+
+    def line():
+        words = list(chance.choice(stock))
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(words) + 1)
+            inserted = chance.choices(vocabulary, k=chance.randrange(2))
+            words[place : place + chance.randrange(2)] = inserted
+        return chance.choice([" ", " ", "  "]).join(words)
+
+    def close(one, other, shortest):
+        lengths = len(one), len(other)
+        comparable = min(lengths) >= shortest and max(lengths) - min(lengths) <= 1
+        return comparable and distance(one, other) <= 1
+
+    def repeats(split, shortest):
+        units = [tuple(split(each)) for each in lines]
+        return {n for n in range(200) if any(close(units[n], old, shortest) for old in units[:n])}
+
+    lines = [line() for _ in range(200)]
+    by_character, by_word = repeats(list, 10), repeats(str.split, 5)
+    docs = documents(spark, [doc(n, text) for n, text in enumerate(lines)])
+    kept = {row.doc_id for row in corpus_pipeline.deduplicate_lines(spark, docs, "").collect()}
+
+    assert by_word - by_character
+    assert kept == set(map(lines.index, lines)) - by_character - by_word

@@ -30,6 +30,9 @@ GRAM_BYTES = 3
 FEATURE_BITS = 15
 FEATURES = 2**FEATURE_BITS
 
+# Every Python worker holds a copy of the text model.
+MAX_MODEL_BYTES = 128 * 1024 * 1024
+
 # Each language's trigram distribution is mixed with this share of the uniform one.
 NOISE = 0.01
 
@@ -98,21 +101,26 @@ def _count_features(languages: int, batches: Iterable[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"language": language, "feature": feature, "n": counts[counts > 0]})
 
 
-def train_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:
-    """Count the trigrams of every ``text`` by ``lang``, for the ``max_languages`` most frequent.
+def train_text_model(docs: DataFrame, max_model_bytes: int = MAX_MODEL_BYTES) -> TextModel:
+    """Count the trigrams of every ``text`` by ``lang``, for every language that occurs.
 
     Labels are cut to their primary tag, so ``pt-BR`` is ``pt``. Rows without a label or letters
-    teach nothing. The model takes 128 kB per language, whatever the size of the corpus.
+    teach nothing. The model takes 128 kB per language, whatever the size of the corpus; if that
+    comes to more than ``max_model_bytes``, a ``ValueError`` is raised.
     """
     primary = F.regexp_extract(F.lower(F.col("lang").cast("string")), r"[^\s_-]+", 0)
     rows = docs.select(primary.alias("lang"), utf8()).where("lang != ''")
-    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    languages = sorted(row.lang for row in frequent)
+    labels, room = rows.select("lang").distinct(), max_model_bytes // (4 * FEATURES)
+    languages = sorted(row.lang for row in labels.take(room + 1))
+    if len(languages) > room:
+        raise ValueError(
+            f"The documents have {labels.count()} languages, but a model of {max_model_bytes} bytes"
+            f" holds only {room}; check the lang column or raise max_model_bytes"
+        )
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     counted = (
         rows.select(number.alias("language"), "text")
-        .where("language >= 0")
         .mapInArrow(partial(_count_features, len(languages)), "language long, feature long, n long")
         .groupBy("language", "feature")
         .agg(F.sum("n").alias("n"))

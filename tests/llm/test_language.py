@@ -84,3 +84,16 @@ def test_held_out_documents_are_identified_by_their_text(spark, sample_dir):
     found = identify_languages(pages, train_text_model(docs.where("doc_id % 3 != 0")))
     truth = set(values(held_out, "doc_id", "lang"))
     assert len(truth.intersection(values(found, "page_id", "lang"))) >= 0.95 * len(truth)
+
+
+def test_the_rarest_of_many_languages_is_learned(spark):
+    rows = [doc(n, ENGLISH, f"x{n % 200}") for n in range(400)] + [doc(400, GERMAN, "de")]
+    model = train_text_model(documents(spark, rows))
+    assert len(model.languages) == 201
+    assert identify(spark, model, [(1, None, GERMAN)])[1]["lang"] == "de"
+
+
+def test_a_model_that_is_too_large_is_refused(spark):
+    docs = documents(spark, [doc(1, ENGLISH, "en"), doc(2, GERMAN, "de")])
+    with pytest.raises(ValueError, match="2 languages"):
+        train_text_model(docs, max_model_bytes=128 * 1024)

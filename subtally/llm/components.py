@@ -11,7 +11,7 @@ from subtally.operators.graphs import connected_components
 from subtally.operators.joins import look_up
 from subtally.storage.scratch import materialize
 
-# A graph is contracted across the cluster until what is left of it takes 4 MB.
+# A task labels its own edges about 4 MB at a time, before the cluster contracts the graph.
 EDGES_PER_TASK = 250_000
 
 
@@ -26,21 +26,28 @@ def smallest_linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray
     return label
 
 
-def _label_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if ends:
-        nodes, numbered = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        label = smallest_linked(len(nodes), numbered[0::2], numbered[1::2])
-        yield pa.record_batch({"node": nodes, "component": nodes[label]})
+def _stars(ends: list[np.ndarray]) -> pa.RecordBatch:
+    nodes, numbered = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+    label = smallest_linked(len(nodes), numbered[0::2], numbered[1::2])
+    return pa.record_batch({"one": nodes, "other": nodes[label]})
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    return edges.coalesce(1).mapInArrow(_label_batches, "node long, component long")
+def _reduce_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the smallest that its portion of the edges connects it to."""
+    ends, waiting = [], 0
+    for batch in batches:
+        ends.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if (waiting := waiting + batch.num_rows) >= EDGES_PER_TASK:
+            yield _stars(ends)
+            ends, waiting = [], 0
+    if waiting:
+        yield _stars(ends)
 
 
 def linked_groups(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``(one, other)`` a ``component``, named after any member."""
-    return connected_components(edges.distinct(), _label_remainder, EDGES_PER_TASK)
+    links = edges.select("one", "other").distinct()
+    return connected_components(links.mapInArrow(_reduce_to_stars, "one long, other long"))
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:

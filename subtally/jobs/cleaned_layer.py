@@ -4,13 +4,14 @@ Events are stored once, by platform and month. A folder belongs both to its plat
 and to the unified table.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.calendar import month_label
-from subtally.jobs.partitions import apply_changes, compact, partitions_in, write_partitions
+from subtally.jobs.partitions import apply_changes, compact, partitions_in, with_write_id
 from subtally.jobs.report_layer import refresh_report_view
 from subtally.jobs.summaries import compact_accounts, kept_summaries
 from subtally.operators.cleaning import (
@@ -22,19 +23,25 @@ from subtally.operators.cleaning import (
     newest_first,
     with_version_hash,
 )
-from subtally.operators.joins import join_nulls_equal, rows_with_keys, skip_to
+from subtally.operators.joins import (
+    join_nulls_equal,
+    rows_with_keys,
+    skip_to,
+    split_repeated,
+    without_keys,
+)
 from subtally.operators.rates import clean_rates
 from subtally.operators.reshaping import first_per_group, stack
 from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, REPLACED_EVENTS, STORED_EVENTS
 from subtally.session import run_together
 from subtally.storage.scratch import materialize
-from subtally.storage.store import Draft, Tables, partition_of
+from subtally.storage.store import PARTITION, Draft, Tables, partition_of
 
 _FILE_ORDER = ["event_id"]
 
 
-def _platform_month() -> Column:
-    return F.concat_ws("_", "platform", month_label("event_timestamp"))
+def _platform_month(platform: Column | str = "platform") -> Column:
+    return F.concat_ws("_", platform, month_label("event_timestamp"))
 
 
 def store_clean_rates(draft: Draft, raw_rates: DataFrame) -> None:
@@ -44,11 +51,27 @@ def store_clean_rates(draft: Draft, raw_rates: DataFrame) -> None:
     draft.when_published.add(refresh_report_view)
 
 
+def _newest_in_file_order(
+    feed: Feed, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """The first version of each event with its ``PARTITION``, sorted for writing.
+
+    An event with one version has nothing to be compared with, so the task that reads it also writes
+    it. Only the others are shuffled. Sorting comes before translation, which makes rows wider.
+    """
+    partition = _platform_month(F.lit(feed.platform))
+    repeated, single = split_repeated(rows, keys)
+    newest = first_per_group(repeated, keys, order).withColumn(PARTITION, partition)
+    events = stack([single.withColumn(PARTITION, partition), newest.hint("rebalance", PARTITION)])
+    return events.sortWithinPartitions(PARTITION, *_FILE_ORDER)
+
+
 def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame) -> None:
     """Replace a platform's cleaned table, each file in event id order."""
-    events = with_version_hash(clean_feed(raw, feed, EVENT_VERSIONS.columns))
-    folders = write_partitions(draft, STORED_EVENTS, events, _platform_month(), _FILE_ORDER)
-    draft.assign(feed.cleaned, folders)
+    pick = partial(_newest_in_file_order, feed)
+    events = clean_feed(raw, feed, [*EVENT_VERSIONS.columns, PARTITION], pick=pick)
+    stored = with_write_id(with_version_hash(events)).select(*STORED_EVENTS.columns, PARTITION)
+    draft.assign(feed.cleaned, draft.write_arranged(STORED_EVENTS.name, stored))
 
 
 def rebuild_cleaned_layer(
@@ -118,7 +141,7 @@ def find_rivals(tables: Tables, arrivals: DataFrame) -> DataFrame:
 def store_winners(draft: Draft, arrivals: DataFrame, rivals: DataFrame) -> DataFrame:
     """Store the arrivals that have no rival or beat it, and return the resulting changes."""
     standing = rivals.where("not beaten").select(*EVENT_KEY)
-    winners = join_nulls_equal(arrivals, standing, EVENT_KEY, "left_anti")
+    winners = without_keys(arrivals, standing)
     beaten = rivals.where("beaten").drop("beaten").withColumn("weight", F.lit(-1))
     changes = stack([winners.withColumn("weight", F.lit(1)), beaten])
     # Summaries see the events as they were, so all tables can be written side by side.

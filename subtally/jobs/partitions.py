@@ -37,6 +37,11 @@ def partitions_in(rows: DataFrame, partition: Column | str) -> set[str]:
     return {name for (name,) in rows.select(partition).distinct().collect()}
 
 
+def with_write_id(rows: DataFrame) -> DataFrame:
+    """Give all rows one new ``write_id``."""
+    return rows.withColumn("write_id", F.lit(uuid4().int >> 65).cast("long"))
+
+
 def write_partitions(
     draft: Draft, table: Table, rows: DataFrame, partition: Column, order: Sequence[str] = ()
 ) -> list[str]:
@@ -44,8 +49,7 @@ def write_partitions(
 
     Rebalancing gathers a small partition in one task and splits a large one over many.
     """
-    stamped = rows.withColumn("write_id", F.lit(uuid4().int >> 65).cast("long"))
-    gathered = stamped.select(*table.columns, partition.alias(PARTITION))
+    gathered = with_write_id(rows).select(*table.columns, partition.alias(PARTITION))
     return draft.write(table.name, gathered.hint("rebalance", PARTITION), F.col(PARTITION), order)
 
 

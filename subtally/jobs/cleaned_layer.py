@@ -33,12 +33,16 @@ from subtally.operators.joins import (
 from subtally.operators.rates import clean_rates
 from subtally.operators.reshaping import first_per_group, stack
 from subtally.schemas import CLEAN_RATES, EVENT_KEY, EVENT_VERSIONS, REPLACED_EVENTS, STORED_EVENTS
-from subtally.session import run_together
+from subtally.session import run_together, splits_of_at_most
 from subtally.storage.scratch import materialize
 from subtally.storage.store import PARTITION, Draft, Tables, partition_of
 
 _FILE_ORDER = ["event_id"]
 
+# A task sorts the raw events that it reads, and they take about eight times their Parquet size in
+# memory. Splits of Spark's default size could spill, which writes them once more.
+SORTED_SPLIT_BYTES = 32 * 1024 * 1024
+
 
 def _platform_month(platform: Column | str = "platform") -> Column:
     return F.concat_ws("_", platform, month_label("event_timestamp"))
@@ -71,7 +75,8 @@ def store_clean_feed(draft: Draft, feed: Feed, raw: DataFrame) -> None:
     pick = partial(_newest_in_file_order, feed)
     events = clean_feed(raw, feed, [*EVENT_VERSIONS.columns, PARTITION], pick=pick)
     stored = with_write_id(with_version_hash(events)).select(*STORED_EVENTS.columns, PARTITION)
-    draft.assign(feed.cleaned, draft.write_arranged(STORED_EVENTS.name, stored))
+    with splits_of_at_most(draft.spark, SORTED_SPLIT_BYTES):
+        draft.assign(feed.cleaned, draft.write_arranged(STORED_EVENTS.name, stored))
 
 
 def rebuild_cleaned_layer(
@@ -83,7 +88,9 @@ def rebuild_cleaned_layer(
         partial(store_clean_feed, draft, CSV_FEED, raw_b),
         partial(store_clean_rates, draft, raw_rates),
     ]
-    run_together(draft.spark, writes)
+    # Held here too, so that the feed which ends first does not lift the setting for the other.
+    with splits_of_at_most(draft.spark, SORTED_SPLIT_BYTES):
+        run_together(draft.spark, writes)
     draft.assign(STORED_EVENTS, [name for feed in FEEDS for name in draft.folders(feed.cleaned)])
     draft.assign(REPLACED_EVENTS, [])
     run_together(draft.spark, [partial(kept.rebuild, draft) for kept in kept_summaries(draft)])

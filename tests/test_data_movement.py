@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from subtally import schemas
-from subtally.jobs.cleaned_layer import store_clean_feed
+from subtally.jobs.cleaned_layer import SORTED_SPLIT_BYTES, store_clean_feed
 from subtally.operators import joins
 from subtally.operators.cleaning import JSON_FEED, clean_feed
-from subtally.plans import updates
+from subtally.plans import layers, updates
 from subtally.plans.cross_checks import cross_check_sql
-from subtally.storage.store import TableStore
+from subtally.session import SPLIT_SETTING
+from subtally.storage.store import Draft, TableStore
 from tests.support import (
     a_row,
     assert_same_rows,
@@ -93,3 +94,18 @@ def test_a_full_filter_changes_no_result(spark, tmp_path, awkward_dir, monkeypat
 
 def test_the_view_follows_a_merge_and_a_rebuild_that_shuffle_few_events(spark, bulky_dir):
     assert_right_without_shuffling_the_history(spark, bulky_dir, updates.live_report_view)
+
+
+def test_a_rerun_shuffles_only_the_events_that_came_again(spark, bulky_dir):
+    assert_right_without_shuffling_the_history(spark, bulky_dir, layers.idempotent_rerun)
+
+
+def test_splits_are_small_only_while_events_are_sorted(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError(f"no space left, with splits of {spark.conf.get(SPLIT_SETTING)}")
+
+    monkeypatch.setattr(Draft, "write_arranged", fail)
+    before, store = spark.conf.get(SPLIT_SETTING), TableStore(spark, str(tmp_path))
+    with pytest.raises(OSError, match=f"splits of {SORTED_SPLIT_BYTES}$"), store.update() as draft:
+        store_clean_feed(draft, JSON_FEED, frame(spark, JSON_FEED.raw, [a_row("e", None)]))
+    assert spark.conf.get(SPLIT_SETTING) == before

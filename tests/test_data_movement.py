@@ -109,3 +109,7 @@ def test_splits_are_small_only_while_events_are_sorted(spark, tmp_path, monkeypa
     with pytest.raises(OSError, match=f"splits of {SORTED_SPLIT_BYTES}$"), store.update() as draft:
         store_clean_feed(draft, JSON_FEED, frame(spark, JSON_FEED.raw, [a_row("e", None)]))
     assert spark.conf.get(SPLIT_SETTING) == before
+
+
+def test_a_restart_shuffles_only_the_events_that_came_again(spark, bulky_dir):
+    assert_right_without_shuffling_the_history(spark, bulky_dir, layers.restart_after_stop)

@@ -9,7 +9,7 @@ from subtally.jobs.raw_layer import LoadMode, load_raw
 from subtally.jobs.report_layer import report_view_of
 from subtally.jobs.restatements import backfill_rates, roll_back
 from subtally.jobs.summaries import REPORT, STORED_REPORT
-from subtally.operators.joins import join_nulls_equal, rows_with_keys
+from subtally.operators.joins import join_nulls_equal, rows_with_keys, split_by_keys
 from subtally.operators.report import REPORT_FIGURES, REPORT_KEY
 from subtally.operators.reshaping import change_types, stack
 from subtally.plans.dataset import clean_and_land, give_own_view, warehouse_with_history
@@ -26,7 +26,9 @@ def upsert_unified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     replaced = rows_with_keys(before, leaving(changes).select(*EVENT_KEY))
     added = entering(changes).select(UNIFIED_EVENTS.columns)
     changed = change_types(replaced, added, EVENT_KEY).select(*EVENT_KEY, "change_type")
-    events = join_nulls_equal(warehouse.read(UNIFIED_EVENTS), changed, EVENT_KEY, "left")
+    changed = materialize(changed, "changed")
+    touched, others = split_by_keys(warehouse.read(UNIFIED_EVENTS), changed.select(*EVENT_KEY))
+    events = stack([join_nulls_equal(touched, changed, EVENT_KEY, "left"), others])
     return events.fillna({"change_type": "unchanged"})
 
 

@@ -113,3 +113,7 @@ def test_splits_are_small_only_while_events_are_sorted(spark, tmp_path, monkeypa
 
 def test_a_restart_shuffles_only_the_events_that_came_again(spark, bulky_dir):
     assert_right_without_shuffling_the_history(spark, bulky_dir, layers.restart_after_stop)
+
+
+def test_a_merged_table_is_read_back_without_shuffling_its_unchanged_events(spark, bulky_dir):
+    assert_right_without_shuffling_the_history(spark, bulky_dir, updates.upsert_unified_events)

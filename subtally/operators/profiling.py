@@ -17,6 +17,7 @@ from subtally.functions.money import finite, total
 from subtally.operators.joins import join_salted, look_up
 from subtally.operators.quantiles import quantile, ranked_values
 from subtally.operators.reshaping import one_row_each, stack
+from subtally.operators.skew import count_per_key
 from subtally.schemas import INSTANT, NUMBER, TEXT
 from subtally.storage.scratch import materialize
 
@@ -170,11 +171,10 @@ def _checked_keys(table: DataFrame, checks: Sequence[KeyCheck], *kept: Column |
 
 def repeated_keys(table: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:
     """The non-null keys with more ``occurrences`` than their check expects."""
+    counted = _checked_keys(table, checks).where("counts")
     return (
-        _checked_keys(table, checks)
-        .where("counts")
-        .groupBy("key_column", "key_value", "expected")
-        .agg(F.count("*").alias("occurrences"))
+        count_per_key(counted, ["key_column", "key_value", "expected"], table.count() * len(checks))
+        .withColumnRenamed("count", "occurrences")
         .where(F.col("occurrences") > F.col("expected"))
         .drop("expected")
     )

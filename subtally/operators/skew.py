@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,29 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 10_000
 
+# A task that counts keys gets about this many rows, and so holds no more different keys than that.
+COUNTED_ROWS_PER_TASK = 500_000
+
 
 def is_hot(rows_of_key: int) -> bool:
     """Whether a key with so many rows needs splitting."""
     return rows_of_key > HOT_KEY_ROWS
 
 
+def count_per_key(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """Each key's ``count`` of rows, in as many tasks as ``most_rows`` rows call for.
+
+    A plain aggregate sizes its tasks by compressed bytes, and ids compress so well that millions
+    meet in one hash table. Here a key is first counted apart for each partition that it comes from,
+    which spreads a hot key, and those counts are then added up.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(most_rows / COUNTED_ROWS_PER_TASK))
+    traced = rows.select(*keys, F.spark_partition_id().alias("origin"))
+    shares = traced.repartition(tasks, *traced.columns).groupBy(*traced.columns).count()
+    return shares.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` rows: each hot key, and the number of ``parts`` to split it into."""
     return hot_among(rows.groupBy(*keys).count(), keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from subtally.operators import skew
 from subtally.operators.graphs import connected_components, trace_origins
 from subtally.operators.joins import join_salted, look_up
+from subtally.operators.profiling import KeyCheck, repeated_keys
 from subtally.operators.quantiles import exact_quantiles
 from subtally.operators.sequences import Sequences
 from subtally.schemas import LONG, NUMBER, TEXT, Table
@@ -55,6 +56,18 @@ def test_a_hot_null_key_is_spread_too(rows, nothing_is_broadcast):
     assert largest_share(joined, F.spark_partition_id(), of="key is null") < 0.6
 
 
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_more_rows_give_a_task_no_more_keys_to_count(spark, monkeypatch, size):
+    monkeypatch.setattr(skew, "COUNTED_ROWS_PER_TASK", 100, raising=False)
+    key = F.when(F.col("id") < size, F.col("id") % (size // 2)).otherwise(-1).cast("string")
+    found = repeated_keys(spark.range(size + 500).select(key.alias("key")), [KeyCheck("key")])
+
+    counted = values(found, "key_value", "occurrences", F.spark_partition_id())
+    expected = [("-1", 500), *[(str(number), 2) for number in range(size // 2)]]
+    assert [row[:2] for row in counted] == sorted(expected)
+    assert max(Counter(task for *_, task in counted).values()) <= 100
+
+
 def test_finished_graph_passes_are_freed(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
